@@ -16,7 +16,7 @@ from filmlake.schema import RESPONSE_ORDER
 from filmlake.sources import payloads
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
-from filmlake.sources.service import MOVIE_KINDS, Source, request_path
+from filmlake.sources.service import MOVIE_KINDS, REQUEST_PATHS, Source, request_path
 from filmlake.sources.tables import append_new
 from filmlake.sources.versions import publish
 from filmlake.workspace import Scratch, materialize
@@ -130,6 +130,14 @@ def plan_refetch(responses: DataFrame, output_path: str, rules: LoadRules = DEFA
     return publish(crawl.unsettled_requests(responses, rules), output_path)
 
 
+def refetch(source: Source, landing: Landing, requests: DataFrame) -> None:
+    """Ask again for every ``kind`` and ``request_key`` of a work list, whatever has landed for it before."""
+    for kind in REQUEST_PATHS:
+        keys = requests.where(F.col("kind") == kind).select("request_key").distinct()
+        if not keys.isEmpty():
+            landing.add(source.answer(kind, keys, all_pages=True))
+
+
 def archive_crawl(responses: DataFrame, archive: Landing) -> DataFrame:
     """Add the responses to an archive, and return what it holds per kind and day."""
     archive.add(responses)

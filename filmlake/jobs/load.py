@@ -1,12 +1,14 @@
 """Loading a crawl into a catalogue.
 
-A load decodes each kind of response once, then writes the parent tables, then the child tables together with
-the word index and the rejects. Children check their foreign keys against the parents as written. Stored rows
-are never changed, and bad input never stops a load: it goes to the rejects table with a reason.
+A load decodes each kind of response once. Each table is written, together with its rejects, as soon as its
+responses are decoded and its parents are written; foreign keys are checked against those written parents.
+Stored rows are never changed, and bad input never stops a load: it goes to the rejects with a reason.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -19,11 +21,11 @@ from filmlake.operators.constraints import Checked, split_by_reason
 from filmlake.operators.frames import literal_rows, union_all
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
-from filmlake.schema import CATALOG_TABLES, RESPONSE_ORDER, Table, parents_then_children
+from filmlake.schema import CATALOG_TABLES, RESPONSE_ORDER, Table
 from filmlake.sources import payloads
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
-from filmlake.workspace import Scratch, run_together
+from filmlake.workspace import Scratch, background_jobs, run_together
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +53,11 @@ def load_catalog(landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT_
     :func:`merge_catalog` is the job for that case.
     """
     responses = landing.read()
-    progress = _Progress.of_first_load(responses, catalog)
-    progress.run_once("all", partial(_FirstLoad(responses, catalog, rules, progress).run, CATALOG_TABLES))
+    progress = _progress_folder(responses, catalog, rules)
+    finished = progress.names()
+    unfinished = [table for table in CATALOG_TABLES if table.name not in finished]
+    _FirstLoad(responses, catalog, rules).run(unfinished, lambda table: (progress / table.name).touch())
+
     rejected = catalog.rejects.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     return catalog.row_counts().join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
 
@@ -74,72 +79,78 @@ def load_tables(
     responses: DataFrame, catalog: Catalog, tables: Iterable[Table], rules: LoadRules = DEFAULT_RULES
 ) -> None:
     """Build some tables of an empty catalogue, along with the parents they need."""
-    _FirstLoad(responses, catalog, rules, _Progress(None)).run(tables)
+    _FirstLoad(responses, catalog, rules).run(_with_parents(tables))
 
 
 def merge_tables(
     responses: DataFrame, catalog: Catalog, tables: Iterable[Table], rules: LoadRules = DEFAULT_RULES
 ) -> None:
     """Add a crawl's new keys to some tables of a catalogue, and to the parents they need."""
-    _Merge(responses, catalog, rules, _Progress(None)).run(tables)
-
+    _Merge(responses, catalog, rules).run(_with_parents(tables))
 
-class _Progress:
-    """Marker files that tell a restarted load which steps are finished. Without a folder, none are kept."""
 
-    def __init__(self, folder: Location | None):
-        self._folder = folder
+def _with_parents(tables: Iterable[Table]) -> list[Table]:
+    return list(dict.fromkeys(each for table in tables for each in (*table.parents, table)))
 
-    @classmethod
-    def of_first_load(cls, responses: DataFrame, catalog: Catalog) -> "_Progress":
-        identity = F.xxhash64(*RESPONSE_ORDER, "kind", "request_key", "fetched_at").cast("decimal(20,0)")
-        fingerprint = responses.agg(F.sum(identity)).first()[0] or 0
-        folder = Location(catalog.spark, f"{catalog.path}/progress/crawl-{int(fingerprint) % 2**64:016x}")
-        if not folder.exists():
-            if not catalog.is_empty():
-                raise CatalogInUse(f"{catalog.path} holds other data; merge the crawl instead of loading it")
-            folder.make_folder()
-        return cls(folder)
 
-    def run_once(self, step: str, action: Callable[[], None]) -> None:
-        if self._folder and (self._folder / step).exists():
-            log.info("Step %s is already finished", step)
-            return
-        action()
-        log.info("Step %s is finished", step)
-        if self._folder:
-            (self._folder / step).touch()
+def _progress_folder(responses: DataFrame, catalog: Catalog, rules: LoadRules) -> Location:
+    """The folder of markers for the tables that are finished. It is named after the input and the rules."""
+    identity = F.xxhash64(*RESPONSE_ORDER, "kind", "request_key", "fetched_at").cast("decimal(20,0)")
+    fingerprint = hashlib.sha256(f"{responses.agg(F.sum(identity)).first()[0]} {rules}".encode()).hexdigest()
+    folder = Location(catalog.spark, f"{catalog.path}/progress/load-{fingerprint[:16]}")
+    if not folder.exists():
+        if not catalog.is_empty():
+            raise CatalogInUse(f"{catalog.path} holds other data; merge the crawl instead of loading it")
+        folder.make_folder()
+    return folder
 
 
 class _Merge:
     """One run that adds a crawl to whatever the catalogue holds."""
 
-    def __init__(self, responses: DataFrame, catalog: Catalog, rules: LoadRules, progress: _Progress):
+    def __init__(self, responses: DataFrame, catalog: Catalog, rules: LoadRules):
         self.responses = responses
         self.catalog = catalog
         self.rules = rules
-        self.progress = progress
-        self.decoded: dict[str, DataFrame] = {}
-
-    def run(self, tables: Iterable[Table]) -> None:
-        spark = self.catalog.spark
-        tables = list(dict.fromkeys(each for table in tables for each in (*table.parents, table)))
-        parents, children = parents_then_children(tables)
-        for table in tables:
-            self.catalog.create(table)
-
-        with Scratch(spark) as scratch:
-            kinds = sorted({kind for table in tables for kind in _KINDS_READ[table]})
-            decoded = run_together(spark, (partial(self._decode, kind, scratch) for kind in kinds))
-            self.decoded = dict(zip(kinds, decoded))
-
-            checked: dict[Table, Checked] = {}
-            for wave in filter(None, (parents, children)):
-                checked.update(zip(wave, run_together(spark, (partial(self._rows, table) for table in wave))))
-                steps = [partial(self._write, table, checked[table].kept) for table in wave]
-                if len(checked) == len(tables):
-                    steps.append(partial(self.progress.run_once, "rejects", partial(self._quarantine, checked)))
-                run_together(spark, steps)
+        self._decoding: dict[str, Future] = {}
+
+    def run(self, tables: list[Table], on_finished: Callable[[Table], None] | None = None) -> None:
+        """Write the tables, which are listed parents first."""
+
+        def load_after(parents: list[Future], table: Table) -> None:
+            for parent in parents:
+                parent.result()
+            self._write(table)
+            log.info("Table %s is written", table.name)
+            if on_finished:
+                on_finished(table)
+
+        with Scratch(self.catalog.spark) as scratch, background_jobs(self.catalog.spark) as start:
+            kinds = dict.fromkeys(kind for table in tables for kind in _KINDS_READ[table])
+            self._decoding = {kind: start(self._decode, kind, scratch) for kind in kinds}
+            loads: dict[Table, Future] = {}
+            for table in tables:
+                loads[table] = start(load_after, [loads[p] for p in table.parents if p in loads], table)
+            for load in loads.values():
+                load.result()
+
+    def new_awards(self) -> DataFrame:
+        """The rows that the awards table gains."""
+        self.catalog.create(schema.MOVIE_AWARDS)
+        stored = self.catalog.awards
+        first_id = loading.next_award_id(stored, self.catalog.movie_awards)
+        return loading.number_awards(split_by_reason(self.award_candidates()).kept, stored, first_id)
+
+    def links(self) -> Checked:
+        """The crawl's links from movies to awards."""
+        return loading.movie_award_rows(split_by_reason(self.award_candidates()).kept, self.catalog.awards)
+
+    def keeps_word_index(self) -> bool:
+        """Whether new descriptions are indexed. A merge does not start an index that the catalogue lacks."""
+        return self.catalog.word_index.exists()
+
+    def award_candidates(self) -> DataFrame:
+        return loading.award_candidates(self._decoded("awards"), self.rules)
 
     def _decode(self, kind: str, scratch: Scratch) -> DataFrame:
         if kind == "person":
@@ -149,71 +160,62 @@ class _Merge:
         decoder = payloads.movie_details if kind == "movie" else payloads.award_pages
         return scratch.save(payloads.once(decoder(self.responses)))
 
+    def _decoded(self, kind: str) -> DataFrame:
+        return self._decoding[kind].result()
+
+    def _write(self, table: Table) -> None:
+        catalog = self.catalog
+        catalog.create(table)
+        kept, rejected = self._rows(table)
+        writes = [partial(catalog.append_new, table, kept), partial(catalog.quarantine, table, rejected)]
+        run_together(catalog.spark, writes)
+        if table is schema.DESCRIPTIONS and self.keeps_word_index():
+            catalog.word_index.update(catalog.descriptions)
+
     def _rows(self, table: Table) -> Checked:
         match table:
             case schema.MOVIES:
-                return loading.movie_rows(self.decoded["movie"], self.rules)
+                return loading.movie_rows(self._decoded("movie"), self.rules)
             case schema.PEOPLE:
-                return loading.people_rows(self.roles, self.rules)
+                return loading.people_rows(self._roles(), self.rules)
             case schema.AWARDS:
-                return Checked(self.new_awards(), split_by_reason(self.award_candidates).rejected)
+                return Checked(self.new_awards(), split_by_reason(self.award_candidates()).rejected)
             case schema.DESCRIPTIONS:
-                return loading.description_rows(self.decoded["movie"], self.catalog.movies, self.rules)
+                return loading.description_rows(self._decoded("movie"), self.catalog.movies, self.rules)
             case schema.ACTORS:
-                return loading.actor_rows(self.roles, self.decoded["person"], self.rules)
+                return loading.actor_rows(self._roles(), self._decoded("person"), self.rules)
             case schema.DIRECTORS:
-                return loading.director_rows(self.roles, self.decoded["person"], self.rules)
+                return loading.director_rows(self._roles(), self._decoded("person"), self.rules)
             case schema.CREDITS:
-                credits = loading.credit_rows(self.roles, self.catalog.movies, self.catalog.people)
+                credits = loading.credit_rows(self._roles(), self.catalog.movies, self.catalog.people)
                 return self._with_broken(credits, "cast")
             case schema.MOVIE_AWARDS:
                 return self._with_broken(self.links(), "awards")
         raise ValueError(f"{table.name} is not a catalogue table")
 
-    @cached_property
-    def roles(self) -> DataFrame:
-        return loading.billed_roles(self.decoded["cast"], self.rules)
-
-    @cached_property
-    def award_candidates(self) -> DataFrame:
-        return loading.award_candidates(self.decoded["awards"], self.rules)
-
-    def new_awards(self) -> DataFrame:
-        stored = self.catalog.awards
-        self.catalog.create(schema.MOVIE_AWARDS)
-        first_id = loading.next_award_id(stored, self.catalog.movie_awards)
-        return loading.number_awards(split_by_reason(self.award_candidates).kept, stored, first_id)
-
-    def links(self) -> Checked:
-        return loading.movie_award_rows(split_by_reason(self.award_candidates).kept, self.catalog.awards)
-
-    def keeps_word_index(self) -> bool:
-        return self.catalog.word_index.exists()
+    def _roles(self) -> DataFrame:
+        return loading.billed_roles(self._decoded("cast"), self.rules)
 
     def _with_broken(self, checked: Checked, kind: str) -> Checked:
-        return Checked(checked.kept, union_all([checked.rejected, loading.broken_responses(self.decoded[kind])]))
-
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        self.progress.run_once(table.name, partial(self.catalog.append_new, table, rows))
-        if table is schema.DESCRIPTIONS and self.keeps_word_index():
-            self.progress.run_once("word_index", partial(self.catalog.word_index.update, self.catalog.descriptions))
-
-    def _quarantine(self, checked: dict[Table, Checked]) -> None:
-        self.catalog.quarantine({table: rows.rejected for table, rows in checked.items()})
+        broken = loading.broken_responses(self._decoded(kind))
+        return Checked(checked.kept, union_all([checked.rejected, broken]))
 
 
 class _FirstLoad(_Merge):
     """A run into an empty catalogue. Award ids follow from the crawl alone, so a restart repeats them."""
 
-    @cached_property
-    def numbered_awards(self) -> DataFrame:
-        return loading.number_awards(loading.numbered_on_first_load(self.award_candidates))
-
     def new_awards(self) -> DataFrame:
-        return self.numbered_awards.where(~any_too_long(*schema.AWARD_TRIPLE))
+        return self._numbered_awards.where(~any_too_long(*schema.AWARD_TRIPLE))
 
     def links(self) -> Checked:
-        return loading.movie_award_rows(loading.numbered_on_first_load(self.award_candidates), self.numbered_awards)
+        return loading.movie_award_rows(self._award_records(), self._numbered_awards)
 
     def keeps_word_index(self) -> bool:
         return True
+
+    def _award_records(self) -> DataFrame:
+        return loading.numbered_on_first_load(self.award_candidates())
+
+    @cached_property
+    def _numbered_awards(self) -> DataFrame:
+        return loading.number_awards(self._award_records())

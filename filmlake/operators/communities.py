@@ -1,15 +1,21 @@
 """Community detection on memberships, by seeding many small circles and merging them level by level."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import apply_merges, both_directions, relabel
+from filmlake.operators.graph import apply_merges, both_directions, merge_ends
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import first_per_key
 from filmlake.workspace import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
+# Merging ends with the first level at which no more than this share of the circles moves.
+_SETTLED_SHARE = 0.1
+
 
 def communities(memberships: DataFrame, min_tie: float = 0.02) -> DataFrame:
     """A ``label`` for every ``member``, and the ``inside_share`` of their groups that belong to that circle.
@@ -23,12 +29,9 @@ def communities(memberships: DataFrame, min_tie: float = 0.02) -> DataFrame:
     """
     rows = memberships.toDF("member", "group")
     with Scratch(rows.sparkSession) as scratch:
-        degrees, measured = scratch.save_and_measure(
-            rows.groupBy("member").agg(F.count("*").alias("degree")), total=F.sum("degree")
-        )
-        total = measured["total"] or 1
+        degrees, total = rows.groupBy("member").agg(F.count("*").alias("degree")), max(rows.count(), 1)
         is_hub = F.col("degree") > math.sqrt(total)
-        ranked = join_skewed(rows, degrees, "member", ["group"])
+        ranked = scratch.save(join_skewed(rows, degrees, "member", ["group"]))
         seeds = first_per_key(ranked, ["group"], [is_hub, -F.col("degree"), "member"])
         seeds = scratch.save(seeds.select("group", F.col("member").alias("label")))
 
@@ -48,26 +51,26 @@ def _favourite_label(votes: DataFrame) -> DataFrame:
 
 
 def _merge_levels(ties: DataFrame, total_volume: int, min_tie: float, scratch: Scratch) -> list[DataFrame]:
-    """Merge circles until none wants to. ``ties`` holds both directions, and each circle's tie to itself."""
+    """Merge circles until they settle. ``ties`` holds both directions, and each circle's tie to itself."""
     merges = []
     while True:
         ties = scratch.save(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        merge, measured = scratch.save_and_measure(
-            _best_merges(ties, total_volume, min_tie), moved=F.count_if(F.col("node") != F.col("merged_into"))
-        )
-        if not measured["moved"]:
+        merges.append(scratch.save(_best_merges(ties, total_volume, min_tie)))
+        circles, moved = merges[-1].selectExpr("count(*)", "count_if(node != merged_into)").first()
+        log.info("%d of %d circles merged into a neighbour", moved, circles)
+        if moved <= circles * _SETTLED_SHARE:
             return merges
-        merges.append(merge)
-        ties = relabel(relabel(ties, merge, "node", "other"), merge, "other", "node")
+        ties = merge_ends(ties, merges[-1])
 
 
 def _best_merges(ties: DataFrame, total_volume: int, min_tie: float) -> DataFrame:
-    """``(node, merged_into)`` for every circle. Circles move towards a larger one, and only if that one stays."""
+    """``(node, merged_into)`` for every circle. It moves if its best neighbour is larger and stays put."""
     volumes = ties.groupBy("node").agg(F.sum("weight").alias("volume"))
     sized = join_skewed(ties, volumes, "node", ["other"]).where(F.col("weight") >= min_tie * F.col("volume"))
     sized = join_skewed(sized, volumes.toDF("other", "other_volume"), "other", ["node"])
     is_upward = F.expr("(volume, xxhash64(node), node) < (other_volume, xxhash64(other), other)")
     gain = F.col("weight") - F.col("volume") * (F.col("other_volume") / total_volume)
-    wishes = first_per_key(sized.where(is_upward & (gain > 0)), ["node"], [-gain, "other"]).select("node", "other")
+    best = first_per_key(sized.where("node != other").where(gain > 0), ["node"], [-gain, "other"])
+    wishes = best.where(is_upward).select("node", "other")
     granted = wishes.join(wishes.select(F.col("node").alias("other")), "other", "left_anti")
     return volumes.join(granted, "node", "left").select("node", F.coalesce("other", "node").alias("merged_into"))

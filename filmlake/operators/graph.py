@@ -61,19 +61,20 @@ def connected_components(graph: Memberships) -> DataFrame:
     anchors = graph.rows.groupBy("group").agg(F.min("member").alias("other"))
     edges = join_skewed(graph.rows, anchors, "group", ["member"]).selectExpr("member AS node", "other")
     with Scratch(graph.rows.sparkSession) as scratch:
-        edges, measured = scratch.save_and_measure(_simple(edges), edges=F.count("*"))
-        merges = []
-        while measured["edges"]:
+        edges, merges = scratch.save(_simple(edges)), []
+        while not edges.isEmpty():
             merges.append(scratch.save(_heaviest_neighbours(edges, seed=len(merges))))
-            contracted = relabel(relabel(edges, merges[-1], "node", "other"), merges[-1], "other", "node")
-            spent = edges
-            edges, measured = scratch.save_and_measure(_simple(contracted), edges=F.count("*"))
-            scratch.drop(spent)
+            edges = scratch.replace(edges, _simple(merge_ends(edges, merges[-1])))
         members = graph.rows.select("member").distinct().withColumn("label", F.col("member"))
         return materialize(apply_merges(members, merges, "label", "member"))
 
 
-def relabel(rows: DataFrame, merge: DataFrame, column: str, spread_by: str) -> DataFrame:
+def merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """Apply a merge to both ends of ``(node, other)`` edges."""
+    return _relabel(_relabel(edges, merge, "node", "other"), merge, "other", "node")
+
+
+def _relabel(rows: DataFrame, merge: DataFrame, column: str, spread_by: str) -> DataFrame:
     """Replace the nodes in ``column`` as a table of ``(node, merged_into)`` says; other nodes stay."""
     joined = join_skewed(rows, merge.toDF(column, "_merged_into"), column, [spread_by], "left")
     return joined.withColumn(column, F.coalesce("_merged_into", column)).select(*rows.columns)
@@ -85,8 +86,8 @@ def apply_merges(rows: DataFrame, merges: list[DataFrame], column: str, spread_b
         return rows
     combined = merges[-1]
     for merge in reversed(merges[:-1]):
-        combined = relabel(merge, combined, "merged_into", "node")
-    return relabel(rows, combined, column, spread_by)
+        combined = _relabel(merge, combined, "merged_into", "node")
+    return _relabel(rows, combined, column, spread_by)
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -120,10 +121,8 @@ def distances_from(graph: Memberships, sources: DataFrame) -> DataFrame:
             groups = graph.join(layers[-1].select("member"), "member", "left_semi").select("group").distinct()
             neighbours = graph.join(groups, "group", "left_semi").select("member").distinct()
             new_members = neighbours.join(union_all(layers[-2:]), "member", "left_anti")
-            layer, measured = scratch.save_and_measure(
-                new_members.withColumn("distance", F.lit(distance)), members=F.count("*")
-            )
-            if not measured["members"]:
+            layer = scratch.save(new_members.withColumn("distance", F.lit(distance)))
+            if layer.isEmpty():
                 break
             layers.append(layer)
             if len(layers) > _LAYERS_PER_TABLE:
@@ -147,19 +146,15 @@ def influence(graph: Memberships, damping: float = 0.85, tolerance: float = 0.01
 
     with Scratch(graph.rows.sparkSession) as scratch:
         saved = scratch.save(graph.rows.groupBy("member").agg(F.count("*").alias("degree")))
-        state = saved.withColumns({"guess": F.lit(1.0), "earlier_guess": F.lit(1.0)})
+        # Starting in proportion to the degree puts the busiest members close to their final value.
+        first_guess = 1 - damping + damping * degree / saved.agg(F.avg(degree)).first()[0]
+        state = saved.withColumns({"guess": first_guess, "earlier_guess": first_guess})
         for passes in count(1):
-            spent = saved
-            saved, measured = scratch.save_and_measure(
-                _share_influence(graph, state, damping),
-                change=F.max(F.abs(stepped - guess) / degree),
-                lowest=F.min(stepped / degree),
-            )
-            scratch.drop(spent)
-            # A step maps the degrees to themselves, so a change of at most c per group leaves an error of
+            saved = scratch.replace(saved, _share_influence(graph, state, damping))
+            change, lowest = saved.agg(F.max(F.abs(stepped - guess) / degree), F.min(stepped / degree)).first()
+            # Sharing maps the degrees to themselves, so a change of at most c per group leaves an error of
             # at most c * damping / (1 - damping) per group.
-            error = (measured["change"] or 0) * damping / (1 - damping)
-            if error <= tolerance * ((measured["lowest"] or 0) - error):
+            if change is None or change * damping / (1 - damping) <= lowest * tolerance / (1 + tolerance):
                 break
             next_guess = momentum * (guess + stretch * (stepped - guess)) + (1 - momentum) * F.col("earlier_guess")
             state = saved.select("member", "degree", next_guess.alias("guess"), guess.alias("earlier_guess"))

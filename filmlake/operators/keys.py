@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import join_skewed, without_keys
 from filmlake.operators.ranking import first_per_key, number_rows
+from filmlake.workspace import materialize
 
 
 def assign_surrogate_keys(
@@ -24,7 +25,8 @@ def assign_surrogate_keys(
     first_seen = first_per_key(rows.select(*columns, *order), columns, order)
     if known is not None:
         first_seen = without_keys(first_seen, known, columns)
-    return number_rows(first_seen, order, name=name, start=start).select(name, *columns)
+    # Written out, the keys have a known size, so Spark can tell whether to broadcast them to the facts.
+    return materialize(number_rows(first_seen, order, name=name, start=start).select(name, *columns))
 
 
 def attach_surrogate_keys(

@@ -31,12 +31,9 @@ def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team
     shareable = join_skewed(rows, degrees, "member", ["group"])
     with Scratch(rows.sparkSession) as scratch:
         busiest = top_k_per_group(shareable, ["group"], [F.desc("degree"), "member"], core_size)
-        cores, measured = scratch.save_and_measure(
-            busiest.groupBy("group").agg(F.sort_array(F.collect_list("member")).alias("core")),
-            full=F.count_if(F.array_size("core") == core_size),
-        )
+        cores = scratch.save(busiest.groupBy("group").agg(F.sort_array(F.collect_list("member")).alias("core")))
         candidates = _core_overlaps(cores, k, max(small_team, k + 1), scratch)
-        if measured["full"]:
+        if not cores.where(F.array_size("core") == core_size).isEmpty():
             candidates.append(_overflow_overlaps(scratch.save(shareable), cores, core_size, scratch))
 
         pairs = union_all(candidates).where(F.col("group") != F.col("other")).where("shared >= 2")
@@ -55,13 +52,13 @@ def _core_overlaps(cores: DataFrame, k: int, small_team: int, scratch: Scratch)
         sizes = sizes.where("size > 1 AND size IS DISTINCT FROM parent_size").drop("parent_size")
         first_groups = top_k_per_group(members, ["team"], ["group"], small_team).groupBy("team")
         first_groups = first_groups.agg(F.sort_array(F.collect_list(F.struct("group", "core"))).alias("rivals"))
-        teams, measured = scratch.save_and_measure(sizes.join(first_groups, "team"), large=F.count_if(is_large))
+        teams = scratch.save(sizes.join(first_groups, "team"))
 
         rivals = F.when(is_large, F.slice("rivals", 1, k + 1)).otherwise(F.col("rivals"))
         compared = join_skewed(members, teams, "team", ["group"])
         compared = compared.select("group", "core", F.inline(rivals).alias("other", "other_core"))
         found.append(compared.select("group", "other", _shared_in_cores().alias("shared")))
-        if not measured["large"]:
+        if teams.where(is_large).isEmpty():
             return found
         unsettled = join_skewed(members, teams.where(is_large).select("team", "size"), "team", ["group"])
         members = _extended(scratch.save(unsettled))

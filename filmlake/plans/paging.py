@@ -73,13 +73,9 @@ def _later_pages_reached(links: DataFrame) -> DataFrame:
             doubled = doubled.select(*_PAGE, F.col("beyond").alias("next_page"), "reached")
             marked = state.where("reached AND next_page IS NOT NULL")
             marked = marked.select(*_CHAIN, F.col("next_page").alias("page"), "reached")
-            state, measured = scratch.save_and_measure(
-                union_all([doubled, marked])
-                .groupBy(*_PAGE)
-                .agg(F.max("next_page").alias("next_page"), F.bool_or("reached").alias("reached")),
-                reached=F.count_if("reached"),
-                leading_on=F.count_if(F.col("reached") & F.isnotnull("next_page")),
-            )
-            if not measured["leading_on"] or measured["reached"] == reached_before:
+            merged = union_all([doubled, marked]).groupBy(*_PAGE)
+            state = scratch.save(merged.agg(F.max("next_page"), F.bool_or("reached")).toDF(*state.columns))
+            reached, leading_on = state.where("reached").agg(F.count("*"), F.count("next_page")).first()
+            if not leading_on or reached == reached_before:
                 return materialize(state.where("reached AND page != 0").select(*_PAGE))
-            reached_before = measured["reached"]
+            reached_before = reached

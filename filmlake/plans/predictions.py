@@ -1,9 +1,9 @@
 """Models that learn from the older movies and make predictions for the recent ones."""
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,9 +81,9 @@ def predict_rating(catalog: Catalog, first_predicted_year: int = FIRST_PREDICTED
     features = [F.col("record"), F.col("director_record"), F.col("cast_record"), _minutes() - usual.minutes]
     examples = _examples(movies, features, "rating")
 
-    model = LinearRegression(regParam=1e-4, solver="normal").fit(examples.where(F.isnotnull("label")))
-    within_scale = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0)).alias("predicted_rating")
-    return model.transform(examples.where(is_recent)).select("movie_id", "rating", within_scale)
+    model = LinearRegression(regParam=1e-4, solver="normal").fit(_labelled_vectors(examples))
+    within_scale = F.least(F.greatest(_linear_score(model), F.lit(0.0)), F.lit(10.0))
+    return examples.where(is_recent).select("movie_id", "rating", within_scale.alias("predicted_rating"))
 
 
 def predict_award_winner(catalog: Catalog, first_predicted_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
@@ -105,9 +105,9 @@ def predict_award_winner(catalog: Catalog, first_predicted_year: int = FIRST_PRE
     features = [rating, F.col("director_record"), F.col("cast_record"), _minutes() - usual.minutes]
     examples = _examples(movies, features, "has_won")
 
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples.where(~is_recent))
-    probability = vector_to_array(F.col("probability"))[1].alias("win_probability")
-    return model.transform(examples.where(is_recent)).select("movie_id", "has_won", probability)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_labelled_vectors(examples))
+    probability = 1 / (1 + F.exp(-_linear_score(model)))
+    return examples.where(is_recent).select("movie_id", "has_won", probability.alias("win_probability"))
 
 
 def _minutes() -> Column:
@@ -154,7 +154,16 @@ def _people_records(credits: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _examples(movies: DataFrame, features: list[Column], truth: str) -> DataFrame:
-    """The movies with a feature vector. Every feature is centred, so 0 stands in for an unknown value."""
+    """The movies with their features. Every feature is centred, so 0 stands in for an unknown value."""
     values = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
-    saved = materialize(movies.select("movie_id", "release_year", "label", truth, values.alias("features")))
-    return saved.withColumn("features", array_to_vector(F.col("features")))
+    return materialize(movies.select("movie_id", "release_year", "label", truth, values.alias("features")))
+
+
+def _labelled_vectors(examples: DataFrame) -> DataFrame:
+    return examples.where(F.isnotnull("label")).select("label", array_to_vector(F.col("features")).alias("features"))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model as a plain column expression, which needs no model object on the executors."""
+    terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))

@@ -1,6 +1,7 @@
 """The business rules: what the load admits, and what users may ask for."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # The choices that the questions offer.
@@ -57,8 +58,10 @@ def require_ages(*ages: float) -> None:
             raise ValueError(f"an age must be a number from {MIN_AGE} to {MAX_AGE}, not {age!r}")
 
 
-def require_keywords(*keywords: str) -> None:
+def require_keywords(keywords: Sequence[str]) -> None:
     """Raise ``ValueError`` unless every keyword is a single word, possibly hyphenated."""
+    if isinstance(keywords, str):
+        raise ValueError(f"keywords must be a list of words, not the text {keywords!r}")
     for keyword in keywords:
         if not isinstance(keyword, str) or not re.fullmatch(r"[\w-]+", keyword):
             raise ValueError(f"a keyword must be a single word, not {keyword!r}")

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loads and iterations repeat more distinct plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.files import Location
+from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer
 from filmlake.operators.frames import union_labelled
 from filmlake.schema import CATALOG_TABLES, Table
-from filmlake.sources.tables import appender, table_path, unstored
+from filmlake.sources.tables import append_new, appender, table_path, unstored
 from filmlake.sources.versions import Versions
 from filmlake.sources.word_index import WordIndex
 from filmlake.workspace import run_together
@@ -24,7 +25,10 @@ def _reader(table: Table) -> property:
 
 
 class Catalog:
-    """A catalogue at ``path``. Nothing is read until a table is asked for. There is one writer at a time."""
+    """A catalogue at ``path``. Nothing is read until a table is asked for. There is one writer at a time.
+
+    A catalogue with a word index must always be opened with the ``tokenizer`` that the index was built with.
+    """
 
     movies = _reader(schema.MOVIES)
     descriptions = _reader(schema.DESCRIPTIONS)
@@ -36,13 +40,14 @@ class Catalog:
     credits = _reader(schema.CREDITS)
     rejects = _reader(schema.REJECTS)
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._tokenizer = tokenizer
 
     @property
     def word_index(self) -> WordIndex:
-        return WordIndex(self.spark, f"{self.path}/word_index")
+        return WordIndex(self.spark, f"{self.path}/word_index", self._tokenizer)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Read it again after a write."""
@@ -74,14 +79,12 @@ class Catalog:
         """Switch the table to a new revision. Until that is complete, readers get the old one."""
         self._revisions(table).add(_laid_out(rows.select(*table.columns), table).write.format("parquet"))
 
-    def quarantine(self, refused: Mapping[Table, DataFrame]) -> None:
-        """Add each table's refused records to the rejects, with their key, reason and place in the crawl."""
-        rejects = {}
-        for table, rows in refused.items():
-            pos = F.col("pos") if "pos" in rows.columns else F.lit(None).cast("int").alias("pos")
-            key = F.array(*_REJECT_KEYS.get(table, table.key)).alias("record_key")
-            rejects[table.name] = rows.select(key, "reason", *schema.RESPONSE_ORDER, pos)
-        self.append_new(schema.REJECTS, union_labelled(rejects, "table_name"))
+    def quarantine(self, table: Table, refused: DataFrame) -> None:
+        """Add a table's refused records to the rejects, with their key, reason and place in the crawl."""
+        pos = F.col("pos") if "pos" in refused.columns else F.lit(None).cast("int").alias("pos")
+        key = F.array(*_REJECT_KEYS.get(table, table.key)).alias("record_key")
+        rejects = refused.select(key, "reason", *schema.RESPONSE_ORDER, pos)
+        append_new(rejects, f"{table_path(self.path, schema.REJECTS)}/table_name={table.name}", rejects.columns)
 
     def rejects_of(self, table: Table) -> DataFrame:
         """One table's rejects, with their key in columns. ``pos`` is null if a whole response was refused."""
@@ -90,7 +93,7 @@ class Catalog:
 
     def copy_to(self, path: str, tables: Iterable[Table] = CATALOG_TABLES) -> "Catalog":
         """Copy tables into another catalogue, laying them out on the way, and return that catalogue."""
-        copy = Catalog(self.spark, path)
+        copy = Catalog(self.spark, path, self._tokenizer)
         run_together(self.spark, (partial(copy.append_new, table, self.read(table)) for table in tables))
         return copy
 

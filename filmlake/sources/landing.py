@@ -10,6 +10,9 @@ from filmlake.sources.tables import appender, unstored
 
 FILE_FORMATS = ("parquet", "json")
 
+# Where Spark puts rows with an empty kind. It reads them back with a null one, which no response has.
+_EMPTY_KIND_FOLDER = "kind=__HIVE_DEFAULT_PARTITION__"
+
 
 class Landing:
     """A folder of responses with one subfolder per kind, so that a job reads only the kinds it needs.
@@ -50,4 +53,6 @@ class Landing:
 
     def _load(self, reader) -> DataFrame:
         rows = reader.schema(self._ddl).format(self._format).option("mode", "FAILFAST").load(self.path)
+        if Location(self.spark, f"{self.path}/{_EMPTY_KIND_FOLDER}").exists():
+            rows = rows.fillna({"kind": ""})
         return rows.select(*RESPONSES.columns)

@@ -38,9 +38,8 @@ def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return without_keys(rows, stored, key) if stored.inputFiles() else rows
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
-    """Create the table at ``path`` unless it exists, add the rows with new keys, and return all its rows."""
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Create the table at ``path`` unless it exists, and add the rows whose key it does not hold."""
     Location(rows.sparkSession, path).make_folder()
-    reader = rows.sparkSession.read.schema(rows.schema)
-    appender(unstored(rows, reader.parquet(path), key)).parquet(path)
-    return reader.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    appender(unstored(rows, stored, key)).parquet(path)

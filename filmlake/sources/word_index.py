@@ -1,17 +1,15 @@
 """The word index: which movies' descriptions hold which term."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer
-from filmlake.operators.frames import literal_rows, union_all
+from filmlake.operators.frames import literal_rows
 from filmlake.operators.sizing import use_all_cores
 from filmlake.sources.versions import Versions
 from filmlake.workspace import Scratch
 
-_SEGMENT_SCHEMA = "term string, movie_id string, bucket int"
-_TERM_BUCKETS = 8
-_LEDGER_BUCKET = -1
+_POSTINGS = "term string, movie_id string"
 _MAX_PUSHED_TERMS = 1_000
 
 
@@ -24,16 +22,15 @@ def postings_of(descriptions: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZE
 class WordIndex:
     """Postings stored as Parquet, one segment per update.
 
-    Inside a segment, a term's hash picks its folder and the files are sorted by term, so a lookup reads a
-    few pages of one folder. Every task writes its own postings: indexing needs no shuffle by term, and a
-    word that occurs everywhere burdens no single task. One more folder, the ledger, lists the movies that
-    the segment covers, including those without any term.
+    Each file of a segment holds one range of terms, so Parquet's statistics let a lookup skip all the others.
+    The ranges extend to the movie id, which spreads a word that occurs everywhere over several files. A row
+    with a null term records that a movie is indexed, even if its description has no terms.
     """
 
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER):
+        self.tokenizer = tokenizer
         self._spark = spark
         self._segments = Versions(spark, path)
-        self._tokenizer = tokenizer
 
     def exists(self) -> bool:
         return self._segments.latest() is not None
@@ -43,43 +40,31 @@ class WordIndex:
         if not self.exists():
             self._add_segment(descriptions)
             return
-        indexed = self._rows().where(F.col("bucket") == _LEDGER_BUCKET)
+        indexed = self._rows().where(F.isnull("term"))
         with Scratch(self._spark) as scratch:
-            new_rows = descriptions.join(indexed, "movie_id", "left_anti")
-            new_rows, measured = scratch.save_and_measure(new_rows, count=F.count("*"))
-            if measured["count"]:
+            new_rows = scratch.save(descriptions.join(indexed, "movie_id", "left_anti"))
+            if not new_rows.isEmpty():
                 self._add_segment(new_rows)
 
     def postings(self) -> DataFrame:
         """All ``(term, movie_id)`` rows."""
-        return self._rows().where(F.col("bucket") != _LEDGER_BUCKET).drop("bucket")
+        return self._rows().where(F.isnotnull("term"))
 
     def covering(self, terms: DataFrame) -> DataFrame:
         """Postings that include all those of the given ``term`` values.
 
-        A short list of terms becomes a filter that skips folders and pages. A long one would skip nothing,
-        so the whole index is returned for the caller's join.
+        A short list of terms becomes a filter that skips files and pages. A long one would skip nothing, so
+        the whole index is returned for the caller's join.
         """
-        wanted = terms.select("term", _bucket(F.col("term"))).distinct().limit(_MAX_PUSHED_TERMS + 1).collect()
-        if len(wanted) > _MAX_PUSHED_TERMS:
-            return self.postings()
-        in_folders = F.col("bucket").isin(*{row.bucket for row in wanted})
-        return self._rows().where(in_folders & F.col("term").isin(*(row.term for row in wanted))).drop("bucket")
+        wanted = [row.term for row in terms.select("term").distinct().limit(_MAX_PUSHED_TERMS + 1).collect()]
+        return self.postings() if len(wanted) > _MAX_PUSHED_TERMS else self._rows().where(F.col("term").isin(wanted))
 
     def _add_segment(self, descriptions: DataFrame) -> None:
-        ledger_entry = F.array(F.lit(None).cast("string"))
-        terms = self._tokenizer.terms(F.coalesce("description", F.lit("")))
-        entries = use_all_cores(descriptions, "movie_id").select(
-            F.explode(F.concat(ledger_entry, terms)).alias("term"), "movie_id"
-        )
-        in_order = entries.select("*", _bucket(F.col("term"))).sortWithinPartitions("bucket", "term")
-        self._segments.add(in_order.write.format("parquet").partitionBy("bucket"))
+        terms = F.array_append(self.tokenizer.terms(F.coalesce("description", F.lit(""))), F.lit(None))
+        rows = use_all_cores(descriptions, "movie_id").select(F.explode(terms).alias("term"), "movie_id")
+        in_ranges = rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns)
+        self._segments.add(in_ranges.write.format("parquet"))
 
     def _rows(self) -> DataFrame:
-        segments = [self._spark.read.schema(_SEGMENT_SCHEMA).parquet(path) for path in self._segments.complete()]
-        return union_all(segments) if segments else literal_rows(self._spark, [], _SEGMENT_SCHEMA)
-
-
-def _bucket(term: Column) -> Column:
-    by_hash = F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
-    return F.when(term.isNull(), _LEDGER_BUCKET).otherwise(by_hash).alias("bucket")
+        paths = self._segments.complete()
+        return self._spark.read.schema(_POSTINGS).parquet(*paths) if paths else literal_rows(self._spark, [], _POSTINGS)

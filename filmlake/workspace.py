@@ -7,17 +7,20 @@ Spark its true size, so later joins are planned on facts instead of estimates.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.files import Location
 
 T = TypeVar("T")
 
+_MAX_CONCURRENT_JOBS = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -72,7 +75,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_exception) -> None:
-        self.drop(*self._folders)
+        while self._folders:
+            self._folders.popitem()[1].remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from the shared folder."""
@@ -81,20 +85,25 @@ class Scratch:
         self._folders[saved] = folder
         return saved
 
-    def save_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like :meth:`save`, and evaluate the aggregates during the same pass over the rows."""
-        observation = Observation()
-        saved = self.save(rows.observe(observation, *(c.alias(name) for name, c in aggregates.items())))
-        return saved, observation.get
+    def replace(self, spent: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save the next pass of an iteration, and free the space of the pass that it was computed from."""
+        saved = self.save(rows)
+        self._folders.pop(spent).remove()
+        return saved
+
+
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts ``action(*arguments)`` in a thread. The block ends when all have ended.
 
-    def drop(self, *saved: DataFrame) -> None:
-        """Free the space of saved tables that nothing will read again."""
-        for rows in saved:
-            self._folders.pop(rows).remove()
+    Spark jobs that are submitted side by side keep the cluster busy while one of them finishes its last
+    tasks. The threads inherit the caller's job group and scheduler pool.
+    """
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_JOBS) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in inheriting]]
+    """Run independent actions side by side, and return their results in order."""
+    with background_jobs(spark) as start:
+        return [started.result() for started in list(map(start, actions))]

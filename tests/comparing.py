@@ -7,9 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmlake import schema
-
-INPUT_TABLES = (*schema.CATALOG_TABLES, schema.RESPONSES, schema.KEYWORDS, schema.USER_REQUESTS)
+from tests.building import INPUT_TABLES
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
