@@ -56,8 +56,9 @@ def update_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, table: Table, *also_needed: Table) -> DataFrame:
-    """The table as written after the merge, with ``is_new`` for the rows that it did not hold before."""
+    """One row per key of the table as written after the merge, with ``is_new`` for the keys that it gained."""
     catalog = writable_copy(spark, data_dir, table, *table.parents, *also_needed)
     load.merge_tables(responses_in(spark, data_dir), catalog, [table])
-    stored_keys = Catalog(spark, data_dir).read(table).select(*table.key, F.lit(False).alias("is_new"))
-    return catalog.read(table).join(stored_keys, list(table.key), "left").fillna({"is_new": True})
+    key = list(table.key)
+    stored_keys = Catalog(spark, data_dir).read(table).select(*key).distinct().withColumn("is_new", F.lit(False))
+    return catalog.read(table).dropDuplicates(key).join(stored_keys, key, "left").fillna({"is_new": True})

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import first_per_key, number_rows
+from filmlake.operators.sizing import fits_broadcast
 from filmlake.schema import RESPONSE_ORDER
+from filmlake.sources.payloads import once
 
 # The service's path for each kind of request, and the number of entries to ask for per page.
 REQUEST_PATHS = {
@@ -69,10 +71,15 @@ class ReplaySource:
     def answer(self, kind: str, keys: DataFrame, all_pages: bool) -> DataFrame:
         """Everything recorded for the keys, or only the earliest first page of each."""
         recorded = self._recorded.where(F.col("kind") == kind)
-        if all_pages:
-            return join_skewed(recorded, keys, "request_key", RESPONSE_ORDER, "left_semi")
-        earliest = first_per_key(recorded.where(F.col("page") == 0), ["request_key"], ["seq"])
-        return earliest.join(keys, "request_key", "left_semi")
+        if not all_pages:
+            earliest = first_per_key(recorded.where(F.col("page") == 0), ["request_key"], ["seq"])
+            return earliest.join(keys, "request_key", "left_semi")
+        if fits_broadcast(keys):
+            return recorded.join(keys, "request_key", "left_semi")
+        # The keys are matched without the bodies, which then move only once and without their copies.
+        places = recorded.select("request_key", *RESPONSE_ORDER).distinct()
+        wanted = join_skewed(places, keys, "request_key", RESPONSE_ORDER, "left_semi")
+        return once(recorded).join(wanted, list(RESPONSE_ORDER), "left_semi")
 
 
 class LiveSource:

@@ -34,12 +34,15 @@ def appender(rows: DataFrame) -> DataFrameWriter:
 
 
 def unstored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. A table without files costs no join."""
-    return without_keys(rows, stored, key) if stored.inputFiles() else rows
+    """The rows whose key, which is never null, is not stored yet. A table without files costs no join."""
+    return rows.join(stored, list(key), "left_anti").select(*rows.columns) if stored.inputFiles() else rows
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
-    """Create the table at ``path`` unless it exists, and add the rows whose key it does not hold."""
+def append_new(rows: DataFrame, path: str, identity: Sequence[str]) -> None:
+    """Create the table at ``path`` unless it exists, and add the rows that it does not hold.
+
+    Rows are the same if their ``identity`` columns are, nulls included.
+    """
     Location(rows.sparkSession, path).make_folder()
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    appender(unstored(rows, stored, key)).parquet(path)
+    appender(without_keys(rows, stored, identity) if stored.inputFiles() else rows).parquet(path)

@@ -13,7 +13,7 @@ from filmlake.sources.database import Database
 from filmlake.sources.text_form import from_text_form, to_text_form
 from filmlake.sources.versions import publish, read_published
 from filmlake.sources.word_index import WordIndex
-from filmlake.workspace import Scratch, shared_folder
+from filmlake.workspace import Scratch, materialize, shared_folder
 from tests.building import frame, response, write_file
 from tests.comparing import rows_of
 
@@ -81,7 +81,15 @@ def test_database_round_trip_is_exact_and_a_second_export_adds_nothing(spark, od
     imported = Catalog(spark, tmp_path / "imported")
     database.import_catalog(imported, tables)
     for table in tables:
-        assert rows_of(imported.read(table)) == rows_of(database.read_raw(table)) == rows_of(stored.read(table))
+        assert rows_of(imported.read(table)) == rows_of(stored.read(table))
+        assert spark.read.jdbc(database.url, table.name).count() == stored.read(table).count()
+
+
+def test_database_import_drops_only_the_rows_of_a_repeated_task(spark):
+    database, people = Database.embedded(spark), [("p1",), ("p2",), ("p2",)]
+    database.export_table(schema.PEOPLE, frame(spark, schema.PEOPLE.ddl, people))
+    materialize(spark.read.jdbc(database.url, "people")).write.jdbc(database.url, "people", "append")
+    assert rows_of(database.read(schema.PEOPLE)) == people
 
 
 @pytest.mark.parametrize("table", [schema.MOVIES, schema.ACTORS], ids=lambda table: table.name)
