@@ -47,8 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _crawl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch the movies of a range of years and load them into a catalogue."""
     per_year = None if options.all_pages else options.per_year
-    years = options.first_year, options.last_year
-    return crawl.crawl_catalog(spark, _source(spark, options), options.output, *years, per_year, _rules(options))
+    source, years = _source(spark, options), (options.first_year, options.last_year)
+    return crawl.crawl_catalog(spark, source, options.output, *years, per_year, _rules(options), options.instalments)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -167,7 +167,7 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(_crawl, _source_options, _year_options, _output_option, _rule_options)
+    add(_crawl, _source_options, _extent_options, _output_option, _rule_options)
     add(_validate, _landing_options, _output_option)
     add(_refetch, _landing_options, _output_option, _source_options, _rule_options)
     add(_archive, _landing_options, _output_option)
@@ -235,11 +235,12 @@ def _secret_option(command: ArgumentParser, flag: str, what: str) -> None:
     command.add_argument(flag, action="append", default=[], type=_secret, metavar="NAME=VARIABLE", help=description)
 
 
-def _year_options(command: ArgumentParser) -> None:
+def _extent_options(command: ArgumentParser) -> None:
     command.add_argument("--first-year", type=int, default=rules.FIRST_YEAR)
     command.add_argument("--last-year", type=int, default=rules.LAST_YEAR)
     command.add_argument("--per-year", type=int, default=rules.MOVIES_PER_YEAR, help="movies from each first page")
     command.add_argument("--all-pages", action="store_true", help="take every listed movie instead")
+    command.add_argument("--instalments", type=int, default=1, help="land each kind of answer in this many parts")
 
 
 def _rule_options(command: ArgumentParser) -> None:

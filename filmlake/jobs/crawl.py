@@ -30,12 +30,15 @@ def crawl_catalog(
     last_year: int = LAST_YEAR,
     per_year: int | None = MOVIES_PER_YEAR,
     rules: LoadRules = DEFAULT_RULES,
+    instalments: int = 1,
 ) -> DataFrame:
     """From a range of years to a stored catalogue: listings, then their movies, then those movies' people.
 
     ``per_year`` takes that many movies from the first page of each listing; ``None`` takes all pages. The
     catalogue is written to ``output_path``, with the raw answers under ``responses`` and the requests that
     got none under ``unanswered``. Running again asks only for those, and merges in what comes.
+    ``instalments`` is that of :func:`fetch`.
+
     Returns ``table_name`` and ``row_count`` of the eight tables.
     """
     landing, catalog = Landing(spark, f"{output_path}/responses"), Catalog(spark, output_path)
@@ -50,10 +53,10 @@ def crawl_catalog(
             movies = crawl.work_list(listings, first_year, last_year, per_year).select("movie_id").distinct()
         movies = scratch.save(movies.toDF("request_key"))
         for kind in MOVIE_KINDS:
-            fetch(source, landing, kind, movies)
+            fetch(source, landing, kind, movies, instalments=instalments)
 
         people = scratch.save(crawl.named_people(landing.read(), rules).toDF("request_key"))
-        fetch(source, landing, "person", people)
+        fetch(source, landing, "person", people, instalments=instalments)
 
         asked = {"year": years, **dict.fromkeys(MOVIE_KINDS, movies), "person": people}
         unanswered = {kind: _not_landed(landing, kind, keys) for kind, keys in asked.items()}
@@ -71,10 +74,20 @@ def year_keys(spark: SparkSession, first_year: int = FIRST_YEAR, last_year: int
     return years.select(F.col("id").cast("string").alias("request_key"))
 
 
-def fetch(source: Source, landing: Landing, kind: str, keys: DataFrame, all_pages: bool = True) -> None:
-    """Ask for those of the distinct ``request_key`` values that have not landed, and land the answers."""
+def fetch(
+    source: Source, landing: Landing, kind: str, keys: DataFrame, all_pages: bool = True, instalments: int = 1
+) -> None:
+    """Ask for those of the distinct ``request_key`` values that have not landed, and land the answers.
+
+    Answers land when their Spark job ends. For a fetch that takes hours, use several ``instalments``, each a job
+    of its own, so that a stop loses at most one of them.
+    """
+    if instalments < 1:
+        raise ValueError("instalments must be at least 1")
     landing.create()
-    landing.add(source.answer(kind, _not_landed(landing, kind, keys), all_pages))
+    for number in range(instalments):
+        due = keys.where(F.pmod(F.xxhash64("request_key"), F.lit(instalments)) == number) if instalments > 1 else keys
+        landing.add(source.answer(kind, _not_landed(landing, kind, due), all_pages))
 
 
 def fetch_movies(source: Source, landing: Landing, movies: DataFrame) -> DataFrame:
@@ -152,5 +165,7 @@ def archive_crawl(responses: DataFrame, archive: Landing) -> DataFrame:
 
 
 def _not_landed(landing: Landing, kind: str, keys: DataFrame) -> DataFrame:
+    if landing.lacks(kind):
+        return keys
     landed = landing.read().where(F.col("kind") == kind).select("request_key").distinct()
     return keys.join(landed, "request_key", "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from filmlake import schema
 from filmlake.files import Location
 from filmlake.functions.text import any_too_long
-from filmlake.operators.constraints import Checked, split_by_reason
+from filmlake.operators.constraints import Checked, accepted, refused, split_by_reason
 from filmlake.operators.frames import literal_rows, union_all
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
@@ -112,6 +112,7 @@ class _Merge:
         self.responses = responses
         self.catalog = catalog
         self.rules = rules
+        self._scratch = Scratch(catalog.spark)
         self._decoding: dict[str, Future] = {}
 
     def run(self, tables: list[Table], on_finished: Callable[[Table], None] | None = None) -> None:
@@ -125,9 +126,9 @@ class _Merge:
             if on_finished:
                 on_finished(table)
 
-        with Scratch(self.catalog.spark) as scratch, background_jobs(self.catalog.spark) as start:
+        with self._scratch, background_jobs(self.catalog.spark) as start:
             kinds = dict.fromkeys(kind for table in tables for kind in _KINDS_READ[table])
-            self._decoding = {kind: start(self._decode, kind, scratch) for kind in kinds}
+            self._decoding = {kind: start(self._decode, kind, tables) for kind in kinds}
             loads: dict[Table, Future] = {}
             for table in tables:
                 loads[table] = start(load_after, [loads[p] for p in table.parents if p in loads], table)
@@ -139,11 +140,11 @@ class _Merge:
         self.catalog.create(schema.MOVIE_AWARDS)
         stored = self.catalog.awards
         first_id = loading.next_award_id(stored, self.catalog.movie_awards)
-        return loading.number_awards(split_by_reason(self.award_candidates()).kept, stored, first_id)
+        return loading.number_awards(accepted(self.award_candidates()), stored, first_id)
 
     def links(self) -> Checked:
         """The crawl's links from movies to awards."""
-        return loading.movie_award_rows(split_by_reason(self.award_candidates()).kept, self.catalog.awards)
+        return loading.movie_award_rows(accepted(self.award_candidates()), self.catalog.awards)
 
     def keeps_word_index(self) -> bool:
         """Whether new descriptions are indexed. A merge does not start an index that the catalogue lacks."""
@@ -152,13 +153,19 @@ class _Merge:
     def award_candidates(self) -> DataFrame:
         return loading.award_candidates(self._decoded("awards"), self.rules)
 
-    def _decode(self, kind: str, scratch: Scratch) -> DataFrame:
-        if kind == "person":
-            return scratch.save(loading.best_person_responses(payloads.persons(self.responses)))
-        if kind == "cast":
-            return scratch.save(payloads.once(loading.billed_casts(payloads.casts(self.responses), self.rules)))
-        decoder = payloads.movie_details if kind == "movie" else payloads.award_pages
-        return scratch.save(payloads.once(decoder(self.responses)))
+    def _decode(self, kind: str, tables: list[Table]) -> DataFrame:
+        """Parse one kind of response, and save what the tables need of it."""
+        match kind:
+            case "movie":
+                decoded = payloads.movie_details(self.responses)
+                decoded = decoded if schema.DESCRIPTIONS in tables else decoded.drop("description")
+            case "cast":
+                decoded = loading.billed_casts(payloads.casts(self.responses), self.rules)
+            case "awards":
+                decoded = payloads.award_pages(self.responses).drop("next_link", "count_is_zero")
+            case _:
+                decoded = loading.best_person_responses(payloads.persons(self.responses))
+        return self._scratch.save(decoded)
 
     def _decoded(self, kind: str) -> DataFrame:
         return self._decoding[kind].result()
@@ -179,16 +186,16 @@ class _Merge:
             case schema.PEOPLE:
                 return loading.people_rows(self._roles(), self.rules)
             case schema.AWARDS:
-                return Checked(self.new_awards(), split_by_reason(self.award_candidates()).rejected)
+                return Checked(self.new_awards(), refused(self.award_candidates()))
             case schema.DESCRIPTIONS:
                 return loading.description_rows(self._decoded("movie"), self.catalog.movies, self.rules)
             case schema.ACTORS:
-                return loading.actor_rows(self._roles(), self._decoded("person"), self.rules)
+                return self._split(loading.actor_verdicts(self._roles(), self._decoded("person"), self.rules))
             case schema.DIRECTORS:
-                return loading.director_rows(self._roles(), self._decoded("person"), self.rules)
+                return self._split(loading.director_verdicts(self._roles(), self._decoded("person"), self.rules))
             case schema.CREDITS:
-                credits = loading.credit_rows(self._roles(), self.catalog.movies, self.catalog.people)
-                return self._with_broken(credits, "cast")
+                verdicts = loading.credit_verdicts(self._roles(), self.catalog.movies, self.catalog.people)
+                return self._with_broken(self._split(verdicts), "cast")
             case schema.MOVIE_AWARDS:
                 return self._with_broken(self.links(), "awards")
         raise ValueError(f"{table.name} is not a catalogue table")
@@ -196,6 +203,10 @@ class _Merge:
     def _roles(self) -> DataFrame:
         return loading.billed_roles(self._decoded("cast"), self.rules)
 
+    def _split(self, verdicts: DataFrame) -> Checked:
+        """Work the verdicts out once for both the table and its rejects."""
+        return split_by_reason(self._scratch.save(verdicts))
+
     def _with_broken(self, checked: Checked, kind: str) -> Checked:
         broken = loading.broken_responses(self._decoded(kind))
         return Checked(checked.kept, union_all([checked.rejected, broken]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.constraints import split_by_reason
+from filmlake.operators.constraints import accepted
 from filmlake.operators.ranking import last_per_key
 from filmlake.plans.loading import movie_candidates
 from filmlake.rules import DEFAULT_RULES, LoadRules
@@ -22,7 +22,7 @@ def upsert_movies(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEF
     """
     catalog.create(MOVIES)
     stored = catalog.movies
-    acceptable = split_by_reason(movie_candidates(movie_details(responses), rules)).kept
+    acceptable = accepted(movie_candidates(movie_details(responses), rules))
     latest = last_per_key(acceptable, MOVIES.key, RESPONSE_ORDER)
 
     values = F.struct(*MOVIES.value_columns)

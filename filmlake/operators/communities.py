@@ -67,7 +67,7 @@ def _best_merges(ties: DataFrame, total_volume: int, min_tie: float) -> DataFram
     """``(node, merged_into)`` for every circle. It moves if its best neighbour is larger and stays put."""
     volumes = ties.groupBy("node").agg(F.sum("weight").alias("volume"))
     sized = join_skewed(ties, volumes, "node", ["other"]).where(F.col("weight") >= min_tie * F.col("volume"))
-    sized = join_skewed(sized, volumes.toDF("other", "other_volume"), "other", ["node"])
+    sized = join_skewed(sized, volumes.toDF("other", "other_volume"), "other", ["node"], probe=ties)
     is_upward = F.expr("(volume, xxhash64(node), node) < (other_volume, xxhash64(other), other)")
     gain = F.col("weight") - F.col("volume") * (F.col("other_volume") / total_volume)
     best = first_per_key(sized.where("node != other").where(gain > 0), ["node"], [-gain, "other"])

@@ -1,7 +1,7 @@
 """Table constraints as DataFrame steps, since Parquet enforces none.
 
-Each check fills the ``reason`` of the rows that fail it, unless an earlier check already has.
-:func:`enforce_primary_key` comes last and splits the rows, so a refused row never claims a key.
+Each check fills the ``reason`` of the rows that fail it, unless an earlier check already has. Widths come first,
+then foreign keys, then the primary key, so a refused row never claims a key.
 """
 
 from collections.abc import Sequence
@@ -21,12 +21,20 @@ REASON = "reason"
 
 
 class Checked(NamedTuple):
-    """Rows split by the checks. Every input row is in exactly one part; the rejected have a ``reason``."""
+    """Rows split by the checks. The rejected ones have a ``reason``."""
 
     kept: DataFrame
     rejected: DataFrame
 
 
+class ForeignKey(NamedTuple):
+    """A row's ``column`` must occur in ``parent``, where it is unique. Otherwise it is refused for ``reason``."""
+
+    column: str
+    parent: DataFrame
+    reason: str
+
+
 def refuse(rows: DataFrame, **failures: Column) -> DataFrame:
     """Give each row the name of the first failure that is true for it, unless it has a reason already."""
     earlier = [F.col(REASON)] if REASON in rows.columns else []
@@ -34,10 +42,18 @@ def refuse(rows: DataFrame, **failures: Column) -> DataFrame:
     return rows.withColumn(REASON, F.coalesce(*earlier, *reasons))
 
 
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows that passed all checks so far."""
+    return rows.where(F.isnull(REASON)).drop(REASON) if REASON in rows.columns else rows
+
+
+def refused(rows: DataFrame) -> DataFrame:
+    """The rows that failed a check."""
+    return rows.where(F.isnotnull(REASON))
+
+
 def split_by_reason(rows: DataFrame) -> Checked:
-    """Separate the rows that passed all checks so far from the others."""
-    reason = F.col(REASON)
-    return Checked(rows.where(reason.isNull()).drop(REASON), rows.where(reason.isNotNull()))
+    return Checked(accepted(rows), refused(rows))
 
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -48,22 +64,32 @@ def check_columns(rows: DataFrame, table: Table) -> DataFrame:
     return refuse(rows, null_key=reduce(or_, map(F.isnull, table.key)), too_long=too_long)
 
 
-def check_foreign_key(
-    rows: DataFrame, parent: DataFrame, key: str, reason: str, spread_by: Sequence[str]
+def check_foreign_keys(
+    rows: DataFrame, foreign_keys: Sequence[ForeignKey], spread_by: Sequence[str], probe: DataFrame | None = None
 ) -> DataFrame:
-    """Refuse rows whose ``key`` is not in ``parent``, where it must be unique."""
-    known = parent.select(key, F.lit(True).alias("_has_parent"))
-    marked = join_skewed(rows, known, key, spread_by, "left")
-    return refuse(marked, **{reason: F.isnull("_has_parent")}).drop("_has_parent")
+    """Refuse the rows that lack a parent. ``spread_by`` and ``probe`` are those of :func:`join_skewed`."""
+    probe = rows if probe is None else probe
+    for column, parent, reason in foreign_keys:
+        known = parent.select(column, F.lit(True).alias("_has_parent"))
+        marked = join_skewed(rows, known, column, spread_by, "left", probe)
+        rows = refuse(marked, **{reason: F.isnull("_has_parent")}).drop("_has_parent")
+    return rows
 
 
-def enforce_primary_key(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> Checked:
-    """Keep the first row per key that passed the earlier checks; later ones are a ``duplicate_key``.
+def check_keys(
+    rows: DataFrame, key: Sequence[str], arrival: Sequence[str], foreign_keys: Sequence[ForeignKey] = ()
+) -> DataFrame:
+    """Refuse the rows that lack a parent, and all but the first acceptable row per key (``duplicate_key``).
 
-    The ``arrival`` columns must be unique per row. The losers are found by joining on them instead of on
-    the key, so a key that arrives very often is never gathered in one task.
+    Rows with equal ``arrival`` columns are copies and come out once. The first rows are marked by joining on
+    those columns instead of the key, so a key that arrives very often is never gathered in one task.
     """
-    passed = split_by_reason(rows).kept if REASON in rows.columns else rows
-    winners = first_per_key(passed.select(*key, *arrival), key, arrival).select(*arrival)
-    losers = rows.join(winners, list(arrival), "left_anti")
-    return Checked(first_per_key(passed, key, arrival), refuse(losers, duplicate_key=F.lit(True)))
+    # All rows of a key then have the same parents, so the first can be chosen without looking at those.
+    if any(foreign_key.column not in key for foreign_key in foreign_keys):
+        raise ValueError("foreign keys must be part of the primary key; check any others beforehand")
+    firsts = first_per_key(accepted(rows).select(*key, *arrival), key, arrival)
+    marked = rows.dropDuplicates(list(arrival)).join(
+        firsts.select(*arrival, F.lit(True).alias("_is_first")), list(arrival), "left"
+    )
+    marked = check_foreign_keys(marked, foreign_keys, spread_by=arrival, probe=rows)
+    return refuse(marked, duplicate_key=F.isnull("_is_first")).drop("_is_first")

@@ -71,12 +71,14 @@ def connected_components(graph: Memberships) -> DataFrame:
 
 def merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """Apply a merge to both ends of ``(node, other)`` edges."""
-    return _relabel(_relabel(edges, merge, "node", "other"), merge, "other", "node")
+    return _relabel(_relabel(edges, merge, "node", "other"), merge, "other", "node", probe=edges)
 
 
-def _relabel(rows: DataFrame, merge: DataFrame, column: str, spread_by: str) -> DataFrame:
+def _relabel(
+    rows: DataFrame, merge: DataFrame, column: str, spread_by: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` as a table of ``(node, merged_into)`` says; other nodes stay."""
-    joined = join_skewed(rows, merge.toDF(column, "_merged_into"), column, [spread_by], "left")
+    joined = join_skewed(rows, merge.toDF(column, "_merged_into"), column, [spread_by], "left", probe)
     return joined.withColumn(column, F.coalesce("_merged_into", column)).select(*rows.columns)
 
 

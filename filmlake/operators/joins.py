@@ -60,19 +60,27 @@ class Salting:
 
 
 def join_skewed(
-    facts: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, where one value of ``key`` may fill much of the table, to ``other``.
 
     If ``other`` is small enough, Spark broadcasts it and the facts are not shuffled at all. Otherwise the
     hot values are salted by the ``spread_by`` columns, which should tell the facts of one key apart.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Finding the hot values reads the key of the facts. If they are costly to compute, pass the cheaper rows
+    that they were made from as ``probe``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of hot keys")
     if fits_broadcast(other):
         return facts.join(other, key, how)
-    salting = Salting.measure(facts, key)
+    salting = Salting.measure(facts if probe is None else probe, key)
     return salting.join(salting.split(facts, spread_by), other, how)
 
 

@@ -79,9 +79,9 @@ def _overflow_overlaps(shareable: DataFrame, cores: DataFrame, core_size: int, s
     met = met.select("group", "other", "member")
     both_ways = union_all([met, met.toDF("other", "group", "member")])
     pairs = scratch.save(both_ways.groupBy("group", "other").agg(F.count_distinct("member").alias("outside_cores")))
-    pairs = join_skewed(pairs, cores, "group", ["other"])
-    pairs = join_skewed(pairs, cores.toDF("other", "other_core"), "other", ["group"])
-    return pairs.select("group", "other", (F.col("outside_cores") + _shared_in_cores()).alias("shared"))
+    with_core = join_skewed(pairs, cores, "group", ["other"])
+    with_cores = join_skewed(with_core, cores.toDF("other", "other_core"), "other", ["group"], probe=pairs)
+    return with_cores.select("group", "other", (F.col("outside_cores") + _shared_in_cores()).alias("shared"))
 
 
 def _shared_in_cores() -> Column:

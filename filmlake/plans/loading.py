@@ -1,7 +1,7 @@
 """The rules that turn decoded responses into catalogue rows.
 
-Inputs come from :mod:`filmlake.sources.payloads`. The kept rows never depend on row order or on copies of a
-response; the rejected rows are right once the copies are dropped.
+Inputs come from :mod:`filmlake.sources.payloads`. *Candidates* and *verdicts* are rows with a ``reason``, null
+if nothing speaks against them. What is kept never depends on row order or on copies of a response.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +12,12 @@ from filmlake.functions.text import any_too_long, contains_ignoring_case, is_non
 from filmlake.operators.constraints import (
     REASON,
     Checked,
+    ForeignKey,
+    accepted,
     check_columns,
-    check_foreign_key,
-    enforce_primary_key,
+    check_keys,
     refuse,
-    split_by_reason,
+    refused,
 )
 from filmlake.operators.frames import union_all
 from filmlake.operators.keys import assign_surrogate_keys, attach_surrogate_keys
@@ -38,6 +39,8 @@ from filmlake.schema import (
 )
 from filmlake.sources.payloads import award_entries, cast_entries, is_broken, is_ok
 
+# Movies and descriptions
+
 
 def passes_gate(rules: LoadRules = DEFAULT_RULES) -> Column:
     """Whether the ``rating`` is high enough for the catalogue."""
@@ -45,7 +48,7 @@ def passes_gate(rules: LoadRules = DEFAULT_RULES) -> Column:
 
 
 def movie_candidates(details: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Every movie response as a movie with its first genre, and the ``reason`` if it is not acceptable."""
+    """Every movie response as a movie with its first genre."""
     rows = refuse(
         details.withColumn("genre", F.get("genres", 0)),
         bad_body=~is_ok(),
@@ -56,16 +59,33 @@ def movie_candidates(details: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Da
     return check_columns(rows, MOVIES).select(*RESPONSE_ORDER, *MOVIES.columns, REASON)
 
 
+def first_movies(candidates: DataFrame) -> DataFrame:
+    """Each movie as its first acceptable response has it."""
+    return first_per_key(accepted(candidates), MOVIES.key, RESPONSE_ORDER)
+
+
 def movie_rows(details: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
-    """The first acceptable response of each movie."""
-    return enforce_primary_key(movie_candidates(details, rules), MOVIES.key, RESPONSE_ORDER)
+    """The movies, and every response that does not become one."""
+    candidates = movie_candidates(details, rules)
+    return Checked(first_movies(candidates), _refused_responses(candidates))
 
 
 def description_rows(details: DataFrame, movies: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
     """For each of ``movies``, the first well-rated response whose description fits."""
-    rows = details.where(passes_gate(rules)).select(*RESPONSE_ORDER, *DESCRIPTIONS.columns)
-    rows = check_foreign_key(check_columns(rows, DESCRIPTIONS), movies, "movie_id", "no_movie", RESPONSE_ORDER)
-    return enforce_primary_key(rows, DESCRIPTIONS.key, RESPONSE_ORDER)
+    well_rated = details.where(passes_gate(rules)).select(*RESPONSE_ORDER, *DESCRIPTIONS.columns)
+    candidates = check_columns(well_rated, DESCRIPTIONS)
+    firsts = first_per_key(accepted(candidates), DESCRIPTIONS.key, RESPONSE_ORDER)
+    rejected = _refused_responses(candidates, ForeignKey("movie_id", movies, "no_movie"))
+    return Checked(firsts.join(movies, "movie_id", "left_semi"), rejected)
+
+
+def _refused_responses(candidates: DataFrame, *foreign_keys: ForeignKey) -> DataFrame:
+    """Found from the keys alone, so that the texts are shuffled only once, for the rows that are kept."""
+    keys = candidates.select(*RESPONSE_ORDER, "movie_id", REASON)
+    return refused(check_keys(keys, ["movie_id"], RESPONSE_ORDER, foreign_keys))
+
+
+# People and credits
 
 
 def billed_casts(casts: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -92,16 +112,16 @@ def names_director(rules: LoadRules = DEFAULT_RULES) -> Column:
 def appearances(roles: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The billed roles that put someone into the catalogue: that ``person_id``, and ``as_actor`` or not."""
     director = F.col("lead_person_id" if rules.director_pick == "first" else "person_id")
-    person = F.when(is_acting(), F.col("person_id")).otherwise(director)
-    return roles.where(is_acting() | names_director(rules)).select(
-        *ENTRY_ORDER, person.alias("person_id"), is_acting().alias("as_actor")
-    )
+    acting = is_acting()
+    person = F.when(acting, F.col("person_id")).otherwise(director)
+    relevant = roles.where(acting | names_director(rules))
+    return relevant.select(*ENTRY_ORDER, person.alias("person_id"), acting.alias("as_actor"))
 
 
 def people_rows(roles: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
     """Everyone who appears as an actor or a director, once. Appearing again is no fault."""
-    kept, rejected = split_by_reason(check_columns(appearances(roles, rules), PEOPLE))
-    return Checked(kept.select("person_id").distinct(), rejected)
+    candidates = check_columns(appearances(roles, rules), PEOPLE)
+    return Checked(accepted(candidates).select("person_id").distinct(), refused(candidates))
 
 
 def best_person_responses(persons: DataFrame) -> DataFrame:
@@ -110,39 +130,39 @@ def best_person_responses(persons: DataFrame) -> DataFrame:
     return first_per_key(usable, ["person_id"], [any_too_long("full_name"), *RESPONSE_ORDER])
 
 
-def actor_rows(roles: DataFrame, best_persons: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
-    """The name and age of everyone who acts."""
+def actor_verdicts(roles: DataFrame, best_persons: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Everyone who acts, with their name and age."""
     with_age = best_persons.withColumn("age", age_in_year(F.col("birth_date"), rules.as_of_year))
-    return _looked_up(appearances(roles, rules).where("as_actor"), with_age, ACTORS)
+    return _looked_up(appearances(roles, rules).where("as_actor"), with_age.drop("birth_date"), ACTORS)
 
 
-def director_rows(roles: DataFrame, best_persons: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
-    """The name of everyone picked as a director."""
-    return _looked_up(appearances(roles, rules).where("NOT as_actor"), best_persons, DIRECTORS)
+def director_verdicts(roles: DataFrame, best_persons: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Everyone picked as a director, with their name."""
+    return _looked_up(appearances(roles, rules).where("NOT as_actor"), best_persons.drop("birth_date"), DIRECTORS)
 
 
-def _looked_up(appeared: DataFrame, best_persons: DataFrame, table: Table) -> Checked:
+def _looked_up(appeared: DataFrame, best_persons: DataFrame, table: Table) -> DataFrame:
     rows = appeared.select("person_id").dropna().distinct().join(best_persons, "person_id", "left")
     rows = refuse(rows.withColumnRenamed("person_id", table.key[0]), no_response=F.isnull("seq"))
-    return split_by_reason(check_columns(rows, table))
+    return check_columns(rows, table)
 
 
 def credit_candidates(roles: DataFrame) -> DataFrame:
-    """The billed roles other than writing, with the ``reason`` if their columns are not acceptable."""
+    """The billed roles other than writing."""
     rows = roles.where(is_none_of(F.col("role_name"), WRITER)).select(*ENTRY_ORDER, *CREDITS.columns)
     return check_columns(rows, CREDITS)
 
 
-def check_credit_parents(candidates: DataFrame, movies: DataFrame, people: DataFrame) -> DataFrame:
-    """Refuse the candidates whose movie (``no_movie``) or person (``no_person``) is unknown."""
-    rows = check_foreign_key(candidates, movies, "movie_id", "no_movie", ENTRY_ORDER)
-    return check_foreign_key(rows, people, "person_id", "no_person", ENTRY_ORDER)
+def credit_parents(movies: DataFrame, people: DataFrame) -> list[ForeignKey]:
+    return [ForeignKey("movie_id", movies, "no_movie"), ForeignKey("person_id", people, "no_person")]
+
+
+def credit_verdicts(roles: DataFrame, movies: DataFrame, people: DataFrame) -> DataFrame:
+    """The candidates, of which each known person's first in each known movie is accepted."""
+    return check_keys(credit_candidates(roles), CREDITS.key, ENTRY_ORDER, credit_parents(movies, people))
 
 
-def credit_rows(roles: DataFrame, movies: DataFrame, people: DataFrame) -> Checked:
-    """Each known person's first role in each known movie."""
-    rows = check_credit_parents(credit_candidates(roles), movies, people)
-    return enforce_primary_key(rows, CREDITS.key, ENTRY_ORDER)
+# Awards
 
 
 def is_blocked(rules: LoadRules = DEFAULT_RULES) -> Column:
@@ -151,7 +171,7 @@ def is_blocked(rules: LoadRules = DEFAULT_RULES) -> Column:
 
 
 def award_candidates(pages: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Every award record, with the ``reason`` if its award cannot be stored."""
+    """Every award record, with a reason if its award cannot be stored."""
     return refuse(
         award_entries(pages),
         no_award_name=F.isnull("award"),
@@ -179,9 +199,9 @@ def next_award_id(awards: DataFrame, movie_awards: DataFrame) -> int:
 
 def movie_award_rows(records: DataFrame, awards: DataFrame) -> Checked:
     """The distinct links from the records' movies to ``awards``. The movie need not be in the catalogue."""
-    kept, rejected = split_by_reason(refuse(records, too_long=any_too_long("movie_id")))
-    links = attach_surrogate_keys(kept, awards, AWARD_TRIPLE, "award_id", spread_by=ENTRY_ORDER)
-    return Checked(links.select("movie_id", "award_id").distinct(), rejected)
+    candidates = refuse(records, too_long=any_too_long("movie_id"))
+    links = attach_surrogate_keys(accepted(candidates), awards, AWARD_TRIPLE, "award_id", spread_by=ENTRY_ORDER)
+    return Checked(links.select("movie_id", "award_id").distinct(), refused(candidates))
 
 
 def broken_responses(decoded: DataFrame) -> DataFrame:

@@ -66,8 +66,9 @@ def director_actor_pairs(catalog: Catalog, crowded_above: int = 8) -> DataFrame:
     the amount of work but not the result.
     """
     directs = F.col("role_name").eqNullSafe(DIRECTOR).alias("directs")
-    shared = _shared_movies(catalog.credits.select("person_id", "movie_id", directs), crowded_above)
-    rated = join_skewed(shared, movies_with_wins(catalog, "rating"), "movie_id", spread_by=_PAIR)
+    credits = catalog.credits.select("person_id", "movie_id", directs)
+    shared = _shared_movies(credits, crowded_above)
+    rated = join_skewed(shared, movies_with_wins(catalog, "rating"), "movie_id", _PAIR, probe=credits)
     pairs = rated.groupBy(*_PAIR).agg(
         F.count("*").alias("shared_movies"), F.avg("rating").alias("mean_rating"), F.sum("wins").alias("wins")
     )
@@ -91,10 +92,10 @@ def _shared_movies(credits: DataFrame, crowded_above: int) -> DataFrame:
     put_off = materialize(put_off)
     met = materialize(_pair_up(credits.join(put_off, ["person_id", "movie_id"], "left_anti")))
     pairs = met.select(*_PAIR).distinct()
-    caught_up = [
-        join_skewed(pairs, _side(put_off, one), one, [other]).join(_side(credits, other), [other, "movie_id"])
-        for one, other in (_PAIR, _PAIR[::-1])
-    ]
+    caught_up = []
+    for one, other in (_PAIR, _PAIR[::-1]):
+        to_look_up = join_skewed(pairs, _side(put_off, one), one, [other], probe=met)
+        caught_up.append(to_look_up.join(_side(credits, other), [other, "movie_id"], "left_semi"))
     return union_all([met, union_all(caught_up).distinct()])
 
 

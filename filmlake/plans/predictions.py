@@ -17,6 +17,7 @@ from filmlake.workspace import materialize
 
 FIRST_PREDICTED_YEAR = 2020
 
+_MIN_MOVIES_PER_TERM = 5
 _MIDDLE_RATING = 5.0
 _PLAUSIBLE_MINUTES = (40, 240)
 
@@ -39,21 +40,24 @@ def predict_genre(
     """
     is_training = ((F.col("release_year") < first_predicted_year) & F.isnotnull("genre")).eqNullSafe(True)
     movies = catalog.movies.select("movie_id", "genre", is_training.alias("is_training"))
-    commonest = movies.where("is_training").groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    genres = [row.genre for row in commonest.limit(suggested_genres).collect()]
+    per_genre = movies.where("is_training").groupBy("genre").count()
+    training_movies = dict(per_genre.orderBy(F.desc("count"), "genre").limit(suggested_genres).collect())
+    genres = list(training_movies)
     if not genres:
         unknown = F.lit(None).cast("string").alias("predicted_genre")
         return movies.select("movie_id", "genre", unknown, F.lit(0.0).alias("confidence"))
 
     # Every movie also holds an empty term, so that there is a vocabulary even if no movie is described.
-    terms = F.array_append(DEFAULT_TOKENIZER.terms(F.coalesce("description", F.lit(""))), "")
+    terms = F.array_append(DEFAULT_TOKENIZER.occurrences(F.coalesce("description", F.lit(""))), "")
     described = use_all_cores(movies, "movie_id").join(catalog.descriptions, "movie_id", "left")
     described = materialize(described.withColumn("terms", terms).drop("description"))
 
     label = (F.array_position(F.lit(genres), F.col("genre")) - 1).alias("label")
     training = described.where("is_training").select("terms", label).where("label >= 0")
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size).fit(training)
-    model = NaiveBayes(smoothing=0.3).fit(vectorizer.transform(training))
+    min_movies = min(_MIN_MOVIES_PER_TERM, sum(training_movies.values()))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=min_movies)
+    vectorizer = counter.fit(training)
+    model = NaiveBayes().fit(vectorizer.transform(training))
 
     return model.transform(vectorizer.transform(described.where("NOT is_training"))).select(
         "movie_id",

@@ -61,7 +61,8 @@ def failing_ids(catalog: Catalog) -> DataFrame:
 
 
 def _failing_ids_of_kind(catalog: Catalog, id_kind: str) -> DataFrame:
-    ids = {table.name: catalog.read(table).withColumn("id", F.col(name)) for table, name in _ID_COLUMNS[id_kind].items()}
+    id_columns = _ID_COLUMNS[id_kind]
+    ids = {table.name: catalog.read(table).withColumnRenamed(column, "id") for table, column in id_columns.items()}
     checks = [check for check in LINK_CHECKS if check.id_kind == id_kind]
     failures = []
     for check in checks:

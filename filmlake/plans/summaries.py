@@ -58,7 +58,9 @@ def _with_subtotals(cells: DataFrame, *measures: Column) -> DataFrame:
     return cube.select("grain", *(column for column in cube.columns if column != "grain"))
 
 
-def length_quantiles(catalog: Catalog, percents: tuple[int, ...] = (25, 50, 75, 95), accuracy: int = 2_000) -> DataFrame:
+def length_quantiles(
+    catalog: Catalog, percents: tuple[int, ...] = (25, 50, 75, 95), accuracy: int = 2_000
+) -> DataFrame:
     """Percentiles of running time per genre, from a mergeable sketch with a rank error of ``1 / accuracy``."""
     lengths = F.percentile_approx("movie_length", [percent / 100 for percent in percents], accuracy)
     timed = catalog.movies.where(F.isnotnull("movie_length"))

@@ -83,12 +83,14 @@ def load_actor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_director_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every director role near the top of a cast, with the first-listed person and the role's own holder."""
     directing = _billed_roles(spark, data_dir).where(loading.names_director())
-    return directing.selectExpr(*ENTRY_ORDER, "movie_id", "lead_person_id AS person_id", "person_id AS matched_person_id")
+    both_picks = ["lead_person_id AS person_id", "person_id AS matched_person_id"]
+    return directing.selectExpr(*ENTRY_ORDER, "movie_id", *both_picks)
 
 
 def top_genres_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's three leading genres, straight from the raw JSON."""
-    return questions.top_genres_of(loading.movie_rows(payloads.movie_details(responses_in(spark, data_dir))).kept)
+    candidates = loading.movie_candidates(payloads.movie_details(responses_in(spark, data_dir)))
+    return questions.top_genres_of(loading.first_movies(candidates.drop("title", "movie_length")))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> Catalog:

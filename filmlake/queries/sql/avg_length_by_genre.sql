@@ -3,6 +3,7 @@ SELECT (row_number() OVER (
     ))::INT AS place,
     genre, avg(movie_length) AS avg_length_minutes
 FROM movies
-WHERE rating >= 7
-    AND movie_id IN (SELECT movie_id FROM movie_awards SEMI JOIN awards USING (award_id) GROUP BY 1 HAVING count(*) >= 3)
+WHERE rating >= 7 AND movie_id IN (
+    SELECT movie_id FROM movie_awards SEMI JOIN awards USING (award_id) GROUP BY movie_id HAVING count(*) >= 3
+)
 GROUP BY genre

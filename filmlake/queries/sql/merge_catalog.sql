@@ -10,7 +10,8 @@ FROM (
     UNION ALL SELECT 'credits', is_new FROM merge_credits
     UNION ALL SELECT 'people', people.person_id IS NULL FROM people FULL JOIN load_people USING (person_id)
     UNION ALL SELECT 'actors', actors.actor_id IS NULL FROM actors FULL JOIN load_actors USING (actor_id)
-    UNION ALL SELECT 'directors', directors.director_id IS NULL FROM directors FULL JOIN load_directors USING (director_id)
+    UNION ALL SELECT 'directors', directors.director_id IS NULL
+    FROM directors FULL JOIN load_directors USING (director_id)
     UNION ALL SELECT unnest(
         ['movies', 'descriptions', 'awards', 'movie_awards', 'credits', 'people', 'actors', 'directors']
     ), NULL

@@ -12,6 +12,7 @@ from filmlake.functions.numbers import age_in_year, birth_year_text
 from filmlake.functions.text import has_label, is_none_of, is_single_word
 from filmlake.jobs.crawl import year_keys
 from filmlake.operators import constraints, keys
+from filmlake.operators.constraints import ForeignKey
 from filmlake.operators.frames import union_all, with_column_once
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import number_rows, top_k, top_k_per_group
@@ -111,7 +112,7 @@ def join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     directed = catalog.credits.where(F.col("role_name") == DIRECTOR).selectExpr("person_id AS director_id", "movie_id")
     named = join_skewed(directed, catalog.directors, "director_id", spread_by=["movie_id"])
-    filmography = join_skewed(named, catalog.movies, "movie_id", spread_by=["director_id"])
+    filmography = join_skewed(named, catalog.movies, "movie_id", spread_by=["director_id"], probe=directed)
     return filmography.select("director_id", "full_name", "movie_id", "title", "rating")
 
 
@@ -284,14 +285,14 @@ def enforce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every award link, with a reason if its movie or its award is not stored."""
     catalog = Catalog(spark, data_dir)
-    links = constraints.check_foreign_key(catalog.movie_awards, catalog.movies, "movie_id", "no_movie", ["award_id"])
-    links = constraints.check_foreign_key(links, catalog.awards, "award_id", "no_award", ["movie_id"])
+    parents = [ForeignKey("movie_id", catalog.movies, "no_movie"), ForeignKey("award_id", catalog.awards, "no_award")]
+    links = constraints.check_foreign_keys(catalog.movie_awards, parents, spread_by=schema.MOVIE_AWARDS.key)
     return links.select("movie_id", "award_id", "reason")
 
 
 def enforce_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every role in the crawl, with a reason if the same person had an earlier one in that movie."""
-    return union_all(constraints.enforce_primary_key(_roles(spark, data_dir), schema.CREDITS.key, ENTRY_ORDER))
+    return constraints.check_keys(_roles(spark, data_dir), schema.CREDITS.key, ENTRY_ORDER)
 
 
 def _roles(spark: SparkSession, data_dir: str) -> DataFrame:

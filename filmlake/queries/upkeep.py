@@ -62,7 +62,8 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(JDBC_URL_SETTING, None)
     database = Database(spark, url) if url else Database.embedded(spark)
     database.export_catalog(Catalog(spark, data_dir))
-    return union_labelled({table.name: _measured(database.read(table), table) for table in CATALOG_TABLES}, "table_name")
+    measures = {table.name: _measured(database.read(table), table) for table in CATALOG_TABLES}
+    return union_labelled(measures, "table_name")
 
 
 def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library gives the same results on any session; these settings only make it faster.
+The library gives the same results on any session; these settings are about speed and memory.
 """
 
 from collections.abc import Mapping
@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads and iterations repeat more distinct plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The streaming jobs remember every key they have seen, which outgrows the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """The stored catalogue: eight keyed Parquet tables, their rejects and the word index, in one folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,7 @@ class Catalog:
         """Add a table's refused records to the rejects, with their key, reason and place in the crawl."""
         pos = F.col("pos") if "pos" in refused.columns else F.lit(None).cast("int").alias("pos")
         key = F.array(*_REJECT_KEYS.get(table, table.key)).alias("record_key")
-        rejects = refused.select(key, "reason", *schema.RESPONSE_ORDER, pos)
+        rejects = refused.select(key, "reason", *schema.RESPONSE_ORDER, pos).distinct()
         append_new(rejects, f"{table_path(self.path, schema.REJECTS)}/table_name={table.name}", rejects.columns)
 
     def rejects_of(self, table: Table) -> DataFrame:

@@ -33,6 +33,10 @@ class Landing:
         """Create the folder unless it exists."""
         Location(self.spark, self.path).make_folder()
 
+    def lacks(self, kind: str) -> bool:
+        """Whether :meth:`add` has never landed a response of one of the service's kinds."""
+        return not Location(self.spark, f"{self.path}/kind={kind}").exists()
+
     def add(self, responses: DataFrame) -> None:
         """Land each ``(seq, page)`` that has not landed yet, once."""
         self.create()

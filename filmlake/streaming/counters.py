@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.operators.constraints import split_by_reason
+from filmlake.operators.constraints import accepted
 from filmlake.operators.ranking import last_per_key
 from filmlake.plans import loading
 from filmlake.plans.awards import is_win
@@ -37,7 +37,7 @@ class AwardCounts(StreamingJob):
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = split_by_reason(loading.award_candidates(payloads.award_pages(stream), self._rules)).kept
+        records = accepted(loading.award_candidates(payloads.award_pages(stream), self._rules))
         awards = records.select("movie_id", *AWARD_TRIPLE).dropDuplicates()
         counts = awards.groupBy("movie_id").agg(F.count("*").alias("award_count"), F.count_if(is_win()).alias("wins"))
         return _merging_updates(counts, self._counts)

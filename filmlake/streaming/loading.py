@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.operators.constraints import split_by_reason
+from filmlake.operators.constraints import accepted, check_foreign_keys, split_by_reason
 from filmlake.operators.frames import union_all
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import first_per_key
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
-from filmlake.schema import CREDITS, ENTRY_ORDER, MOVIES, RESPONSE_ORDER
+from filmlake.schema import CREDITS, ENTRY_ORDER, MOVIES
 from filmlake.sources import payloads
 from filmlake.streaming.base import StreamingJob
 from filmlake.streaming.merged_table import MergedTable
 from filmlake.workspace import Scratch, run_together
 
-_first_movie = partial(first_per_key, key=MOVIES.key, order=RESPONSE_ORDER)
 _first_credit = partial(first_per_key, key=CREDITS.key, order=ENTRY_ORDER)
 
 
@@ -28,12 +27,12 @@ class MovieLoad(StreamingJob):
     def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES):
         super().__init__(spark, path)
         self._rules = rules
-        self._movies = MergedTable(spark, f"{path}/movies", f"{MOVIES.ddl}, seq bigint, page int", _first_movie)
+        placed_movie = f"{MOVIES.ddl}, seq bigint, page int"
+        self._movies = MergedTable(spark, f"{path}/movies", placed_movie, loading.first_movies)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         candidates = loading.movie_candidates(payloads.movie_details(stream), self._rules)
-        acceptable = split_by_reason(candidates).kept
-        return acceptable.writeStream.foreachBatch(lambda batch, _: self._movies.merge(_first_movie(batch)))
+        return candidates.writeStream.foreachBatch(lambda batch, _: self._movies.merge(loading.first_movies(batch)))
 
     def result(self) -> DataFrame:
         return self._movies.read().select(*MOVIES.columns)
@@ -74,25 +73,30 @@ class CreditLoad(StreamingJob):
 
     def _absorb(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
-            details = loading.movie_candidates(payloads.movie_details(batch), self._rules)
-            movies = split_by_reason(details).kept.select("movie_id").distinct()
-            roles = loading.billed_roles(payloads.casts(batch), self._rules)
-            movies, roles = run_together(self.spark, (partial(scratch.save, rows) for rows in (movies, roles)))
+            movies = accepted(loading.movie_candidates(payloads.movie_details(batch), self._rules))
+            decoded = [movies.select("movie_id").distinct(), loading.billed_roles(payloads.casts(batch), self._rules)]
+            movies, roles = run_together(self.spark, (partial(scratch.save, rows) for rows in decoded))
             arrived = {"movie_id": movies, "person_id": loading.people_rows(roles, self._rules).kept}
 
-            fresh = split_by_reason(loading.credit_candidates(roles)).kept.withColumn("is_fresh", F.lit(True))
-            held = self._waiting.unresolved()
-            woken = [join_skewed(held, ids, key, ENTRY_ORDER, "left_semi") for key, ids in arrived.items()]
-            candidates = scratch.save(_first_credit(union_all([fresh, *woken])))
+            fresh = accepted(loading.credit_candidates(roles)).withColumn("is_fresh", F.lit(True))
+            candidates = scratch.save(_first_credit(union_all([fresh, *self._woken_by(arrived)])))
+            ready, blocked = split_by_reason(scratch.save(self._check_parents(candidates, arrived)))
 
-            known = [self._known_among(candidates, ids, key) for key, ids in arrived.items()]
-            ready, blocked = split_by_reason(scratch.save(loading.check_credit_parents(candidates, *known)))
-            columns = [*CREDITS.columns, *ENTRY_ORDER]
             merges = [partial(self._parents[key].merge, ids) for key, ids in arrived.items()]
-            merges.append(partial(self._credits.merge, ready.select(*columns)))
-            merges.append(partial(self._waiting.merge, blocked.where("is_fresh").select(*columns)))
+            merges.append(partial(self._credits.merge, ready.drop("is_fresh")))
+            merges.append(partial(self._waiting.merge, blocked.where("is_fresh").drop("is_fresh", "reason")))
             run_together(self.spark, merges)
 
-    def _known_among(self, candidates: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
-        needed = candidates.select(key).distinct()
-        return union_all([self._parents[key].unresolved(), arrived]).join(needed, key, "left_semi").distinct()
+    def _woken_by(self, arrived: dict[str, DataFrame]) -> list[DataFrame]:
+        held = self._waiting.unresolved()
+        return [join_skewed(held, ids, key, ENTRY_ORDER, "left_semi") for key, ids in arrived.items()]
+
+    def _check_parents(self, candidates: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
+        # All known ids are first cut down to those of the batch, which is the side that stays small.
+        known = [
+            union_all([self._parents[key].unresolved(), ids])
+            .join(candidates.select(key).distinct(), key, "left_semi")
+            .distinct()
+            for key, ids in arrived.items()
+        ]
+        return check_foreign_keys(candidates, loading.credit_parents(*known), spread_by=ENTRY_ORDER)

@@ -5,6 +5,8 @@ Parquet under ``spark.checkpoint.dir``. That cuts its lineage, lets it outlive a
 Spark its true size, so later joins are planned on facts instead of estimates.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -23,14 +25,16 @@ _MAX_CONCURRENT_JOBS = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without one."""
+    """The folder that all executors can reach. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="filmlake-"))
+    own_folder = tempfile.mkdtemp(prefix="filmlake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -132,7 +132,8 @@ PLOTS = [
     "war",
     "war",
 ]
-KEYWORDS = ["love", "love", "CAFÉ", "love-war", "the", "AI", "-", "", None, "two words", "war\n", "r" * 84, "星の森", "ssx"]
+REFUSED_KEYWORDS = ["", None, "two words", "war\n"]
+KEYWORDS = ["love", "love", "CAFÉ", "love-war", "the", "AI", "-", "r" * 84, "星の森", "ssx", *REFUSED_KEYWORDS]
 ASKED = [
     *(("genre", genre, None) for genre in ("Drama", "Crime", "Family", "drama", "Horror", None)),
     *(("event", event, "ignored") for event in ("BAFTA Awards", "Kids' Choice Awards, USA", "BAFTA Awards ")),

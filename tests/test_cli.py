@@ -16,7 +16,8 @@ def run(spark, monkeypatch, capsys):
 
 
 def test_report(run, spark, small_catalog, tmp_path):
-    shown = run("report", "--catalog", small_catalog.path, "--output", tmp_path, "--question", "rank_directors", "--best-first")
+    question = ["--question", "rank_directors", "--best-first"]
+    shown = run("report", "--catalog", small_catalog.path, "--output", tmp_path, *question)
     assert shown.index("Fen") < shown.index("Gil")
     assert read_published(spark, str(tmp_path / "rank_directors")).count() == 2
 

@@ -15,7 +15,7 @@ from filmlake.jobs import crawl
 from filmlake.queries.crawling import crawl_catalog
 from filmlake.queries.statements import statement
 from filmlake.schema import CATALOG_TABLES, RESPONSES
-from filmlake.sources.service import REQUEST_PATHS, HttpTransport, LiveSource
+from filmlake.sources.service import REQUEST_PATHS, HttpTransport, LiveSource, ReplaySource
 from filmlake.sources.versions import read_published
 from tests import small_crawl
 from tests.building import awards_body, frame, in_sequence, listing_body
@@ -57,7 +57,8 @@ def test_live_crawl_builds_the_catalogue_with_one_call_per_page(spark, small_cat
     calls = service.calls()
     assert len(calls) == len({(path, page) for path, page, _ in calls})
     assert {task for *_, task in calls} == {0, 1}
-    assert rows_of(read_published(spark, f"{output}/unanswered")) == [("year", str(year)) for year in (2018, 2019, 2020)]
+    unanswered = read_published(spark, f"{output}/unanswered")
+    assert rows_of(unanswered) == [("year", "2018"), ("year", "2019"), ("year", "2020")]
 
 
 def test_replayed_crawl_loads_only_listed_movies(spark, sample_dir):
@@ -68,7 +69,9 @@ def test_replayed_crawl_loads_only_listed_movies(spark, sample_dir):
             OR request_key IN (SELECT movie_id FROM listed WHERE listing_year BETWEEN 2010 AND 2021)"""
         )
         database.sql("CREATE OR REPLACE VIEW api_responses AS SELECT * FROM reachable")
-        expected = {table.name: len(database.sql(statement(f"load_{table.name}")).fetchall()) for table in CATALOG_TABLES}
+        expected = {
+            table.name: len(database.sql(statement(f"load_{table.name}")).fetchall()) for table in CATALOG_TABLES
+        }
     assert dict(crawl_catalog(spark, sample_dir).collect()) == expected
 
 
@@ -84,6 +87,12 @@ def test_restarted_fetch_asks_only_for_what_has_not_landed(spark, tmp_path):
     assert healthy.calls() == [["/movie/id/m2/cast/", 0, 0]]
 
 
+def test_instalments_together_cover_every_key(spark, small_landing, tmp_path):
+    recorded, landing = small_landing.read().where("kind = 'awards'"), Landing(spark, tmp_path)
+    crawl.fetch(ReplaySource(recorded), landing, "awards", recorded.select("request_key").distinct(), instalments=3)
+    assert rows_of(landing.read()) == rows_of(recorded)
+
+
 def test_live_paging_ends_at_loops_and_gaps(spark, tmp_path):
     win = small_crawl.BAFTA_FILM
     requests = [
@@ -117,9 +126,9 @@ def test_refetch_settles_a_broken_response(spark, tmp_path):
 
 def test_only_broken_responses_are_quarantined_and_only_once(spark, tmp_path):
     # The error page is made up for the test.
-    landed = in_sequence([("movie", "m1", "<html>"), ("cast", "m1", {"results": []}), ("year", "2017", listing_body("m1"))])
+    landed = [("movie", "m1", "<html>"), ("cast", "m1", {"results": []}), ("year", "2017", listing_body("m1"))]
     for _ in range(2):
-        crawl.validate_crawl(frame(spark, RESPONSES.ddl, landed * 2), str(tmp_path))
+        crawl.validate_crawl(frame(spark, RESPONSES.ddl, in_sequence(landed) * 2), str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path)), "seq", "body", "status") == [(0, "<html>", "unreadable")]
 
 

@@ -43,7 +43,7 @@ def test_director_pick(small_catalog, small_landing):
     responses = small_landing.read()
     roles = loading.billed_roles(payloads.casts(responses))
     persons = loading.best_person_responses(payloads.persons(responses))
-    matched = loading.director_rows(roles, persons, LoadRules(director_pick="matched")).kept
+    matched = loading.director_verdicts(roles, persons, LoadRules(director_pick="matched"))
     assert rows_of(matched, "full_name") == [("Fen",), ("Gil",), ("Hal",)]
 
 
@@ -132,7 +132,8 @@ def test_upsert_survives_a_stop_and_a_rerun_changes_nothing(spark, catalog_copy)
     assert rows_of(catalog_copy.movies) == stored
 
     changed = upsert_movies(responses, catalog_copy).where("change_type != 'unchanged'")
-    assert rows_of(changed, "movie_id", "title", "change_type") == [("m1", None, "updated"), ("m8", "Title", "inserted")]
+    changes = rows_of(changed, "movie_id", "title", "change_type")
+    assert changes == [("m1", None, "updated"), ("m8", "Title", "inserted")]
 
     before = files_in(Path(catalog_copy.path))
     assert rows_of(upsert_movies(responses, catalog_copy), "change_type") == [("unchanged",)] * 7

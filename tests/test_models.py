@@ -61,9 +61,8 @@ def test_what_is_predicted_does_not_leak_into_the_prediction(spark, odd_dir, tmp
         ],
         "movie_awards": [link for link in tables["movie_awards"] if link[0] not in recent],
     }
-    with_truth, without_truth = (
-        [row[-1] for row in rows_of(query(spark, folder))] for folder in (odd_dir, write_tables(tmp_path, **tables | blanked))
-    )
+    folders = odd_dir, write_tables(tmp_path, **tables | blanked)
+    with_truth, without_truth = ([row[-1] for row in rows_of(query(spark, folder))] for folder in folders)
     assert None not in with_truth and with_truth == pytest.approx(without_truth)
 
 

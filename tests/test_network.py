@@ -69,7 +69,8 @@ def test_distance(shuffling_spark, tmp_path, monkeypatch):
     casts = odd_casts()
     expected = distances(casts, "p0")
     measured = network.collaboration_distance(as_catalog(shuffling_spark, tmp_path, casts).credits, "p0")
-    assert rows_of(measured) == [(person, "p0", expected.get(person)) for person in sorted(set().union(*casts.values()))]
+    people = sorted(set().union(*casts.values()))
+    assert rows_of(measured) == [(person, "p0", expected.get(person)) for person in people]
 
 
 def test_busiest_director_is_the_lowest_id_among_equals(spark, tmp_path):

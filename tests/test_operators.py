@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from filmlake.operators.constraints import check_columns, check_foreign_key, enforce_primary_key
+from filmlake.operators.constraints import ForeignKey, check_columns, check_keys, split_by_reason
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.keys import assign_surrogate_keys, attach_surrogate_keys
 from filmlake.operators.ranking import number_rows, top_k, top_k_per_group
@@ -82,9 +82,9 @@ def test_a_refused_row_does_not_claim_its_key(spark):
         (3, None, "unknown", "No person"),
         (4, "p", "unknown", "No movie"),
     ]
-    rows = check_columns(frame(spark, f"arrival int, {CREDITS.ddl}", arrivals), CREDITS)
-    rows = check_foreign_key(rows, frame(spark, "movie_id string", [("m",)]), "movie_id", "no_movie", ["arrival"])
-    kept, rejected = enforce_primary_key(rows, CREDITS.key, ["arrival"])
+    rows = check_columns(frame(spark, f"arrival int, {CREDITS.ddl}", arrivals * 2), CREDITS)
+    movies = ForeignKey("movie_id", frame(spark, "movie_id string", [("m",)]), "no_movie")
+    kept, rejected = split_by_reason(check_keys(rows, CREDITS.key, ["arrival"], [movies]))
     assert rows_of(kept, "arrival", "role_name") == [(1, "First acceptable")]
     reasons = [(0, "too_long"), (2, "duplicate_key"), (3, "null_key"), (4, "no_movie")]
     assert rows_of(rejected, "arrival", "reason") == reasons

@@ -24,7 +24,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_genres", "winning_movies_in_genre", "rank_directors", "winning_actors_by_age", "winning_movies_at_event"]
+    "name",
+    ["top_genres", "winning_movies_in_genre", "rank_directors", "winning_actors_by_age", "winning_movies_at_event"],
 )
 def test_short_answers_need_no_global_sort(plan_of, name):
     plan = plan_of(name)

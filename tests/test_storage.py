@@ -103,7 +103,8 @@ def test_text_form_round_trip(spark, odd_dir, table):
 def test_audit_saves_the_failing_ids(spark, odd_dir, tmp_path):
     audit_catalog(Catalog(spark, odd_dir), str(tmp_path))
     failing = rows_of(read_published(spark, str(tmp_path)), "check_name", "id")
-    assert {("descriptions_to_movies", "gone"), ("movie_awards_to_awards", "40"), ("actors_to_people", "p0")} < set(failing)
+    dangling = {("descriptions_to_movies", "gone"), ("movie_awards_to_awards", "40"), ("actors_to_people", "p0")}
+    assert dangling < set(failing)
 
 
 def test_invalid_requests_are_quarantined_once_with_their_input(spark, odd_dir, tmp_path):

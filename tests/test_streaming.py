@@ -51,7 +51,8 @@ def test_a_running_job_follows_a_landing_folder_that_starts_empty(spark, tmp_pat
     landing.create()
     query = job.start(landing.stream(), interval="1 second")
     try:
-        landing.add(frame(spark, RESPONSES.ddl, [response(1, "movie", "m1", movie_body()), response(2, "cast", "m2", None)]))
+        responses = [response(1, "movie", "m1", movie_body()), response(2, "cast", "m2", None)]
+        landing.add(frame(spark, RESPONSES.ddl, responses))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -94,7 +95,10 @@ def test_crawl_health_counts_late_rows_in_their_own_hour(spark, tmp_path):
     deliver(job, failure, response(1000, "cast", "m1", {"results": []}))
     forget_last_commit(job)
     deliver(job, failure, response(2, "cast", "m1", {"results": "text"}), response(3, "cast", "m2", {}))
-    assert rows_of(job.result()) == [("cast", date(2022, 11, 7), 22, 3, 2, 2), ("cast", date(2022, 11, 12), 18, 1, 1, 0)]
+    assert rows_of(job.result()) == [
+        ("cast", date(2022, 11, 7), 22, 3, 2, 2),
+        ("cast", date(2022, 11, 12), 18, 1, 1, 0),
+    ]
 
 
 def test_an_alert_is_raised_once(spark, tmp_path):
