@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import join_skewed, without_keys
 from filmlake.operators.ranking import first_per_key, number_rows
+from filmlake.operators.sizing import fits_broadcast
 from filmlake.workspace import materialize
 
 
@@ -29,14 +30,14 @@ def assign_surrogate_keys(
     return materialize(number_rows(first_seen, order, name=name, start=start).select(name, *columns))
 
 
-def attach_surrogate_keys(
-    rows: DataFrame, dimension: DataFrame, columns: Sequence[str], name: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Replace ``columns`` by the key of their combination, the lowest if it has several.
+def link_to_keys(rows: DataFrame, owner: str, dimension: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """The distinct pairs of a row's ``owner`` and the key of its ``columns``, the lowest if they have several.
 
     Rows whose combination is not in the dimension are left out. Null equals null, as it does in any struct.
     """
     combination = F.struct(*columns).alias("_combination")
     keys = dimension.groupBy(*columns).agg(F.min(name).alias(name)).select(combination, name)
-    facts = rows.select("*", combination).drop(*columns)
-    return join_skewed(facts, keys, "_combination", spread_by).drop("_combination")
+    facts = rows.select(owner, combination)
+    if fits_broadcast(keys):
+        return facts.join(keys, "_combination").select(owner, name).distinct()
+    return join_skewed(facts.distinct(), keys, "_combination", [owner], probe=facts).select(owner, name)

@@ -20,7 +20,7 @@ from filmlake.operators.constraints import (
     refused,
 )
 from filmlake.operators.frames import union_all
-from filmlake.operators.keys import assign_surrogate_keys, attach_surrogate_keys
+from filmlake.operators.keys import assign_surrogate_keys, link_to_keys
 from filmlake.operators.ranking import first_per_key
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import (
@@ -200,8 +200,8 @@ def next_award_id(awards: DataFrame, movie_awards: DataFrame) -> int:
 def movie_award_rows(records: DataFrame, awards: DataFrame) -> Checked:
     """The distinct links from the records' movies to ``awards``. The movie need not be in the catalogue."""
     candidates = refuse(records, too_long=any_too_long("movie_id"))
-    links = attach_surrogate_keys(accepted(candidates), awards, AWARD_TRIPLE, "award_id", spread_by=ENTRY_ORDER)
-    return Checked(links.select("movie_id", "award_id").distinct(), refused(candidates))
+    links = link_to_keys(accepted(candidates), "movie_id", awards, AWARD_TRIPLE, "award_id")
+    return Checked(links, refused(candidates))
 
 
 def broken_responses(decoded: DataFrame) -> DataFrame:

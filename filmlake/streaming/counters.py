@@ -17,7 +17,7 @@ from filmlake.plans.awards import is_win
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import AWARD_TRIPLE, RESPONSE_ORDER
 from filmlake.sources import payloads
-from filmlake.streaming.base import StreamingJob
+from filmlake.streaming.base import StreamingJob, first_sightings
 from filmlake.streaming.merged_table import MergedTable
 
 _HOUR = ["kind", "fetch_day", "fetch_hour"]
@@ -38,7 +38,7 @@ class AwardCounts(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = accepted(loading.award_candidates(payloads.award_pages(stream), self._rules))
-        awards = records.select("movie_id", *AWARD_TRIPLE).dropDuplicates()
+        awards = first_sightings(records.select("movie_id", *AWARD_TRIPLE))
         counts = awards.groupBy("movie_id").agg(F.count("*").alias("award_count"), F.count_if(is_win()).alias("wins"))
         return _merging_updates(counts, self._counts)
 
@@ -61,22 +61,23 @@ class CrawlHealth(StreamingJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A stream cannot count distinct values. So each row becomes two sightings, one of its response and
         # one of its key, and a single pass that drops repeats serves both counts.
-        response_id = F.concat_ws("/", *RESPONSE_ORDER)
+        failed = F.col("status").isin(payloads.UNREADABLE, payloads.NO_RESULTS)
+        of_response = F.when(failed, "failure").otherwise("answer"), F.concat_ws("/", *RESPONSE_ORDER)
+        of_key = F.lit("key"), F.col("request_key")
         sightings = payloads.with_status(stream).select(
             "kind",
             F.to_date("fetched_at").alias("fetch_day"),
             F.hour("fetched_at").alias("fetch_hour"),
-            F.col("status").isin(payloads.UNREADABLE, payloads.NO_RESULTS).alias("failed"),
-            F.stack(F.lit(2), F.lit(True), response_id, F.lit(False), "request_key").alias("is_response", "id"),
+            F.stack(F.lit(2), *of_response, *of_key).alias("sighted", "id"),
         )
-        is_response = F.col("is_response")
+        sighted = F.col("sighted")
         figures = (
-            sightings.dropDuplicates([*_HOUR, "is_response", "id"])
+            first_sightings(sightings)
             .groupBy(*_HOUR)
             .agg(
-                F.count_if(is_response).alias("responses"),
-                F.count_if(~is_response).alias("distinct_keys"),
-                F.count_if(is_response & F.col("failed")).alias("failures"),
+                F.count_if(sighted != "key").alias("responses"),
+                F.count_if(sighted == "key").alias("distinct_keys"),
+                F.count_if(sighted == "failure").alias("failures"),
             )
         )
         return _merging_updates(figures, self._figures)

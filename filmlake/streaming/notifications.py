@@ -12,7 +12,7 @@ from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import USER_REQUESTS
 from filmlake.sources import payloads
 from filmlake.sources.catalog import Catalog
-from filmlake.streaming.base import StreamingJob
+from filmlake.streaming.base import StreamingJob, first_sightings
 from filmlake.workspace import materialize
 
 
@@ -29,7 +29,7 @@ class KeywordAlerts(StreamingJob):
         well_rated = payloads.movie_details(stream).where(passes_gate(self._rules))
         terms = well_rated.select("movie_id", F.explode(DEFAULT_TOKENIZER.terms(F.col("description"))).alias("term"))
         matches = terms.join(keyword_terms(check_keywords(self._keywords).kept), "term")
-        alerts = matches.select("keyword_pos", "movie_id", "keyword").dropDuplicates(["keyword_pos", "movie_id"])
+        alerts = first_sightings(matches.select("keyword_pos", "movie_id", "keyword"))
         return alerts.writeStream.format("parquet").option("path", self._output)
 
     def result(self) -> DataFrame:
@@ -46,7 +46,7 @@ class RequestAnswers(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         answers = F.broadcast(materialize(choice_answers(self._catalog)))
-        requests = stream.where(F.col("question").isin("genre", "event")).dropDuplicates(list(USER_REQUESTS.key))
+        requests = first_sightings(stream.where(F.col("question").isin("genre", "event")), key=["request_id"])
         # Answers and invalid requests share one sink, in separate folders, so one commit covers both.
         outcomes = (
             requests.withColumn("is_valid", is_valid_request())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import ForeignKey, check_columns, check_keys, split_by_reason
 from filmlake.operators.joins import join_skewed
-from filmlake.operators.keys import assign_surrogate_keys, attach_surrogate_keys
+from filmlake.operators.keys import assign_surrogate_keys, link_to_keys
 from filmlake.operators.ranking import number_rows, top_k, top_k_per_group
 from filmlake.schema import CREDITS
 from tests.building import frame
@@ -90,10 +90,12 @@ def test_a_refused_row_does_not_claim_its_key(spark):
     assert rows_of(rejected, "arrival", "reason") == reasons
 
 
-def test_surrogate_keys_treat_null_as_a_value_and_skip_known_ones(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_surrogate_keys_treat_null_as_a_value_and_skip_known_ones(request, session):
+    spark = request.getfixturevalue(session)
     rows = frame(spark, "seen int, name string", [(3, "b"), (2, None), (1, "known"), (4, None), (0, "B")])
     known = frame(spark, "key bigint, name string", [(9, "known"), (7, "known")])
     new_keys = assign_surrogate_keys(rows, ["name"], ["seen"], "key", known, start=10)
     assert rows_of(new_keys) == [(10, "B"), (11, None), (12, "b")]
-    attached = attach_surrogate_keys(rows, known.union(new_keys), ["name"], "key", ["seen"])
-    assert rows_of(attached) == [(0, 10), (1, 7), (2, 11), (3, 12), (4, 11)]
+    links = link_to_keys(rows.union(rows), "seen", known.union(new_keys), ["name"], "key")
+    assert rows_of(links) == [(0, 10), (1, 7), (2, 11), (3, 12), (4, 11)]
