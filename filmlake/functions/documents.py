@@ -27,10 +27,13 @@ class Document:
     def __init__(self, parsed: Column):
         self._parsed = parsed
 
+    def is_valid(self) -> Column:
+        """Whether the text was exactly one JSON value. Never null."""
+        return F.try_variant_get(self._parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+
     def is_object(self) -> Column:
-        """Whether the text was valid JSON holding one object. Never null."""
-        ended = F.try_variant_get(self._parsed, "$[1]", "string").eqNullSafe(_END_MARK)
-        return ended & F.try_variant_get(self._parsed, "$[0]", "struct<>").isNotNull()
+        """Whether the text was exactly one JSON object. Never null."""
+        return self.is_valid() & F.try_variant_get(self._parsed, "$[0]", "struct<>").isNotNull()
 
     def get(self, path: str, data_type: str = "string") -> Column:
         """The value as the declared type."""

@@ -1,8 +1,9 @@
 """Graph algorithms as iterated joins.
 
-People who share a movie are linked, but those links are never listed pair by pair: values travel from members
-to their groups and back along the memberships, so a pass costs the same however large a group is. Every pass
-ends in a written table, which keeps plans short and survives the loss of executors.
+The input is a table of distinct ``(member, group)`` memberships, such as people and their movies. Members of one
+group are linked, but those links are never listed pair by pair: values travel along the memberships, so a pass
+costs the same however large a group is. Every pass ends in a written table, which keeps plans short and survives
+the loss of executors.
 """
 
 from itertools import count
@@ -19,8 +20,8 @@ from filmlake.workspace import Scratch, materialize
 _LAYERS_PER_TABLE = 32
 
 
-class Memberships:
-    """Distinct ``(member, group)`` rows, prepared for joining again and again on either column.
+class _Network:
+    """Memberships prepared for joining again and again on either column.
 
     A large table is salted, partitioned and cached once per column, so that a pass shuffles only the values
     that travel. Use it in a ``with`` block, which frees the cache.
@@ -31,7 +32,7 @@ class Memberships:
         self._is_small = fits_broadcast(self.rows)
         self._prepared: dict[str, tuple[Salting, DataFrame]] = {}
 
-    def __enter__(self) -> "Memberships":
+    def __enter__(self) -> "_Network":
         return self
 
     def __exit__(self, *_exception) -> None:
@@ -51,22 +52,23 @@ class Memberships:
         return salting.join(cached, values, how)
 
 
-def connected_components(graph: Memberships) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """A ``label`` for every ``member`` that is equal exactly for the members that chains of groups connect.
 
-    Each pass merges every node into its heaviest neighbour and rewrites the edges, until none is left. The
-    weight is the degree times a random factor: hubs swallow their neighbours at once, and long chains
-    shrink by a constant share, so the number of passes grows with the logarithm of the size.
+    The nodes are the groups, and each member ties their groups to the lowest of them. Each pass merges every
+    node into its heaviest neighbour and rewrites the edges, until none is left. The weight is the degree times
+    a random factor: hubs swallow their neighbours at once, and long chains shrink by a constant share, so the
+    number of passes grows with the logarithm of the size.
     """
-    anchors = graph.rows.groupBy("group").agg(F.min("member").alias("other"))
-    edges = join_skewed(graph.rows, anchors, "group", ["member"]).selectExpr("member AS node", "other")
-    with Scratch(graph.rows.sparkSession) as scratch:
+    rows = memberships.toDF("member", "node")
+    with Scratch(rows.sparkSession) as scratch:
+        anchors = scratch.save(rows.groupBy("member").agg(F.min("node").alias("label")))
+        edges = join_skewed(rows, anchors, "member", ["node"]).selectExpr("node", "label AS other")
         edges, merges = scratch.save(_simple(edges)), []
         while not edges.isEmpty():
             merges.append(scratch.save(_heaviest_neighbours(edges, seed=len(merges))))
             edges = scratch.replace(edges, _simple(merge_ends(edges, merges[-1])))
-        members = graph.rows.select("member").distinct().withColumn("label", F.col("member"))
-        return materialize(apply_merges(members, merges, "label", "member"))
+        return materialize(apply_merges(anchors, merges, "label", "member"))
 
 
 def merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -111,13 +113,13 @@ def _heaviest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.max(F.struct("weight", "other"))["other"].alias("merged_into"))
 
 
-def distances_from(graph: Memberships, sources: DataFrame) -> DataFrame:
+def distances_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The ``distance`` in groups from the nearest source to every ``member`` that can be reached.
 
     A breadth-first search with one pass per layer. Links go both ways, so a neighbour of one layer is new
     unless it is in that layer or the one before, and older layers need not be read again.
     """
-    with Scratch(graph.rows.sparkSession) as scratch:
+    with Scratch(memberships.sparkSession) as scratch, _Network(memberships) as graph:
         layers = [scratch.save(sources.toDF("member").distinct().withColumn("distance", F.lit(0)))]
         for distance in count(1):
             groups = graph.join(layers[-1].select("member"), "member", "left_semi").select("group").distinct()
@@ -132,41 +134,62 @@ def distances_from(graph: Memberships, sources: DataFrame) -> DataFrame:
         return materialize(union_all(layers))
 
 
-def influence(graph: Memberships, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def influence(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """PageRank over shared groups: ``member``, ``degree`` and ``influence``, which averages 1.
 
-    Members split their influence among their groups, and groups split what they get among their members.
-    Every value is provably within the relative ``tolerance`` of the fixed point.
+    Members split their influence among their groups, and each group pays every member an equal ``share`` of
+    what it gets. Every value is provably within the relative ``tolerance`` of the fixed point.
 
-    That step is a reversible random walk, so its eigenvalues lie between 0 and ``damping``. Chebyshev
-    acceleration uses this to reach the tolerance in about a fifth of the passes of plain repetition.
+    The iteration runs on the groups' shares. Members of a single group, usually the majority, only hand its own
+    share back to it, so they are counted once and left out of the joins.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
+    rows, degree = memberships.toDF("member", "group"), F.col("degree")
+    with Scratch(rows.sparkSession) as scratch:
+        degrees = rows.groupBy("member").agg(F.count("*").alias("degree"))
+        ranked = scratch.save(join_skewed(rows, degrees, "member", ["group"]))
+        groups = ranked.groupBy("group").agg(
+            F.count("*").alias("size"), F.count_if(degree == 1).alias("loners"), F.avg(1 / degree).alias("share")
+        )
+        with _Network(ranked.where(degree > 1).drop("degree")) as links:
+            shares = _settled_shares(links, scratch.save(groups), damping, tolerance, scratch)
+        return materialize(_earned(join_skewed(rows, shares, "group", ["member"]), damping))
+
+
+def _settled_shares(
+    links: _Network, groups: DataFrame, damping: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Repeat :func:`_shared_again` until no share can be off by more than the relative ``tolerance``.
+
+    That step is a reversible random walk, so its eigenvalues lie between 0 and ``damping``. Chebyshev
+    acceleration uses this to choose each guess, and needs a fraction of the passes of plain repetition.
+    """
     stretch, radius, momentum = 2 / (2 - damping), damping / (2 - damping), 1.0
-    degree, guess, stepped = F.col("degree"), F.col("guess"), F.col("influence")
-
-    with Scratch(graph.rows.sparkSession) as scratch:
-        saved = scratch.save(graph.rows.groupBy("member").agg(F.count("*").alias("degree")))
-        # Starting in proportion to the degree puts the busiest members close to their final value.
-        first_guess = 1 - damping + damping * degree / saved.agg(F.avg(degree)).first()[0]
-        state = saved.withColumns({"guess": first_guess, "earlier_guess": first_guess})
-        for passes in count(1):
-            saved = scratch.replace(saved, _share_influence(graph, state, damping))
-            change, lowest = saved.agg(F.max(F.abs(stepped - guess) / degree), F.min(stepped / degree)).first()
-            # Sharing maps the degrees to themselves, so a change of at most c per group leaves an error of
-            # at most c * damping / (1 - damping) per group.
-            if change is None or change * damping / (1 - damping) <= lowest * tolerance / (1 + tolerance):
-                break
-            next_guess = momentum * (guess + stretch * (stepped - guess)) + (1 - momentum) * F.col("earlier_guess")
-            state = saved.select("member", "degree", next_guess.alias("guess"), guess.alias("earlier_guess"))
-            momentum = 1 / (1 - radius**2 * (2 if passes == 1 else momentum) / 4)
-        return materialize(saved.select("member", "degree", "influence"))
-
-
-def _share_influence(graph: Memberships, state: DataFrame, damping: float) -> DataFrame:
-    given = graph.join(state.selectExpr("member", "guess / degree AS share"), "member")
-    received = graph.join(given.groupBy("group").agg(F.avg("share").alias("share")), "group").drop("group")
-    carried = [F.max(column).alias(column) for column in ("degree", "guess", "earlier_guess")]
-    stepped = (1 - damping + damping * F.sum("share")).alias("influence")
-    return union_all([state, received]).groupBy("member").agg(*carried, stepped)
+    share, guess = F.col("share"), F.col("guess")
+    first_guess = (share + 2 * F.lit(groups.agg(F.avg(share)).first()[0])) / 3
+    state = groups.withColumns({"guess": first_guess, "earlier_guess": first_guess})
+    for passes in count(1):
+        groups = scratch.replace(groups, _shared_again(links, state, damping))
+        change, lowest = groups.agg(F.max(F.abs(share - guess)), F.min(share)).first()
+        # A step averages the errors and damps them, so all further steps together would move a share by
+        # no more than change * damping / (1 - damping).
+        if change is None or change * damping / (1 - damping) <= lowest * tolerance / (1 + tolerance):
+            return groups.select("group", "share")
+        next_guess = momentum * (guess + stretch * (share - guess)) + (1 - momentum) * F.col("earlier_guess")
+        state = groups.withColumns({"guess": next_guess, "earlier_guess": guess})
+        momentum = 1 / (1 - radius**2 * (2 if passes == 1 else momentum) / 4)
+
+
+def _shared_again(links: _Network, state: DataFrame, damping: float) -> DataFrame:
+    """Each group's ``share`` after all groups have paid out their ``guess`` and got it back from the members."""
+    members = _earned(links.join(state.selectExpr("group", "guess AS share"), "group"), damping)
+    given = links.join(members.selectExpr("member", "influence / degree AS given"), "member")
+    received = state.join(given.groupBy("group").agg(F.sum("given").alias("given")), "group", "left")
+    from_loners = F.col("loners") * (1 - damping + damping * F.col("guess"))
+    return received.withColumn("share", (F.coalesce("given", F.lit(0)) + from_loners) / F.col("size")).drop("given")
+
+
+def _earned(paid: DataFrame, damping: float) -> DataFrame:
+    earned = 1 - damping + damping * F.sum("share")
+    return paid.groupBy("member").agg(F.count("*").alias("degree"), earned.alias("influence"))

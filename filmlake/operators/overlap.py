@@ -8,7 +8,8 @@ each group's busiest members form its *core*, and the rest its *overflow*.
   group is compared with just those. A later group can only do better by sharing one more member, so a team
   with many groups is extended by each further member, and the same step is repeated.
 * Overlaps through an overflow member are counted directly. Only unusually large groups have an overflow, and
-  it holds their least busy members.
+  it holds their least busy members. Of many such groups with the very same members, just the first few are
+  counted; the others, their *twins*, can never win a place and have the same overlaps themselves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,58 +32,76 @@ def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team
     shareable = join_skewed(rows, degrees, "member", ["group"])
     with Scratch(rows.sparkSession) as scratch:
         busiest = top_k_per_group(shareable, ["group"], [F.desc("degree"), "member"], core_size)
-        cores = scratch.save(busiest.groupBy("group").agg(F.sort_array(F.collect_list("member")).alias("core")))
+        core, is_full = F.sort_array(F.collect_set("member")), F.count("*") == core_size
+        cores = scratch.save(busiest.groupBy("group").agg(core.alias("core"), is_full.alias("is_full")))
+        cores, full_cores = cores.drop("is_full"), cores.where("is_full").drop("is_full")
         candidates = _core_overlaps(cores, k, max(small_team, k + 1), scratch)
-        if not cores.where(F.array_size("core") == core_size).isEmpty():
-            candidates.append(_overflow_overlaps(scratch.save(shareable), cores, core_size, scratch))
+        if not full_cores.isEmpty():
+            candidates.append(_overflow_overlaps(scratch.save(shareable), cores, full_cores, k, scratch))
 
-        pairs = union_all(candidates).where(F.col("group") != F.col("other")).where("shared >= 2")
-        pairs = pairs.groupBy("group", "other").agg(F.max("shared").cast("bigint").alias("shared"))
-        best = top_k_per_group(pairs, ["group"], [F.desc("shared"), "other"], k)
+        pairs = union_all(candidates).groupBy("group", "other").agg(F.max("shared").cast("bigint").alias("shared"))
+        best = top_k_per_group(pairs.where("shared >= 2"), ["group"], [F.desc("shared"), "other"], k)
         return materialize(best.select("group", "place", "other", "shared"))
 
 
 def _core_overlaps(cores: DataFrame, k: int, small_team: int, scratch: Scratch) -> list[DataFrame]:
-    singles = cores.select("*", F.explode("core").alias("member"))
-    singles = singles.select("group", "core", F.array("member").alias("team"), F.lit(None).cast("bigint").alias("size"))
-    is_large, members, found = F.col("size") > small_team, _extended(singles), []
+    nobody = cores.selectExpr("*", "'' AS team", "0 AS passed", "CAST(NULL AS BIGINT) AS size")
+    is_large, entries, found = F.col("size") > small_team, _extended(_extended(nobody)), []
     while True:
         # A member who is in all of a team's groups tells them no further apart.
-        sizes = members.groupBy("team", "parent_size").agg(F.count("*").alias("size"))
-        sizes = sizes.where("size > 1 AND size IS DISTINCT FROM parent_size").drop("parent_size")
-        first_groups = top_k_per_group(members, ["team"], ["group"], small_team).groupBy("team")
-        first_groups = first_groups.agg(F.sort_array(F.collect_list(F.struct("group", "core"))).alias("rivals"))
-        teams = scratch.save(sizes.join(first_groups, "team"))
-
-        rivals = F.when(is_large, F.slice("rivals", 1, k + 1)).otherwise(F.col("rivals"))
-        compared = join_skewed(members, teams, "team", ["group"])
-        compared = compared.select("group", "core", F.inline(rivals).alias("other", "other_core"))
+        sizes = entries.groupBy("team", F.col("size").alias("size_before")).agg(F.count("*").alias("size"))
+        sizes = sizes.where("size > 1 AND size IS DISTINCT FROM size_before").drop("size_before")
+        entries = scratch.save(join_skewed(entries.drop("size"), sizes, "team", ["group"]))
+
+        leaders = top_k_per_group(entries, ["team"], ["group"], small_team).where(~is_large | (F.col("place") <= k + 1))
+        rivals = leaders.selectExpr("team", "group AS other", "core AS other_core")
+        compared = join_skewed(entries, rivals, "team", ["group"]).where(F.col("group") != F.col("other"))
         found.append(compared.select("group", "other", _shared_in_cores().alias("shared")))
-        if teams.where(is_large).isEmpty():
+        if entries.where(is_large).isEmpty():
             return found
-        unsettled = join_skewed(members, teams.where(is_large).select("team", "size"), "team", ["group"])
-        members = _extended(scratch.save(unsettled))
-
+        entries = _extended(entries.where(is_large))
 
-def _extended(members: DataFrame) -> DataFrame:
-    """Each team with one more member of the group's core, later in order than all that it has."""
-    after_last = F.array_position("core", F.element_at("team", -1)).cast("int") + 1
-    added = members.select("*", F.explode(F.slice("core", after_last, F.array_size("core"))).alias("added"))
-    team = F.array_append("team", F.col("added")).alias("team")
-    return added.select("group", "core", team, F.col("size").alias("parent_size"))
 
+def _extended(entries: DataFrame) -> DataFrame:
+    """Each group's ``team`` with one more member of its core, from beyond the ``passed`` ones.
 
-def _overflow_overlaps(shareable: DataFrame, cores: DataFrame, core_size: int, scratch: Scratch) -> DataFrame:
-    in_full_groups = join_skewed(shareable, cores.where(F.array_size("core") == core_size), "group", ["member"])
-    overflow = in_full_groups.where(~F.array_contains("core", F.col("member")))
-    met = join_skewed(shareable, overflow.select("member", F.col("group").alias("other")), "member", ["group"])
-    met = met.select("group", "other", "member")
-    both_ways = union_all([met, met.toDF("other", "group", "member")])
+    A team is written as text, which sorts much faster than a list. The lengths keep that unambiguous.
+    """
+    later = F.slice("core", F.col("passed") + 1, F.array_size("core"))
+    added = entries.select("*", F.posexplode(later).alias("skipped", "added"))
+    team = F.concat("team", "added", F.lit(":"), F.length("added"))
+    return added.withColumns({"team": team, "passed": F.col("passed") + F.col("skipped") + 1}).select(*entries.columns)
+
+
+def _overflow_overlaps(
+    shareable: DataFrame, cores: DataFrame, full_cores: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
+    in_full_groups = scratch.save(join_skewed(shareable, full_cores, "group", ["member"]))
+    twins = scratch.save(_twins(in_full_groups, k))
+    counted, in_full_groups = (
+        join_skewed(rows, twins, "group", ["member"], "left_anti") for rows in (shareable, in_full_groups)
+    )
+    overflow = in_full_groups.where(~F.array_contains("core", F.col("member"))).selectExpr("member", "group AS other")
+    met = join_skewed(counted, overflow, "member", ["group"], probe=shareable).select("group", "other", "member")
+    both_ways = union_all([met, met.toDF("other", "group", "member")]).where(F.col("group") != F.col("other"))
     pairs = scratch.save(both_ways.groupBy("group", "other").agg(F.count_distinct("member").alias("outside_cores")))
+
+    of_twins = join_skewed(twins, pairs.withColumnRenamed("group", "stand_in"), "stand_in", ["group"])
+    pairs = union_all([pairs, of_twins.drop("stand_in")])
     with_core = join_skewed(pairs, cores, "group", ["other"])
     with_cores = join_skewed(with_core, cores.toDF("other", "other_core"), "other", ["group"], probe=pairs)
     return with_cores.select("group", "other", (F.col("outside_cores") + _shared_in_cores()).alias("shared"))
 
 
+def _twins(rows: DataFrame, k: int) -> DataFrame:
+    """Each ``group`` that follows ``k + 1`` others with the same members, and the last of those as ``stand_in``."""
+    # The size and two independent 64-bit hashes stand for a set of members, which may be too large to gather.
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
+    signed = rows.groupBy("group").agg(F.array(F.count("*"), *hashes).alias("signature"))
+    stand_ins = top_k_per_group(signed, ["signature"], ["group"], k + 1).where(F.col("place") == k + 1)
+    alike = join_skewed(signed, stand_ins.selectExpr("signature", "group AS stand_in"), "signature", ["group"])
+    return alike.where(F.col("group") > F.col("stand_in")).select("group", "stand_in")
+
+
 def _shared_in_cores() -> Column:
     return F.array_size(F.array_intersect("core", "other_core"))

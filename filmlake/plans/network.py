@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from filmlake.operators import graph
 from filmlake.operators.communities import communities
 from filmlake.operators.frames import literal_rows, union_all
-from filmlake.operators.graph import Memberships
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.overlap import top_overlaps
 from filmlake.operators.ranking import last_per_key
@@ -20,8 +19,7 @@ _PAIR = ["director_id", "actor_id"]
 
 def collaboration_components(credits: DataFrame) -> DataFrame:
     """Every credited person's group of people connected by shared movies, named by its lowest id."""
-    with _network(credits) as network:
-        return _named_by_lowest_member(graph.connected_components(network), "component")
+    return _named_by_lowest_member(graph.connected_components(_memberships(credits)), "component")
 
 
 def collaboration_communities(credits: DataFrame) -> DataFrame:
@@ -29,7 +27,7 @@ def collaboration_communities(credits: DataFrame) -> DataFrame:
 
     ``inside_share`` is the part of the person's movies that belong to that circle.
     """
-    return _named_by_lowest_member(communities(credits.select("person_id", "movie_id")), "community")
+    return _named_by_lowest_member(communities(_memberships(credits)), "community")
 
 
 def busiest_director(credits: DataFrame) -> str | None:
@@ -41,22 +39,20 @@ def busiest_director(credits: DataFrame) -> str | None:
 
 def collaboration_distance(credits: DataFrame, source_id: str | None) -> DataFrame:
     """Every credited person's ``degrees`` of separation from one person; null if no chain connects them."""
-    with _network(credits) as network:
-        reached = graph.distances_from(network, literal_rows(credits.sparkSession, [(source_id,)], "member string"))
+    source = literal_rows(credits.sparkSession, [(source_id,)], "person_id string")
+    reached = graph.distances_from(_memberships(credits), source)
     people = credits.select("person_id").distinct().withColumn("source_id", F.lit(source_id).cast("string"))
     return people.join(reached.toDF("person_id", "degrees"), "person_id", "left")
 
 
 def person_influence(credits: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """How central each credited person is. The values average 1 and are right within ``tolerance``."""
-    with _network(credits) as network:
-        return graph.influence(network, tolerance=tolerance).toDF("person_id", "credit_count", "influence")
+    return graph.influence(_memberships(credits), tolerance=tolerance).toDF("person_id", "credit_count", "influence")
 
 
 def related_movies(credits: DataFrame, k: int = 5) -> DataFrame:
     """For each movie, the ``k`` others that share the most people with it, and at least two."""
-    overlaps = top_overlaps(credits.select("person_id", "movie_id"), k)
-    return overlaps.toDF("movie_id", "place", "related_movie_id", "shared_people")
+    return top_overlaps(_memberships(credits), k).toDF("movie_id", "place", "related_movie_id", "shared_people")
 
 
 def director_actor_pairs(catalog: Catalog, crowded_above: int = 8) -> DataFrame:
@@ -108,8 +104,8 @@ def _side(credits: DataFrame, id_column: str) -> DataFrame:
     return side.select(F.col("person_id").alias(id_column), "movie_id")
 
 
-def _network(credits: DataFrame) -> Memberships:
-    return Memberships(credits.select("person_id", "movie_id"))
+def _memberships(credits: DataFrame) -> DataFrame:
+    return credits.select("person_id", "movie_id")
 
 
 def _named_by_lowest_member(labelled: DataFrame, noun: str) -> DataFrame:

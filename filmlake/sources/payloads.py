@@ -24,6 +24,15 @@ RESULT_SCHEMAS = {
     "person": "struct<name: string, birth_date: string>",
 }
 
+# Signs in the typed results that a response has content. Nearly all show them, and need no closer look.
+_PLAINLY_FILLED = {
+    "year": "array_size(results) > 0",
+    "movie": "results.title IS NOT NULL",
+    "cast": "array_size(results.roles) > 0",
+    "awards": "array_size(results) > 0",
+    "person": "results.name IS NOT NULL",
+}
+
 OK = "ok"
 EMPTY = "empty"
 UNREADABLE = "unreadable"
@@ -137,13 +146,17 @@ def _parse(responses: DataFrame) -> tuple[DataFrame, Document]:
 
 def _decode(responses: DataFrame, kind: str, *more: Column) -> DataFrame:
     parsed, document = _parse(responses.where(F.col("kind") == kind))
-    results = F.when(document.is_object(), document.get("results", RESULT_SCHEMAS[kind]))
-    content = F.struct(_status(document, F.lit(kind)).alias("status"), results.alias("results"), *more)
-    return with_column_once(parsed, "content", content).select(*RESPONSE_ORDER, "request_key", "content.*")
+    results = F.when(document.is_valid(), document.get("results", RESULT_SCHEMAS[kind]))
+    plainly_ok = F.expr(_PLAINLY_FILLED[kind])
+    if kind == "awards":
+        plainly_ok &= ~_count_is_zero(document)
+    status = F.when(plainly_ok, OK).otherwise(_status(document, F.lit(kind))).alias("status")
+    return with_column_once(parsed, "results", results).select(*RESPONSE_ORDER, "request_key", status, "results", *more)
 
 
 def _count_is_zero(document: Document) -> Column:
-    return json_number(document.get("count", "variant")).eqNullSafe(0)
+    # The first test is cheap and rules out nearly all pages; the second tells 0 from "0" and 0.5.
+    return document.get("count", "bigint").eqNullSafe(0) & json_number(document.get("count", "variant")).eqNullSafe(0)
 
 
 def _status(document: Document, kind: Column) -> Column:
@@ -155,8 +168,8 @@ def _status(document: Document, kind: Column) -> Column:
     no_awards = (kind == "awards") & _count_is_zero(document)
     size_of_any_shape = F.coalesce(size, document.list_size("results"), document.object_size("results"))
     return (
-        F.when(~document.is_object(), UNREADABLE)
-        .when((size > 0) & ~no_awards, OK)
+        F.when(document.is_valid() & (size > 0) & ~no_awards, OK)
+        .when(~document.is_object(), UNREADABLE)
         .when(document.get("results").isNull(), NO_RESULTS)
         .when((size_of_any_shape == 0) | no_awards, EMPTY)
         .otherwise(WRONG_SHAPE)

@@ -50,7 +50,11 @@ class _ScratchFolder(Location):
         super().__init__(spark, fresh_path(spark, "scratch"))
 
     def fill(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+        try:
+            rows.write.parquet(self.path)
+        except Exception:
+            self.remove()
+            raise
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def remove(self) -> None:

@@ -34,6 +34,7 @@ def crowded_casts() -> Casts:
     for cast in casts.values():
         cast.update(hub for hub in ("hub1", "hub2", "hub3", "hub4") if generator.random() < 0.6)
     casts |= {f"series{number}": {f"regular{place}" for place in range(14)} for number in range(9)}
+    casts["spin-off"] = {"regular8", "regular9", "hub1"}
     return casts | {f"crowd{number}": {f"p{person}" for person in range(number, 60, 1 + number)} for number in range(3)}
 
 
