@@ -13,8 +13,8 @@ from filmlake.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# Merging ends with the first level at which no more than this share of the circles moves.
-_SETTLED_SHARE = 0.1
+# Merging ends with the first level that adds no more than this share to the merges so far.
+_SETTLED_SHARE = 0.03
 
 
 def communities(memberships: DataFrame, min_tie: float = 0.02) -> DataFrame:
@@ -52,14 +52,15 @@ def _favourite_label(votes: DataFrame) -> DataFrame:
 
 def _merge_levels(ties: DataFrame, total_volume: int, min_tie: float, scratch: Scratch) -> list[DataFrame]:
     """Merge circles until they settle. ``ties`` holds both directions, and each circle's tie to itself."""
-    merges = []
+    merges, moved_so_far = [], 0
     while True:
         ties = scratch.save(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
         merges.append(scratch.save(_best_merges(ties, total_volume, min_tie)))
-        circles, moved = merges[-1].selectExpr("count(*)", "count_if(node != merged_into)").first()
-        log.info("%d of %d circles merged into a neighbour", moved, circles)
-        if moved <= circles * _SETTLED_SHARE:
+        moved = merges[-1].where("node != merged_into").count()
+        log.info("Level %d: %d circles merged into a neighbour", len(merges), moved)
+        if moved <= moved_so_far * _SETTLED_SHARE:
             return merges
+        moved_so_far += moved
         ties = merge_ends(ties, merges[-1])
 
 

@@ -80,9 +80,8 @@ def predict_rating(catalog: Catalog, first_predicted_year: int = FIRST_PREDICTED
         return movies.where(is_recent).select("movie_id", "rating", F.lit(_MIDDLE_RATING).alias("predicted_rating"))
 
     movies = movies.withColumn("excess", F.col("label") - usual.label)
-    people = _people_records(catalog.credits, movies)
-    movies = _with_record(movies, F.struct("genre"), _GENRE_PRIOR_MOVIES).join(people, "movie_id", "left")
-    features = [F.col("record"), F.col("director_record"), F.col("cast_record"), _minutes() - usual.minutes]
+    movies = _with_genre_record(movies).join(_people_records(catalog.credits, movies), "movie_id", "left")
+    features = [F.col("genre_record"), F.col("director_record"), F.col("cast_record"), _minutes() - usual.minutes]
     examples = _examples(movies, features, "rating")
 
     model = LinearRegression(regParam=1e-4, solver="normal").fit(_labelled_vectors(examples))
@@ -125,35 +124,31 @@ def _usual_values() -> list[Column]:
     return [F.avg("label").alias("label"), F.avg("rating").alias("rating"), F.avg(_minutes()).alias("minutes")]
 
 
-def _with_record(rows: DataFrame, holder: Column, prior_movies: int) -> DataFrame:
-    """Add the ``record`` of each row's holder: the mean ``excess`` of their *other* training movies.
-
-    Leaving a movie out of its own record keeps its label from leaking into its features.
-    """
-    rows = rows.withColumn("_holder", holder)
-    totals = rows.groupBy("_holder").agg(F.sum("excess").alias("_sum"), F.count("excess").alias("_count"))
-    others_sum = F.col("_sum") - F.coalesce("excess", F.lit(0.0))
-    others_count = F.col("_count") - F.isnotnull("excess").cast("int")
-    joined = join_skewed(rows, totals, "_holder", spread_by=["movie_id"])
-    return joined.withColumn("record", others_sum / (others_count + prior_movies)).drop("_holder", "_sum", "_count")
+def _with_genre_record(movies: DataFrame) -> DataFrame:
+    """Add the mean ``excess`` of the genre's training movies. Movies without a genre count as one genre."""
+    movies = movies.withColumn("genre_key", F.struct("genre"))
+    record = F.sum("excess") / (F.count("excess") + _GENRE_PRIOR_MOVIES)
+    records = movies.groupBy("genre_key").agg(record.alias("genre_record"))
+    return join_skewed(movies, records, "genre_key", spread_by=["movie_id"])
 
 
 def _people_records(credits: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per movie, the mean record of its directors as directors and of its cast as cast."""
-    directs = F.col("role_name").eqNullSafe(DIRECTOR)
-    credited = materialize(
-        join_skewed(credits, movies.select("movie_id", "excess"), "movie_id", spread_by=["person_id"]).select(
-            "movie_id", "person_id", "excess", directs.alias("directs")
-        )
-    )
-    return (
-        _with_record(credited, F.struct("person_id", "directs"), _PERSON_PRIOR_MOVIES)
-        .fillna({"record": 0.0})
-        .groupBy("movie_id")
-        .agg(
-            F.avg(F.when(F.col("directs"), F.col("record"))).alias("director_record"),
-            F.avg(F.when(~F.col("directs"), F.col("record"))).alias("cast_record"),
-        )
+    """Per movie, the mean record of its directors as directors and of its cast as cast.
+
+    A record is the mean ``excess`` of the person's *other* training movies. Most people have only a few, so
+    counting the movie itself would leak its label into its features.
+    """
+    roles = credits.select("movie_id", F.struct("person_id", F.col("role_name").eqNullSafe(DIRECTOR).alias("directs")))
+    roles = roles.toDF("movie_id", "person")
+    roles = materialize(join_skewed(roles, movies.select("movie_id", "excess"), "movie_id", spread_by=["person"]))
+    totals = roles.groupBy("person").agg(F.sum("excess").alias("total"), F.count("excess").alias("movies"))
+
+    other_excess = F.zeroifnull("total") - F.zeroifnull("excess")
+    other_movies = F.col("movies") - F.isnotnull("excess").cast("int")
+    record, directs = other_excess / (other_movies + _PERSON_PRIOR_MOVIES), F.col("person.directs")
+    per_movie = join_skewed(roles, totals, "person", spread_by=["movie_id"]).groupBy("movie_id")
+    return per_movie.agg(
+        F.avg(F.when(directs, record)).alias("director_record"), F.avg(F.when(~directs, record)).alias("cast_record")
     )
 
 

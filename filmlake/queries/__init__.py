@@ -1,8 +1,9 @@
 """Every plan and job with its usual parameters, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``: the catalogue, ``api_responses``, ``search_keywords``
-and ``user_requests``. It is only read. A query that writes does so in a new folder under the shared checkpoint
-folder, on a copy of the tables it changes, so these functions also serve as dry runs of the jobs.
+and ``user_requests``. It is only read. A query that writes works on a copy of the tables it changes, in a new
+folder under the shared checkpoint folder that lasts until the application ends. These functions thus also serve as
+dry runs of the jobs.
 
 Where plain SQL can state a query's result, ``sql/<query>.sql`` does, and the tests compare the two.
 """

@@ -162,10 +162,10 @@ def _count_is_zero(document: Document) -> Column:
 def _status(document: Document, kind: Column) -> Column:
     size = (
         F.when(kind.isin("year", "awards"), document.list_size("results"))
-        .when(kind == "cast", document.list_size("results.roles"))
+        .when(kind.isin("cast"), document.list_size("results.roles"))
         .otherwise(document.object_size("results"))
     )
-    no_awards = (kind == "awards") & _count_is_zero(document)
+    no_awards = kind.isin("awards") & _count_is_zero(document)
     size_of_any_shape = F.coalesce(size, document.list_size("results"), document.object_size("results"))
     return (
         F.when(document.is_valid() & (size > 0) & ~no_awards, OK)

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,15 +40,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/filmlake/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. Whatever is written there lasts until the application ends."""
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-class _ScratchFolder(Location):
-    """A folder that this run named and filled itself: the only kind that the library removes."""
+@lru_cache(maxsize=8)
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder for this run's own files."""
+    folder = _OwnFolder(spark, f"{shared}/filmlake-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder.path
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, fresh_path(spark, "scratch"))
+
+class _OwnFolder(Location):
+    """A folder that this run named and made itself."""
 
     def fill(self, rows: DataFrame) -> DataFrame:
         try:
@@ -66,10 +73,7 @@ class _ScratchFolder(Location):
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a table that lasts until the application ends."""
-    folder = _ScratchFolder(rows.sparkSession)
-    saved = folder.fill(rows)
-    folder.remove_at_exit()
-    return saved
+    return _OwnFolder(rows.sparkSession, fresh_path(rows.sparkSession, "table")).fill(rows)
 
 
 class Scratch:
@@ -77,7 +81,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame, _ScratchFolder] = {}
+        self._folders: dict[DataFrame, _OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -88,7 +92,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from the shared folder."""
-        folder = _ScratchFolder(self._spark)
+        folder = _OwnFolder(self._spark, fresh_path(self._spark, "scratch"))
         saved = folder.fill(rows)
         self._folders[saved] = folder
         return saved

@@ -116,8 +116,9 @@ def test_director_actor_pairs_are_exact_with_crowded_movies(spark, tmp_path, cro
     assert_matches_sql(pairs, statement("director_actor_pairs"), tmp_path)
 
 
-def test_communities_find_planted_circles_despite_a_hub_and_guests(spark, tmp_path):
+def test_communities_find_planted_circles_despite_a_hub_guests_and_loners(spark, tmp_path):
     generator, casts = random.Random(3), {"solo": {"loner"}}
+    casts |= {f"short{number}": {f"unconnected{number}"} for number in range(2_000)}
     for number in range(480):
         cast = {f"{number % 8}-{generator.randrange(40)}" for _ in range(4)}
         if generator.random() < 0.1:
@@ -130,6 +131,7 @@ def test_communities_find_planted_circles_despite_a_hub_and_guests(spark, tmp_pa
     sizes = Counter(community for _, community, *_ in found)
     assert all(size == sizes[community] for _, community, size, _ in found)
 
+    found = [row for row in found if not row[0].startswith("unconnected")]
     matches = Counter((person[0], community) for person, community, *_ in found).most_common(8)
     assert len({circle for (circle, _), _ in matches}) == len({community for (_, community), _ in matches}) == 8
     assert sum(count for _, count in matches) >= 0.95 * len(found)
