@@ -16,7 +16,7 @@ from filmlake.queries.lookup import queries_by_name
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import USER_REQUESTS
 from filmlake.session import build_session
-from filmlake.sources.catalog import Catalog
+from filmlake.sources.catalog import CaseInsensitiveCatalog, Catalog
 from filmlake.sources.database import Database
 from filmlake.sources.landing import FILE_FORMATS, Landing
 from filmlake.sources.service import HttpTransport, LiveSource, ReplaySource, Source
@@ -98,7 +98,8 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
         options.genre, options.event, options.min_age, options.max_age, not options.best_first, options.keyword
     )
     names = options.question or report.QUESTIONS
-    answers = report.run_report(Catalog(spark, options.catalog), options.output, parameters, names)
+    catalog = (CaseInsensitiveCatalog if options.ignore_case else Catalog)(spark, options.catalog)
+    answers = report.run_report(catalog, options.output, parameters, names)
     return answers.orderBy("question", "place")
 
 
@@ -257,6 +258,7 @@ def _question_options(command: ArgumentParser) -> None:
     command.add_argument("--min-age", type=float, default=usual.min_age)
     command.add_argument("--max-age", type=float, default=usual.max_age)
     command.add_argument("--best-first", action="store_true", help="rank directors from the highest rating down")
+    command.add_argument("--ignore-case", action="store_true", help="let labels match whatever their case and accents")
 
 
 def _secret(argument: str) -> tuple[str, str]:

@@ -76,12 +76,3 @@ def any_too_long(*columns: str) -> Column:
 def alphabetical(column: str) -> Column:
     """The column as readers compare it: Unicode root collation, ignoring case and accents."""
     return F.collate(column, "UNICODE_CI_AI")
-
-
-def has_label(column: str, label: str, exact: bool = True) -> Column:
-    """Whether the column equals the label.
-
-    With ``exact=False``, case and accents are ignored. That also finds stray spellings, but Parquet
-    statistics can then no longer skip data.
-    """
-    return (F.col(column) if exact else alphabetical(column)) == label

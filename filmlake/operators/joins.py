@@ -11,7 +11,7 @@ from filmlake.operators.sizing import fits_broadcast
 SALT = "_salt"
 
 _PROBE_FRACTION = 0.01
-_HOT_KEY_ROWS = 5_000
+_MIN_HOT_ROWS = 5_000
 _MAX_HOT_KEYS = 1_000
 
 
@@ -27,14 +27,16 @@ class Salting:
     def measure(cls, facts: DataFrame, key: str) -> "Salting":
         """Find the hot values with a quick probe. They decide the balance of a join, never its result.
 
-        At most ``_MAX_HOT_KEYS`` values are collected; any other holds under a thousandth of the rows.
+        A value is hot if it would fill half an average shuffle partition by itself. At most ``_MAX_HOT_KEYS``
+        are collected; any other holds under a thousandth of the rows.
         """
         parts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if fits_broadcast(facts):
             return cls(key, (), parts)
         probe = facts.select(key).sample(_PROBE_FRACTION, seed=0)
         counts = probe.groupBy(F.xxhash64(key).alias("hash")).count()
-        hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _PROBE_FRACTION).orderBy(F.desc("count"))
+        threshold = counts.agg(F.greatest(F.sum("count") / (2 * parts), F.lit(_MIN_HOT_ROWS * _PROBE_FRACTION)))
+        hot = counts.where(F.col("count") >= threshold.scalar()).orderBy(F.desc("count"))
         return cls(key, tuple(row.hash for row in hot.limit(_MAX_HOT_KEYS).collect()), parts)
 
     @property

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.operators.sizing import fits_broadcast
 from filmlake.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -69,8 +70,8 @@ def number_rows(
     runs = positioned.groupBy("_run").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
     up_to_run = Window.partitionBy(*(f"_run.{column}" for column in within)).orderBy("_run._range")
     shifts = runs.select("_run", (F.sum("size").over(up_to_run) - F.col("last") + (start - 1)).alias("_shift"))
-    # Without groups there is one shift per range. With groups their number is open, so Spark gets its size.
-    shifts = materialize(shifts) if within else F.broadcast(shifts)
+    # Without groups there is one shift per range. With groups their number is open, so their size is checked.
+    shifts = F.broadcast(shifts) if not within or fits_broadcast(shifts) else materialize(shifts)
     number = F.col("_position") + F.col("_shift")
     return positioned.join(shifts, "_run").select(*rows.columns, number.alias(name))
 

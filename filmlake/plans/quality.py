@@ -81,13 +81,7 @@ def label_spellings(catalog: Catalog) -> DataFrame:
 
     ``alike_rows`` above ``exact_rows`` means that an exact filter on the label misses rows.
     """
-    labels = {
-        "genre": catalog.movies,
-        "event_name": catalog.awards,
-        "outcome": catalog.awards,
-        "role_name": catalog.credits,
-    }
-    spelt = {column: rows.select(F.col(column).alias("spelling")) for column, rows in labels.items()}
+    spelt = {name: catalog.read(table).select(name).toDF("spelling") for name, table in schema.LABEL_COLUMNS.items()}
     counts = (
         union_labelled(spelt, "column_name")
         .where(F.isnotnull("spelling"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmlake import schema
 from filmlake.functions.documents import Document, parse_document
 from filmlake.functions.numbers import age_in_year, birth_year_text
-from filmlake.functions.text import has_label, is_none_of, is_single_word
+from filmlake.functions.text import alphabetical, is_none_of, is_single_word
 from filmlake.jobs.crawl import year_keys
 from filmlake.operators import constraints, keys
 from filmlake.operators.constraints import ForeignKey
@@ -72,8 +72,8 @@ def filter_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dramas in any spelling, and whether the exact filter finds them too."""
-    dramas = Catalog(spark, data_dir).movies.where(has_label("genre", "Drama", exact=False))
-    return dramas.select("movie_id", "genre", has_label("genre", "Drama").alias("is_exact"))
+    dramas = Catalog(spark, data_dir).movies.where(alphabetical("genre") == "Drama")
+    return dramas.select("movie_id", "genre", (F.col("genre") == "Drama").alias("is_exact"))
 
 
 def filter_between(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,9 @@ CREDITS = Table(
 )
 CATALOG_TABLES = (MOVIES, PEOPLE, AWARDS, DESCRIPTIONS, MOVIE_AWARDS, ACTORS, DIRECTORS, CREDITS)
 
+# The columns that questions filter and group by, and their tables.
+LABEL_COLUMNS = {"genre": MOVIES, "event_name": AWARDS, "outcome": AWARDS, "role_name": CREDITS}
+
 REJECTS = Table(
     "rejects",
     {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.files import Location
-from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer
+from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer, alphabetical
 from filmlake.operators.frames import union_labelled
 from filmlake.schema import CATALOG_TABLES, Table
 from filmlake.sources.tables import append_new, appender, table_path, unstored
@@ -106,6 +106,18 @@ class Catalog:
         return Versions(self.spark, f"{self.path}/revisions/{table.name}")
 
 
+class CaseInsensitiveCatalog(Catalog):
+    """A catalogue for asking questions, whose genres, events, outcomes and roles ignore case and accents.
+
+    Filters and groups then behave as in a database with such a collation: ``dráma`` counts as ``Drama``, and a
+    group shows any one of its spellings. In return, Parquet statistics no longer skip data for those columns.
+    """
+
+    def read(self, table: Table) -> DataFrame:
+        labels = [column for column, owner in schema.LABEL_COLUMNS.items() if owner is table]
+        return super().read(table).withColumns({column: alphabetical(column) for column in labels})
+
+
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """Give each file a narrow range of the layout columns. The key splits a frequent value over files."""
     if not table.layout:

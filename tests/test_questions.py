@@ -6,8 +6,9 @@ from filmlake.jobs.report import ReportParameters, run_report, search_and_report
 from filmlake.plans import questions
 from filmlake.plans.search import search_descriptions
 from filmlake.schema import KEYWORDS
+from filmlake.sources.catalog import CaseInsensitiveCatalog
 from filmlake.sources.versions import read_published
-from tests.building import frame
+from tests.building import frame, write_tables
 from tests.comparing import rows_of
 
 
@@ -51,6 +52,22 @@ def test_event_winners_must_be_stored_movies(small_catalog):
     assert in_order(winners, "movie_name") == ["Zephyr", "amber Road", "Élan"]
 
 
+def test_labels_can_ignore_case_and_accents(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        movies=[("m1", "One", "Drama", 2020, 100, 8.0), ("m2", "Two", "dráma", 2020, 120, 8.0)],
+        awards=[(number, "Fair", "Film", outcome) for number, outcome in enumerate(["Winner", "winner", "WINNER"])],
+        movie_awards=[(movie, award) for movie in ("m1", "m2") for award in range(3)],
+    )
+    assert questions.winning_movies_in_genre(Catalog(spark, folder), "Drama").isEmpty()
+
+    catalog = CaseInsensitiveCatalog(spark, folder)
+    answers = run_report(catalog, str(tmp_path / "report"), ReportParameters())
+    assert rows_of(answers.where("question = 'winning_movies_in_genre'"), "answer") == [("One",), ("Two",)]
+    assert rows_of(questions.top_genres(catalog), "number_of_movies") == [(2,)]
+    assert rows_of(questions.avg_length_by_genre(catalog), "avg_length_minutes") == [(110.0,)]
+
+
 def test_search_through_the_word_index(small_catalog):
     assert small_catalog.word_index.exists()
     found = search_descriptions(small_catalog, ["love", "robot", "cafe", "love-war", "the", "AI", "cafe"])

@@ -92,6 +92,14 @@ def test_database_import_drops_only_the_rows_of_a_repeated_task(spark):
     assert rows_of(database.read(schema.PEOPLE)) == people
 
 
+def test_a_foreign_all_text_table_is_imported_with_types(spark):
+    database, columns = Database.embedded(spark), ["id", "name", "years"]
+    as_text = frame(spark, "years string, id string, name string", [("30", "a1", "Ada"), ("Null", "a2", None)])
+    as_text.write.jdbc(database.url, "performers")
+    actors = database.read_foreign(schema.ACTORS, "performers", columns, ['"name" IS NULL', '"name" IS NOT NULL'])
+    assert rows_of(actors, *schema.ACTORS.columns) == [("a1", "Ada", 30), ("a2", None, None)]
+
+
 @pytest.mark.parametrize("table", [schema.MOVIES, schema.ACTORS], ids=lambda table: table.name)
 def test_text_form_round_trip(spark, odd_dir, table):
     rows = Catalog(spark, odd_dir).read(table)
