@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.sizing import fits_broadcast
 
-SALT = "_salt"
+_SALT = "_salt"
 
 _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 5_000
@@ -41,24 +41,26 @@ class Salting:
 
     @property
     def join_columns(self) -> list[str]:
-        return [self.key, SALT] if self.hot_hashes else [self.key]
+        return [self.key, _SALT] if self.hot_hashes else [self.key]
 
     def split(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give each fact its part. The part follows from the row, so a retried task repeats it."""
         if not self.hot_hashes:
             return facts
         part = F.pmod(F.xxhash64(*spread_by), F.lit(self.parts)).cast("int")
-        return facts.withColumn(SALT, F.when(self._is_hot(), part).otherwise(0))
+        return facts.withColumn(_SALT, F.when(self._is_hot(F.col(self.key)), part).otherwise(0))
 
     def join(self, split_facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join facts from :meth:`split` to ``other``, whose hot rows are repeated for every part."""
         if self.hot_hashes:
-            last_part = F.when(self._is_hot(), self.parts - 1).otherwise(0)
-            other = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_part)))
-        return split_facts.join(other, self.join_columns, how).drop(SALT)
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(self.key).isin(*self.hot_hashes)
+            # Equal values have equal hashes only if they have the same type.
+            as_in_facts = F.col(self.key).try_cast(split_facts.schema[self.key].dataType.simpleString())
+            last_part = F.when(self._is_hot(as_in_facts), self.parts - 1).otherwise(0)
+            other = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_part)))
+        return split_facts.join(other, self.join_columns, how).drop(_SALT)
+
+    def _is_hot(self, key: Column) -> Column:
+        return F.xxhash64(key).isin(*self.hot_hashes)
 
 
 def join_skewed(

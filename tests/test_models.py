@@ -109,3 +109,17 @@ def test_length_quantiles_are_within_one_point_of_rank(spark, request, data):
         group = np.array(lengths[genre])
         assert movie_count == len(group) and minutes in group
         assert 100 * (group < minutes).mean() <= percent + 1 and 100 * (group <= minutes).mean() >= percent - 1
+
+
+@pytest.mark.parametrize("query", [analysis.predict_genre, analysis.predict_rating, analysis.predict_award_winner])
+@pytest.mark.parametrize("training_movies", [0, 1, 2])
+def test_every_movie_gets_a_prediction_with_next_to_nothing_to_learn_from(spark, tmp_path, query, training_movies):
+    older = [(f"old{number}", None, "Drama", 2010, None, 7.0 + number) for number in range(training_movies)]
+    folder = write_tables(
+        tmp_path,
+        movies=[*older, ("new", None, None, 2021, None, None)],
+        awards=[(0, "Fair", "Film", "Winner")],
+        movie_awards=[("old1", 0)],
+    )
+    [(movie_id, *_, prediction)] = query(spark, folder).collect()
+    assert movie_id == "new" and 0 <= prediction <= 10

@@ -50,9 +50,9 @@ def test_top_k_keeps_counting_after_an_offset(spark):
 
 @pytest.fixture(scope="module")
 def skewed(shuffling_spark):
-    """Facts of which half share one key, and a table that has most of the keys."""
+    """Facts of which half share one key, and a table that has most of the keys, in a narrower type."""
     facts = shuffling_spark.range(60_000).selectExpr("id", "IF(id % 2 = 0, 0, nullif(id % 1000, 1)) AS key")
-    return facts, shuffling_spark.range(900).selectExpr("id AS key", "id * 10 AS value")
+    return facts, shuffling_spark.range(900).selectExpr("int(id) AS key", "id * 10 AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
