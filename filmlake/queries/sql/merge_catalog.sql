@@ -6,7 +6,8 @@ FROM (
     SELECT 'movies' AS table_name, is_new FROM append_new_movies
     UNION ALL SELECT 'descriptions', is_new FROM merged_descriptions
     UNION ALL SELECT 'awards', is_new FROM merge_awards
-    UNION ALL SELECT 'movie_awards', is_new FROM merge_movie_awards
+    UNION ALL SELECT 'movie_awards', false FROM movie_awards
+    UNION ALL SELECT 'movie_awards', true FROM merge_movie_awards WHERE is_new
     UNION ALL SELECT 'credits', is_new FROM merge_credits
     UNION ALL SELECT 'people', people.person_id IS NULL FROM people FULL JOIN load_people USING (person_id)
     UNION ALL SELECT 'actors', actors.actor_id IS NULL FROM actors FULL JOIN load_actors USING (actor_id)
