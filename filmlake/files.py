@@ -25,6 +25,14 @@ class Location:
         """Create an empty marker file unless it exists."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._file_system.create(self._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():
