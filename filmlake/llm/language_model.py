@@ -44,7 +44,7 @@ class ModelSettings:
     network_words: int = 2048
     truncation: int = 16
     averagings: int = 4
-    learning_rate: float = 0.03
+    learning_rate: float = 0.05
     listed_words: int = 1 << 18
 
 

@@ -40,7 +40,7 @@ class GatedNetwork:
         }
         self.parameters = np.zeros(sum(rows * columns for rows, columns in self._shapes.values()), np.float32)
         weights, random = self._parts(self.parameters), np.random.default_rng(seed)
-        for name, scale in (("embeddings", 0.1), ("entry", width**-0.5), ("recurrent", 0.5 * width**-0.5)):
+        for name, scale in (("embeddings", 0.5), ("entry", width**-0.5), ("recurrent", 0.5 * width**-0.5)):
             weights[name][:] = scale * random.standard_normal(self._shapes[name])
         # The units start with memories from one token to a few dozen.
         weights["gate_bias"][width : 2 * width, 0] = np.linspace(-1, 3, width)
