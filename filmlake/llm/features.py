@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from filmlake.llm.arrays import offsets_of, ranges, run_offsets, scramble
 
+SPARSE_ROW = "columns array<int>, values array<float>"
+
 # Kana and ideographs, which are written without spaces. Each counts as a word.
 _UNSPACED = range(0x3040, 0xA000)
 _HASH_BASE = 0x100000001B3
@@ -68,6 +70,17 @@ class SparseRows(NamedTuple):
         distinct = (keys & kind((1 << bits) - 1)).astype(np.int32)
         return cls(distinct, np.diff(runs).astype(np.float32), np.searchsorted(keys, first_keys))
 
+    @classmethod
+    def from_arrow(cls, rows: pa.ChunkedArray) -> "SparseRows":
+        columns, values = rows.combine_chunks().flatten()
+        offsets = offsets_of(columns.value_lengths().to_numpy())
+        return cls(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
+
+    def to_arrow(self) -> pa.Array:
+        """The rows as a column of the type ``SPARSE_ROW``."""
+        lists = [list_array(entries, self.offsets) for entries in (self.columns, self.values)]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.arrays import row_sums, sigmoid
-from filmlake.llm.features import Letters, SparseRows, list_array
+from filmlake.llm.features import SPARSE_ROW, Letters, SparseRows
 from filmlake.llm.labelled import labelled_sample
 from filmlake.llm.tasks import column_function, map_groups
 
@@ -119,10 +119,6 @@ def train_language_identifier(
 
 
 def _train_machines(sample: DataFrame, duels: list[tuple]) -> DataFrame:
-    def featurize(texts: pa.Array) -> pa.Array:
-        columns, values, offsets = _features(texts)
-        return pa.StructArray.from_arrays([list_array(x, offsets) for x in (columns, values)], ["columns", "values"])
-
     roles = [
         (label, machine, sign)
         for machine, (_, ones, others) in enumerate(duels)
@@ -131,7 +127,7 @@ def _train_machines(sample: DataFrame, duels: list[tuple]) -> DataFrame:
     ]
     spark = sample.sparkSession
     roles = spark.createDataFrame(pa.table(list(zip(*roles)), names=["label", "machine", "sign"]))
-    features = column_function(spark, featurize, "columns array<int>, values array<float>")("text")
+    features = column_function(spark, lambda texts: _features(texts).to_arrow(), SPARSE_ROW)("text")
     examples = sample.withColumn("text", features).join(F.broadcast(roles), "label")
     columns = examples.select("machine", "sign", "draw", "text.*")
     return map_groups(columns, ["machine"], _train_machine, "machine long, weights binary")

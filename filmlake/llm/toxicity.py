@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.arrays import offsets_of, row_sums, sigmoid
-from filmlake.llm.features import Letters, SparseRows, list_array
+from filmlake.llm.arrays import row_sums, sigmoid
+from filmlake.llm.features import SPARSE_ROW, Letters, SparseRows
 from filmlake.llm.labelled import labelled_sample
 from filmlake.llm.optimizer import Adam
 from filmlake.llm.tasks import column_function
@@ -62,12 +62,16 @@ class ToxicityModel:
         return column_function(docs.sparkSession, chance, "double")("text")
 
     def features(self, terms: SparseRows) -> SparseRows:
-        """The known terms of each text. A salient one counts in full, however long the text; the rest share a part."""
+        """The known terms of each text.
+
+        A salient one counts in full, however long the text, and up to double if it is repeated. The rest share a part.
+        """
         columns = np.searchsorted(self.terms, terms.columns)
         known = np.flatnonzero(np.append(self.terms, -1)[columns] == terms.columns)
         columns, offsets = columns[known].astype(np.int32), np.searchsorted(known, terms.offsets)
         share = (_BACKGROUND / np.sqrt(np.maximum(terms.sizes, 1))).astype(np.float32)
-        return SparseRows(columns, np.maximum(self.salience[columns], np.repeat(share, np.diff(offsets))), offsets)
+        stress = self.salience[columns] * (2 - 1 / terms.values[known])
+        return SparseRows(columns, np.maximum(stress, np.repeat(share, np.diff(offsets))), offsets)
 
     def forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log odds of each text, the scaled factors of its terms, and their sums."""
@@ -84,18 +88,11 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 40
     document with both labels is an example of both. Scores refer to the share of toxic documents among all labelled
     ones, not in the sample. Without a toxic example, all scores are 0. ``rank`` is the length of the term vectors.
     """
-
-    def hashed_terms(texts: pa.Array) -> pa.Array:
-        terms = _terms(texts)
-        return list_array(terms.columns, terms.offsets)
-
     marked = labels.select("doc_id", F.col("toxic").cast("boolean")).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample, sizes = labelled_sample(docs, marked, per_class)
-    hashed = sample.withColumn("text", column_function(docs.sparkSession, hashed_terms, "array<int>")("text"))
-    table = hashed.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    lists, is_toxic = table["text"].combine_chunks(), table["label"].to_numpy().astype(bool)
-    hashes = lists.flatten().to_numpy()
-    examples = SparseRows(hashes, np.ones(len(hashes), np.float32), offsets_of(lists.value_lengths().to_numpy()))
+    terms = column_function(docs.sparkSession, lambda texts: _terms(texts).to_arrow(), SPARSE_ROW)("text")
+    table = sample.withColumn("text", terms).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    examples, is_toxic = SparseRows.from_arrow(table["text"]), table["label"].to_numpy().astype(bool)
 
     model = _untrained_model(examples, is_toxic, rank)
     if len(set(is_toxic)) < 2:
