@@ -1,11 +1,34 @@
 """Strict JSON parsing, and typed access to the values of a parsed document."""
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import digits_to_int
+from filmlake.operators.frames import with_column_once
+
+PARSED = "_document"
+
+# Drawn anew in every process, so that no text can hold it.
+_MARK = f"mark{secrets.token_hex(12)}"
 
-_END_MARK = "end of document"
+# Spark's parser refuses a string of over 20 million UTF-16 units. This many characters always fit.
+_PIECE_LENGTH = 9_000_000
+_CHARACTER = r'(?:[^"\\]|\\u[dD][89abAB]\p{XDigit}{2}\\u\p{XDigit}{4}|\\u\p{XDigit}{4}|\\.)'
+_SHORT_TEXT = f"{_CHARACTER}{{0,{_PIECE_LENGTH}}}+"
+_NEXT_LONG_STRING = rf'\G((?:[^"]++|"{_SHORT_TEXT}")*+)("{_CHARACTER}*+")'
+_NEXT_FULL_PIECE = rf'\G((?:\A[^"]*+")?+(?:{_SHORT_TEXT}"[^"]*+")*+{_CHARACTER}{{{_PIECE_LENGTH}}}+)(?!")'
+
+
+def parse_documents(rows: DataFrame, column: str) -> tuple[DataFrame, "Document"]:
+    """The rows with the JSON text in ``column`` parsed once, and the :class:`Document` that reads from them.
+
+    Of a repeated key, the last value counts. Spark offers that only as a setting of the session, which is
+    switched on here.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_column_once(rows, PARSED, parse_document(F.col(column))), Document(F.col(PARSED))
 
 
 def parse_document(text: Column) -> Column:
@@ -15,11 +38,25 @@ def parse_document(text: Column) -> Column:
     as the first item of a list whose second item is a mark: the mark is only reached if the text was
     exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    parsable = F.when(F.octet_length(text) > _PIECE_LENGTH, _in_pieces(text)).otherwise(text)
+    return F.try_parse_json(F.concat(F.lit("["), parsable, F.lit(f',"{_MARK}"]')))
+
+
+def whole_text(value: Column | str) -> Column:
+    """A string from a :class:`Document`, joined up again if it was too long to parse in one piece."""
+    value = F.col(value) if isinstance(value, str) else value
+    joined = F.array_join(F.from_json(value, f"{_MARK} array<string>")[_MARK], "")
+    return F.when(value.startswith(f'{{"{_MARK}"'), joined).otherwise(value)
+
+
+def _in_pieces(text: Column) -> Column:
+    """JSON text with each overlong string rewritten as an object that holds a list of its pieces under the mark."""
+    wrapped = F.regexp_replace(text, _NEXT_LONG_STRING, f'$1{{"{_MARK}":[$2]}}')
+    return F.regexp_replace(wrapped, _NEXT_FULL_PIECE, '$1","')
 
 
 class Document:
-    """Reads values from the result of :func:`parse_document` by dotted path.
+    """Reads values from the result of :func:`parse_documents` by dotted path.
 
     A value of the wrong type gives null for that value alone; its neighbours are not affected.
     """
@@ -29,7 +66,7 @@ class Document:
 
     def is_valid(self) -> Column:
         """Whether the text was exactly one JSON value. Never null."""
-        return F.try_variant_get(self._parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+        return F.try_variant_get(self._parsed, "$[1]", "string").eqNullSafe(_MARK)
 
     def is_object(self) -> Column:
         """Whether the text was exactly one JSON object. Never null."""
@@ -45,7 +82,8 @@ class Document:
 
     def object_size(self, path: str) -> Column:
         """The number of fields, or null if the value is no object."""
-        return F.array_size(F.map_keys(self.get(path, "map<string,struct<>>")))
+        is_long_text = self.list_size(f"{path}.{_MARK}").isNotNull()
+        return F.when(~is_long_text, F.array_size(F.map_keys(self.get(path, "map<string,struct<>>"))))
 
 
 def json_number(value: Column) -> Column:

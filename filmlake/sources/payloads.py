@@ -7,7 +7,7 @@ row by row, so they apply to streams as well; :func:`once` drops the copies of a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.documents import Document, json_integer, json_number, parse_document
+from filmlake.functions.documents import PARSED, Document, json_integer, json_number, parse_documents, whole_text
 from filmlake.functions.numbers import digits_to_int
 from filmlake.operators.frames import with_column_once
 from filmlake.schema import RESPONSE_ORDER
@@ -60,8 +60,8 @@ def with_status(responses: DataFrame) -> DataFrame:
     ``empty``: the service has nothing for this key. ``wrong_shape``: the results do not fit the kind.
     Otherwise ``ok``, even if single fields hold odd values.
     """
-    parsed, document = _parse(responses)
-    return parsed.withColumn("status", _status(document, F.col("kind"))).drop("_document")
+    parsed, document = parse_documents(responses, "body")
+    return parsed.withColumn("status", _status(document, F.col("kind"))).drop(PARSED)
 
 
 def listings(responses: DataFrame) -> DataFrame:
@@ -80,12 +80,12 @@ def movie_details(responses: DataFrame) -> DataFrame:
         *RESPONSE_ORDER,
         "status",
         F.col("request_key").alias("movie_id"),
-        "results.title",
+        whole_text("results.title").alias("title"),
         F.col("results.gen.genre").alias("genres"),
         json_integer(F.col("results.year")).alias("release_year"),
         json_integer(F.col("results.movie_length")).alias("movie_length"),
         json_number(F.col("results.rating")).alias("rating"),
-        "results.description",
+        whole_text("results.description").alias("description"),
     )
 
 
@@ -97,7 +97,7 @@ def casts(responses: DataFrame) -> DataFrame:
 
 def award_pages(responses: DataFrame) -> DataFrame:
     """Award pages: their ``records``, their ``next_link``, and whether they claim a count of 0."""
-    document = Document(F.col("_document"))
+    document = Document(F.col(PARSED))
     paging = [document.get("next").alias("next_link"), _count_is_zero(document).alias("count_is_zero")]
     pages = _decode(responses, "awards", *paging)
     return pages.withColumnsRenamed({"request_key": "movie_id", "results": "records"})
@@ -109,8 +109,8 @@ def persons(responses: DataFrame) -> DataFrame:
         *RESPONSE_ORDER,
         "status",
         F.col("request_key").alias("person_id"),
-        F.col("results.name").alias("full_name"),
-        "results.birth_date",
+        whole_text("results.name").alias("full_name"),
+        whole_text("results.birth_date").alias("birth_date"),
     )
 
 
@@ -128,7 +128,7 @@ def cast_entries(decoded_casts: DataFrame, *about_cast: Column) -> DataFrame:
         "pos",
         "movie_id",
         F.col("entry.actor.imdb_id").alias("person_id"),
-        F.col("entry.role").alias("role_name"),
+        whole_text("entry.role").alias("role_name"),
         "cast.*",
     )
 
@@ -136,16 +136,13 @@ def cast_entries(decoded_casts: DataFrame, *about_cast: Column) -> DataFrame:
 def award_entries(decoded_pages: DataFrame) -> DataFrame:
     """One row per award record, at its ``pos`` from 0. A page that claims a count of 0 gives none."""
     entries = decoded_pages.where(is_ok()).select("*", F.posexplode("records").alias("pos", "entry"))
-    outcome = F.col("entry.type").alias("outcome")
-    return entries.select(*RESPONSE_ORDER, "pos", "movie_id", "entry.event_name", "entry.award", outcome)
-
-
-def _parse(responses: DataFrame) -> tuple[DataFrame, Document]:
-    return with_column_once(responses, "_document", parse_document(F.col("body"))), Document(F.col("_document"))
+    fields = {"event_name": "event_name", "award": "award", "outcome": "type"}
+    texts = (whole_text(f"entry.{field}").alias(name) for name, field in fields.items())
+    return entries.select(*RESPONSE_ORDER, "pos", "movie_id", *texts)
 
 
 def _decode(responses: DataFrame, kind: str, *more: Column) -> DataFrame:
-    parsed, document = _parse(responses.where(F.col("kind") == kind))
+    parsed, document = parse_documents(responses.where(F.col("kind") == kind), "body")
     results = F.when(document.is_valid(), document.get("results", RESULT_SCHEMAS[kind]))
     plainly_ok = F.expr(_PLAINLY_FILLED[kind])
     if kind == "awards":

@@ -9,7 +9,7 @@ import pytest
 from filmlake.schema import RESPONSES
 from filmlake.sources import payloads
 from tests import small_crawl
-from tests.building import frame, response
+from tests.building import frame, movie_body, response
 from tests.comparing import rows_of
 
 ODD_VALUES = [None, True, 0, 0.0, 0.5, -7, 10**30, 1e300, "", "0", "7", "é\n", [], {}, [None], [[]], {"roles": []}]
@@ -89,3 +89,20 @@ def test_one_bad_field_does_not_spoil_the_others(responses, damaged):
         (seq, integer(movie.get("year")), integer(movie.get("movie_length")), number(movie.get("rating")))
         for seq, movie in movies.items()
     ]
+
+
+def test_repeated_keys_are_valid_and_trailing_text_is_not_on_any_session(spark):
+    good = json.dumps(movie_body("Last"))
+    bodies = [f'{{"x": 1, "x": 2, "results": null, {good[1:]}', f'{good},"end of document"] junk', f"{good}]"]
+    landed = frame(spark.newSession(), RESPONSES.ddl, [response(seq, "movie", "m", x) for seq, x in enumerate(bodies)])
+    expected = [(0, "ok", "Last"), (1, "unreadable", None), (2, "unreadable", None)]
+    assert rows_of(payloads.movie_details(landed), "seq", "status", "title") == expected
+
+
+def test_a_string_beyond_the_parsers_limit_is_read_whole(spark):
+    description = "a" * 8_999_999 + '🎬"\\\n' + "b" * 12_000_000
+    body = json.dumps(movie_body('Long "one"', description=description, after=["", "\\"]))
+    landed = frame(spark, RESPONSES.ddl, [response(0, "movie", "m", body), response(1, "movie", "m", body[:-90])])
+    whole, cut_off = sorted(payloads.movie_details(landed).collect())
+    assert (whole.status, whole.title, whole.genres, cut_off.status) == ("ok", 'Long "one"', ["Drama"], "unreadable")
+    assert hash(whole.description) == hash(description)
