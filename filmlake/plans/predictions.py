@@ -1,10 +1,9 @@
 """Models that learn from the older movies and make predictions for the recent ones."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import DEFAULT_TOKENIZER
@@ -17,7 +16,6 @@ from filmlake.workspace import materialize
 
 FIRST_PREDICTED_YEAR = 2020
 
-_MIN_MOVIES_PER_TERM = 5
 _MIDDLE_RATING = 5.0
 _PLAUSIBLE_MINUTES = (40, 240)
 
@@ -26,44 +24,52 @@ _PERSON_PRIOR_MOVIES = 2
 _GENRE_PRIOR_MOVIES = 20
 
 
-def predict_genre(
-    catalog: Catalog,
-    first_predicted_year: int = FIRST_PREDICTED_YEAR,
-    vocabulary_size: int = 65_536,
-    suggested_genres: int = 64,
-) -> DataFrame:
+def predict_genre(catalog: Catalog, first_predicted_year: int = FIRST_PREDICTED_YEAR) -> DataFrame:
     """A ``predicted_genre`` and its ``confidence`` for the movies that are recent or lack a year or genre.
 
-    Naive Bayes on the terms of the descriptions. The model has one weight per vocabulary term and suggested
-    genre, the commonest of each, so its size does not grow with the catalogue. A movie without a description
-    gets the commonest genre.
+    Naive Bayes on the terms of the descriptions. The model is a table of counts per term and genre, and scoring is a
+    join, so neither is limited in number. A movie chooses among the genres that have one of its terms. If none has,
+    it gets the commonest genre.
     """
     is_training = ((F.col("release_year") < first_predicted_year) & F.isnotnull("genre")).eqNullSafe(True)
     movies = catalog.movies.select("movie_id", "genre", is_training.alias("is_training"))
-    per_genre = movies.where("is_training").groupBy("genre").count()
-    training_movies = dict(per_genre.orderBy(F.desc("count"), "genre").limit(suggested_genres).collect())
-    genres = list(training_movies)
-    if not genres:
-        unknown = F.lit(None).cast("string").alias("predicted_genre")
-        return movies.select("movie_id", "genre", unknown, F.lit(0.0).alias("confidence"))
-
-    # Every movie also holds an empty term, so that there is a vocabulary even if no movie is described.
-    terms = F.array_append(DEFAULT_TOKENIZER.occurrences(F.coalesce("description", F.lit(""))), "")
+    terms = DEFAULT_TOKENIZER.occurrences(F.coalesce("description", F.lit("")))
     described = use_all_cores(movies, "movie_id").join(catalog.descriptions, "movie_id", "left")
     described = materialize(described.withColumn("terms", terms).drop("description"))
+    training, unlabelled = described.where("is_training"), described.where("NOT is_training")
 
-    label = (F.array_position(F.lit(genres), F.col("genre")) - 1).alias("label")
-    training = described.where("is_training").select("terms", label).where("label >= 0")
-    min_movies = min(_MIN_MOVIES_PER_TERM, sum(training_movies.values()))
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=min_movies)
-    vectorizer = counter.fit(training)
-    model = NaiveBayes().fit(vectorizer.transform(training))
-
-    return model.transform(vectorizer.transform(described.where("NOT is_training"))).select(
+    sizes = F.count("*").alias("movies"), F.sum(F.array_size("terms")).alias("occurrences")
+    genres = materialize(training.groupBy("genre").agg(*sizes))
+    commonest = F.min_by("genre", F.struct(-F.col("movies"), "genre"))
+    usual_genre, usual_share = genres.agg(commonest, F.max("movies") / F.sum("movies")).first()
+    return unlabelled.join(_likeliest_genres(training, genres, unlabelled), "movie_id", "left").select(
         "movie_id",
         "genre",
-        F.lit(genres)[F.col("prediction").cast("int")].alias("predicted_genre"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.coalesce("predicted_genre", F.lit(usual_genre)).alias("predicted_genre"),
+        F.coalesce("confidence", F.lit(usual_share or 0.0)).alias("confidence"),
+    )
+
+
+def _likeliest_genres(training: DataFrame, genres: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """With one added to every count, a genre scores as if it had none of a movie's terms, plus a gain for each it has.
+
+    Gains are whole millionths, so that their sums, and with them all ties, do not depend on the order of rows.
+    """
+    gain = F.round(F.log1p(F.count("*")) * 1e6).cast("bigint").alias("gain")
+    gains = materialize(training.select("genre", F.explode("terms").alias("term")).groupBy("term", "genre").agg(gain))
+    vocabulary = materialize(gains.select("term").distinct())
+
+    used = unlabelled.select("movie_id", F.explode("terms").alias("term"))
+    movie = Window.partitionBy("movie_id")
+    known = join_skewed(used, vocabulary, "term", ["movie_id"]).withColumn("length", F.count("*").over(movie))
+    gained = join_skewed(known, gains, "term", ["movie_id"], probe=used).groupBy("movie_id", "length", "genre")
+    gained = materialize(gained.agg(F.sum("gain").alias("gain")))
+
+    score = F.log("movies") - F.col("length") * F.log(F.col("occurrences") + vocabulary.count()) + F.col("gain") / 1e6
+    scored = join_skewed(gained, genres, "genre", ["movie_id"]).withColumn("behind", F.max(score).over(movie) - score)
+    return scored.groupBy("movie_id").agg(
+        F.min_by("genre", F.struct("behind", "genre")).alias("predicted_genre"),
+        F.round(1 / F.sum(F.exp(-F.col("behind"))), 9).alias("confidence"),
     )
 
 

@@ -5,6 +5,8 @@ co-occurrence matrix place such terms close together. That matrix is never built
 vectors is one pass over the descriptions, and a handful of passes find the eigenvectors (randomised subspace
 iteration; Halko, Martinsson and Tropp, 2011). On short plots this separates themes much better than LDA does
 in many more passes.
+
+Every term takes part, however rare: terms are hashed into a fixed number of features, which bounds the model.
 """
 
 from collections.abc import Iterator
@@ -14,17 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.operators.ranking import top_k
-from filmlake.sources.word_index import postings_of
+from filmlake.functions.text import DEFAULT_TOKENIZER
+from filmlake.operators.ranking import top_k_per_group
+from filmlake.operators.sizing import use_all_cores
 from filmlake.workspace import Scratch, materialize
 
-_MIN_MOVIES_PER_TERM = 3
-_MAX_TERM_SHARE = 0.2
 _TERMS_IN_NAME = 6
 _CLUSTERING_STEPS = 20
-_TERM_TOPICS = pa.schema(
-    [("term_id", pa.int32()), ("topic_id", pa.int32()), ("weight", pa.float64()), ("topic_terms", pa.string())]
-)
+_TERM_TOPICS = pa.schema([("term_id", pa.int32()), ("topic_id", pa.int32()), ("weight", pa.float64())])
 
 
 def description_topics(
@@ -32,62 +31,63 @@ def description_topics(
     topics: int = 16,
     per_movie: int = 3,
     min_share: float = 0.15,
-    vocabulary_size: int = 4_096,
-    passes: int = 4,
+    features: int = 1 << 17,
+    passes: int = 6,
 ) -> DataFrame:
     """Tag each movie with its strongest theme, and up to ``per_movie`` in all that reach ``min_share``.
 
     Gives ``movie_id``, ``place``, ``topic_id``, the ``topic_share`` of the description, and the
     ``topic_terms`` that characterise the theme. A movie without any telling term has one row with a null
-    theme. The model has a row per vocabulary term, so its size does not grow with the catalogue.
+    theme. The model has at most one row for each of the ``features``, whatever the size of the catalogue.
     """
-    spark = descriptions.sparkSession
-    with Scratch(spark) as scratch:
-        postings = scratch.save(postings_of(descriptions))
-        most_movies = descriptions.agg(F.count("*") * _MAX_TERM_SHARE).scalar()
-        counts = postings.groupBy("term").count().where(F.col("count").between(_MIN_MOVIES_PER_TERM, most_movies))
-        vocabulary = top_k(counts, [F.desc("count"), "term"], vocabulary_size)
-        vocabulary = scratch.save(vocabulary.selectExpr("place - 1 AS term_id", "term", "count"))
-        encoded = postings.join(F.broadcast(vocabulary), "term").groupBy("movie_id")
-        documents = materialize(encoded.agg(F.sort_array(F.collect_list("term_id")).alias("term_ids")))
-        model = _term_topics(documents, vocabulary.toArrow().sort_by("term_id"), topics, passes)
-
-    scores = (
-        documents.select("movie_id", F.explode("term_ids").alias("term_id"))
-        .join(F.broadcast(spark.createDataFrame(model)), "term_id")
-        .groupBy("movie_id", "topic_id", "topic_terms")
-        .agg(F.sum("weight").alias("score"))
-    )
+    with Scratch(descriptions.sparkSession) as scratch:
+        terms = DEFAULT_TOKENIZER.terms(F.col("description")).alias("terms")
+        term_ids = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(features))))
+        documents = use_all_cores(descriptions, "movie_id").select("movie_id", terms).withColumn("term_ids", term_ids)
+        documents = scratch.save(documents).where(F.array_size("term_ids") > 0)
+        model = descriptions.sparkSession.createDataFrame(_term_topics(documents, topics, passes))
+        tags = materialize(_main_topics(documents, model, per_movie, min_share))
+        names = materialize(_topic_names(documents.join(tags.where("place = 1"), "movie_id")))
+    named = tags.join(F.broadcast(names), "topic_id", "left").select(*tags.columns, "topic_terms")
+    return descriptions.select("movie_id").join(named, "movie_id", "left").fillna({"place": 1})
+
+
+def _main_topics(documents: DataFrame, model: DataFrame, per_movie: int, min_share: float) -> DataFrame:
+    weighted = documents.select("movie_id", F.explode("term_ids").alias("term_id")).join(F.broadcast(model), "term_id")
     movie = Window.partitionBy("movie_id")
-    tags = scores.select(
+    tags = weighted.groupBy("movie_id", "topic_id").agg(F.sum("weight").alias("score")).select(
         "movie_id",
         F.row_number().over(movie.orderBy(F.desc("score"), "topic_id")).alias("place"),
         "topic_id",
         F.round(F.col("score") / F.sum("score").over(movie), 6).alias("topic_share"),
-        "topic_terms",
     )
-    is_main = (F.col("place") == 1) | ((F.col("place") <= per_movie) & (F.col("topic_share") >= min_share))
-    return descriptions.select("movie_id").join(tags.where(is_main), "movie_id", "left").fillna({"place": 1})
+    return tags.where((F.col("place") == 1) | ((F.col("place") <= per_movie) & (F.col("topic_share") >= min_share)))
+
 
+def _topic_names(tagged: DataFrame) -> DataFrame:
+    """For each theme, the terms that its movies often hold and the others seldom."""
+    counts = tagged.select("topic_id", F.explode("terms").alias("term")).groupBy("term", "topic_id").count()
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    judged = counts.withColumn("merit", F.col("count") * own_share**4)
+    best = top_k_per_group(judged, ["topic_id"], [F.desc("merit"), "term"], _TERMS_IN_NAME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic_id").agg(F.array_join(in_order, ", ").alias("topic_terms"))
 
-def _term_topics(documents: DataFrame, vocabulary: pa.Table, topics: int, passes: int) -> pa.Table:
-    """The theme of every term that has one, and how strongly the term points to it."""
-    if not len(vocabulary):
+
+def _term_topics(documents: DataFrame, topics: int, passes: int) -> pa.Table:
+    """The theme of every hashed term that has one, and how strongly the term points to it."""
+    counted = documents.select(F.explode("term_ids").alias("term_id")).groupBy("term_id").count()
+    term_ids, counts = (column.to_numpy() for column in counted.toArrow().sort_by("term_id").columns)
+    if not len(term_ids):
         return _TERM_TOPICS.empty_table()
-    positions, scale = _term_positions(documents, vocabulary["count"].to_numpy(), topics, passes)
+    positions, scale = _term_positions(documents, term_ids, counts, topics, passes)
     closeness = positions @ _cluster_centres(positions).T
-    topic, strength = closeness.argmax(axis=1), closeness.max(axis=1)
-
-    terms = np.array(vocabulary["term"].to_pylist(), dtype=object)
-    by_strength = np.argsort(-strength, kind="stable")
-    names = {each: ", ".join(terms[by_strength[topic[by_strength] == each]][:_TERMS_IN_NAME]) for each in set(topic)}
-    kept = np.flatnonzero(strength > 0)
-    columns = [kept, topic[kept], (strength**2 * scale)[kept], [names[each] for each in topic[kept]]]
-    return pa.table(columns, schema=_TERM_TOPICS)
+    topic, weight = closeness.argmax(axis=1), np.maximum(closeness.max(axis=1), 0) ** 2 * scale
+    return pa.table([column[weight > 0] for column in (term_ids, topic, weight)], schema=_TERM_TOPICS)
 
 
 def _term_positions(
-    documents: DataFrame, counts: np.ndarray, dimensions: int, passes: int
+    documents: DataFrame, term_ids: np.ndarray, counts: np.ndarray, dimensions: int, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each term's coordinates along the leading eigenvectors, and the factor that evens out its frequency."""
     vectors = np.random.default_rng(0).normal(size=(len(counts), 2 * dimensions))
@@ -95,18 +95,20 @@ def _term_positions(
     for _ in range(max(passes, 2)):
         basis = np.linalg.qr(vectors)[0]
         scaled = basis * scale
-        diagonal, product = _multiply_cooccurrence(documents, scaled)
+        diagonal, product = _multiply_cooccurrence(documents, term_ids, scaled)
         degrees = counts[:, None] - diagonal
         by_chance = degrees @ (degrees.T @ scaled) / max(degrees.sum(), 1.0)
-        # Adding the mean degree keeps rare terms, whose company is mostly noise, from taking over.
-        scale = 1 / np.sqrt(degrees + max(degrees.mean(), 1.0))
+        # Adding the degree of a typical occurrence keeps rare terms, whose company is mostly noise, from taking over.
+        scale = 1 / np.sqrt(degrees + np.quantile(counts, 0.5, weights=counts, method="inverted_cdf"))
         vectors = (product - diagonal * scaled - by_chance) * scale
     rotation = np.linalg.eigh(basis.T @ vectors)[1]
     return vectors @ rotation[:, -dimensions:], scale[:, 0]
 
 
-def _multiply_cooccurrence(documents: DataFrame, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The co-occurrence matrix's diagonal, and its product with ``vectors``.
+def _multiply_cooccurrence(
+    documents: DataFrame, term_ids: np.ndarray, vectors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The co-occurrence matrix's diagonal, and its product with ``vectors``, which have a row per sorted term id.
 
     A description with n terms adds 1/n to each of its pairs, so long ones do not outweigh the others.
     """
@@ -115,7 +117,8 @@ def _multiply_cooccurrence(documents: DataFrame, vectors: np.ndarray) -> tuple[n
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width + 1, size))
         for batch in batches:
-            lengths, terms = batch["term_ids"].value_lengths().to_numpy(), batch["term_ids"].flatten().to_numpy()
+            lengths = batch["term_ids"].value_lengths().to_numpy()
+            terms = np.searchsorted(term_ids, batch["term_ids"].flatten().to_numpy())
             owner = np.repeat(np.arange(len(lengths)), lengths)
             sums[0] += np.bincount(terms, 1 / lengths[owner], size)
             for index, vector in enumerate(vectors.T, start=1):

@@ -32,6 +32,14 @@ def test_genre_model_beats_guessing_the_commonest(spark, sample_dir):
     assert np.mean(gains) >= 0.2
 
 
+def test_genre_model_learns_every_genre_however_many(spark, tmp_path):
+    cases = [(f"{genre}-{number}", genre, 2014 + number) for genre in range(400) for number in range(7)]
+    movies = [(movie, None, f"Genre {genre}", year, None, None) for movie, genre, year in cases]
+    descriptions = [(movie, f"A story of sign{genre} and mark{genre}") for movie, genre, _ in cases]
+    predictions = analysis.predict_genre(spark, write_tables(tmp_path, movies=movies, descriptions=descriptions))
+    assert predictions.where("genre = predicted_genre").count() == 400
+
+
 def test_rating_model_beats_the_mean(spark, sample_dir):
     predictions = rows_of(analysis.predict_rating(spark, sample_dir))
     recent = ask(sample_dir, "SELECT movie_id, rating FROM movies WHERE release_year >= 2020 ORDER BY 1")
@@ -46,6 +54,7 @@ def test_award_model_ranks_winners_higher(spark, sample_dir):
     _, has_won, probability = map(np.array, zip(*rows_of(analysis.predict_award_winner(spark, sample_dir))))
     assert ((0 <= probability) & (probability <= 1)).all()
     assert (probability[has_won, None] > probability[None, ~has_won]).mean() >= 0.62
+    assert abs(probability.mean() - has_won.mean()) <= 0.05
 
 
 @pytest.mark.parametrize(
@@ -86,6 +95,17 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert len(named_rightly) == 4 and named_rightly.total() >= 570
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark, tmp_path):
+    generator, fillers = random.Random(0), [f"filler{number}" for number in range(4_500)] * 20
+    generator.shuffle(fillers)
+    descriptions = [(f"plain{start}", " ".join(fillers[start : start + 15])) for start in range(0, len(fillers), 15)]
+    rare_words = [f"rare{number}" for number in range(20)]
+    descriptions += [(f"rare{number}", " ".join(generator.sample(rare_words, 6))) for number in range(40)]
+    tags = description_topics(Catalog(spark, write_tables(tmp_path, descriptions=descriptions)).descriptions, topics=4)
+    [(name, movies)] = tags.where("place = 1 AND movie_id LIKE 'rare%'").groupBy("topic_terms").count().collect()
+    assert movies == 40 and all(term.startswith("rare") for term in name.split(", "))
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_distinct_people_are_estimated_closely(spark, request, data):
     folder = request.getfixturevalue(data)
