@@ -1,7 +1,6 @@
 """Community detection on memberships, by seeding many small circles and merging them level by level."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,35 +12,34 @@ from filmlake.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-# Merging ends with the first level that adds no more than this share to the merges so far.
-_SETTLED_SHARE = 0.03
 
-
-def communities(memberships: DataFrame, min_tie: float = 0.02) -> DataFrame:
+def communities(memberships: DataFrame, min_tie: float = 0.1, min_inside: float = 0.7) -> DataFrame:
     """A ``label`` for every ``member``, and the ``inside_share`` of their groups that belong to that circle.
 
-    Each group starts in the circle of its busiest member. A circle then joins the neighbour that raises
-    modularity most, if the two are tied by at least ``min_tie`` of its memberships. Modularity alone would
-    fuse unrelated circles once the network is large; that share keeps the result independent of its size.
+    Each group starts in the circle of its least busy member who has other groups too. Members tie the circles of
+    their groups to their home, the circle with most of them. A tie is divided by the root of its member's degree, so
+    someone who is everywhere holds a troupe together but cannot fuse circles that have a life of their own.
 
-    Members with more groups than the square root of all memberships meet everyone by chance alone. They
-    take no part in forming circles, and in the end go where most of their groups are, like everyone.
+    A circle joins its closest neighbour if ``min_tie`` of its ties lead there, or while less than ``min_inside`` of
+    them stay within it, and merging goes on until nothing moves. These rules look only at a circle and its
+    neighbours, so unconnected rows never change a result, however many there are.
     """
-    rows = memberships.toDF("member", "group")
+    rows, degree = memberships.toDF("member", "group"), F.col("degree")
     with Scratch(rows.sparkSession) as scratch:
-        degrees, total = rows.groupBy("member").agg(F.count("*").alias("degree")), max(rows.count(), 1)
-        is_hub = F.col("degree") > math.sqrt(total)
+        degrees = rows.groupBy("member").agg(F.count("*").alias("degree"))
         ranked = scratch.save(join_skewed(rows, degrees, "member", ["group"]))
-        seeds = first_per_key(ranked, ["group"], [is_hub, -F.col("degree"), "member"])
+        seeds = first_per_key(ranked, ["group"], [degree == 1, degree, "member"])
         seeds = scratch.save(seeds.select("group", F.col("member").alias("label")))
 
         votes = join_skewed(ranked, seeds, "group", ["member"]).groupBy("member", "degree", "label")
         votes = scratch.save(votes.agg(F.count("*").alias("weight")))
-        regulars = votes.where(~is_hub)
+        regulars = votes.where(degree > 1)
         homes = _favourite_label(regulars).select("member", F.col("label").alias("other"))
-        ties = both_directions(regulars.join(homes, "member").selectExpr("label AS node", "other", "weight"))
+        # A circle that only its founder calls home has no ties within it.
+        tied = regulars.join(homes, "member").where("member != label OR label != other")
+        ties = both_directions(tied.selectExpr("label AS node", "other", "weight * ceil(1e6 / sqrt(degree)) AS weight"))
 
-        merged = apply_merges(votes, _merge_levels(ties, 2 * total, min_tie, scratch), "label", "member")
+        merged = apply_merges(votes, _merge_levels(ties, min_tie, min_inside, scratch), "label", "member")
         final = _favourite_label(merged.groupBy("member", "degree", "label").agg(F.sum("weight").alias("weight")))
         return materialize(final.selectExpr("member", "label", "weight / degree AS inside_share"))
 
@@ -50,28 +48,30 @@ def _favourite_label(votes: DataFrame) -> DataFrame:
     return first_per_key(votes, ["member"], [-F.col("weight"), "label"])
 
 
-def _merge_levels(ties: DataFrame, total_volume: int, min_tie: float, scratch: Scratch) -> list[DataFrame]:
-    """Merge circles until they settle. ``ties`` holds both directions, and each circle's tie to itself."""
-    merges, moved_so_far = [], 0
+def _merge_levels(ties: DataFrame, min_tie: float, min_inside: float, scratch: Scratch) -> list[DataFrame]:
+    """Merge circles until none moves. ``ties`` holds both directions, and each circle's tie to itself."""
+    merges = []
     while True:
         ties = scratch.save(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-        merges.append(scratch.save(_best_merges(ties, total_volume, min_tie)))
-        moved = merges[-1].where("node != merged_into").count()
-        log.info("Level %d: %d circles merged into a neighbour", len(merges), moved)
-        if moved <= moved_so_far * _SETTLED_SHARE:
+        merge = scratch.save(_best_merges(ties, min_tie, min_inside))
+        moved = merge.where("node != merged_into").count()
+        log.info("Level %d: %d circles merged into a neighbour", len(merges) + 1, moved)
+        if not moved:
             return merges
-        moved_so_far += moved
-        ties = merge_ends(ties, merges[-1])
-
-
-def _best_merges(ties: DataFrame, total_volume: int, min_tie: float) -> DataFrame:
-    """``(node, merged_into)`` for every circle. It moves if its best neighbour is larger and stays put."""
-    volumes = ties.groupBy("node").agg(F.sum("weight").alias("volume"))
-    sized = join_skewed(ties, volumes, "node", ["other"]).where(F.col("weight") >= min_tie * F.col("volume"))
-    sized = join_skewed(sized, volumes.toDF("other", "other_volume"), "other", ["node"], probe=ties)
-    is_upward = F.expr("(volume, xxhash64(node), node) < (other_volume, xxhash64(other), other)")
-    gain = F.col("weight") - F.col("volume") * (F.col("other_volume") / total_volume)
-    best = first_per_key(sized.where("node != other").where(gain > 0), ["node"], [-gain, "other"])
-    wishes = best.where(is_upward).select("node", "other")
-    granted = wishes.join(wishes.select(F.col("node").alias("other")), "other", "left_anti")
+        merges.append(merge)
+        ties = merge_ends(ties, merge)
+
+
+def _best_merges(ties: DataFrame, min_tie: float, min_inside: float) -> DataFrame:
+    """``(node, merged_into)`` for every circle. It moves if its closest neighbour is larger and stays put."""
+    weight, volume = F.col("weight"), F.col("volume")
+    inside = F.sum(F.when(F.col("node") == F.col("other"), weight).otherwise(0)).alias("inside")
+    volumes = ties.groupBy("node").agg(F.sum(weight).alias("volume"), inside)
+    sized = join_skewed(ties.where("node != other"), volumes, "node", ["other"])
+    drawn = sized.where((weight >= min_tie * volume) | (F.col("inside") < min_inside * volume))
+    neighbours = volumes.selectExpr("node AS other", "volume AS other_volume")
+    drawn = join_skewed(drawn, neighbours, "other", ["node"], probe=ties)
+    closest = first_per_key(drawn, ["node"], [-weight / F.sqrt("other_volume"), "other"])
+    wishes = closest.where("(volume, xxhash64(node), node) < (other_volume, xxhash64(other), other)")
+    granted = wishes.select("node", "other").join(wishes.select(F.col("node").alias("other")), "other", "left_anti")
     return volumes.join(granted, "node", "left").select("node", F.coalesce("other", "node").alias("merged_into"))

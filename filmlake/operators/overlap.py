@@ -1,15 +1,14 @@
 """For each group, the other groups that share the most members with it: an exact top-k set similarity join.
 
-Pairing all groups of each member is out of the question, since one member may be in half of them. Instead,
-each group's busiest members form its *core*, and the rest its *overflow*.
-
-* Overlaps between cores are found through *teams*: sets of two or more members that some groups have in
-  common. Among the groups of one team, only the first few by id can win a place on that team alone, so every
-  group is compared with just those. A later group can only do better by sharing one more member, so a team
-  with many groups is extended by each further member, and the same step is repeated.
-* Overlaps through an overflow member are counted directly. Only unusually large groups have an overflow, and
-  it holds their least busy members. Of many such groups with the very same members, just the first few are
-  counted; the others, their *twins*, can never win a place and have the same overlaps themselves.
+Pairing all groups of each member is out of the question, since one member may be in half of them. Members are
+ordered from the rarest to the busiest, and two groups meet through the rarest members that they share. There, only
+their busier members can add to the overlap. So groups with the same busier members are one *kind*, whatever their
+guests, and only the ``k + 1`` lowest ids of a kind can win a place.
+
+* A group's busiest members are its *core*. Every two of them are a *team*, and the kinds of a team are compared in
+  tiles that keep only each kind's best rivals.
+* Only unusually large groups have an *overflow* beyond their core. Through each such member they meet the leaders of
+  every kind, and those pairs are counted in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,87 +20,78 @@ from filmlake.operators.ranking import top_k_per_group
 from filmlake.workspace import Scratch, materialize
 
 
-def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team: int = 32) -> DataFrame:
+def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team: int = 64) -> DataFrame:
     """``group``, ``place``, ``other`` and ``shared`` for the ``k`` best overlaps of at least two members.
 
-    Ties go to the lower id. ``core_size`` and ``small_team``, the number of groups up to which a team is
-    settled in one step, trade one kind of work for another and do not affect the result.
+    Ties go to the lower id. ``core_size`` and ``small_team``, the number of rivals that are compared in one step,
+    trade one kind of work for another and do not affect the result.
     """
     rows = memberships.toDF("member", "group")
     degrees = rows.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
     shareable = join_skewed(rows, degrees, "member", ["group"])
     with Scratch(rows.sparkSession) as scratch:
-        busiest = top_k_per_group(shareable, ["group"], [F.desc("degree"), "member"], core_size)
-        core, is_full = F.sort_array(F.collect_set("member")), F.count("*") == core_size
-        cores = scratch.save(busiest.groupBy("group").agg(core.alias("core"), is_full.alias("is_full")))
-        cores, full_cores = cores.drop("is_full"), cores.where("is_full").drop("is_full")
-        candidates = _core_overlaps(cores, k, max(small_team, k + 1), scratch)
-        if not full_cores.isEmpty():
-            candidates.append(_overflow_overlaps(scratch.save(shareable), cores, full_cores, k, scratch))
-
-        pairs = union_all(candidates).groupBy("group", "other").agg(F.max("shared").cast("bigint").alias("shared"))
-        best = top_k_per_group(pairs.where("shared >= 2"), ["group"], [F.desc("shared"), "other"], k)
+        busiest = top_k_per_group(shareable, ["group"], [F.desc("degree"), "member"], core_size + 1)
+        core = F.slice(F.sort_array(F.collect_list(F.struct("place", "member")))["member"], 1, core_size).alias("core")
+        cores = scratch.save(busiest.groupBy("group").agg(core, (F.count("*") > core_size).alias("overflows")))
+        candidates = [_core_overlaps(cores, k, small_team, scratch)]
+        if not cores.where("overflows").isEmpty():
+            candidates.append(_overflow_overlaps(scratch.save(shareable), cores, k, small_team, scratch))
+
+        pairs = union_all(candidates).where("group != other AND shared >= 2").groupBy("group", "other")
+        pairs = pairs.agg(F.max("shared").cast("bigint").alias("shared"))
+        best = top_k_per_group(pairs, ["group"], [F.desc("shared"), "other"], k)
         return materialize(best.select("group", "place", "other", "shared"))
 
 
-def _core_overlaps(cores: DataFrame, k: int, small_team: int, scratch: Scratch) -> list[DataFrame]:
-    nobody = cores.selectExpr("*", "'' AS team", "0 AS passed", "CAST(NULL AS BIGINT) AS size")
-    is_large, entries, found = F.col("size") > small_team, _extended(_extended(nobody)), []
-    while True:
-        # A member who is in all of a team's groups tells them no further apart.
-        sizes = entries.groupBy("team", F.col("size").alias("size_before")).agg(F.count("*").alias("size"))
-        sizes = sizes.where("size > 1 AND size IS DISTINCT FROM size_before").drop("size_before")
-        entries = scratch.save(join_skewed(entries.drop("size"), sizes, "team", ["group"]))
-
-        leaders = top_k_per_group(entries, ["team"], ["group"], small_team).where(~is_large | (F.col("place") <= k + 1))
-        rivals = leaders.selectExpr("team", "group AS other", "core AS other_core")
-        compared = join_skewed(entries, rivals, "team", ["group"]).where(F.col("group") != F.col("other"))
-        found.append(compared.select("group", "other", _shared_in_cores().alias("shared")))
-        if entries.where(is_large).isEmpty():
-            return found
-        entries = _extended(entries.where(is_large))
-
-
-def _extended(entries: DataFrame) -> DataFrame:
-    """Each group's ``team`` with one more member of its core, from beyond the ``passed`` ones.
-
-    A team is written as text, which sorts much faster than a list. The lengths keep that unambiguous.
-    """
-    later = F.slice("core", F.col("passed") + 1, F.array_size("core"))
-    added = entries.select("*", F.posexplode(later).alias("skipped", "added"))
-    team = F.concat("team", "added", F.lit(":"), F.length("added"))
-    return added.withColumns({"team": team, "passed": F.col("passed") + F.col("skipped") + 1}).select(*entries.columns)
-
-
-def _overflow_overlaps(
-    shareable: DataFrame, cores: DataFrame, full_cores: DataFrame, k: int, scratch: Scratch
-) -> DataFrame:
-    in_full_groups = scratch.save(join_skewed(shareable, full_cores, "group", ["member"]))
-    twins = scratch.save(_twins(in_full_groups, k))
-    counted, in_full_groups = (
-        join_skewed(rows, twins, "group", ["member"], "left_anti") for rows in (shareable, in_full_groups)
-    )
-    overflow = in_full_groups.where(~F.array_contains("core", F.col("member"))).selectExpr("member", "group AS other")
-    met = join_skewed(counted, overflow, "member", ["group"], probe=shareable).select("group", "other", "member")
-    both_ways = union_all([met, met.toDF("other", "group", "member")]).where(F.col("group") != F.col("other"))
-    pairs = scratch.save(both_ways.groupBy("group", "other").agg(F.count_distinct("member").alias("outside_cores")))
-
-    of_twins = join_skewed(twins, pairs.withColumnRenamed("group", "stand_in"), "stand_in", ["group"])
-    pairs = union_all([pairs, of_twins.drop("stand_in")])
-    with_core = join_skewed(pairs, cores, "group", ["other"])
-    with_cores = join_skewed(with_core, cores.toDF("other", "other_core"), "other", ["group"], probe=pairs)
-    return with_cores.select("group", "other", (F.col("outside_cores") + _shared_in_cores()).alias("shared"))
-
-
-def _twins(rows: DataFrame, k: int) -> DataFrame:
-    """Each ``group`` that follows ``k + 1`` others with the same members, and the last of those as ``stand_in``."""
-    # The size and two independent 64-bit hashes stand for a set of members, which may be too large to gather.
-    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2))
-    signed = rows.groupBy("group").agg(F.array(F.count("*"), *hashes).alias("signature"))
-    stand_ins = top_k_per_group(signed, ["signature"], ["group"], k + 1).where(F.col("place") == k + 1)
-    alike = join_skewed(signed, stand_ins.selectExpr("signature", "group AS stand_in"), "signature", ["group"])
-    return alike.where(F.col("group") > F.col("stand_in")).select("group", "stand_in")
-
-
-def _shared_in_cores() -> Column:
-    return F.array_size(F.array_intersect("core", "other_core"))
+def _core_overlaps(cores: DataFrame, k: int, tile_size: int, scratch: Scratch) -> DataFrame:
+    """Each group's best rivals in each of its teams. ``shared`` is exact in the team of the two rarest they share."""
+    rarest = cores.select("group", "core", F.posexplode("core").alias("i", "rarest"))
+    teams = rarest.select("*", F.posexplode(F.slice("core", 1, F.col("i"))).alias("j", "second"))
+    busier = F.slice("core", 1, F.col("j")).alias("busier")
+    entries = teams.select("group", _signature("rarest", "second").alias("team"), busier)
+    sizes = entries.groupBy("team").count().where("count > 1")
+    entries = join_skewed(entries, sizes, "team", ["group"]).withColumn("kind", _signature("team", "busier"))
+    entries = scratch.save(entries)
+
+    leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1).groupBy("kind", "team", "count", "busier")
+    kinds = leaders.agg(F.collect_list("group").alias("leaders"))
+    tile = F.pmod(F.hash("kind"), F.ceil(F.col("count") / tile_size))
+    tiles = kinds.groupBy("team", tile).agg(F.collect_list(F.struct("busier", "leaders")).alias("rivals"))
+
+    def ranked(rival: Column) -> Column:
+        negated = -2 - F.array_size(F.array_intersect("busier", rival.busier))
+        return F.arrays_zip(F.array_repeat(negated, F.array_size(rival.leaders)), rival.leaders)
+
+    best_in_tile = F.inline(F.slice(F.sort_array(F.flatten(F.transform("rivals", ranked))), 1, k + 1))
+    compared = join_skewed(kinds, tiles.select("team", "rivals"), "team", ["kind"], probe=entries)
+    rivals = compared.select("kind", best_in_tile.alias("negated", "other"))
+    best = top_k_per_group(rivals, ["kind"], ["negated", "other"], k + 1)
+    return join_skewed(entries, best, "kind", ["group"]).selectExpr("group", "other", "-negated AS shared")
+
+
+def _overflow_overlaps(shareable: DataFrame, cores: DataFrame, k: int, rare_up_to: int, scratch: Scratch) -> DataFrame:
+    """The overlaps of the pairs that may win a place, and whose rarest common member is outside one of their cores."""
+    is_busy = F.col("degree") > rare_up_to
+    # Two independent 64-bit hashes stand for the set of busy members, which may be too large to gather.
+    kind = F.array(*(F.bit_xor(F.when(is_busy, F.xxhash64(F.lit(seed), "member"))) for seed in (1, 2))).alias("kind")
+    groups = scratch.save(shareable.groupBy("group").agg(kind, F.count("*").alias("size")))
+    leaders = top_k_per_group(groups, ["kind"], ["group"], k + 1).select("group", F.lit(True).alias("leads"))
+    about = groups.drop("kind").join(cores, "group").join(leaders, "group", "left")
+    roles = (~F.array_contains("core", F.col("member"))).alias("outside"), (~is_busy | F.col("leads")).alias("competes")
+    marked = scratch.save(join_skewed(shareable, about, "group", ["member"]).select("member", "group", "size", *roles))
+
+    rivals = marked.where("competes").selectExpr("member", "group AS other", "size AS other_size", "outside AS beyond")
+    sides = (marked.where("outside"), rivals), (marked.where("NOT outside"), rivals.where("beyond"))
+    met = union_all(join_skewed(own, others, "member", ["group"]) for own, others in sides).where("group != other")
+    pairs = scratch.save(met.selectExpr("group", "other", "if(size <= other_size, group, other) AS smaller").distinct())
+
+    # The smaller group's members are looked up in the larger one, so a huge group is never read per pair.
+    listed = join_skewed(pairs, marked.selectExpr("group AS smaller", "member"), "smaller", ["group", "other"])
+    listed = listed.withColumn("larger", F.expr("if(smaller = group, other, group)"))
+    common = listed.join(marked.selectExpr("group AS larger", "member"), ["larger", "member"], "left_semi")
+    return common.groupBy("group", "other").agg(F.count("*").alias("shared"))
+
+
+def _signature(*columns: str) -> Column:
+    """128 bits that stand for the values, as text, which sorts and joins much faster than lists do."""
+    return F.concat_ws("/", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))

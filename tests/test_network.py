@@ -12,6 +12,7 @@ from filmlake.operators import graph
 from filmlake.operators.overlap import top_overlaps
 from filmlake.plans import network
 from filmlake.queries.statements import statement
+from filmlake.workspace import Scratch
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -94,20 +95,56 @@ def test_influence_is_within_one_percent_of_the_exact_solution(spark, tmp_path):
     assert influence == pytest.approx(exact, rel=0.01)
 
 
-@pytest.mark.parametrize("tuning", [{}, {"core_size": 4, "small_team": 1}], ids=["usual", "tight"])
-def test_related_movies_are_exact_however_the_work_is_split(spark, tmp_path, tuning):
-    casts = crowded_casts()
+def most_related(casts: Casts) -> list[tuple]:
     ranked = defaultdict(list)
     for movie, other in permutations(casts, 2):
         if len(casts[movie] & casts[other]) >= 2:
             ranked[movie].append((-len(casts[movie] & casts[other]), other))
-    expected = [
+    return [
         (movie, place, other, -negated)
         for movie in sorted(ranked)
         for place, (negated, other) in enumerate(sorted(ranked[movie])[:5], 1)
     ]
+
+
+@pytest.mark.parametrize("tuning", [{}, {"core_size": 4, "small_team": 1}, {"core_size": 2, "small_team": 8}])
+def test_related_movies_are_exact_however_the_work_is_split(spark, tmp_path, tuning):
+    casts = crowded_casts()
     credits = as_catalog(spark, tmp_path, casts).credits.select("person_id", "movie_id")
-    assert rows_of(top_overlaps(credits, 5, **tuning)) == expected
+    assert rows_of(top_overlaps(credits, 5, **tuning)) == most_related(casts)
+
+
+@pytest.fixture
+def saved_rows(spark, tmp_path_factory, monkeypatch):
+    """Checks the related movies of some casts, and tells how many intermediate rows that took."""
+    sizes, save = [], Scratch.save
+
+    def counting_save(scratch: Scratch, rows):
+        saved = save(scratch, rows)
+        sizes.append(saved.count())
+        return saved
+
+    def measure(casts: Casts) -> int:
+        sizes.clear()
+        credits = as_catalog(spark, tmp_path_factory.mktemp("casts"), casts).credits
+        assert rows_of(network.related_movies(credits)) == most_related(casts)
+        return sum(sizes)
+
+    monkeypatch.setattr(Scratch, "save", counting_save)
+    return measure
+
+
+def test_a_long_series_with_changing_guests_takes_linear_work(saved_rows):
+    def series(episodes: int) -> Casts:
+        regulars = {f"regular{place}" for place in range(13)}
+        return {f"e{number}": regulars | {f"guest{number // 2}"} for number in range(episodes)}
+
+    assert saved_rows(series(400)) <= 2.1 * saved_rows(series(200))
+
+
+def test_casts_drawn_from_one_ensemble_take_few_rows(saved_rows):
+    generator, ensemble = random.Random(4), [f"p{number}" for number in range(16)]
+    assert saved_rows({f"m{number}": set(generator.sample(ensemble, 12)) for number in range(400)}) < 30_000
 
 
 @pytest.mark.parametrize("crowded_above", [0, 3])
@@ -135,3 +172,14 @@ def test_communities_find_planted_circles_despite_a_hub_guests_and_loners(spark,
     matches = Counter((person[0], community) for person, community, *_ in found).most_common(8)
     assert len({circle for (circle, _), _ in matches}) == len({community for (_, community), _ in matches}) == 8
     assert sum(count for _, count in matches) >= 0.95 * len(found)
+
+
+@pytest.mark.parametrize("unrelated", [0, 5_000])
+def test_two_troupes_are_two_communities_whatever_else_is_stored(spark, tmp_path, unrelated):
+    casts = {f"short{number}": {f"unconnected{number}"} for number in range(unrelated)}
+    for troupe in "ab":
+        regulars = {f"{troupe} director", f"{troupe} star"}
+        casts |= {f"{troupe}{number}": regulars | {f"{troupe} guest{number // 2}"} for number in range(60)}
+    found = network.collaboration_communities(as_catalog(spark, tmp_path, casts).credits)
+    troupes = found.where("person_id NOT LIKE 'unconnected%'").selectExpr("left(person_id, 1)", "community_id")
+    assert rows_of(troupes.distinct()) == [("a", "a director"), ("b", "b director")]
