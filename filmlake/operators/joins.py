@@ -12,7 +12,6 @@ _SALT = "_salt"
 
 _PROBE_FRACTION = 0.01
 _MIN_HOT_ROWS = 5_000
-_MAX_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,8 @@ class Salting:
     def measure(cls, facts: DataFrame, key: str) -> "Salting":
         """Find the hot values with a quick probe. They decide the balance of a join, never its result.
 
-        A value is hot if it would fill half an average shuffle partition by itself. At most ``_MAX_HOT_KEYS``
-        are collected; any other holds under a thousandth of the rows.
+        A value is hot if it would fill half an average shuffle partition by itself, so at most twice as
+        many values as there are partitions are collected.
         """
         parts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if fits_broadcast(facts):
@@ -36,8 +35,8 @@ class Salting:
         probe = facts.select(key).sample(_PROBE_FRACTION, seed=0)
         counts = probe.groupBy(F.xxhash64(key).alias("hash")).count()
         threshold = counts.agg(F.greatest(F.sum("count") / (2 * parts), F.lit(_MIN_HOT_ROWS * _PROBE_FRACTION)))
-        hot = counts.where(F.col("count") >= threshold.scalar()).orderBy(F.desc("count"))
-        return cls(key, tuple(row.hash for row in hot.limit(_MAX_HOT_KEYS).collect()), parts)
+        hot = counts.where(F.col("count") >= threshold.scalar())
+        return cls(key, tuple(row.hash for row in hot.collect()), parts)
 
     @property
     def join_columns(self) -> list[str]:
@@ -88,6 +87,17 @@ def join_skewed(
     return salting.join(salting.split(facts, spread_by), other, how)
 
 
+def join_stream(stream: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], parts: int = 32) -> DataFrame:
+    """An inner join of a stream to a table.
+
+    A stream cannot be probed for hot values. So unless the table is broadcast, every value is split into ``parts``.
+    """
+    if fits_broadcast(table):
+        return stream.join(table, key)
+    split = stream.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(parts)))
+    return split.join(table.withColumn(_SALT, F.explode(F.lit(list(range(parts))))), [key, _SALT]).drop(_SALT)
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``other``. Null equals null."""
     taken = other.select(*key).toDF(*(f"_taken_{column}" for column in key))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmlake.functions.text import DEFAULT_TOKENIZER
+from filmlake.operators.joins import join_stream
 from filmlake.plans.loading import passes_gate
 from filmlake.plans.search import check_keywords, keyword_terms
 from filmlake.plans.user_requests import choice_answers, is_valid_request
@@ -28,7 +29,7 @@ class KeywordAlerts(StreamingJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         well_rated = payloads.movie_details(stream).where(passes_gate(self._rules))
         terms = well_rated.select("movie_id", F.explode(DEFAULT_TOKENIZER.terms(F.col("description"))).alias("term"))
-        matches = terms.join(keyword_terms(check_keywords(self._keywords).kept), "term")
+        matches = join_stream(terms, keyword_terms(check_keywords(self._keywords).kept), "term", ["movie_id"])
         alerts = first_sightings(matches.select("keyword_pos", "movie_id", "keyword"))
         return alerts.writeStream.format("parquet").option("path", self._output)
 
