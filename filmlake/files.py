@@ -18,6 +18,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

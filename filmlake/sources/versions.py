@@ -6,10 +6,12 @@ policy, because a reader may still be using them.
 """
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmlake.files import Location
+from filmlake.workspace import OwnFolder
 
 _VERSION_NAME = re.compile(r"v(\d{8})(-\w+)?")
 _COMPLETE = "_COMPLETE"
@@ -20,6 +22,7 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path)
+        self._own: dict[str, OwnFolder] = {}
 
     def add(self, writer: DataFrameWriter, suffix: str = "") -> str:
         """Save the writer's rows as the next version, and return its path."""
@@ -28,8 +31,14 @@ class Versions:
         folder = self._root / f"v{number:08d}{suffix}"
         writer.save(folder.path)
         (folder / _COMPLETE).touch()
+        self._own[folder.path] = OwnFolder(folder.spark, folder.path)
         return folder.path
 
+    def remove_own(self, paths: Iterable[str]) -> None:
+        """Remove those of the versions that this very object has written. Any other path is left alone."""
+        for path in self._own.keys() & set(paths):
+            self._own.pop(path).remove()
+
     def complete(self, since: str | None = None) -> list[str]:
         """The paths of the complete versions, oldest first: all, or from the last with the suffix ``since``."""
         paths = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.operators.constraints import accepted, check_foreign_keys, split_by_reason
+from filmlake.operators.constraints import REASON, accepted, check_foreign_keys, split_by_reason
 from filmlake.operators.frames import union_all
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import first_per_key
@@ -18,6 +18,8 @@ from filmlake.streaming.base import StreamingJob
 from filmlake.streaming.merged_table import MergedTable
 from filmlake.workspace import Scratch, run_together
 
+_MISSING_PARENT = {"movie_id": "no_movie", "person_id": "no_person"}
+
 _first_credit = partial(first_per_key, key=CREDITS.key, order=ENTRY_ORDER)
 
 
@@ -42,19 +44,22 @@ class CreditLoad(StreamingJob):
     """Keeps the credits table current, holding a credit back until both its movie and its person are known.
 
     A join of streams would keep every credit in its state for ever, and all those of a busy person in one
-    task. Here only the credits that lack a parent wait, in a table, and a batch looks again at just those
-    whose parent it brings.
+    task. Here only the credits that lack a parent wait, in a table for each kind of parent. Those tables and the
+    known ids are laid out by id, so a batch reads just the parts with the ids that it brings or names.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES):
         super().__init__(spark, path)
         self._rules = rules
-        placed_credit = f"{CREDITS.ddl}, seq bigint, page int, pos int"
-        self._credits = MergedTable(spark, f"{path}/credits", placed_credit, _first_credit)
-        self._waiting = MergedTable(spark, f"{path}/waiting", placed_credit, self._not_released)
+        placed = f"{CREDITS.ddl}, seq bigint, page int, pos int"
+        self._credits = MergedTable(spark, f"{path}/credits", placed, _first_credit)
+        self._waiting = {
+            key: MergedTable(spark, f"{path}/lacking_{key}", placed, partial(self._still_waiting, key), lookup_by=key)
+            for key in _MISSING_PARENT
+        }
         self._parents = {
-            key: MergedTable(spark, f"{path}/known_{key}s", f"{key} string", lambda ids: ids.distinct())
-            for key in ("movie_id", "person_id")
+            key: MergedTable(spark, f"{path}/known_{key}s", f"{key} string", lambda ids: ids.distinct(), lookup_by=key)
+            for key in _MISSING_PARENT
         }
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -66,10 +71,10 @@ class CreditLoad(StreamingJob):
 
     def waiting(self) -> DataFrame:
         """The credits that are being held back."""
-        return self._waiting.read().select(*CREDITS.columns)
+        return _first_credit(union_all(table.read() for table in self._waiting.values())).select(*CREDITS.columns)
 
-    def _not_released(self, waiting: DataFrame) -> DataFrame:
-        return _first_credit(waiting).join(self._credits.unresolved(), list(CREDITS.key), "left_anti")
+    def _still_waiting(self, key: str, held: DataFrame) -> DataFrame:
+        return _first_credit(join_skewed(held, self._parents[key].lookup(held), key, ENTRY_ORDER, "left_anti"))
 
     def _absorb(self, batch: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
@@ -78,23 +83,25 @@ class CreditLoad(StreamingJob):
             movies, roles = run_together(self.spark, (partial(scratch.save, rows) for rows in decoded))
             arrived = {"movie_id": movies, "person_id": loading.people_rows(roles, self._rules).kept}
 
-            fresh = accepted(loading.credit_candidates(roles)).withColumn("is_fresh", F.lit(True))
-            candidates = scratch.save(_first_credit(union_all([fresh, *self._woken_by(arrived)])))
+            fresh = accepted(loading.credit_candidates(roles))
+            woken = (self._woken_by(key, ids) for key, ids in arrived.items())
+            candidates = scratch.save(_first_credit(union_all([fresh, *woken])))
             ready, blocked = split_by_reason(scratch.save(self._check_parents(candidates, arrived)))
 
-            merges = [partial(self._parents[key].merge, ids) for key, ids in arrived.items()]
-            merges.append(partial(self._credits.merge, ready.drop("is_fresh")))
-            merges.append(partial(self._waiting.merge, blocked.where("is_fresh").drop("is_fresh", "reason")))
+            merges = [partial(self._credits.merge, ready)]
+            for key, reason in _MISSING_PARENT.items():
+                merges.append(partial(self._waiting[key].merge, blocked.where(F.col(REASON) == reason).drop(REASON)))
             run_together(self.spark, merges)
+            # Credits stop waiting for a parent that is known, so it becomes known only after they have moved on.
+            run_together(self.spark, (partial(self._parents[key].merge, ids) for key, ids in arrived.items()))
 
-    def _woken_by(self, arrived: dict[str, DataFrame]) -> list[DataFrame]:
-        held = self._waiting.unresolved()
-        return [join_skewed(held, ids, key, ENTRY_ORDER, "left_semi") for key, ids in arrived.items()]
+    def _woken_by(self, key: str, ids: DataFrame) -> DataFrame:
+        return join_skewed(self._waiting[key].lookup(ids), ids, key, ENTRY_ORDER, "left_semi")
 
     def _check_parents(self, candidates: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
-        # All known ids are first cut down to those of the batch, which is the side that stays small.
+        # The known ids are first cut down to those of the batch, which is the side that stays small.
         known = [
-            union_all([self._parents[key].unresolved(), ids])
+            union_all([self._parents[key].lookup(candidates), ids])
             .join(candidates.select(key).distinct(), key, "left_semi")
             .distinct()
             for key, ids in arrived.items()

@@ -47,13 +47,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 @lru_cache(maxsize=8)
 def _run_folder(spark: SparkSession, shared: str) -> str:
     """A new folder for this run's own files."""
-    folder = _OwnFolder(spark, f"{shared}/filmlake-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"{shared}/filmlake-{uuid.uuid4().hex}")
     folder.make_folder()
     folder.remove_at_exit()
     return folder.path
 
 
-class _OwnFolder(Location):
+class OwnFolder(Location):
     """A folder that this run named and made itself."""
 
     def fill(self, rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class _OwnFolder(Location):
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a table that lasts until the application ends."""
-    return _OwnFolder(rows.sparkSession, fresh_path(rows.sparkSession, "table")).fill(rows)
+    return OwnFolder(rows.sparkSession, fresh_path(rows.sparkSession, "table")).fill(rows)
 
 
 class Scratch:
@@ -81,7 +81,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folders: dict[DataFrame, _OwnFolder] = {}
+        self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -92,7 +92,7 @@ class Scratch:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as read from the shared folder."""
-        folder = _OwnFolder(self._spark, fresh_path(self._spark, "scratch"))
+        folder = OwnFolder(self._spark, fresh_path(self._spark, "scratch"))
         saved = folder.fill(rows)
         self._folders[saved] = folder
         return saved
