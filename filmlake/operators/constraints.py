@@ -4,7 +4,7 @@ Each check fills the ``reason`` of the rows that fail it, unless an earlier chec
 then foreign keys, then the primary key, so a refused row never claims a key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -93,3 +93,16 @@ def check_keys(
     )
     marked = check_foreign_keys(marked, foreign_keys, spread_by=arrival, probe=rows)
     return refuse(marked, duplicate_key=F.isnull("_is_first")).drop("_is_first")
+
+
+def check_table(rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]) -> DataFrame:
+    """All of a table's checks, for rows that have no order of arrival.
+
+    Repeated rows come out once, and of differing rows with one key, the one with the lowest values is accepted.
+    """
+    rows, parents = rows.select(*table.columns), []
+    for column, parent in table.foreign_keys:
+        keys = read_parent(parent).select(F.col(parent.key[0]).alias(column))
+        parents.append(ForeignKey(column, keys, f"no_{parent.key[0].removesuffix('_id')}"))
+    measured = check_columns(rows, table).withColumn("_values", F.struct(*table.columns))
+    return check_keys(measured, table.key, ["_values"], parents).drop("_values")

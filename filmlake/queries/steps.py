@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.functions.documents import Document, parse_document
+from filmlake.functions.documents import parse_documents, whole_text
 from filmlake.functions.numbers import age_in_year, birth_year_text
 from filmlake.functions.text import alphabetical, is_none_of, is_single_word
 from filmlake.jobs.crawl import year_keys
 from filmlake.operators import constraints, keys
 from filmlake.operators.constraints import ForeignKey
-from filmlake.operators.frames import union_all, with_column_once
+from filmlake.operators.frames import union_all
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import number_rows, top_k, top_k_per_group
 from filmlake.plans import loading
@@ -38,10 +38,10 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people table after appending everyone the crawl asked about; stored people are not repeated."""
+    """The people table after appending everyone the crawl asked about, except stored and overlong ids."""
     catalog = writable_copy(spark, data_dir, schema.PEOPLE)
     asked = responses_in(spark, data_dir).where(F.col("kind") == "person").selectExpr("request_key AS person_id")
-    catalog.append_new(schema.PEOPLE, asked.distinct())
+    catalog.append_checked(schema.PEOPLE, asked)
     return catalog.people
 
 
@@ -218,8 +218,8 @@ def limit_ranked_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each movie response was asked for, next to the id that its body claims."""
     responses = responses_in(spark, data_dir).where(F.col("kind") == "movie")
-    parsed, document = with_column_once(responses, "parsed", parse_document(F.col("body"))), Document(F.col("parsed"))
-    claimed = F.when(document.is_object(), document.get("results.imdb_id")).alias("claimed_id")
+    parsed, document = parse_documents(responses, "body")
+    claimed = F.when(document.is_object(), whole_text(document.get("results.imdb_id"))).alias("claimed_id")
     return parsed.select(*RESPONSE_ORDER, F.col("request_key").alias("movie_id"), claimed).distinct()
 
 

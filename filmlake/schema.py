@@ -24,7 +24,8 @@ class Table:
     """A table's definition.
 
     ``parents`` must be loaded before the table. ``layout`` names the columns that its files are sorted by,
-    so that a filter on them skips most of the data.
+    so that a filter on them skips most of the data. ``foreign_keys`` pairs columns with the parent that must hold
+    their value as its key.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Table:
     key: tuple[str, ...]
     parents: tuple["Table", ...] = ()
     layout: tuple[str, ...] = ()
+    foreign_keys: tuple[tuple[str, "Table"], ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -67,7 +69,11 @@ AWARDS = Table(
     layout=("outcome", "event_name"),
 )
 DESCRIPTIONS = Table(
-    "descriptions", {"movie_id": "string", "description": "string"}, key=("movie_id",), parents=(MOVIES,)
+    "descriptions",
+    {"movie_id": "string", "description": "string"},
+    key=("movie_id",),
+    parents=(MOVIES,),
+    foreign_keys=(("movie_id", MOVIES),),
 )
 MOVIE_AWARDS = Table(
     "movie_awards",
@@ -81,9 +87,14 @@ ACTORS = Table(
     key=("actor_id",),
     parents=(PEOPLE,),
     layout=("age",),
+    foreign_keys=(("actor_id", PEOPLE),),
 )
 DIRECTORS = Table(
-    "directors", {"director_id": "string", "full_name": "string"}, key=("director_id",), parents=(PEOPLE,)
+    "directors",
+    {"director_id": "string", "full_name": "string"},
+    key=("director_id",),
+    parents=(PEOPLE,),
+    foreign_keys=(("director_id", PEOPLE),),
 )
 CREDITS = Table(
     "credits",
@@ -91,6 +102,7 @@ CREDITS = Table(
     key=("person_id", "movie_id"),
     parents=(MOVIES, PEOPLE),
     layout=("role_name",),
+    foreign_keys=(("movie_id", MOVIES), ("person_id", PEOPLE)),
 )
 CATALOG_TABLES = (MOVIES, PEOPLE, AWARDS, DESCRIPTIONS, MOVIE_AWARDS, ACTORS, DIRECTORS, CREDITS)
 
@@ -121,6 +133,7 @@ RESPONSES = Table(
     },
     key=RESPONSE_ORDER,
 )
+REFETCHED_RESPONSES = Table("refetch_responses", RESPONSES.columns, key=RESPONSE_ORDER)
 KEYWORDS = Table("search_keywords", {"keyword_pos": "bigint", "keyword": "string"}, key=("keyword_pos",))
 USER_REQUESTS = Table(
     "user_requests",

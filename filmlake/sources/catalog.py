@@ -1,5 +1,6 @@
 """The stored catalogue: eight keyed Parquet tables, their rejects and the word index, in one folder."""
 
+import hashlib
 from collections.abc import Iterable
 from functools import partial
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from filmlake import schema
 from filmlake.files import Location
 from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer, alphabetical
+from filmlake.operators.constraints import check_table, split_by_reason
 from filmlake.operators.frames import union_labelled
+from filmlake.operators.sizing import estimated_bytes
 from filmlake.schema import CATALOG_TABLES, Table
 from filmlake.sources.tables import append_new, appender, table_path, unstored
 from filmlake.sources.versions import Versions
-from filmlake.sources.word_index import WordIndex
-from filmlake.workspace import run_together
+from filmlake.sources.word_index import WordIndex, postings_of
+from filmlake.workspace import Scratch, run_together
 
 # A refused award record never got an award id, so its reject names what is known instead of the table's key.
 _REJECT_KEYS = {schema.AWARDS: schema.AWARD_TRIPLE, schema.MOVIE_AWARDS: ("movie_id",)}
@@ -70,20 +73,52 @@ class Catalog:
             Location(self.spark, table_path(self.path, table)).make_folder()
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored, laid out for the table's filters. Keys must be unique."""
+        """Add the rows whose key is not stored, laid out for the table's filters, and keep a word index current.
+
+        The rows must have passed the table's checks. For any others, use :meth:`append_checked`.
+        """
         self.create(table)
         new_rows = unstored(rows.select(*table.columns), self.read(table), table.key)
         appender(_laid_out(new_rows, table)).parquet(self.current_path(table))
+        if table is schema.DESCRIPTIONS and self.word_index.exists():
+            self.index_descriptions()
+
+    def append_checked(self, table: Table, rows: DataFrame) -> None:
+        """Check widths, parents and keys, add the new rows that pass, and quarantine those that fail."""
+        for _, parent in table.foreign_keys:
+            self.create(parent)
+        with Scratch(self.spark) as scratch:
+            kept, rejected = split_by_reason(scratch.save(check_table(scratch.save(rows), table, self.read)))
+            run_together(self.spark, [partial(self.append_new, table, kept), partial(self.quarantine, table, rejected)])
+
+    def index_descriptions(self) -> None:
+        """Build the word index, or add the descriptions that it lacks."""
+        descriptions = self.descriptions
+        self.word_index.update(descriptions)
+        self._indexed_mark(descriptions).touch()
+
+    def postings_covering(self, terms: DataFrame) -> DataFrame:
+        """Postings that include all those of the given ``term`` values, whatever the state of the word index.
+
+        Unless the index is known to cover the very files of the descriptions, the texts that it lacks are scanned.
+        """
+        index = self.word_index
+        if not index.exists():
+            return postings_of(self.descriptions, self._tokenizer)
+        if not self.has(schema.DESCRIPTIONS) or self._indexed_mark(self.descriptions).exists():
+            return index.covering(terms)
+        return index.covering(terms).unionByName(postings_of(index.lacking(self.descriptions), self._tokenizer))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Switch the table to a new revision. Until that is complete, readers get the old one."""
         self._revisions(table).add(_laid_out(rows.select(*table.columns), table).write.format("parquet"))
 
     def quarantine(self, table: Table, refused: DataFrame) -> None:
-        """Add a table's refused records to the rejects, with their key, reason and place in the crawl."""
-        pos = F.col("pos") if "pos" in refused.columns else F.lit(None).cast("int").alias("pos")
+        """Add a table's refused records to the rejects, with their key, reason and any place in a crawl."""
+        unknown = {name: F.lit(None).cast(schema.REJECTS.columns[name]) for name in schema.ENTRY_ORDER}
+        place = (name if name in refused.columns else null.alias(name) for name, null in unknown.items())
         key = F.array(*_REJECT_KEYS.get(table, table.key)).alias("record_key")
-        rejects = refused.select(key, "reason", *schema.RESPONSE_ORDER, pos).distinct()
+        rejects = refused.select(key, "reason", *place).distinct()
         append_new(rejects, f"{table_path(self.path, schema.REJECTS)}/table_name={table.name}", rejects.columns)
 
     def rejects_of(self, table: Table) -> DataFrame:
@@ -97,11 +132,21 @@ class Catalog:
         run_together(self.spark, (partial(copy.append_new, table, self.read(table)) for table in tables))
         return copy
 
+    def clone_to(self, path: str, tables: Iterable[Table] = CATALOG_TABLES) -> "Catalog":
+        """Copy tables into a new catalogue as they lie, without any shuffle, and return that catalogue."""
+        run_together(self.spark, (partial(self.read(table).write.parquet, table_path(path, table)) for table in tables))
+        return Catalog(self.spark, path, self._tokenizer)
+
     def row_counts(self, tables: Iterable[Table] = CATALOG_TABLES) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, also of an empty one."""
         counts = {table.name: self.read(table).agg(F.count("*").alias("row_count")) for table in tables}
         return union_labelled(counts, "table_name")
 
+    def _indexed_mark(self, descriptions: DataFrame) -> Location:
+        names = sorted(path.rpartition("/")[2] for path in descriptions.inputFiles())
+        fingerprint = hashlib.sha256(f"{names} {estimated_bytes(descriptions)}".encode()).hexdigest()
+        return Location(self.spark, f"{self.path}/progress/indexed-{fingerprint[:16]}")
+
     def _revisions(self, table: Table) -> Versions:
         return Versions(self.spark, f"{self.path}/revisions/{table.name}")
 

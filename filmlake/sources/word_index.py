@@ -11,6 +11,7 @@ from filmlake.workspace import Scratch
 
 _POSTINGS = "term string, movie_id string"
 _MAX_PUSHED_TERMS = 1_000
+_REPLACES_EARLIER = "-whole"
 
 
 def postings_of(descriptions: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
@@ -37,14 +38,22 @@ class WordIndex:
 
     def update(self, descriptions: DataFrame) -> None:
         """Index those of the descriptions that are not indexed yet."""
-        if not self.exists():
-            self._add_segment(descriptions)
-            return
-        indexed = self._rows().where(F.isnull("term"))
+        terms = F.array_append(self.tokenizer.terms(F.coalesce("description", F.lit(""))), F.lit(None)).alias("terms")
         with Scratch(self._spark) as scratch:
-            new_rows = scratch.save(descriptions.join(indexed, "movie_id", "left_anti"))
-            if not new_rows.isEmpty():
-                self._add_segment(new_rows)
+            # Sorting into ranges reads its input twice, so the texts are cut into terms beforehand.
+            cut = scratch.save(use_all_cores(self.lacking(descriptions), "movie_id").select(terms, "movie_id"))
+            if not self.exists() or not cut.isEmpty():
+                self._add_segment(cut.select(F.explode("terms").alias("term"), "movie_id"))
+
+    def lacking(self, descriptions: DataFrame) -> DataFrame:
+        """Those of the descriptions that are not indexed."""
+        indexed = self._rows().where(F.isnull("term"))
+        return descriptions.join(indexed, "movie_id", "left_anti") if self.exists() else descriptions
+
+    def remove(self, movies: DataFrame) -> None:
+        """Replace all segments by one without the postings of these ``movie_id`` values, unless there are none."""
+        if not self._rows().where(F.isnull("term")).join(movies, "movie_id", "left_semi").isEmpty():
+            self._add_segment(self._rows().join(movies, "movie_id", "left_anti"), _REPLACES_EARLIER)
 
     def postings(self) -> DataFrame:
         """All ``(term, movie_id)`` rows."""
@@ -59,12 +68,10 @@ class WordIndex:
         wanted = [row.term for row in terms.select("term").distinct().limit(_MAX_PUSHED_TERMS + 1).collect()]
         return self.postings() if len(wanted) > _MAX_PUSHED_TERMS else self._rows().where(F.col("term").isin(wanted))
 
-    def _add_segment(self, descriptions: DataFrame) -> None:
-        terms = F.array_append(self.tokenizer.terms(F.coalesce("description", F.lit(""))), F.lit(None))
-        rows = use_all_cores(descriptions, "movie_id").select(F.explode(terms).alias("term"), "movie_id")
-        in_ranges = rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns)
-        self._segments.add(in_ranges.write.format("parquet"))
+    def _add_segment(self, postings: DataFrame, suffix: str = "") -> None:
+        in_ranges = postings.repartitionByRange("term", "movie_id").sortWithinPartitions("term", "movie_id")
+        self._segments.add(in_ranges.write.format("parquet"), suffix)
 
     def _rows(self) -> DataFrame:
-        paths = self._segments.complete()
+        paths = self._segments.complete(since=_REPLACES_EARLIER)
         return self._spark.read.schema(_POSTINGS).parquet(*paths) if paths else literal_rows(self._spark, [], _POSTINGS)

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake import schema
 from filmlake.schema import Table
 
-INPUT_TABLES = (*schema.CATALOG_TABLES, schema.RESPONSES, schema.KEYWORDS, schema.USER_REQUESTS)
+INPUT_TABLES = (
+    *schema.CATALOG_TABLES,
+    schema.RESPONSES,
+    schema.REFETCHED_RESPONSES,
+    schema.KEYWORDS,
+    schema.USER_REQUESTS,
+)
 START = datetime(2022, 11, 7, 22, 0, 0, 123456)
 
 _ARROW_TYPES = {
