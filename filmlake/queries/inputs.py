@@ -31,4 +31,4 @@ def empty_catalog(spark: SparkSession) -> Catalog:
 
 def writable_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Catalog:
     """A new catalogue that starts out with the given tables of the stored one."""
-    return Catalog(spark, data_dir).copy_to(fresh_path(spark, "catalog"), tables)
+    return Catalog(spark, data_dir).clone_to(fresh_path(spark, "catalog"), tables)

@@ -11,7 +11,7 @@ from filmlake.operators.frames import union_labelled
 from filmlake.plans import quality, summaries
 from filmlake.plans.awards import is_win
 from filmlake.plans.questions import GOOD_RATING
-from filmlake.queries.inputs import writable_copy
+from filmlake.queries.inputs import empty_catalog
 from filmlake.schema import CATALOG_TABLES, DIRECTOR, Table
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.database import Database
@@ -45,7 +45,7 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
         schema.CREDITS: F.col("role_name") == DIRECTOR,
         schema.ACTORS: F.col("age").between(30, 50),
     }
-    copy = writable_copy(spark, data_dir, *filters)
+    copy = Catalog(spark, data_dir).copy_to(fresh_path(spark, "catalog"), filters)
     counts = {}
     for table, matches in filters.items():
         rows = copy.read(table)
@@ -59,13 +59,23 @@ def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one in the session's ``spark.filmlake.jdbc.url``, or else an embedded one.
     """
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(spark, url) if url else Database.embedded(spark)
+    database = _database(spark)
     database.export_catalog(Catalog(spark, data_dir))
     measures = {table.name: _measured(database.read(table), table) for table in CATALOG_TABLES}
     return union_labelled(measures, "table_name")
 
 
+def export_keyed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the catalogue with enforced keys and indexes, twice, and describe the tables that result.
+
+    The database is chosen as for :func:`jdbc_roundtrip`.
+    """
+    database, rejects = _database(spark), empty_catalog(spark)
+    for _ in range(2):
+        database.export_with_keys(Catalog(spark, data_dir), rejects)
+    return database.describe()
+
+
 def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write movies and actors as text only, and list every number as stored and as read back."""
     catalog = Catalog(spark, data_dir)
@@ -73,6 +83,11 @@ def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(movies | actors, "column_name")
 
 
+def _database(spark: SparkSession) -> Database:
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return Database(spark, url) if url else Database.embedded(spark)
+
+
 def _number_cells(catalog: Catalog, table: Table) -> dict[str, DataFrame]:
     stored = publish(to_text_form(catalog.read(table), table), fresh_path(catalog.spark, f"{table.name}-as-text"))
     typed = from_text_form(stored.withColumn("text", F.struct(*table.columns)), table)

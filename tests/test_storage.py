@@ -5,6 +5,8 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from filmlake import Catalog, Landing, schema
 from filmlake.jobs.audit import audit_catalog, validate_requests
@@ -13,9 +15,9 @@ from filmlake.sources.database import Database
 from filmlake.sources.text_form import from_text_form, to_text_form
 from filmlake.sources.versions import publish, read_published
 from filmlake.sources.word_index import WordIndex
-from filmlake.workspace import Scratch, materialize, shared_folder
+from filmlake.workspace import Scratch, shared_folder
 from tests.building import frame, response, write_file
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 def assert_files_hold_separate_ranges(folder: Path, column: str) -> None:
@@ -81,17 +83,45 @@ def test_database_round_trip_is_exact_and_a_second_export_adds_nothing(spark, od
     imported = Catalog(spark, tmp_path / "imported")
     database.import_catalog(imported, tables)
     for table in tables:
-        assert rows_of(imported.read(table)) == rows_of(stored.read(table))
+        assert rows_of(database.read(table)) == rows_of(stored.read(table))
         assert spark.read.jdbc(database.url, table.name).count() == stored.read(table).count()
+        orphans = [("gone",), ("s1 ",)] if table is schema.DESCRIPTIONS else []
+        assert rows_of(imported.rejects_of(table), "movie_id") == orphans
+        assert rows_of(imported.read(table)) == [row for row in rows_of(stored.read(table)) if row[:1] not in orphans]
 
 
-def test_database_import_drops_only_the_rows_of_a_repeated_task(spark):
-    database, people = Database.embedded(spark), [("p1",), ("p2",), ("p2",)]
+def test_an_export_keeps_repeated_rows_but_not_those_of_a_repeated_task(spark, monkeypatch):
+    database, people, save = Database.embedded(spark), [("p1",), ("p2",), ("p2",)], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: (save(writer), save(writer)))
     database.export_table(schema.PEOPLE, frame(spark, schema.PEOPLE.ddl, people))
-    materialize(spark.read.jdbc(database.url, "people")).write.jdbc(database.url, "people", "append")
     assert rows_of(database.read(schema.PEOPLE)) == people
 
 
+def test_a_keyed_export_builds_the_relational_schema_and_extends_it(spark, odd_dir, tmp_path):
+    stored, rejects = Catalog(spark, odd_dir).clone_to(str(tmp_path / "stored")), Catalog(spark, tmp_path / "rejects")
+    database = Database.embedded(spark)
+    database.export_with_keys(stored, rejects)
+    added = [("fits", "🎬" * 255, None, None, None, None), ("wide", "x" * 256, None, None, None, None)]
+    stored.append_new(schema.MOVIES, frame(spark, schema.MOVIES.ddl, added * 2))
+    database.export_with_keys(stored, rejects, [schema.MOVIES, schema.CREDITS])
+
+    assert rows_of(database.describe().drop("row_count")) == [
+        ("actors", ["actor_id"], ["people"], ["age"]),
+        ("awards", ["award_id"], [], ["event_name", "outcome"]),
+        ("credits", ["person_id", "movie_id"], ["movies", "people"], ["role_name"]),
+        ("descriptions", ["movie_id"], ["movies"], []),
+        ("directors", ["director_id"], ["people"], []),
+        ("movie_awards", ["movie_id", "award_id"], [], []),
+        ("movies", ["movie_id"], [], ["rating"]),
+        ("people", ["person_id"], [], []),
+    ]
+    refused = {(row.table_name, *row.record_key): row.reason for row in rejects.rejects.collect()}
+    assert (refused["movies", "wide"], refused["actors", "p0"]) == ("too_long", "no_person")
+    for table in schema.CATALOG_TABLES:
+        passing = {row for row in rows_of(stored.read(table)) if (table.name, *row[: len(table.key)]) not in refused}
+        assert_same_rows(rows_of(spark.read.jdbc(database.url, table.name)), list(passing))
+
+
 def test_a_foreign_all_text_table_is_imported_with_types(spark):
     database, columns = Database.embedded(spark), ["id", "name", "years"]
     as_text = frame(spark, "years string, id string, name string", [("30", "a1", "Ada"), ("Null", "a2", None)])
@@ -100,6 +130,14 @@ def test_a_foreign_all_text_table_is_imported_with_types(spark):
     assert rows_of(actors, *schema.ACTORS.columns) == [("a1", "Ada", 30), ("a2", None, None)]
 
 
+def test_a_foreign_table_is_read_by_several_tasks_without_being_told_how(spark):
+    database, ids = Database.embedded(spark), [(None,), *((f"o'p{number // 2}",) for number in range(80))]
+    frame(spark, "id string", ids).write.jdbc(database.url, "persons")
+    people = database.read_foreign(schema.PEOPLE, "persons", ["id"])
+    assert_same_rows(rows_of(people), ids)
+    assert all(size < 25 for _, size in people.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.mark.parametrize("table", [schema.MOVIES, schema.ACTORS], ids=lambda table: table.name)
 def test_text_form_round_trip(spark, odd_dir, table):
     rows = Catalog(spark, odd_dir).read(table)
