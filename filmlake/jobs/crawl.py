@@ -4,15 +4,18 @@ Answers are always landed before anything reads them, so that neither a second a
 service again.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.jobs.load import CatalogInUse, load_catalog, merge_catalog
+from filmlake.jobs.load import CatalogInUse, load_catalog, load_tables, merge_catalog
 from filmlake.operators.frames import union_labelled
+from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import first_per_key
 from filmlake.plans import crawl, paging
 from filmlake.rules import DEFAULT_RULES, FIRST_YEAR, LAST_YEAR, MOVIES_PER_YEAR, LoadRules
-from filmlake.schema import RESPONSE_ORDER
+from filmlake.schema import AWARD_TRIPLE, MOVIE_AWARDS, RESPONSE_ORDER
 from filmlake.sources import payloads
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
@@ -31,43 +34,85 @@ def crawl_catalog(
     per_year: int | None = MOVIES_PER_YEAR,
     rules: LoadRules = DEFAULT_RULES,
     instalments: int = 1,
+    awards_in_listing_order: bool = True,
 ) -> DataFrame:
     """From a range of years to a stored catalogue: listings, then their movies, then those movies' people.
 
     ``per_year`` takes that many movies from the first page of each listing; ``None`` takes all pages. The
-    catalogue is written to ``output_path``, with the raw answers under ``responses`` and the requests that
-    got none under ``unanswered``. Running again asks only for those, and merges in what comes.
-    ``instalments`` is that of :func:`fetch`.
+    catalogue is written to ``output_path``, with the raw answers under ``responses``, and the requests that got
+    none under ``unanswered`` with their cause. Running again asks only for those, and merges in what comes.
+    ``instalments`` is that of :func:`fetch`. Awards are numbered in the order of the listings, or else in that of
+    the responses.
 
     Returns ``table_name`` and ``row_count`` of the eight tables.
     """
     landing, catalog = Landing(spark, f"{output_path}/responses"), Catalog(spark, output_path)
     with Scratch(spark) as scratch:
-        years = year_keys(spark, first_year, last_year)
-        fetch(source, landing, "year", years, all_pages=per_year is None)
-
-        listings = landing.read().join(years, "request_key", "left_semi")
-        if per_year is None:
-            movies = crawl.listed_movies(listings)
-        else:
-            movies = crawl.work_list(listings, first_year, last_year, per_year).select("movie_id").distinct()
-        movies = scratch.save(movies.toDF("request_key"))
+        turns = scratch.save(_fetch_listings(source, landing, first_year, last_year, per_year))
+        movies = turns.selectExpr("movie_id AS request_key")
         for kind in MOVIE_KINDS:
             fetch(source, landing, kind, movies, instalments=instalments)
 
         people = scratch.save(crawl.named_people(landing.read(), rules).toDF("request_key"))
         fetch(source, landing, "person", people, instalments=instalments)
 
+        years = year_keys(spark, first_year, last_year)
         asked = {"year": years, **dict.fromkeys(MOVIE_KINDS, movies), "person": people}
-        unanswered = {kind: _not_landed(landing, kind, keys) for kind, keys in asked.items()}
-        publish(union_labelled(unanswered, "kind"), f"{output_path}/unanswered")
-    try:
-        load_catalog(landing, catalog, rules)
-    except CatalogInUse:
-        merge_catalog(landing, catalog, rules)
+        publish(unanswered(landing, asked), f"{output_path}/unanswered")
+        try:
+            load_catalog(landing, catalog, rules, turns if awards_in_listing_order else None)
+        except CatalogInUse:
+            merge_catalog(landing, catalog, rules)
+            catalog.index_descriptions()
     return catalog.row_counts()
 
 
+def crawl_awards(
+    spark: SparkSession,
+    source: Source,
+    output_path: str,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    per_year: int | None = MOVIES_PER_YEAR,
+    rules: LoadRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Like :func:`crawl_catalog` into a new folder, but for the two award tables alone.
+
+    Returns every link with its award's texts, which are null if the award was refused for their length.
+    """
+    landing, catalog = Landing(spark, f"{output_path}/responses"), Catalog(spark, output_path)
+    if not catalog.is_empty():
+        raise CatalogInUse(f"{catalog.path} holds data already, so award ids would clash")
+    with Scratch(spark) as scratch:
+        turns = scratch.save(_fetch_listings(source, landing, first_year, last_year, per_year))
+        asked = {"year": year_keys(spark, first_year, last_year), "awards": turns.selectExpr("movie_id AS request_key")}
+        fetch(source, landing, "awards", asked["awards"])
+        publish(unanswered(landing, asked), f"{output_path}/unanswered")
+        load_tables(landing.read(), catalog, [MOVIE_AWARDS], rules, turns)
+    described = join_skewed(catalog.movie_awards, catalog.awards, "award_id", ["movie_id"], "left")
+    return described.select(*MOVIE_AWARDS.columns, *AWARD_TRIPLE)
+
+
+def unanswered(landing: Landing, asked: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``kind``, ``request_key`` and latest ``cause`` of the keys, given by kind, for which nothing has landed."""
+    missing = union_labelled({kind: _not_landed(landing, kind, keys) for kind, keys in asked.items()}, "kind")
+    causes = landing.failures().groupBy(*missing.columns).agg(F.max_by("failure", "fetched_at").alias("cause"))
+    return missing.join(causes, missing.columns, "left").fillna({"cause": "no answer"})
+
+
+def _fetch_listings(
+    source: Source, landing: Landing, first_year: int, last_year: int, per_year: int | None
+) -> DataFrame:
+    """The ``movie_id`` and ``turn`` of the movies to fetch."""
+    years = year_keys(landing.spark, first_year, last_year)
+    fetch(source, landing, "year", years, all_pages=per_year is None)
+    listings = landing.read().join(years, "request_key", "left_semi")
+    if per_year is None:
+        return crawl.listing_turns(listings)
+    listed = crawl.work_list(listings, first_year, last_year, per_year)
+    return listed.groupBy("movie_id").agg(F.min("list_order").alias("turn"))
+
+
 def year_keys(spark: SparkSession, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The ``request_key`` of every year listing in the range, both ends included."""
     years = spark.range(first_year, last_year + 1, numPartitions=1)
@@ -94,6 +139,7 @@ def fetch_movies(source: Source, landing: Landing, movies: DataFrame) -> DataFra
     """Fetch the first page of details, cast and awards for every ``movie_id``.
 
     Returns one row per request with its ``request_path``, whether an answer was ``found``, and the ``body``.
+    No failed request stops the job; :meth:`Landing.failures` lists them with their causes.
     """
     movies = materialize(movies.select("movie_id").dropna().distinct())
     for kind in MOVIE_KINDS:
@@ -120,7 +166,7 @@ def fetch_award_pages(source: Source, landing: Landing, movies: DataFrame) -> Da
     """
     keys = movies.select(F.col("movie_id").alias("request_key")).dropna().distinct()
     with Scratch(movies.sparkSession) as scratch:
-        answers = scratch.save(payloads.once(source.answer("awards", keys, all_pages=True)))
+        answers = landing.note_failures(scratch.save(payloads.once(source.answer("awards", keys, all_pages=True))))
         walked = paging.walk_chains(answers)
         landing.add(answers.join(walked.where("landed"), list(RESPONSE_ORDER), "left_semi"))
     return paging.summarize_chains(walked)

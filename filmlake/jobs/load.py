@@ -45,18 +45,23 @@ class CatalogInUse(RuntimeError):
     """A first load was aimed at a catalogue that holds other data."""
 
 
-def load_catalog(landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def load_catalog(
+    landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT_RULES, turns: DataFrame | None = None
+) -> DataFrame:
     """Load all landed responses into an empty catalogue, or finish such a load after a stop.
 
+    Awards are numbered as first seen: in the order of the responses, or with ``turns``, in that of each
+    ``movie_id``'s ``turn``.
+
     Returns ``table_name``, ``row_count`` and ``rejected_rows`` of the eight tables. Raises
     :class:`CatalogInUse` if the catalogue holds anything but this very crawl, because award ids would clash;
     :func:`merge_catalog` is the job for that case.
     """
     responses = landing.read()
-    progress = _progress_folder(responses, catalog, rules)
+    progress = _progress_folder(responses, catalog, f"{rules} {turns is None}")
     finished = progress.names()
     unfinished = [table for table in CATALOG_TABLES if table.name not in finished]
-    _FirstLoad(responses, catalog, rules).run(unfinished, lambda table: (progress / table.name).touch())
+    _FirstLoad(responses, catalog, rules, turns).run(unfinished, lambda table: (progress / table.name).touch())
 
     rejected = catalog.rejects.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     return catalog.row_counts().join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
@@ -67,19 +72,28 @@ def merge_catalog(landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT
 
     Returns ``table_name``, ``stored_rows``, ``added_rows`` and ``total_rows`` of the eight tables.
     """
+    return merge_responses(landing.read(), catalog, rules)
+
+
+def merge_responses(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`merge_catalog` for responses from anywhere."""
     for table in CATALOG_TABLES:
         catalog.create(table)
     before = dict(catalog.row_counts().collect())
-    merge_tables(landing.read(), catalog, CATALOG_TABLES, rules)
+    merge_tables(responses, catalog, CATALOG_TABLES, rules)
     counts = [(name, before[name], total - before[name], total) for name, total in catalog.row_counts().collect()]
     return literal_rows(catalog.spark, counts, "table_name string, stored_rows long, added_rows long, total_rows long")
 
 
 def load_tables(
-    responses: DataFrame, catalog: Catalog, tables: Iterable[Table], rules: LoadRules = DEFAULT_RULES
+    responses: DataFrame,
+    catalog: Catalog,
+    tables: Iterable[Table],
+    rules: LoadRules = DEFAULT_RULES,
+    turns: DataFrame | None = None,
 ) -> None:
     """Build some tables of an empty catalogue, along with the parents they need."""
-    _FirstLoad(responses, catalog, rules).run(_with_parents(tables))
+    _FirstLoad(responses, catalog, rules, turns).run(_with_parents(tables))
 
 
 def merge_tables(
@@ -93,10 +107,13 @@ def _with_parents(tables: Iterable[Table]) -> list[Table]:
     return list(dict.fromkeys(each for table in tables for each in (*table.parents, table)))
 
 
-def _progress_folder(responses: DataFrame, catalog: Catalog, rules: LoadRules) -> Location:
-    """The folder of markers for the tables that are finished. It is named after the input and the rules."""
-    identity = F.xxhash64(*RESPONSE_ORDER, "kind", "request_key", "fetched_at").cast("decimal(20,0)")
-    fingerprint = hashlib.sha256(f"{responses.agg(F.sum(identity)).first()[0]} {rules}".encode()).hexdigest()
+def _progress_folder(responses: DataFrame, catalog: Catalog, settings: str) -> Location:
+    """The folder of markers for the tables that are finished.
+
+    It is named after the settings and the distinct responses, so a late copy does not matter, but another body does.
+    """
+    hashes = responses.select(F.xxhash64(*RESPONSE_ORDER, "kind", "request_key", "body").alias("hash")).distinct()
+    fingerprint = hashlib.sha256(f"{hashes.agg(F.bit_xor('hash')).first()[0]} {settings}".encode()).hexdigest()
     folder = Location(catalog.spark, f"{catalog.path}/progress/load-{fingerprint[:16]}")
     if not folder.exists():
         if not catalog.is_empty():
@@ -108,6 +125,8 @@ def _progress_folder(responses: DataFrame, catalog: Catalog, rules: LoadRules) -
 class _Merge:
     """One run that adds a crawl to whatever the catalogue holds."""
 
+    starts_word_index = False
+
     def __init__(self, responses: DataFrame, catalog: Catalog, rules: LoadRules):
         self.responses = responses
         self.catalog = catalog
@@ -146,10 +165,6 @@ class _Merge:
         """The crawl's links from movies to awards."""
         return loading.movie_award_rows(accepted(self.award_candidates()), self.catalog.awards)
 
-    def keeps_word_index(self) -> bool:
-        """Whether new descriptions are indexed. A merge does not start an index that the catalogue lacks."""
-        return self.catalog.word_index.exists()
-
     def award_candidates(self) -> DataFrame:
         return loading.award_candidates(self._decoded("awards"), self.rules)
 
@@ -176,8 +191,8 @@ class _Merge:
         kept, rejected = self._rows(table)
         writes = [partial(catalog.append_new, table, kept), partial(catalog.quarantine, table, rejected)]
         run_together(catalog.spark, writes)
-        if table is schema.DESCRIPTIONS and self.keeps_word_index():
-            catalog.word_index.update(catalog.descriptions)
+        if table is schema.DESCRIPTIONS and self.starts_word_index and not catalog.word_index.exists():
+            catalog.index_descriptions()
 
     def _rows(self, table: Table) -> Checked:
         match table:
@@ -215,18 +230,23 @@ class _Merge:
 class _FirstLoad(_Merge):
     """A run into an empty catalogue. Award ids follow from the crawl alone, so a restart repeats them."""
 
+    starts_word_index = True
+
+    def __init__(self, responses: DataFrame, catalog: Catalog, rules: LoadRules, turns: DataFrame | None):
+        super().__init__(responses, catalog, rules)
+        self._turns = turns
+
     def new_awards(self) -> DataFrame:
         return self._numbered_awards.where(~any_too_long(*schema.AWARD_TRIPLE))
 
     def links(self) -> Checked:
         return loading.movie_award_rows(self._award_records(), self._numbered_awards)
 
-    def keeps_word_index(self) -> bool:
-        return True
-
     def _award_records(self) -> DataFrame:
         return loading.numbered_on_first_load(self.award_candidates())
 
     @cached_property
     def _numbered_awards(self) -> DataFrame:
-        return loading.number_awards(self._award_records())
+        if self._turns is None:
+            return loading.number_awards(self._award_records())
+        return loading.number_awards_by_turn(self._award_records(), self._turns)

@@ -41,6 +41,12 @@ def listed_movies(responses: DataFrame) -> DataFrame:
     return payloads.listing_entries(payloads.listings(responses)).select("movie_id").dropna().distinct()
 
 
+def listing_turns(responses: DataFrame) -> DataFrame:
+    """Each listed ``movie_id`` with its ``turn``: its first entry by year, page, response and place on the page."""
+    entries = payloads.listing_entries(payloads.listings(responses)).dropna(subset="movie_id")
+    return entries.groupBy("movie_id").agg(F.min(F.struct("listing_year", "page", "seq", "pos")).alias("turn"))
+
+
 def named_people(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The distinct ``person_id`` values that the casts put into the catalogue."""
     return loading.people_rows(loading.billed_roles(payloads.casts(responses), rules), rules).kept
@@ -104,6 +110,14 @@ def changed_movies(responses: DataFrame, movies: DataFrame, rules: LoadRules = D
     ).where(F.array_size("changed_columns") > 0)
 
 
+def fallen_movies(responses: DataFrame, movies: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The stored movies that their latest usable response rates at the gate or below, with both ratings."""
+    ratings = payloads.movie_details(responses).where(payloads.is_ok()).select(*RESPONSE_ORDER, "movie_id", "rating")
+    fallen = last_per_key(ratings, MOVIES.key, RESPONSE_ORDER).where(F.col("rating") <= rules.rating_above)
+    stored = movies.selectExpr("movie_id", "rating AS stored_rating")
+    return stored.join(fallen.selectExpr("movie_id", "rating AS crawled_rating"), "movie_id")
+
+
 def genre_pairs(responses: DataFrame) -> DataFrame:
     """How many movies list each two genres, and the ``lift`` over what chance would give.
 

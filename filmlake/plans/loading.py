@@ -20,6 +20,7 @@ from filmlake.operators.constraints import (
     refused,
 )
 from filmlake.operators.frames import union_all
+from filmlake.operators.joins import join_skewed
 from filmlake.operators.keys import assign_surrogate_keys, link_to_keys
 from filmlake.operators.ranking import first_per_key
 from filmlake.rules import DEFAULT_RULES, LoadRules
@@ -190,6 +191,12 @@ def number_awards(records: DataFrame, stored: DataFrame | None = None, first_id:
     return assign_surrogate_keys(records, AWARD_TRIPLE, ENTRY_ORDER, "award_id", stored, first_id)
 
 
+def number_awards_by_turn(records: DataFrame, turns: DataFrame) -> DataFrame:
+    """Like :func:`number_awards`, but the movies take their ``turn``, in whatever order their responses came."""
+    in_turn = join_skewed(records, turns, "movie_id", ENTRY_ORDER, "left").withColumn("comes_last", F.isnull("turn"))
+    return assign_surrogate_keys(in_turn, AWARD_TRIPLE, ["comes_last", "turn", *ENTRY_ORDER], "award_id")
+
+
 def next_award_id(awards: DataFrame, movie_awards: DataFrame) -> int:
     """The lowest id above all in use. Links count too, or a dangling one would take on a new meaning."""
     in_use = union_all([awards.select("award_id"), movie_awards.select("award_id")])

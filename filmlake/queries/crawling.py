@@ -16,7 +16,13 @@ from filmlake.workspace import fresh_path
 def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl all movies listed for 2010 to 2021 from the recorded responses, and load them."""
     source = ReplaySource(responses_in(spark, data_dir))
-    return jobs.crawl_catalog(spark, source, fresh_path(spark, "crawl"), per_year=None)
+    return jobs.crawl_catalog(spark, source, fresh_path(spark, "crawl"), per_year=None, awards_in_listing_order=False)
+
+
+def crawl_awards_in_listing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the awards of all movies listed for 2010 to 2021, and number them in the order of the listings."""
+    source = ReplaySource(responses_in(spark, data_dir))
+    return jobs.crawl_awards(spark, source, fresh_path(spark, "crawl"), per_year=None)
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Adding the crawl to a copy of the stored catalogue."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.jobs import load, refresh
+from filmlake.jobs import load, refresh, repair
 from filmlake.operators.frames import union_labelled
 from filmlake.queries.inputs import landing_in, responses_in, writable_copy
 from filmlake.schema import CATALOG_TABLES, Table
 from filmlake.sources.catalog import Catalog
+from filmlake.sources.service import ReplaySource
+from filmlake.sources.tables import read_table
+from filmlake.workspace import fresh_path, run_together
 
 
 def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +24,27 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(second.selectExpr("table_name", "added_rows AS added_again"), "table_name")
 
 
+def refetch_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask again for what the crawl lacks, merge crawl and answers, and count the rows that the answers recovered."""
+    crawl, source = responses_in(spark, data_dir), ReplaySource(read_table(spark, data_dir, schema.REFETCHED_RESPONSES))
+    catalog, baseline = (writable_copy(spark, data_dir, *CATALOG_TABLES) for _ in range(2))
+    with_answers = partial(repair.refetch_and_merge, crawl, source, catalog, fresh_path(spark, "repair"))
+    repaired, unrepaired = run_together(spark, [with_answers, partial(load.merge_responses, crawl, baseline)])
+    return repaired.row_counts.join(unrepaired.selectExpr("table_name", "added_rows AS anyway"), "table_name").select(
+        *repaired.row_counts.columns,
+        (F.col("added_rows") - F.col("anyway")).alias("recovered_rows"),
+        F.lit(repaired.requests).cast("bigint").alias("requests"),
+        F.lit(repaired.unsettled).cast("bigint").alias("unsettled"),
+    )
+
+
+def retire_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the movies that the crawl rates too low, with their descriptions, credits and postings."""
+    catalog = writable_copy(spark, data_dir, schema.MOVIES, schema.DESCRIPTIONS, schema.CREDITS)
+    catalog.index_descriptions()
+    return refresh.retire_movies(responses_in(spark, data_dir), catalog)
+
+
 def append_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table after adding the crawl's new movies. A stored movie keeps its values."""
     return _merged(spark, data_dir, schema.MOVIES)
@@ -47,7 +73,7 @@ def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the word index with the crawl's new descriptions, and count each term's old and new movies."""
     catalog = writable_copy(spark, data_dir, schema.MOVIES, schema.DESCRIPTIONS)
-    catalog.word_index.update(catalog.descriptions)
+    catalog.index_descriptions()
     before = catalog.word_index.postings()
     load.merge_tables(responses_in(spark, data_dir), catalog, [schema.DESCRIPTIONS])
     postings = union_labelled({"before": before, "after": catalog.word_index.postings()}, "state")
@@ -58,7 +84,10 @@ def update_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _merged(spark: SparkSession, data_dir: str, table: Table, *also_needed: Table) -> DataFrame:
     """One row per key of the table as written after the merge, with ``is_new`` for the keys that it gained."""
     catalog = writable_copy(spark, data_dir, table, *table.parents, *also_needed)
+    stored = catalog.read(table)
     load.merge_tables(responses_in(spark, data_dir), catalog, [table])
-    key = list(table.key)
-    stored_keys = Catalog(spark, data_dir).read(table).select(*key).distinct().withColumn("is_new", F.lit(False))
-    return catalog.read(table).dropDuplicates(key).join(stored_keys, key, "left").fillna({"is_new": True})
+    # A merge only adds files, so no join is needed to tell the new rows. Only links may be stored more than once.
+    added_files = sorted(set(catalog.read(table).inputFiles()) - set(stored.inputFiles()))
+    added = spark.read.schema(table.ddl).parquet(*added_files) if added_files else stored.limit(0)
+    stored = stored.distinct() if table is schema.MOVIE_AWARDS else stored
+    return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.files import Location
+from filmlake.operators.frames import literal_rows
 from filmlake.rules import require_choice
 from filmlake.schema import RESPONSES
 from filmlake.sources.tables import appender, unstored
+from filmlake.workspace import Scratch
 
 FILE_FORMATS = ("parquet", "json")
 
+_FAILURES = "kind string, request_key string, page int, fetched_at timestamp_ntz, failure string"
+
 # Where Spark puts rows with an empty kind. It reads them back with a null one, which no response has.
 _EMPTY_KIND_FOLDER = "kind=__HIVE_DEFAULT_PARTITION__"
 
@@ -25,6 +29,7 @@ class Landing:
         require_choice("file_format", file_format, FILE_FORMATS)
         self.spark = spark
         self.path = str(path)
+        self._failure_log = Location(spark, f"{self.path}/_log/failures")
         self._format = file_format
         self._by_day = file_format == "json"
         self._ddl = f"{RESPONSES.ddl}, fetch_day date" if self._by_day else RESPONSES.ddl
@@ -38,15 +43,34 @@ class Landing:
         return not Location(self.spark, f"{self.path}/kind={kind}").exists()
 
     def add(self, responses: DataFrame) -> None:
-        """Land each ``(seq, page)`` that has not landed yet, once."""
+        """Land each ``(seq, page)`` that has not landed yet, once. Rows with a ``failure`` are only noted."""
+        if "failure" in responses.columns:
+            with Scratch(self.spark) as scratch:
+                self.add(self.note_failures(scratch.save(responses)))
+            return
         self.create()
         distinct = responses.select(*RESPONSES.columns).dropDuplicates(list(RESPONSES.key))
         new_rows, folders = unstored(distinct, self.read(), RESPONSES.key), ["kind"]
         if self._by_day:
             new_rows, folders = new_rows.withColumn("fetch_day", F.to_date("fetched_at")), ["kind", "fetch_day"]
+            # Otherwise every task would write a small file to every folder.
+            new_rows = new_rows.hint("rebalance", *folders)
         writer = appender(new_rows).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         writer.format(self._format).partitionBy(*folders).save(self.path)
 
+    def note_failures(self, outcomes: DataFrame) -> DataFrame:
+        """Log the failed requests among a source's saved outcomes, and return the responses."""
+        if "failure" not in outcomes.columns:
+            return outcomes
+        appender(outcomes.dropna(subset="failure").drop("seq", "body")).parquet(self._failure_log.path)
+        return outcomes.where(F.isnull("failure")).drop("failure")
+
+    def failures(self) -> DataFrame:
+        """Every logged request that got no answer, with its cause as ``failure``."""
+        if not self._failure_log.exists():
+            return literal_rows(self.spark, [], _FAILURES)
+        return self.spark.read.schema(_FAILURES).parquet(self._failure_log.path)
+
     def read(self) -> DataFrame:
         """All responses that have landed so far."""
         return self._load(self.spark.read)

@@ -37,15 +37,19 @@ MOVIE_KINDS = ("movie", "cast", "awards")
 NEXT_PAGE_PATTERN = "page=([0-9]+)"
 
 Transport = Callable[[str, int], str | None]
-"""Takes a request path and a page number. Returns the body, or None if no answer came."""
+"""Takes a request path and a page number. Returns the body, or None if there is none. It may raise any error."""
 
-_ANSWER_DDL = "seq bigint, page int, request_key string, fetched_at timestamp_ntz, body string"
-_ANSWER_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.string())
-_ANSWER_NAMES = ("seq", "page", "request_key", "fetched_at", "body")
+_ANSWER_DDL = "seq bigint, page int, request_key string, fetched_at timestamp_ntz, body string, failure string"
+_ANSWER_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.string(), pa.string())
+_ANSWER_NAMES = ("seq", "page", "request_key", "fetched_at", "body", "failure")
 _ANSWERS_PER_BATCH = 256
 _MAX_PAGE = 2**31 - 1
 
 
+class RequestFailed(Exception):
+    """A request was refused or kept failing. The message is fit for a report, and holds no credentials."""
+
+
 def request_path(kind: Column, key: Column) -> Column:
     """The path that asks for ``key``."""
     templates = F.create_map(*(F.lit(text) for entry in REQUEST_PATHS.items() for text in entry))
@@ -58,7 +62,7 @@ class Source(Protocol):
     def answer(self, kind: str, keys: DataFrame, all_pages: bool) -> DataFrame:
         """The responses for the distinct ``request_key`` values: the first page of each, or all pages.
 
-        A request that fails gives no row.
+        A request that fails gives no row, or one with the cause in an extra column ``failure``.
         """
 
 
@@ -101,10 +105,10 @@ class LiveSource:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             answers = (
-                (request["seq"], page, request["request_key"], _utc_now(), body)
+                (request["seq"], page, request["request_key"], _utc_now(), body, failure)
                 for batch in batches
                 for request in batch.to_pylist()
-                for page, body in _pages(transport, request["path"], all_pages)
+                for page, body, failure in _pages(transport, request["path"], all_pages)
             )
             while rows := list(islice(answers, _ANSWERS_PER_BATCH)):
                 yield pa.record_batch(list(map(pa.array, zip(*rows), _ANSWER_TYPES)), names=_ANSWER_NAMES)
@@ -131,11 +135,12 @@ class HttpTransport:
     attempts: int = 4
     first_pause_seconds: float = 1.0
 
-    def __call__(self, path: str, page: int) -> str | None:
+    def __call__(self, path: str, page: int) -> str:
         query = f"page_size={PAGE_SIZE}&page={page}" if page else f"page_size={PAGE_SIZE}"
         request = urllib.request.Request(f"{self.base_url.rstrip('/')}{urllib.parse.quote(path)}?{query}")
         for name, value in self.headers.items():
             request.add_unredirected_header(name, value)
+        cause = "not attempted"
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
@@ -143,24 +148,28 @@ class HttpTransport:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                     return response.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as error:
+                cause = f"HTTP {error.code}"
                 if error.code < 500 and error.code != http.HTTPStatus.TOO_MANY_REQUESTS:
-                    return None
-            except (OSError, http.client.HTTPException):
-                continue
-        return None
+                    break
+            except (OSError, http.client.HTTPException) as error:
+                cause = type(error).__name__
+        raise RequestFailed(cause)
 
 
-def _pages(transport: Transport, path: str, all_pages: bool) -> Iterator[tuple[int, str]]:
+def _pages(transport: Transport, path: str, all_pages: bool) -> Iterator[tuple[int, str | None, str | None]]:
+    """The number, body and failure of each page. Of a foreign error only the type is kept, as it may quote secrets."""
     page, seen = 0, set()
     while page is not None and page not in seen:
         seen.add(page)
         try:
             body = transport(path, page)
-        except OSError:
-            return
-        if body is None:
+            if body is None:
+                return
+            body = body.encode(errors="replace").decode()
+        except Exception as error:
+            yield page, None, str(error) if isinstance(error, RequestFailed) else type(error).__name__
             return
-        yield page, body
+        yield page, body, None
         page = _linked_page(body) if all_pages else None
 
 

@@ -1,3 +1,4 @@
+import http.client
 import io
 import json
 import os
@@ -11,11 +12,12 @@ import pytest
 from pyspark import TaskContext
 
 from filmlake import Catalog, Landing
-from filmlake.jobs import crawl
+from filmlake.jobs import crawl, repair
 from filmlake.queries.crawling import crawl_catalog
+from filmlake.queries.merging import refetch_and_merge
 from filmlake.queries.statements import statement
 from filmlake.schema import CATALOG_TABLES, RESPONSES
-from filmlake.sources.service import REQUEST_PATHS, HttpTransport, LiveSource, ReplaySource
+from filmlake.sources.service import REQUEST_PATHS, HttpTransport, LiveSource, ReplaySource, RequestFailed
 from filmlake.sources.versions import read_published
 from tests import small_crawl
 from tests.building import awards_body, frame, in_sequence, listing_body
@@ -34,7 +36,7 @@ class FakeService:
         os.makedirs(self.log_folder, exist_ok=True)
         (self.log_folder / uuid.uuid4().hex).write_text(json.dumps([path, page, TaskContext.get().partitionId()]))
         if path in self.down:
-            raise TimeoutError(path)
+            raise http.client.IncompleteRead(b"")
         for kind, key, *pages in self.requests:
             if REQUEST_PATHS[kind] % key == path and page < len(pages):
                 return json.dumps(pages[page])
@@ -58,7 +60,18 @@ def test_live_crawl_builds_the_catalogue_with_one_call_per_page(spark, small_cat
     assert len(calls) == len({(path, page) for path, page, _ in calls})
     assert {task for *_, task in calls} == {0, 1}
     unanswered = read_published(spark, f"{output}/unanswered")
-    assert rows_of(unanswered) == [("year", "2018"), ("year", "2019"), ("year", "2020")]
+    assert rows_of(unanswered) == [("year", year, "no answer") for year in ("2018", "2019", "2020")]
+
+
+def test_live_awards_are_numbered_in_listing_order_and_failures_keep_their_cause(spark, tmp_path):
+    requests = [
+        ("year", "2017", listing_body("m9", "down", "m1")),
+        *(("awards", movie, awards_body(("Fair", movie, "Winner"))) for movie in ("m1", "m9")),
+    ]
+    service = FakeService(requests, tmp_path / "calls", down=("/movie/id/down/awards/",))
+    links = crawl.crawl_awards(spark, LiveSource(service, 2), str(tmp_path / "out"), 2017, 2017)
+    assert rows_of(links, "award_id", "movie_id") == [(0, "m9"), (1, "m1")]
+    assert rows_of(read_published(spark, f"{tmp_path}/out/unanswered")) == [("awards", "down", "IncompleteRead")]
 
 
 def test_replayed_crawl_loads_only_listed_movies(spark, sample_dir):
@@ -81,6 +94,7 @@ def test_restarted_fetch_asks_only_for_what_has_not_landed(spark, tmp_path):
     fetched = crawl.fetch_movies(LiveSource(flaky, 1), landing, movies)
     assert rows_of(fetched.where("NOT found"), "kind", "request_key", "body") == [("cast", "m2", None)]
     assert len(flaky.calls()) == 6
+    assert rows_of(landing.failures(), "kind", "request_key", "failure") == [("cast", "m2", "IncompleteRead")]
 
     healthy = FakeService(small_crawl.REQUESTS, tmp_path / "second")
     assert crawl.fetch_movies(LiveSource(healthy, 1), landing, movies).where("found").count() == 6
@@ -124,6 +138,34 @@ def test_refetch_settles_a_broken_response(spark, tmp_path):
     assert crawl.plan_refetch(landing.read(), str(tmp_path / "work")).isEmpty()
 
 
+def test_a_repair_follows_a_recovered_cast_to_its_people_despite_a_failure(spark, tmp_path):
+    incomplete = frame(spark, RESPONSES.ddl, in_sequence([("year", "2017", listing_body("m5")), ("movie", "m5", None)]))
+    service = FakeService(small_crawl.REQUESTS, tmp_path / "calls", down=("/actor/id/d1/",))
+    catalog = Catalog(spark, tmp_path / "catalog")
+    repaired = repair.refetch_and_merge(incomplete, LiveSource(service, 1), catalog, str(tmp_path / "repair"))
+    assert (repaired.requests, len(service.calls()), repaired.unsettled) == (6, 6, 1)
+    assert rows_of(catalog.actors, "full_name") == [("Ada",)] and catalog.credits.count() == 3
+
+
+def test_a_replayed_repair_equals_merging_the_crawl_with_the_answers(spark, sample_dir):
+    with connect(sample_dir) as database:
+        anyway = {name: added for name, _, added, *_ in database.sql(statement("merge_catalog")).fetchall()}
+        database.sql("CREATE TABLE landed AS SELECT * FROM api_responses")
+        database.sql("CREATE OR REPLACE VIEW api_responses AS SELECT * FROM landed")
+        database.sql("CREATE TABLE asked (kind TEXT, request_key TEXT)")
+        for _ in range(2):
+            database.sql(f"INSERT INTO asked SELECT kind, request_key FROM ({statement('plan_refetch')})")
+            database.sql(
+                """INSERT INTO landed BY NAME SELECT * REPLACE (seq + 1_000_000_000 AS seq)
+                FROM refetch_responses SEMI JOIN asked USING (kind, request_key)"""
+            )
+        lists = "SELECT DISTINCT * FROM asked", statement("plan_refetch")
+        totals = [len(database.sql(sql).fetchall()) for sql in lists]
+        merged = sorted(database.sql(statement("merge_catalog")).fetchall())
+    expected = [(*row[:4], row[2] - anyway[row[0]], *totals) for row in merged]
+    assert rows_of(refetch_and_merge(spark, sample_dir)) == expected
+
+
 def test_only_broken_responses_are_quarantined_and_only_once(spark, tmp_path):
     # The error page is made up for the test.
     landed = [("movie", "m1", "<html>"), ("cast", "m1", {"results": []}), ("year", "2017", listing_body("m1"))]
@@ -133,9 +175,10 @@ def test_only_broken_responses_are_quarantined_and_only_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "statuses, body, calls", [([200], "ok", 1), ([429, 503, 200], "ok", 3), ([404], None, 1), ([500] * 9, None, 4)]
+    "statuses, outcome, calls",
+    [([200], "ok", 1), ([429, 503, 200], "ok", 3), ([404], "HTTP 404", 1), ([500] * 9, "HTTP 500", 4)],
 )
-def test_http_transport_retries_only_passing_faults(monkeypatch, statuses, body, calls):
+def test_http_transport_retries_only_passing_faults(monkeypatch, statuses, outcome, calls):
     sent = []
 
     def urlopen(request, timeout):
@@ -147,7 +190,11 @@ def test_http_transport_retries_only_passing_faults(monkeypatch, statuses, body,
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     # The address and the key are made up for the test.
     transport = HttpTransport("https://films.example/", {"Api-key": "made-up-key"}, first_pause_seconds=0)
-    assert (transport("/movie/id/a?b/", 2), len(sent)) == (body, calls)
+    try:
+        answer = transport("/movie/id/a?b/", 2)
+    except RequestFailed as failure:
+        answer = str(failure)
+    assert (answer, len(sent)) == (outcome, calls)
     assert sent[0].full_url == "https://films.example/movie/id/a%3Fb/?page_size=50&page=2"
     assert sent[0].unredirected_hdrs == {"Api-key": "made-up-key"}
     assert "made-up-key" not in repr(transport)

@@ -5,14 +5,15 @@ import pytest
 
 from filmlake import Catalog, Landing, LoadRules, schema
 from filmlake.jobs.load import CatalogInUse, load_catalog, merge_tables
-from filmlake.jobs.refresh import upsert_movies
+from filmlake.jobs.refresh import retire_movies, upsert_movies
 from filmlake.plans import loading
+from filmlake.plans.search import search_descriptions
 from filmlake.queries.inputs import landing_in
 from filmlake.queries.statements import statement
 from filmlake.schema import CATALOG_TABLES, RESPONSES
 from filmlake.sources import payloads
-from tests import small_crawl
-from tests.building import awards_body, frame, in_sequence, movie_body, write_file
+from tests import odd_tables, small_crawl
+from tests.building import awards_body, frame, in_sequence, movie_body, response, write_file
 from tests.comparing import assert_matches_sql, rows_of
 
 
@@ -72,8 +73,9 @@ def test_finished_load_is_not_written_again(small_landing, catalog_copy):
     assert len(summary) == 8 and summary["credits"] == [18, 4] and summary["people"] == [6, 0]
 
 
-def test_first_load_refuses_a_catalogue_with_other_data(spark, catalog_copy, tmp_path):
-    write_file(tmp_path / "other.parquet", RESPONSES, small_crawl.RESPONSES[1:])
+@pytest.mark.parametrize("first", [[], [response(0, "year", "2017", "{}")]], ids=["one less", "another body"])
+def test_first_load_refuses_a_catalogue_with_other_data(spark, catalog_copy, tmp_path, first):
+    write_file(tmp_path / "other.parquet", RESPONSES, first + small_crawl.RESPONSES[1:])
     with pytest.raises(CatalogInUse):
         load_catalog(Landing(spark, tmp_path / "other.parquet"), catalog_copy)
 
@@ -95,8 +97,9 @@ def test_restarted_load_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
     finished = files_in(tmp_path / "movies.parquet")
     assert not (tmp_path / "movie_awards.parquet").exists()
 
-    catalog = Catalog(spark, tmp_path)
-    load_catalog(landing, catalog)
+    catalog, with_copies = Catalog(spark, tmp_path), tmp_path / "landed again.parquet"
+    write_file(with_copies, RESPONSES, odd_tables.TABLES["api_responses"] + odd_tables.TABLES["api_responses"][:1])
+    load_catalog(Landing(spark, with_copies), catalog)
     assert files_in(tmp_path / "movies.parquet") == finished
     for table in CATALOG_TABLES:
         assert_matches_sql(catalog.read(table), statement(f"load_{table.name}"), odd_dir)
@@ -140,6 +143,43 @@ def test_upsert_survives_a_stop_and_a_rerun_changes_nothing(spark, catalog_copy)
     assert files_in(Path(catalog_copy.path)) == before
 
 
+def movies_found(catalog: Catalog, keyword: str) -> list[str]:
+    return sorted(row.movie_id for row in search_descriptions(catalog, [keyword]).collect())
+
+
+def test_search_finds_descriptions_however_they_were_added(spark, catalog_copy):
+    movies = [(movie_id, None, None, None, None, 7.0) for movie_id in ("m8", "m9")]
+    catalog_copy.append_new(schema.MOVIES, frame(spark, schema.MOVIES.ddl, movies))
+    catalog_copy.append_new(schema.DESCRIPTIONS, frame(spark, schema.DESCRIPTIONS.ddl, [("m8", "An added robot")]))
+    assert ("robot", "m8") in rows_of(catalog_copy.word_index.postings())
+    write_file(Path(catalog_copy.path) / "descriptions.parquet/foreign.parquet", schema.DESCRIPTIONS, [("m9", "Robot")])
+    assert movies_found(catalog_copy, "robot") == ["m1", "m4", "m8", "m9"]
+
+
+def test_a_checked_append_quarantines_what_breaks_a_constraint(spark, catalog_copy):
+    rows = [("a5", "m1", "Cameo")] * 2 + [("a5", "m1", "Extra"), ("x" * 300, "m1", None), ("a5", "gone", None)]
+    catalog_copy.append_checked(schema.CREDITS, frame(spark, schema.CREDITS.ddl, [*rows, (None, "m1", None)]))
+    assert rows_of(catalog_copy.credits.where("person_id NOT LIKE 'd%' AND person_id >= 'a5'")) == rows[:1]
+    reasons = rows_of(catalog_copy.rejects_of(schema.CREDITS).where("seq IS NULL"), "reason")
+    assert reasons == [("duplicate_key",), ("no_movie",), ("null_key",), ("too_long",)]
+
+
+def test_retiring_survives_a_stop_and_a_rerun_removes_nothing(spark, catalog_copy, monkeypatch):
+    ratings = [("m1", 9), ("m1", 6), ("m4", 2), ("m4", None), ("m6", 1)]
+    responses = frame(spark, RESPONSES.ddl, in_sequence(("movie", movie, movie_body(rating=x)) for movie, x in ratings))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Catalog, "index_descriptions", lambda _: 1 / 0)
+        retire_movies(responses, catalog_copy)
+    assert catalog_copy.movies.count() == 6
+
+    retire_movies(responses, catalog_copy)
+    assert (catalog_copy.movies.count(), catalog_copy.credits.count(), catalog_copy.people.count()) == (5, 15, 6)
+    assert movies_found(catalog_copy, "robot") == ["m4"]
+    assert catalog_copy.word_index.postings().where("movie_id = 'm1'").isEmpty()
+    assert rows_of(spark.read.parquet(f"{catalog_copy.path}/retired_movies")) == [("m1", 7.0, 6.0)]
+    assert rows_of(retire_movies(responses, catalog_copy), "removed_rows") == [(0,)] * 4
+
+
 @pytest.mark.parametrize("settings", [{"director_pick": "last"}, {"billed_roles": 2}])
 def test_inconsistent_rules_are_refused(settings):
     with pytest.raises(ValueError):
