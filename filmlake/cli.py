@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import rules
-from filmlake.jobs import audit, crawl, load, refresh, report
+from filmlake.jobs import audit, crawl, load, refresh, repair, report
 from filmlake.plans import search, summaries
 from filmlake.queries.lookup import queries_by_name
 from filmlake.rules import DEFAULT_RULES, LoadRules
@@ -21,11 +21,12 @@ from filmlake.sources.database import Database
 from filmlake.sources.landing import FILE_FORMATS, Landing
 from filmlake.sources.service import HttpTransport, LiveSource, ReplaySource, Source
 from filmlake.sources.tables import stream_table
-from filmlake.sources.versions import publish
+from filmlake.sources.versions import publish, read_published
 from filmlake.streaming.base import StreamingJob
 from filmlake.streaming.counters import AwardCounts, CrawlHealth
 from filmlake.streaming.loading import CreditLoad, MovieLoad
 from filmlake.streaming.notifications import KeywordAlerts, RequestAnswers
+from filmlake.streaming.searches import SearchAnswers
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -48,7 +49,11 @@ def _crawl(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fetch the movies of a range of years and load them into a catalogue."""
     per_year = None if options.all_pages else options.per_year
     source, years = _source(spark, options), (options.first_year, options.last_year)
-    return crawl.crawl_catalog(spark, source, options.output, *years, per_year, _rules(options), options.instalments)
+    counts = crawl.crawl_catalog(spark, source, options.output, *years, per_year, _rules(options), options.instalments)
+    if Landing(spark, f"{options.output}/responses").read().isEmpty():
+        causes = read_published(spark, f"{options.output}/unanswered").select("cause").distinct().collect()
+        raise ValueError(f"no request was answered: {', '.join(sorted(row.cause for row in causes))}")
+    return counts
 
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -65,6 +70,13 @@ def _refetch(spark: SparkSession, options: Namespace) -> DataFrame:
     return requests.groupBy("kind").count()
 
 
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Ask again for what responses lack, and merge them and the answers into a catalogue."""
+    responses, catalog = _landing(spark, options).read(), Catalog(spark, options.catalog)
+    repaired = repair.refetch_and_merge(responses, _source(spark, options), catalog, options.output, _rules(options))
+    return repaired.row_counts
+
+
 def _archive(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add responses to a JSON-lines archive by kind and day."""
     return crawl.archive_crawl(_landing(spark, options).read(), Landing(spark, options.output, "json"))
@@ -86,10 +98,14 @@ def _upsert(spark: SparkSession, options: Namespace) -> DataFrame:
     return movies.groupBy("change_type").count()
 
 
+def _retire(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Delete the stored movies that responses rate too low."""
+    return refresh.retire_movies(_landing(spark, options).read(), Catalog(spark, options.catalog), _rules(options))
+
+
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Build a catalogue's word index, or bring it up to date."""
-    catalog = Catalog(spark, options.catalog)
-    catalog.word_index.update(catalog.descriptions)
+    Catalog(spark, options.catalog).index_descriptions()
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -120,7 +136,11 @@ def _export_profiles(spark: SparkSession, options: Namespace) -> None:
 
 def _export_jdbc(spark: SparkSession, options: Namespace) -> None:
     """Add a catalogue's rows to a relational database."""
-    _database(spark, options).export_catalog(Catalog(spark, options.catalog))
+    database, catalog = _database(spark, options), Catalog(spark, options.catalog)
+    if options.keys:
+        database.export_with_keys(catalog, quarantine=catalog)
+    else:
+        database.export_catalog(catalog)
 
 
 def _import_jdbc(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -148,6 +168,12 @@ def _answer_requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return _run_stream(job, stream_table(spark, options.requests, USER_REQUESTS), options)
 
 
+def _answer_searches(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer keyword and age requests as they land."""
+    job = SearchAnswers(spark, options.output, Catalog(spark, options.catalog))
+    return _run_stream(job, stream_table(spark, options.requests, USER_REQUESTS), options)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder, which is only read."""
     result = queries_by_name()[options.name](spark, options.data)
@@ -171,21 +197,24 @@ def build_parser() -> ArgumentParser:
     add(_crawl, _source_options, _extent_options, _output_option, _rule_options)
     add(_validate, _landing_options, _output_option)
     add(_refetch, _landing_options, _output_option, _source_options, _rule_options)
+    add(_repair, _landing_options, _catalog_option, _output_option, _source_options, _rule_options)
     add(_archive, _landing_options, _output_option)
-    for job in (_load, _merge, _upsert):
+    for job in (_load, _merge, _upsert, _retire):
         add(job, _landing_options, _catalog_option, _rule_options)
     add(_index, _catalog_option)
     add(_report, _catalog_option, _output_option, _question_options, _keyword_option)
     add(_search, _catalog_option, _keyword_option)
     add(_audit, _catalog_option, _output_option)
     add(_export_profiles, _catalog_option, _output_option)
-    for job in (_export_jdbc, _import_jdbc):
-        add(job, _catalog_option, _database_options)
+    export = add(_export_jdbc, _catalog_option, _database_options)
+    export.add_argument("--keys", action="store_true", help="enforce primary and foreign keys, and reject what fails")
+    add(_import_jdbc, _catalog_option, _database_options)
 
     watch = add(_watch_crawl, _landing_options, _output_option, _interval_option, _keyword_option, _rule_options)
     watch.add_argument("table", choices=["movies", "credits", "award-counts", "health", "alerts"])
-    answer = add(_answer_requests, _catalog_option, _output_option, _interval_option)
-    answer.add_argument("--requests", required=True, help="the folder where request files land")
+    for job in (_answer_requests, _answer_searches):
+        answer = add(job, _catalog_option, _output_option, _interval_option)
+        answer.add_argument("--requests", required=True, help="the folder where request files land")
 
     summaries_by_name = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries_by_name().items()}
     listing = "\n".join(f"  {name:30}{summary}" for name, summary in summaries_by_name.items())

@@ -1,6 +1,7 @@
 import pytest
 
 from filmlake import cli
+from filmlake.sources.service import RequestFailed
 from filmlake.sources.versions import read_published
 
 
@@ -36,6 +37,18 @@ def test_a_bad_argument_ends_with_a_message(run, small_catalog, capsys):
     assert stop.value.code == 2 and "single word" in capsys.readouterr().err
 
 
+def refuse_key(path: str, page: int) -> str:
+    raise RequestFailed("HTTP 401")
+
+
+def test_a_crawl_without_any_answer_fails_with_the_cause(run, monkeypatch, capsys, tmp_path):
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: refuse_key)
+    # The address is made up for the test.
+    with pytest.raises(SystemExit) as stop:
+        run("crawl", "--base-url", "https://films.example", "--output", tmp_path, "--concurrency", 1)
+    assert stop.value.code == 2 and "HTTP 401" in capsys.readouterr().err
+
+
 def test_secrets_are_taken_from_the_environment(monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv("SERVICE_KEY", "made-up-key")

@@ -4,8 +4,13 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-from filmlake import Landing
+import pyarrow.parquet as pq
+import pytest
+
+from filmlake import Catalog, Landing
 from filmlake.operators.ranking import last_per_key
+from filmlake.queries.inputs import keywords_in
+from filmlake.queries.statements import with_definitions
 from filmlake.schema import KEYWORDS, RESPONSES, USER_REQUESTS, Table
 from filmlake.sources.tables import stream_table
 from filmlake.streaming.base import StreamingJob
@@ -13,8 +18,9 @@ from filmlake.streaming.counters import AwardCounts, CrawlHealth
 from filmlake.streaming.loading import CreditLoad, MovieLoad
 from filmlake.streaming.merged_table import MergedTable
 from filmlake.streaming.notifications import KeywordAlerts, RequestAnswers
+from filmlake.streaming.searches import SearchAnswers
 from tests.building import START, awards_body, cast_body, frame, movie_body, response, write_file
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.small_crawl import BAFTA_FILM, BAFTA_NOMINATION, MOCK_PRIZE
 
 
@@ -132,3 +138,95 @@ def test_merged_table_folds_its_changes_into_snapshots(spark, tmp_path):
         table.merge(frame(spark, ddl, [("always", total), (f"only {total}", 0)]))
     assert rows_of(table.read()) == [("always", 3), *((f"only {total}", 0) for total in range(4))]
     assert table.unresolved().count() == 6
+
+
+def test_tiny_batches_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
+    def opened() -> MergedTable:
+        return MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+
+    opened().merge(spark.range(100, 200_100))
+    opened().merge(spark.range(99, 100))
+    table = opened()
+    for number in range(60):
+        table.merge(spark.range(number, number + 1, numPartitions=1))
+
+    sizes = {folder.name: sum(file.stat().st_size for file in folder.iterdir()) for folder in tmp_path.iterdir()}
+    assert len(sizes) <= 24 and "v00000001" in sizes
+    assert sizes.pop("v00000000") > 10 * sum(sizes.values())
+    assert opened().read().count() == 200_061
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(shuffling_spark, tmp_path):
+    table = MergedTable(shuffling_spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), 1, lookup_by="id")
+    for start in (0, 20_000, 10_000):
+        table.merge(shuffling_spark.range(start, start + 20_000))
+    found = {row.id for row in table.lookup(shuffling_spark.range(5, 50_000, 15_000)).collect()}
+    assert {5, 15_005, 30_005} <= found and len(found) < 20
+    assert table.lookup(shuffling_spark.range(0)).isEmpty()
+
+
+def test_a_search_is_answered_once_and_counts_all_its_requests(spark, small_catalog, tmp_path):
+    job = SearchAnswers(spark, tmp_path, small_catalog)
+    asked = [("keyword", "Robot", None), ("age", "30", "x"), ("keyword", "Robot", "ignored"), ("age", " 30", "30.5")]
+    requests = [(number, START, *request) for number, request in enumerate(asked)]
+    deliver(job, *requests[:2], table=USER_REQUESTS)
+    forget_last_commit(job)
+    deliver(job, *requests, table=USER_REQUESTS)
+    answers = [(" 30|30.5", 1, "a1", 1), ("Robot", 1, "m4", 2), ("Robot", 2, "m1", 2)]
+    assert rows_of(job.result(), "asked", "place", "result_id", "requests") == answers
+    assert rows_of(job.invalid_requests()) == [requests[1]]
+
+
+# For each job, its input, and its result as the batch queries give it.
+BATCH_RESULTS = {
+    MovieLoad: (RESPONSES, "load_movies", "SELECT * FROM load_movies"),
+    CreditLoad: (RESPONSES, "load_credits", "SELECT * FROM load_credits"),
+    AwardCounts: (
+        RESPONSES,
+        "load_awards, load_movie_awards",
+        """SELECT movie_id, count(*) AS award_count, count(*) FILTER (outcome = 'Winner') AS wins
+        FROM load_movie_awards JOIN load_awards USING (award_id) GROUP BY 1""",
+    ),
+    CrawlHealth: (
+        RESPONSES,
+        "classify_responses",
+        """SELECT kind, fetched_at::DATE AS fetch_day, hour(fetched_at)::INT AS fetch_hour, count(*) AS responses,
+            count(DISTINCT request_key) AS distinct_keys,
+            count(*) FILTER (status IN ('unreadable', 'no_results')) AS failures
+        FROM classify_responses NATURAL JOIN (SELECT DISTINCT seq, page, fetched_at FROM api_responses) GROUP BY ALL""",
+    ),
+    KeywordAlerts: (
+        RESPONSES,
+        "scan_movie_details, keyword_terms",
+        """SELECT DISTINCT keyword_pos, movie_id, keyword
+        FROM keyword_terms NATURAL JOIN text_terms JOIN scan_movie_details ON text = description AND rating > 6""",
+    ),
+    RequestAnswers: (
+        USER_REQUESTS,
+        "valid_requests, winning_movies_per_genre, winning_movies_per_event",
+        """SELECT request_id, place::INT AS place, question, movie_id, title FROM valid_requests NATURAL JOIN (
+            SELECT 'genre' AS question, genre AS first_input, place, movie_id, title FROM winning_movies_per_genre
+            UNION ALL SELECT 'event', event_name, place, movie_id, movie_name FROM winning_movies_per_event
+        ) WHERE place <= 10""",
+    ),
+    SearchAnswers: (
+        USER_REQUESTS,
+        "answer_keyword_requests, answer_age_requests",
+        """SELECT 'keyword' AS question, keyword AS asked, place, movie_id AS result_id, title AS result_name,
+            description, requests FROM answer_keyword_requests
+        UNION ALL SELECT question, first_input || '|' || second_input, place, actor_id, full_name, NULL, count(*)
+        FROM answer_age_requests NATURAL JOIN valid_requests GROUP BY ALL""",
+    ),
+}
+
+
+@pytest.mark.parametrize("job_class", BATCH_RESULTS)
+def test_a_stream_of_the_sample_ends_like_the_batch(spark, sample_dir, tmp_path, job_class):
+    table, uses, sql = BATCH_RESULTS[job_class]
+    needs = [Catalog(spark, sample_dir)] * (table is USER_REQUESTS)
+    job = job_class(spark, tmp_path, *[keywords_in(spark, sample_dir)] if job_class is KeywordAlerts else needs)
+    sample = pq.read_table(f"{sample_dir}/{table.name}.parquet", columns=list(table.columns))
+    rows = [tuple(row.values()) for row in sample.to_pylist()]
+    for delivery in (rows[1::2], rows[::2]):
+        deliver(job, *delivery, table=table)
+    assert_matches_sql(job.result(), with_definitions(f"-- uses: {uses}\n{sql}"), sample_dir)
