@@ -10,7 +10,6 @@ from filmlake.jobs import load, refresh, repair
 from filmlake.operators.frames import union_labelled
 from filmlake.queries.inputs import landing_in, responses_in, writable_copy
 from filmlake.schema import CATALOG_TABLES, Table
-from filmlake.sources.catalog import Catalog
 from filmlake.sources.service import ReplaySource
 from filmlake.sources.tables import read_table
 from filmlake.workspace import fresh_path, run_together
