@@ -76,6 +76,11 @@ class SparseRows(NamedTuple):
         offsets = offsets_of(columns.value_lengths().to_numpy())
         return cls(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
 
+    @classmethod
+    def stacked(cls, blocks: list["SparseRows"]) -> "SparseRows":
+        columns, values, sizes = map(np.concatenate, zip(*((*block[:2], block.sizes) for block in blocks)))
+        return cls(columns, values, offsets_of(sizes))
+
     def to_arrow(self) -> pa.Array:
         """The rows as a column of the type ``SPARSE_ROW``."""
         lists = [list_array(entries, self.offsets) for entries in (self.columns, self.values)]

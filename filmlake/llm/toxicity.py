@@ -5,6 +5,7 @@ vectors. So the model can learn that a word is abusive only next to the mention
 single weights can express. All pairs are summed in time linear in the number of terms.
 """
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +83,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000, rank: int = 4) -> ToxicityModel:
-    """Learn from the ``text`` of at most ``per_class`` toxic documents and as many clean ones.
+    """Learn from the ``text`` of at most ``per_class`` toxic documents and as many clean ones, in one task.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and labels without a document are ignored, and a
     document with both labels is an example of both. Scores refer to the share of toxic documents among all labelled
@@ -90,17 +91,22 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 40
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean")).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample, sizes = labelled_sample(docs, marked, per_class)
+    if len(sizes) < 2:
+        bias, nothing = np.float32([np.inf if True in sizes else -np.inf]), np.zeros(0, np.float32)
+        return ToxicityModel(nothing.astype(np.int32), nothing, bias, nothing, nothing.reshape(rank, 0))
+
+    def train(table: pa.Table) -> pa.Table:
+        order = np.lexsort((table["label"].to_numpy(), table["draw"].to_numpy()))
+        examples, is_toxic = SparseRows.from_arrow(table["text"]), table["label"].to_numpy()
+        trained = _untrained_model(examples, is_toxic, rank)
+        blocks = np.array_split(order, 1 + len(order) // _BATCH_ROWS)
+        _fit(trained, SparseRows.stacked([trained.features(examples.take(rows)) for rows in blocks]), is_toxic[order])
+        trained.bias += np.log(sizes[True] / is_toxic.sum()) - np.log(sizes[False] / (~is_toxic).sum())
+        return pa.table({"model": [pickle.dumps(trained)]})
+
     terms = column_function(docs.sparkSession, lambda texts: _terms(texts).to_arrow(), SPARSE_ROW)("text")
-    table = sample.withColumn("text", terms).toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    examples, is_toxic = SparseRows.from_arrow(table["text"]), table["label"].to_numpy().astype(bool)
-
-    model = _untrained_model(examples, is_toxic, rank)
-    if len(set(is_toxic)) < 2:
-        model.bias[:] = np.inf if is_toxic.any() else -np.inf
-        return model
-    _fit(model, model.features(examples), is_toxic)
-    model.bias += np.log(sizes[True] / is_toxic.sum()) - np.log(sizes[False] / (~is_toxic).sum())
-    return model
+    (row,) = sample.withColumn("text", terms).groupBy().applyInArrow(train, "model binary").collect()
+    return pickle.loads(row.model)
 
 
 def _terms(texts: pa.Array) -> SparseRows:
