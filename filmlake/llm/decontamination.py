@@ -23,7 +23,7 @@ from filmlake.operators.frames import union_all
 from filmlake.workspace import materialize
 
 _LEAKS = "array<struct<item_id: long, overlap: double, cosine: double, has_answer: boolean>>"
-_LEAK_TYPE = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()})
+_LEAK = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()})
 _COSINES_PER_STEP = 1 << 18
 
 
@@ -147,7 +147,7 @@ class _BenchmarkBlock:
                 if has_answer or overlap >= rules.min_overlap:
                     best[text][item] = max(best[text].get(item, ()), (overlap, cosine, has_answer))
         found = [[(self._item_ids[item], *evidence) for item, evidence in items.items()] for items in best]
-        return pa.array(found, pa.list_(_LEAK_TYPE))
+        return pa.array(found, pa.list_(_LEAK))
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """The pairs of a document's passage and a benchmark passage that are close, with their cosine."""

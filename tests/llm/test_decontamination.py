@@ -43,7 +43,8 @@ def test_the_distributed_svd_finds_the_space_of_a_dense_one(spark):
     space = fit_latent_space([documents(spark, enumerate(texts))], rank=5, columns=512, passes=2)
     passages, matrix = Passages(pa.array(texts), 32, 32), np.zeros((300, 512))
     weights = space.weights(passages)
-    np.add.at(matrix, (np.arange(300)[:, None], passages.terms % 512), weights / np.linalg.norm(weights, axis=1)[:, None])
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    np.add.at(matrix, (np.arange(300)[:, None], passages.terms % 512), weights)
     exact = np.linalg.svd(matrix, full_matrices=False)[2][:5]
     assert np.linalg.svd(exact @ space.basis, compute_uv=False).min() > 0.999
 

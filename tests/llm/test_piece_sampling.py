@@ -63,8 +63,8 @@ def test_a_draw_depends_only_on_seed_key_and_text(spark):
 
 
 def test_decoding_accepts_the_librarys_ids_and_broken_ones(spark, library):
-    text = "  Grüße,\n世界 🙂 "
-    rows = [(1, [1, *library.encode(text), 2]), (2, [None, -1, 10**6, 0]), (3, [library.piece_to_id("<0xFF>")]), (4, [])]
+    text, stray_byte = "  Grüße,\n世界 🙂 ", library.piece_to_id("<0xFF>")
+    rows = [(1, [1, *library.encode(text), 2]), (2, [None, -1, 10**6, 0]), (3, [stray_byte]), (4, [])]
     decoded = decode_pieces(frame(spark, rows, "doc_id long, ids array<int>")).orderBy("doc_id")
     assert [row.text for row in decoded.collect()] == [text, "�" * 4, "�", ""]
 

@@ -64,7 +64,8 @@ def test_a_token_across_two_fields_is_counted_once(spark):
 def test_null_sections_and_bounds_leave_the_text_unassigned(spark):
     rows = [(1, "two words", None), (2, None, []), (3, "two words", [None, ("open", 0, None)])]
     counted = count_tokens(frame(spark, rows, SECTIONED), "sections")
-    assert rows_of(counted, "doc_id", "section", "n_tokens") == [(1, -1, 2), (2, -1, 0), (3, -1, 2), (3, 0, 0), (3, 1, 0)]
+    expected = [(1, -1, 2), (2, -1, 0), (3, -1, 2), (3, 0, 0), (3, 1, 0)]
+    assert rows_of(counted, "doc_id", "section", "n_tokens") == expected
 
 
 def test_the_sections_of_odd_rows_add_up(odd_docs, no_docs, spans_of):

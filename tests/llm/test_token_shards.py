@@ -17,6 +17,12 @@ from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose
 
 WORD_BPE = "word_bpe_49k.json"
+TRICKY_PARTS = [*"JaSΣİ7.,' \n\x1c\xa0̌́", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def word_tokenizer() -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(WORD_BPE))
 
 
 def expected_documents(rows: list[tuple]) -> list[tuple]:
@@ -30,7 +36,11 @@ def expected_documents(rows: list[tuple]) -> list[tuple]:
 
 
 @settings(database=None, deadline=None, max_examples=40)
-@given(st.sampled_from([1, 2, 63, 64, 511, 512, 513, 3000]), st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.integers(0, 99))
+@given(
+    size=st.sampled_from([1, 2, 63, 64, 511, 512, 513, 3000]),
+    n_symbols=st.sampled_from([1, 2, 3, 256, 257, 70_000]),
+    seed=st.integers(0, 99),
+)
 def test_the_matrix_answers_like_the_plain_sequence(size, n_symbols, seed):
     ids = np.random.default_rng(seed).integers(0, n_symbols, size)
     matrix = Shard.from_bytes(Shard(np.array([7]), np.array([size]), WaveletMatrix.build(ids)).to_bytes(0)).matrix
@@ -57,6 +67,14 @@ def test_the_encoder_matches_the_library_while_it_forgets_words(monkeypatch, nam
         assert ids[offsets[1] : offsets[2]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS), max_size=10).map("".join), max_size=3))
+def test_encoding_word_by_word_never_changes_an_id(word_tokenizer, texts):
+    ids, offsets = token_encoder.load_encoder(vocabulary_path(WORD_BPE)).encode(pa.array(texts, pa.string()))
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert ids[start:end].tolist() == word_tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_odd_rows_come_back_in_the_order_of_their_ids(shuffling_spark, tmp_path):
     shards = write_shards(documents(shuffling_spark, ODD_ROWS), str(tmp_path / "tokens"), shard_tokens=20)
     assert rows_of(shards.documents()) == expected_documents(ODD_ROWS)
