@@ -16,6 +16,7 @@ from filmlake.workspace import materialize
 
 FIRST_PREDICTED_YEAR = 2020
 
+_LENT_WORDS_PER_TERM = 2
 _MIDDLE_RATING = 5.0
 _PLAUSIBLE_MINUTES = (40, 240)
 
@@ -51,13 +52,17 @@ def predict_genre(catalog: Catalog, first_predicted_year: int = FIRST_PREDICTED_
 
 
 def _likeliest_genres(training: DataFrame, genres: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """With one added to every count, a genre scores as if it had none of a movie's terms, plus a gain for each it has.
+    """A genre scores as if it had none of a movie's terms, plus a gain for each that it has.
 
-    Gains are whole millionths, so that their sums, and with them all ties, do not depend on the order of rows.
+    Each genre is lent some words in the proportions of all descriptions, so that a rare term says little. Gains are
+    whole millionths, so that their sums, and with them all ties, do not depend on the order of rows.
     """
-    gain = F.round(F.log1p(F.count("*")) * 1e6).cast("bigint").alias("gain")
-    gains = materialize(training.select("genre", F.explode("terms").alias("term")).groupBy("term", "genre").agg(gain))
-    vocabulary = materialize(gains.select("term").distinct())
+    counts = materialize(training.select("genre", F.explode("terms").alias("term")).groupBy("term", "genre").count())
+    vocabulary = materialize(counts.groupBy("term").agg(F.sum("count").alias("overall")))
+    n_terms, n_words = vocabulary.agg(F.count("*"), F.sum("overall")).first()
+    lent = _LENT_WORDS_PER_TERM * n_terms
+    gain = F.round(1e6 * F.log1p(F.col("count") / F.col("overall") / lent * F.lit(n_words))).cast("bigint")
+    gains = materialize(counts.join(vocabulary, "term").select("term", "genre", gain.alias("gain")))
 
     used = unlabelled.select("movie_id", F.explode("terms").alias("term"))
     movie = Window.partitionBy("movie_id")
@@ -65,7 +70,7 @@ def _likeliest_genres(training: DataFrame, genres: DataFrame, unlabelled: DataFr
     gained = join_skewed(known, gains, "term", ["movie_id"], probe=used).groupBy("movie_id", "length", "genre")
     gained = materialize(gained.agg(F.sum("gain").alias("gain")))
 
-    score = F.log("movies") - F.col("length") * F.log(F.col("occurrences") + vocabulary.count()) + F.col("gain") / 1e6
+    score = F.log("movies") - F.col("length") * F.log(F.col("occurrences") + lent) + F.col("gain") / 1e6
     scored = join_skewed(gained, genres, "genre", ["movie_id"]).withColumn("behind", F.max(score).over(movie) - score)
     return scored.groupBy("movie_id").agg(
         F.min_by("genre", F.struct("behind", "genre")).alias("predicted_genre"),
