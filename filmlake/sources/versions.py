@@ -5,15 +5,16 @@ the old result or the new one, wherever a writer stops. Superseded folders are l
 policy, because a reader may still be using them.
 """
 
+import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from filmlake.files import Location
 from filmlake.workspace import OwnFolder
 
-_VERSION_NAME = re.compile(r"v(\d{8})(-\w+)?")
+_VERSION_NAME = re.compile(r"v(?P<last>\d{8})(-from(?P<first>\d+)|-\w+)?")
 _COMPLETE = "_COMPLETE"
 
 
@@ -24,11 +25,14 @@ class Versions:
         self._root = Location(spark, path)
         self._own: dict[str, OwnFolder] = {}
 
-    def add(self, writer: DataFrameWriter, suffix: str = "") -> str:
-        """Save the writer's rows as the next version, and return its path."""
+    def add(self, writer: DataFrameWriter, replacing: Sequence[str] = ()) -> str:
+        """Save the writer's rows as the next version, and return its path.
+
+        It takes the place of the versions in ``replacing``, which are the last few of :meth:`current`.
+        """
         names = self._names()
-        number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 0
-        folder = self._root / f"v{number:08d}{suffix}"
+        number = _numbers_of(names[-1]).stop if names else 0
+        folder = self._root / (f"v{number:08d}" + (f"-from{_numbers_of(replacing[0]).start}" if replacing else ""))
         writer.save(folder.path)
         (folder / _COMPLETE).touch()
         self._own[folder.path] = OwnFolder(folder.spark, folder.path)
@@ -39,24 +43,31 @@ class Versions:
         for path in self._own.keys() & set(paths):
             self._own.pop(path).remove()
 
-    def complete(self, since: str | None = None) -> list[str]:
-        """The paths of the complete versions, oldest first: all, or from the last with the suffix ``since``."""
-        paths = []
-        for name in reversed(self._names()):
-            if (self._root / f"{name}/{_COMPLETE}").exists():
-                paths.append(f"{self._root.path}/{name}")
-                if since is not None and name.endswith(since):
-                    break
-        return paths[::-1]
+    def current(self) -> list[str]:
+        """The paths of the complete versions that no other has replaced, oldest first."""
+        return list(self._newest_first())[::-1]
 
     def latest(self) -> str | None:
         """The path of the newest complete version."""
-        return next(iter(self.complete(since="")), None)
+        return next(self._newest_first(), None)
+
+    def _newest_first(self) -> Iterator[str]:
+        replaced_from = math.inf
+        for name in reversed(self._names()):
+            if _numbers_of(name).stop <= replaced_from and (self._root / f"{name}/{_COMPLETE}").exists():
+                replaced_from = _numbers_of(name).start
+                yield f"{self._root.path}/{name}"
 
     def _names(self) -> list[str]:
         return [name for name in self._root.names() if _VERSION_NAME.fullmatch(name)]
 
 
+def _numbers_of(path: str) -> range:
+    """A version's own number, after those of the versions that it replaces."""
+    name = _VERSION_NAME.fullmatch(path.rpartition("/")[2])
+    return range(int(name["first"] or name["last"]), int(name["last"]) + 1)
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the current result at ``path``, and return them as read back."""
     spark = rows.sparkSession

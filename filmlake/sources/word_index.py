@@ -1,5 +1,7 @@
 """The word index: which movies' descriptions hold which term."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from filmlake.workspace import Scratch
 
 _POSTINGS = "term string, movie_id string"
 _MAX_PUSHED_TERMS = 1_000
-_REPLACES_EARLIER = "-whole"
 
 
 def postings_of(descriptions: DataFrame, tokenizer: Tokenizer = DEFAULT_TOKENIZER) -> DataFrame:
@@ -53,7 +54,7 @@ class WordIndex:
     def remove(self, movies: DataFrame) -> None:
         """Replace all segments by one without the postings of these ``movie_id`` values, unless there are none."""
         if not self._rows().where(F.isnull("term")).join(movies, "movie_id", "left_semi").isEmpty():
-            self._add_segment(self._rows().join(movies, "movie_id", "left_anti"), _REPLACES_EARLIER)
+            self._add_segment(self._rows().join(movies, "movie_id", "left_anti"), self._segments.current())
 
     def postings(self) -> DataFrame:
         """All ``(term, movie_id)`` rows."""
@@ -68,10 +69,10 @@ class WordIndex:
         wanted = [row.term for row in terms.select("term").distinct().limit(_MAX_PUSHED_TERMS + 1).collect()]
         return self.postings() if len(wanted) > _MAX_PUSHED_TERMS else self._rows().where(F.col("term").isin(wanted))
 
-    def _add_segment(self, postings: DataFrame, suffix: str = "") -> None:
+    def _add_segment(self, postings: DataFrame, replacing: Sequence[str] = ()) -> None:
         in_ranges = postings.repartitionByRange("term", "movie_id").sortWithinPartitions("term", "movie_id")
-        self._segments.add(in_ranges.write.format("parquet"), suffix)
+        self._segments.add(in_ranges.write.format("parquet"), replacing)
 
     def _rows(self) -> DataFrame:
-        paths = self._segments.complete(since=_REPLACES_EARLIER)
+        paths = self._segments.current()
         return self._spark.read.schema(_POSTINGS).parquet(*paths) if paths else literal_rows(self._spark, [], _POSTINGS)
