@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from filmlake.llm.arrays import chunks, offsets_of, ranges, unite
 from filmlake.llm.components import lowest_reachable_ids
 from filmlake.llm.cover_tree import SLACK, CoverTree, chord, close_node_pairs, unit_vectors
-from filmlake.llm.tasks import Batches, column_function, map_batches, map_groups, whole_groups
+from filmlake.llm.tasks import Batches, column_function, map_batches, map_groups, shuffle_partitions, whole_groups
 from filmlake.operators.joins import join_skewed
 from filmlake.workspace import Scratch, materialize
 
@@ -158,8 +158,7 @@ def _tiles(trees: DataFrame) -> DataFrame:
     pairs = reaching.join(trees.select(F.col("number").alias("other"), "width", "cell"), ["width", "cell"])
     needed = F.explode(F.array_distinct(F.array("one", "other"))).alias("number")
     tiles = pairs.where("one <= other").select("one", "other", needed).join(trees.select("number", "tree"), "number")
-    partitions = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(partitions, "one", "other").sortWithinPartitions("one", "other")
+    return tiles.repartition(shuffle_partitions(trees), "one", "other").sortWithinPartitions("one", "other")
 
 
 def _traverse(tiles: DataFrame, visit: Callable[..., Iterator[dict]], min_cosine: float, schema: str) -> DataFrame:

@@ -23,6 +23,7 @@ SLICE_BYTES = 1 << 19
 
 _BYTES_PER_ROW = 64
 _VALUES_PER_PIECE = 1 << 13
+_PARTITIONS_PER_BRANCH = 500
 _ARCHIVE = "filmlake-workers.zip"
 _SHIPPING = threading.Lock()
 
@@ -67,8 +68,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for groups of a bounded size that are costly, and so are kept spread over all partitions."""
     _ship_library(rows.sparkSession)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(lambda table: function(table), schema)
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys).applyInArrow(function, schema)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def column_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[..., Column]:
@@ -88,6 +92,7 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], si
     """Add up the vectors of ``size`` numbers that ``compute`` makes of each partition.
 
     The vectors are cut into pieces that are shuffled and added as they stream by, so only the total is collected.
+    On a large cluster that happens in two levels, so that no task has to add a piece from every partition.
     """
 
     def pieces(numbered: Iterable[tuple[int, np.ndarray]]) -> Batches:
@@ -107,7 +112,11 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], si
         yield from pieces(totals.items())
 
     schema, total = "start long, kind string, values binary", np.zeros(size)
-    for start, kind, values in map_batches(map_batches(rows, cut, schema).repartition("start"), add, schema).collect():
+    parts, branches = map_batches(rows, cut, schema), shuffle_partitions(rows) // _PARTITIONS_PER_BRANCH
+    if branches > 1:
+        branch = F.spark_partition_id() % branches
+        parts = map_batches(parts.withColumn("branch", branch).repartition("start", "branch"), add, schema)
+    for start, kind, values in map_batches(parts.repartition("start"), add, schema).collect():
         total[start : start + _VALUES_PER_PIECE] = np.frombuffer(values, kind)
     return total
 
