@@ -34,8 +34,8 @@ class LeakRules:
     A document's passage is a candidate if its latent cosine with a benchmark passage is ``min_cosine``, and it has
     ``min_projection`` of that passage's length in its direction; the cosine of a passage that the space hardly sees
     is noise. It is a leak if it holds ``min_overlap`` of the benchmark passage's words in their order, or
-    ``min_overlap_with_answer`` of them with the item's answer nearby, and ``min_words`` in any case. An item without
-    an answer is taken to end in it: its last ``answer_words`` words.
+    ``min_overlap_with_answer`` of them with the item's answer nearby, or quotes ``quote_words`` of them in a row.
+    Fewer than ``min_words`` never count. An item without an answer is taken to end in it: its last ``answer_words``.
 
     The benchmark is broadcast in blocks of about ``block_bytes`` of text, each taking one scan of the corpus.
     """
@@ -43,9 +43,10 @@ class LeakRules:
     passage_words: int = 32
     rank: int = 128
     min_cosine: float = 0.3
-    min_projection: float = 0.4
+    min_projection: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.55
+    quote_words: int = 13
     min_words: int = 6
     answer_words: int = 3
     block_bytes: int = 2 << 20
@@ -142,9 +143,10 @@ class _BenchmarkBlock:
             pattern = own.words[own.first[source] :][: own.size[source]]
             shared = common_subsequence_length(pattern.tolist(), region.tolist())
             overlap = shared / len(pattern)
-            if shared >= rules.min_words and overlap >= min(rules.min_overlap, rules.min_overlap_with_answer):
+            is_plain = overlap >= rules.min_overlap or (shared >= rules.quote_words and self._quotes(pattern, region))
+            if shared >= rules.min_words and (is_plain or overlap >= rules.min_overlap_with_answer):
                 has_answer = self._is_answered(item, words, start)
-                if has_answer or overlap >= rules.min_overlap:
+                if is_plain or has_answer:
                     best[text][item] = max(best[text].get(item, ()), (overlap, cosine, has_answer))
         found = [[(self._item_ids[item], *evidence) for item, evidence in items.items()] for items in best]
         return pa.array(found, pa.list_(_LEAK))
@@ -160,6 +162,10 @@ class _BenchmarkBlock:
             close = cosines >= self._rules.min_cosine
             yield from zip((start + rows[close]).tolist(), sources[close].tolist(), cosines[close].clip(0, 1).tolist())
 
+    def _quotes(self, pattern: np.ndarray, region: np.ndarray) -> bool:
+        runs = np.lib.stride_tricks.sliding_window_view(pattern, self._rules.quote_words)
+        return any(run.tobytes() in region.tobytes() for run in runs)
+
     def _is_answered(self, item: int, words: np.ndarray, start: int) -> bool:
         """Whether the item's answer stands, word for word, within the item's length of a passage."""
         answer, offsets = self._answers[item], self._passages.text_offsets

@@ -57,6 +57,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, bloc
         "restyled": (True, lambda text, answer: text.upper().replace(" ", ",\n")),
         "reworded": (True, lambda text, answer: reworded(text, 1)),
         "loose, answered": (True, lambda text, answer: f"{reworded(text, 2)} {answer}"),
+        "quoted at length": (True, lambda text, answer: " ".join(text.split()[:15])),
         "loose": (False, lambda text, answer: reworded(text, 2)),
         "backwards": (False, lambda text, answer: " ".join(text.split()[::-1])),
         "quoted briefly": (False, lambda text, answer: " ".join([*text.split()[:5], answer])),
@@ -73,7 +74,7 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, bloc
 
     assert found <= set().union(*(planted[kind] for kind, (is_leak, _) in passages.items() if is_leak))
     assert planted["copied"] | planted["restyled"] | planted["reworded"] <= found
-    assert len(planted["loose, answered"] & found) >= 45
+    assert len(planted["loose, answered"] & found) >= 45 and len(planted["quoted at length"] & found) >= 45
     clean = drop_contaminated(docs, benchmark, LeakRules(block_bytes=block_bytes))
     assert clean.columns == docs.columns
     assert {row.doc_id for row in clean.collect()} == set(range(len(cases))) - {doc_id for doc_id, _ in found}
