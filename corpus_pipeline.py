@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 some of those rows unchanged. ``sf_dir`` is the folder with ``documents``, ``labels`` and ``benchmark``. An empty
 table passes through every stage as an empty table.
+
+Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.llm.decontamination import drop_contaminated
@@ -13,6 +17,7 @@ from filmlake.llm.piece_sampling import sample_pieces
 from filmlake.llm.simhash import drop_near_duplicates
 from filmlake.llm.tables import read_corpus_table
 from filmlake.llm.toxicity import train_toxicity_model
+from filmlake.session import build_session
 from filmlake.workspace import Scratch, materialize
 
 
@@ -62,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in middle:
             docs = scratch.replace(docs, stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and encode a corpus.")
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
