@@ -9,17 +9,19 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.arrays import offsets_of
 from filmlake.llm.tasks import Batches, map_batches, slices, vocabulary_path
 from filmlake.llm.token_encoder import load_encoder
 from filmlake.llm.wavelet import HEADER_FIELDS, MAGIC, Shard, WaveletMatrix
+from filmlake.workspace import Scratch
 
 _NULL_ID = -(2**63)
 _SLICE_BYTES = 6 << 20
-_MANIFEST = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
+_MANIFEST = "file string, part long, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
 
 
 def write_shards(
@@ -40,8 +42,10 @@ def write_shards(
             yield from zip(batch["doc_id"].fill_null(_NULL_ID).to_pylist(), ended)
 
     def files(batches: Batches) -> Batches:
-        for number, shard in enumerate(_cut_into_shards(encoded(batches), shard_tokens)):
-            yield pa.record_batch({"content": [shard.to_bytes(number)]})
+        offset = 0
+        for shard in _cut_into_shards(encoded(batches), shard_tokens):
+            yield pa.record_batch({"content": [shard.to_bytes(TaskContext.get().partitionId(), offset)]})
+            offset += shard.matrix.size
 
     in_ranges = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     contents = map_batches(in_ranges.sortWithinPartitions("doc_id", "text"), files, "content binary")
@@ -51,7 +55,9 @@ def write_shards(
         f"{path}/shards"
     )
     shards = TokenShards(docs.sparkSession, path)
-    _manifest_of(shards.files).write.parquet(f"{path}/manifest")
+    with Scratch(docs.sparkSession) as scratch:
+        headers = scratch.save(shards.files.select("file", *map(_header_field, HEADER_FIELDS)))
+        _with_starts(headers).write.parquet(f"{path}/manifest")
     return shards
 
 
@@ -131,7 +137,10 @@ class TokenShards:
                     yield from map(pa.record_batch, question(Shard.from_bytes(content.as_py()), start))
 
         files = self.files if only is None else self.files.where(F.col("_metadata.file_name").isin(only))
-        return map_batches(files.join(self.manifest.select("file", "start"), "file"), answer, schema)
+        # With one broadcast row per part, the shards stay where they are read, however many there are.
+        parts = F.broadcast(self.manifest.groupBy("part").agg(F.min("start").alias("before")))
+        placed = files.select("content", _header_field("part"), _header_field("offset")).join(parts, "part")
+        return map_batches(placed.selectExpr("content", "before + offset AS start"), answer, schema)
 
 
 def _cut_into_shards(documents: Iterable[tuple[int, np.ndarray]], shard_tokens: int) -> Iterator[Shard]:
@@ -151,15 +160,17 @@ def _shard_of(documents: list[tuple[int, np.ndarray]]) -> Shard:
     return Shard(np.array(doc_ids), np.array([len(ids) for ids in parts]), WaveletMatrix.build(np.concatenate(parts)))
 
 
-def _manifest_of(files: DataFrame) -> DataFrame:
-    """Made from the headers of the committed files. The running total sees one short row per shard."""
-    fields = [
-        F.conv(F.hex(F.substring("content", len(MAGIC) + 8 * place + 1, 8)), 16, -10).cast("long").alias(name)
-        for place, name in enumerate(HEADER_FIELDS)
-    ]
-    start = F.sum("n_tokens").over(Window.orderBy("first_doc_id", "number")) - F.col("n_tokens")
-    headers = files.select("file", *fields)
-    return headers.select("file", "first_doc_id", "last_doc_id", "n_docs", "n_tokens", start.alias("start"))
+def _header_field(name: str) -> Column:
+    field = F.substring("content", len(MAGIC) + 8 * HEADER_FIELDS.index(name) + 1, 8)
+    return F.conv(F.hex(field), 16, -10).cast("long").alias(name)
+
+
+def _with_starts(headers: DataFrame) -> DataFrame:
+    """Add each shard's ``start``. The running total and the broadcast have one row per task that wrote shards."""
+    parts = headers.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    before = (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before")
+    placed = headers.join(F.broadcast(parts.select("part", before)), "part")
+    return placed.withColumn("start", F.col("before") + F.col("offset")).drop("before")
 
 
 def _nullable(doc_ids: np.ndarray) -> pa.Array:

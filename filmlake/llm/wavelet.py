@@ -18,7 +18,7 @@ import numpy as np
 import zstandard
 
 MAGIC = b"WAVELET1"
-HEADER_FIELDS = ("first_doc_id", "last_doc_id", "number", "n_docs", "n_tokens", "n_symbols", "frame_bytes")
+HEADER_FIELDS = ("first_doc_id", "last_doc_id", "part", "offset", "n_docs", "n_tokens", "n_symbols", "frame_bytes")
 HEADER = struct.Struct(f">{len(MAGIC)}s{len(HEADER_FIELDS)}q")
 
 _BLOCK_WORDS = 8
@@ -130,13 +130,13 @@ class Shard:
     doc_sizes: np.ndarray
     matrix: WaveletMatrix
 
-    def to_bytes(self, number: int) -> bytes:
-        """The file's content. ``number`` orders the shards that begin with the same document id."""
+    def to_bytes(self, part: int, offset: int = 0) -> bytes:
+        """The file's content. The shard follows ``offset`` other tokens in the numbered ``part`` of the corpus."""
         doc_ids, matrix = self.doc_ids.astype("<i8"), self.matrix
         arrays = (doc_ids, self.doc_sizes.astype("<i8"), matrix.alphabet, matrix.planes, matrix.directory)
         frame = zstandard.ZstdCompressor(write_checksum=True).compress(b"".join(array.tobytes() for array in arrays))
         sizes = (len(doc_ids), matrix.size, len(matrix.alphabet), len(frame))
-        return HEADER.pack(MAGIC, doc_ids[0], doc_ids[-1], number, *sizes) + frame
+        return HEADER.pack(MAGIC, doc_ids[0], doc_ids[-1], part, offset, *sizes) + frame
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Shard":
