@@ -5,10 +5,11 @@ ordered from the rarest to the busiest, and two groups meet through the rarest m
 their busier members can add to the overlap. So groups with the same busier members are one *kind*, whatever their
 guests, and only the ``k + 1`` lowest ids of a kind can win a place.
 
-* A group's busiest members are its *core*. Every two of them are a *team*, and the kinds of a team are compared in
-  tiles that keep only each kind's best rivals.
-* Only unusually large groups have an *overflow* beyond their core. Through each such member they meet the leaders of
-  every kind, and those pairs are counted in full.
+* A group's busiest members are its *core*, a list of bounded length. Groups meet in *teams*, and the kinds of a team
+  are compared in tiles that keep only each kind's best rivals. Every two of the very busiest members are a team,
+  since one of them alone would bring together too many groups. Each further member is a team alone.
+* Only huge groups have an *overflow* beyond their core. Through each such member they meet the leaders of every kind,
+  and those pairs are counted in full.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,13 @@ from filmlake.operators.ranking import top_k_per_group
 from filmlake.workspace import Scratch, materialize
 
 
-def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team: int = 64) -> DataFrame:
+def top_overlaps(
+    memberships: DataFrame, k: int, core_size: int = 128, paired: int = 12, small_team: int = 64
+) -> DataFrame:
     """``group``, ``place``, ``other`` and ``shared`` for the ``k`` best overlaps of at least two members.
 
-    Ties go to the lower id. ``core_size`` and ``small_team``, the number of rivals that are compared in one step,
-    trade one kind of work for another and do not affect the result.
+    Ties go to the lower id. ``core_size``, the number of its members that are ``paired``, and ``small_team``, the
+    number of rivals that are compared in one step, trade one kind of work for another and do not affect the result.
     """
     rows = memberships.toDF("member", "group")
     degrees = rows.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
@@ -33,7 +36,7 @@ def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team
         busiest = top_k_per_group(shareable, ["group"], [F.desc("degree"), "member"], core_size + 1)
         core = F.slice(F.sort_array(F.collect_list(F.struct("place", "member")))["member"], 1, core_size).alias("core")
         cores = scratch.save(busiest.groupBy("group").agg(core, (F.count("*") > core_size).alias("overflows")))
-        candidates = [_core_overlaps(cores, k, small_team, scratch)]
+        candidates = [_core_overlaps(_teams(cores, paired), k, small_team, scratch)]
         if not cores.where("overflows").isEmpty():
             candidates.append(_overflow_overlaps(scratch.save(shareable), cores, k, small_team, scratch))
 
@@ -43,23 +46,35 @@ def top_overlaps(memberships: DataFrame, k: int, core_size: int = 12, small_team
         return materialize(best.select("group", "place", "other", "shared"))
 
 
-def _core_overlaps(cores: DataFrame, k: int, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Each group's best rivals in each of its teams. ``shared`` is exact in the team of the two rarest they share."""
+def _teams(cores: DataFrame, paired: int) -> DataFrame:
+    """Each ``group`` and ``team`` of it, with the team's ``size`` and the group's ``busier`` members."""
     rarest = cores.select("group", "core", F.posexplode("core").alias("i", "rarest"))
-    teams = rarest.select("*", F.posexplode(F.slice("core", 1, F.col("i"))).alias("j", "second"))
-    busier = F.slice("core", 1, F.col("j")).alias("busier")
-    entries = teams.select("group", _signature("rarest", "second").alias("team"), busier)
+    pairs = rarest.where(F.col("i") < paired).select("*", F.posexplode(_busiest("i")).alias("j", "second"))
+    teams = [pairs.select("group", _signature("rarest", "second"), F.lit(2), _busiest("j"))]
+    unpaired = rarest.where(F.col("i") >= paired).select("rarest")
+    if not unpaired.isEmpty():
+        alone = join_skewed(rarest, unpaired.distinct(), "rarest", ["group"], "left_semi")
+        teams.append(alone.select("group", _signature("rarest"), F.lit(1), _busiest("i")))
+    return union_all(rows.toDF("group", "team", "size", "busier") for rows in teams)
+
+
+def _busiest(count: str) -> Column:
+    return F.slice("core", 1, F.col(count))
+
+
+def _core_overlaps(entries: DataFrame, k: int, tile_size: int, scratch: Scratch) -> DataFrame:
+    """Each group's best rivals in each of its teams. ``shared`` is exact in the team of the rarest that they share."""
     sizes = entries.groupBy("team").count().where("count > 1")
     entries = join_skewed(entries, sizes, "team", ["group"]).withColumn("kind", _signature("team", "busier"))
     entries = scratch.save(entries)
 
-    leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1).groupBy("kind", "team", "count", "busier")
+    leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1).groupBy("kind", "team", "count", "size", "busier")
     kinds = leaders.agg(F.collect_list("group").alias("leaders"))
     tile = F.pmod(F.hash("kind"), F.ceil(F.col("count") / tile_size))
     tiles = kinds.groupBy("team", tile).agg(F.collect_list(F.struct("busier", "leaders")).alias("rivals"))
 
     def ranked(rival: Column) -> Column:
-        negated = -2 - F.array_size(F.array_intersect("busier", rival.busier))
+        negated = -F.col("size") - F.array_size(F.array_intersect("busier", rival.busier))
         return F.arrays_zip(F.array_repeat(negated, F.array_size(rival.leaders)), rival.leaders)
 
     best_in_tile = F.inline(F.slice(F.sort_array(F.flatten(F.transform("rivals", ranked))), 1, k + 1))

@@ -107,7 +107,9 @@ def most_related(casts: Casts) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("tuning", [{}, {"core_size": 4, "small_team": 1}, {"core_size": 2, "small_team": 8}])
+@pytest.mark.parametrize(
+    "tuning", [{}, {"core_size": 4, "small_team": 1}, {"core_size": 2, "small_team": 8}, {"core_size": 6, "paired": 3}]
+)
 def test_related_movies_are_exact_however_the_work_is_split(spark, tmp_path, tuning):
     casts = crowded_casts()
     credits = as_catalog(spark, tmp_path, casts).credits.select("person_id", "movie_id")
@@ -142,9 +144,10 @@ def test_a_long_series_with_changing_guests_takes_linear_work(saved_rows):
     assert saved_rows(series(400)) <= 2.1 * saved_rows(series(200))
 
 
-def test_casts_drawn_from_one_ensemble_take_few_rows(saved_rows):
-    generator, ensemble = random.Random(4), [f"p{number}" for number in range(16)]
-    assert saved_rows({f"m{number}": set(generator.sample(ensemble, 12)) for number in range(400)}) < 30_000
+@pytest.mark.parametrize("cast_size, people", [(12, 16), (14, 20)])
+def test_casts_drawn_from_one_ensemble_take_few_rows(saved_rows, cast_size, people):
+    generator, ensemble = random.Random(4), [f"p{number}" for number in range(people)]
+    assert saved_rows({f"m{number}": set(generator.sample(ensemble, cast_size)) for number in range(400)}) < 30_000
 
 
 @pytest.mark.parametrize("crowded_above", [0, 3])
