@@ -9,18 +9,19 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from filmlake.llm.arrays import offsets_of
-from filmlake.llm.features import list_array, split_at_spaces, strings
+from filmlake.llm.features import flat_bytes, list_array, split_at_spaces, strings
 
 _REMEMBERED_WORDS = 700_000
 _TEXTS_PER_CALL = 2_000
-_PROBE = " One  two,\nthree's\t4 \r\n\x0b\x0c"
+_PROBE = " One  TWO,\nthree's\t4 five. six.., \r\n\x0b\x0c"
 
 
 class TokenEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A tokenizer that marks word ends and drops white space encodes a text as it encodes its words one by one. For
-    such a tokenizer, a bounded table remembers the ids of words, and only new words reach the library.
+    A tokenizer that marks word ends, ignores case, splits off punctuation and drops white space encodes a text as it
+    encodes its words one by one. For such a tokenizer, a bounded table remembers the ids of words, and only new words
+    reach the library.
     """
 
     def __init__(self, path: str):
@@ -29,7 +30,10 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special_tokens = [token.content.encode().lower() for token in added]
+        probe = pa.array([_PROBE])
+        whole, by_word = (self._encode_each(texts).flatten() for texts in (probe, self._words_of(probe)[0]))
         self._goes_by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and whole == by_word
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
@@ -38,7 +42,7 @@ class TokenEncoder:
         if not self._goes_by_word:
             ids = self._encode_each(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words, offsets = split_at_spaces(texts)
+        words, offsets = self._words_of(texts)
         # The words that were met first are mostly the common ones, so the latest make room.
         known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 7 // 8
         coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
@@ -47,6 +51,22 @@ class TokenEncoder:
         ids = self._word_ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
+    def _words_of(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words that encode like the texts, made alike so that ``Word``, ``word`` and ``word.`` need one entry.
+
+        That is left undone where it could change the ids: in a batch with a special token, and before an accent.
+        """
+        data, offsets = flat_bytes(texts.fill_null(""))
+        lower_case = data.tobytes().lower()
+        if any(token in lower_case for token in self._special_tokens):
+            return split_at_spaces(texts)
+        lowered, following = np.frombuffer(lower_case, np.uint8), np.roll(data, -1)
+        ends_clause = (following == ord(".")) | (following == ord(","))
+        cuts = 1 + np.flatnonzero(ends_clause & (lowered >= ord("a")) & (lowered <= ord("z")))
+        spaced = np.insert(np.where(following < 0x80, lowered, data), cuts, ord(" "))
+        buffers = [None, pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(spaced)]
+        return split_at_spaces(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, sizes = [np.zeros(0, np.uint32)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
