@@ -4,6 +4,7 @@ Both steps are votes among one-versus-one linear support vector machines over ha
 between two related languages sees only those two, so its weights go to the few spellings that tell them apart.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -34,6 +35,7 @@ FAMILIES = {
 
 _TRIGRAM_BITS = 16
 _MAX_MODEL_BYTES = 1 << 28
+_EXAMPLES_PER_TASK = 1000
 _COST = 4.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.1
@@ -98,7 +100,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of at most ``per_language`` documents of each language.
 
-    Rows with a null ``lang`` or ``doc_id`` teach nothing. Each machine is trained in a task of its own.
+    Rows with a null ``lang`` or ``doc_id`` teach nothing. A machine's examples are dealt to tasks by the
+    thousand, and the tasks' machines are averaged.
     """
     sample, sizes = labelled_sample(docs, docs.select("doc_id", "lang"), per_language)
     family_of = {code: family for family, codes in families.items() for code in codes}
@@ -112,25 +115,33 @@ def train_language_identifier(
 
     weights = np.zeros((len(duels), 1 << _TRIGRAM_BITS), np.float32)
     if duels:
-        for machine, trained in _train_machines(sample, duels).collect():
+        sampled = {label: min(size, per_language) for label, size in sizes.items()}
+        for machine, trained in _train_machines(sample, sampled, duels).collect():
             weights[machine] = np.frombuffer(trained, np.float32)
     steps = np.array([step for step, *_ in duels], object)
     return LanguageIdentifier(languages, {step: weights[np.equal(steps, step)] for step in sides})
 
 
-def _train_machines(sample: DataFrame, duels: list[tuple]) -> DataFrame:
+def _train_machines(sample: DataFrame, sizes: dict[str, int], duels: list[tuple]) -> DataFrame:
     roles = [
-        (label, machine, sign)
+        (label, machine, sign, math.ceil(sum(map(sizes.get, ones + others)) / _EXAMPLES_PER_TASK))
         for machine, (_, ones, others) in enumerate(duels)
         for sign, labels in ((1.0, ones), (-1.0, others))
         for label in labels
     ]
     spark = sample.sparkSession
-    roles = spark.createDataFrame(pa.table(list(zip(*roles)), names=["label", "machine", "sign"]))
+    roles = spark.createDataFrame(pa.table(list(zip(*roles)), names=["label", "machine", "sign", "parts"]))
     features = column_function(spark, lambda texts: _features(texts).to_arrow(), SPARSE_ROW)("text")
     examples = sample.withColumn("text", features).join(F.broadcast(roles), "label")
-    columns = examples.select("machine", "sign", "draw", "text.*")
-    return map_groups(columns, ["machine"], _train_machine, "machine long, weights binary")
+    dealt = examples.select("machine", F.pmod(F.hash("draw"), "parts").alias("part"), "sign", "draw", "text.*")
+    schema = "machine long, weights binary"
+    trained = map_groups(dealt, ["machine", "part"], _train_machine, schema)
+    return trained.groupBy("machine").applyInArrow(_average_machines, schema)
+
+
+def _average_machines(machines: pa.Table) -> pa.Table:
+    weights = np.mean([np.frombuffer(part, np.float32) for part in sorted(machines["weights"].to_pylist())], axis=0)
+    return pa.table({"machine": machines["machine"][:1], "weights": [weights.tobytes()]})
 
 
 def _train_machine(examples: pa.Table) -> pa.Table:
