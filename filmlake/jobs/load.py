@@ -7,7 +7,7 @@ Stored rows are never changed, and bad input never stops a load: it goes to the
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from functools import cached_property, partial
 
@@ -57,11 +57,14 @@ def load_catalog(
     :class:`CatalogInUse` if the catalogue holds anything but this very crawl, because award ids would clash;
     :func:`merge_catalog` is the job for that case.
     """
-    responses = landing.read()
-    progress = _progress_folder(responses, catalog, f"{rules} {turns is None}")
-    finished = progress.names()
-    unfinished = [table for table in CATALOG_TABLES if table.name not in finished]
-    _FirstLoad(responses, catalog, rules, turns).run(unfinished, lambda table: (progress / table.name).touch())
+    responses, is_first_attempt = landing.read(), not Location(catalog.spark, f"{catalog.path}/progress").exists()
+    with background_jobs(catalog.spark) as start:
+        # On a first attempt no table can be finished, so decoding need not wait until the crawl is identified.
+        progress = start(_progress_folder, responses, catalog, f"{rules} {turns is None}")
+        finished = [] if is_first_attempt else progress.result().names()
+        unfinished = [table for table in CATALOG_TABLES if table.name not in finished]
+        load = _FirstLoad(responses, catalog, rules, turns)
+        load.run(unfinished, lambda table: (progress.result() / table.name).touch(), write_after=[progress])
 
     rejected = catalog.rejects.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
     return catalog.row_counts().join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
@@ -134,8 +137,13 @@ class _Merge:
         self._scratch = Scratch(catalog.spark)
         self._decoding: dict[str, Future] = {}
 
-    def run(self, tables: list[Table], on_finished: Callable[[Table], None] | None = None) -> None:
-        """Write the tables, which are listed parents first."""
+    def run(
+        self,
+        tables: list[Table],
+        on_finished: Callable[[Table], None] | None = None,
+        write_after: Sequence[Future] = (),
+    ) -> None:
+        """Write the tables, which are listed parents first, once the steps in ``write_after`` have succeeded."""
 
         def load_after(parents: list[Future], table: Table) -> None:
             for parent in parents:
@@ -150,7 +158,8 @@ class _Merge:
             self._decoding = {kind: start(self._decode, kind, tables) for kind in kinds}
             loads: dict[Table, Future] = {}
             for table in tables:
-                loads[table] = start(load_after, [loads[p] for p in table.parents if p in loads], table)
+                parents = [loads[parent] for parent in table.parents if parent in loads]
+                loads[table] = start(load_after, [*write_after, *parents], table)
             for load in loads.values():
                 load.result()
 
