@@ -118,7 +118,8 @@ def _untrained_model(examples: SparseRows, is_toxic: np.ndarray, rank: int) -> T
     """A model over all terms that at least two examples share.
 
     A term's salience is the chance that it is tied to the label at all, from a likelihood ratio and the prior that
-    about one of all terms is. It keeps a few telling words from drowning among the thousands of a long text.
+    about one of all terms is, times the squared strength of that tie. It keeps a few telling words from drowning among
+    the thousands of a long text, and keeps words that merely lean to one side from adding up there.
     """
     terms, total = np.unique(examples.columns, return_counts=True)
     terms, total = terms[total > 1], total[total > 1]
@@ -129,7 +130,9 @@ def _untrained_model(examples: SparseRows, is_toxic: np.ndarray, rank: int) -> T
         return sum(count * np.log(np.maximum(count, 1) / max(rows, 1)) for count in (hits, rows - hits))
 
     apart = log_likelihood(toxic, is_toxic.sum()) + log_likelihood(total - toxic, (~is_toxic).sum())
-    salience = sigmoid(apart - log_likelihood(total, len(is_toxic)) - np.log(1 + len(terms))).astype(np.float32)
+    chance = sigmoid(apart - log_likelihood(total, len(is_toxic)) - np.log(1 + len(terms)))
+    toxic_share, clean_share = toxic / is_toxic.sum(), (total - toxic) / (~is_toxic).sum()
+    salience = (chance * ((toxic_share - clean_share) / (toxic_share + clean_share)) ** 2).astype(np.float32)
     factors = 0.05 * np.random.default_rng(0).standard_normal((rank, len(terms)), np.float32)
     return ToxicityModel(terms, salience, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
 
