@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 MAX_LABELS = 256
 
+_ROWS_PER_LOT = 25
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
     """Up to ``per_label`` rows of ``draw, label, text`` for each label, and the number of documents with each label.
@@ -20,12 +22,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
 
-    # Thinning each label to about twice what is wanted keeps a common label from filling one task's window.
+    # Each label is thinned to about twice what is wanted, and then cut to size in many small lots.
     strides = F.create_map(*(F.lit(x) for label, size in sizes.items() for x in (label, size // (2 * per_label + 32))))
     drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
     if sizes:
         drawn = drawn.where(F.pmod("draw", F.greatest(strides[F.col("label")], F.lit(1))) == 0)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = drawn.withColumn("place", place).where(F.col("place") <= per_label)
+    lots = max(1, per_label // _ROWS_PER_LOT)
+    place = F.row_number().over(Window.partitionBy("label", F.pmod(F.hash("draw"), F.lit(lots))).orderBy("draw"))
+    chosen = drawn.withColumn("place", place).where(F.col("place") <= per_label // lots)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("draw", "label").agg(F.max("text").alias("text")), sizes
