@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from filmlake.llm.arrays import offsets_of, owners, ranges
 from filmlake.llm.features import Letters
-from filmlake.llm.tasks import Batches, slices, sum_over_tasks
+from filmlake.llm.tasks import Batches, release_memory, slices, sum_over_tasks
 
 _TERM_BITS = 20
 _OVERSAMPLING = 8
@@ -84,24 +84,31 @@ def fit_latent_space(
     if passes < 1 or not 0 < rank <= columns - _OVERSAMPLING:
         raise ValueError(f"passes and rank must be positive, and columns must exceed rank by {_OVERSAMPLING}")
     collections = [texts.select("text") for texts in collections]
-    counts = [_passage_counts(texts, passage_words) for texts in collections]
-    total, random = sum(counts), np.random.default_rng(0)
-    idf = (1 + np.log((1 + total[0]) / (1 + total))) * random.choice([-1, 1], len(total))
+    signed_idf, sizes = _inverse_frequencies(collections, passage_words)
 
-    product = random.standard_normal((columns, rank + _OVERSAMPLING))
+    product = np.random.default_rng(0).standard_normal((columns, rank + _OVERSAMPLING))
     for _ in range(passes):
-        trial = LatentSpace(passage_words, idf.astype(np.float32), np.linalg.qr(product)[0].astype(np.float32, "C"))
-        product = sum(_gram_product(texts, trial) / max(count[0], 1) for texts, count in zip(collections, counts))
+        trial = LatentSpace(passage_words, signed_idf, np.linalg.qr(product)[0].astype(np.float32, "C"))
+        release_memory()
+        product = sum(_gram_product(texts, trial) / max(size, 1) for texts, size in zip(collections, sizes))
     values, vectors = np.linalg.eigh(trial.basis.T @ product)
     present = values > max(1e-6 * values[-1], 0)
     basis = np.linalg.svd(product @ (vectors[:, present] / np.sqrt(values[present])), full_matrices=False)[0]
-    return LatentSpace(passage_words, trial.signed_idf, basis[:, :rank].astype(np.float32, "C"))
+    return LatentSpace(passage_words, signed_idf, basis[:, :rank].astype(np.float32, "C"))
 
 
 def _tiled(batches: Batches, length: int) -> Iterator[Passages]:
     return filter(len, (Passages(batch["text"], length, length) for batch in slices(batches, _SLICE_BYTES)))
 
 
+def _inverse_frequencies(collections: Sequence[DataFrame], length: int) -> tuple[np.ndarray, list[float]]:
+    """Each term's inverse frequency among all passages with a random sign, and each collection's number of passages."""
+    counts = [_passage_counts(texts, length).astype(np.float32) for texts in collections]
+    total = sum(counts)
+    signs = 2 * np.random.default_rng(1).integers(0, 2, len(total), np.int8) - 1
+    return (1 + np.log((1 + total[0]) / (1 + total))) * signs, [float(count[0]) for count in counts]
+
+
 def _passage_counts(texts: DataFrame, length: int) -> np.ndarray:
     """The number of passages that hold each term, and in place 0 the number of all passages."""
 

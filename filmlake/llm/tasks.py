@@ -1,7 +1,9 @@
 """Running numpy code in Spark tasks with bounded memory."""
 
+import ctypes
 import io
 import os
+import platform
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -62,7 +64,12 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch,
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -82,9 +89,13 @@ def column_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array
     """
     _ship_library(spark)
 
-    def apply(values: pa.Array) -> pa.Array:
+    def by_slices(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part["text"]) for part in slices([pa.record_batch({"text": values})])])
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(by_slices, batches)
+        release_memory()
+
     return F.arrow_udf(apply, ddl).asNondeterministic()
 
 
@@ -121,6 +132,13 @@ def sum_over_tasks(rows: DataFrame, compute: Callable[[Batches], np.ndarray], si
     return total
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
     with _SHIPPING:
