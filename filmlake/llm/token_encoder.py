@@ -6,13 +6,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from filmlake.llm.arrays import offsets_of
 from filmlake.llm.features import flat_bytes, list_array, split_at_spaces, strings
 
 _REMEMBERED_WORDS = 700_000
-_TEXTS_PER_CALL = 2_000
+_WORDS_PER_LINE = 32
+_TEXTS_PER_CALL = 16
 _PROBE = " One  TWO,\nthree's\t4 five. six.., \r\n\x0b\x0c"
 
 
@@ -34,7 +36,11 @@ class TokenEncoder:
         self._special_tokens = [token.content.encode().lower() for token in added]
         probe = pa.array([_PROBE])
         whole, by_word = (self._encode_each(texts).flatten() for texts in (probe, self._words_of(probe)[0]))
-        self._goes_by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and whole == by_word
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._goes_by_word = bool(suffix) and whole == by_word
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +52,7 @@ class TokenEncoder:
         # The words that were met first are mostly the common ones, so the latest make room.
         known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS * 7 // 8
         coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._encode_each(coded.dictionary[known:])])
+        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._encode_words(coded.dictionary[known:])])
         self._words = coded.dictionary
         ids = self._word_ids.take(coded.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
@@ -67,6 +73,21 @@ class TokenEncoder:
         buffers = [None, pa.py_buffer(offsets + np.searchsorted(cuts, offsets)), pa.py_buffer(spaced)]
         return split_at_spaces(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone go to the library in long lines, which is faster, and are parted at their end marks.
+
+        Each has at least one such mark. If there are more marks than words, all are encoded one by one after all.
+        """
+        is_plain = np.asarray(pc.utf8_is_alpha(words))
+        plain = words.filter(is_plain)
+        lines = pc.binary_join(list_array(plain, np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain))), " ")
+        ids = self._encode_each(lines).values.to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            return self._encode_each(words)
+        encoded = pa.concat_arrays([list_array(ids, np.append(0, ends)), self._encode_each(words.filter(~is_plain))])
+        return encoded.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, sizes = [np.zeros(0, np.uint32)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
