@@ -60,7 +60,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    result = np.tanh(0.5 * values)
+    result += 1
+    result *= 0.5
+    return result
 
 
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -28,7 +28,8 @@ from filmlake.workspace import materialize
 _SPELLINGS = 509
 _MAX_LISTED_BYTES = 64
 _SLICE_BYTES = 6 << 20
-_MAX_LANES = 1024
+# Not a power of two, which would make all rows of an array compete for the same cache lines.
+_MAX_LANES = 1008
 _MIN_UPDATES = 48
 
 

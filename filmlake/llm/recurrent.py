@@ -4,6 +4,7 @@ Arrays hold one column per token, so that gates and softmax sums work on whole r
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -13,6 +14,7 @@ from filmlake.llm.arrays import chunks, offsets_of, owners, ranges, run_offsets,
 END = 0
 
 _PADDING = -1
+_SAFE_SCORE = 60
 _SCORED_TOKENS_PER_WINDOW = 1 << 14
 
 
@@ -133,23 +135,28 @@ class GatedNetwork:
         classes = self._class_of[targets]
         order = np.argsort(classes, kind="stable")
         bounds = offsets_of(np.bincount(classes, minlength=len(self._class_offsets))).tolist()
-        states, targets = states.take(order, axis=1), targets[order]
-        log_chances, to_states = np.zeros(len(targets)), np.zeros_like(states)
-        for group, (first, last) in enumerate(zip(self._class_offsets.tolist(), self._class_offsets[1:].tolist())):
+        states, targets = states.take(order, axis=1, mode="clip"), targets[order]
+        # States lie between -1 and 1, so the weights bound the scores.
+        may_overflow = max(np.abs(weights[name]).sum(axis=1).max() for name in ("classes", "symbols")) > _SAFE_SCORE
+        log_chances, to_states = np.zeros(len(targets), states.dtype), np.zeros_like(states) if slopes else None
+        for group, (first, last) in enumerate(pairwise(self._class_offsets.tolist())):
             own = slice(bounds[group], bounds[group + 1])
-            factors = [("classes", slice(None), group), ("symbols", slice(first, last), targets[own] - first)]
-            for name, rows, picked in factors[: 1 + (last - first > 1)] if own.stop > own.start else []:
-                picked = (picked, np.arange(own.stop - own.start))
-                scores = weights[name][rows] @ states[:, own]
-                scores -= scores.max(axis=0)
-                chances = np.exp(scores)
-                totals = chances.sum(axis=0)
-                log_chances[own] += scores[picked] - np.log(totals)
+            if own.start == own.stop:
+                continue
+            inputs, factors = states[:, own].copy(), [("classes", slice(None), group)]
+            if last - first > 1:
+                factors.append(("symbols", slice(first, last), (targets[own] - first, np.arange(inputs.shape[1]))))
+            for name, rows, picked in factors:
+                scores = weights[name][rows] @ inputs
+                if may_overflow:
+                    scores -= scores.max(axis=0)
+                log_chances[own] += scores[picked]
+                totals = np.exp(scores, out=scores).sum(axis=0)
+                log_chances[own] -= np.log(totals)
                 if slopes:
-                    chances /= totals
-                    chances[picked] -= 1
-                    slopes[name][rows] += chances @ states[:, own].T
-                    to_states[:, own] += weights[name][rows].T @ chances
+                    scores[picked] -= totals
+                    slopes[name][rows] += scores @ (inputs / totals).T
+                    to_states[:, own] += weights[name][rows].T @ scores / totals
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return log_chances[back], to_states.take(back, axis=1) if slopes else None
+        return log_chances[back], to_states.take(back, axis=1, mode="clip") if slopes else None
