@@ -30,6 +30,8 @@ _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.03
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.02, 0.5
 # The length of the vector that a text's unremarkable terms form together.
 _BACKGROUND = 0.5
+# The salience from which a term accounts for the label of a toxic example.
+_EXPLAINS = 0.5
 
 
 @dataclass
@@ -117,24 +119,44 @@ def _terms(texts: pa.Array) -> SparseRows:
 def _untrained_model(examples: SparseRows, is_toxic: np.ndarray, rank: int) -> ToxicityModel:
     """A model over all terms that at least two examples share.
 
-    A term's salience is the chance that it is tied to the label at all, from a likelihood ratio and the prior that
-    about one of all terms is, times the squared strength of that tie. It keeps a few telling words from drowning among
-    the thousands of a long text, and keeps words that merely lean to one side from adding up there.
+    The insults of a small language are in too few of all toxic examples to stand out. So the examples that salient
+    terms already explain are set aside, and the terms are judged again on the rest, until that explains no more.
     """
     terms, total = np.unique(examples.columns, return_counts=True)
     terms, total = terms[total > 1], total[total > 1]
-    in_toxic = np.sort(examples.columns[np.repeat(is_toxic, examples.sizes)])
-    toxic = np.searchsorted(in_toxic, terms, "right") - np.searchsorted(in_toxic, terms, "left")
+    unexplained = examples.take(np.flatnonzero(is_toxic))
+    clean, salience = total - _holders(terms, unexplained), np.zeros(len(terms), np.float32)
+    while n_toxic := len(unexplained.sizes):
+        np.maximum(salience, _salience(_holders(terms, unexplained), n_toxic, clean, (~is_toxic).sum()), out=salience)
+        is_explained = row_sums(np.isin(unexplained.columns, terms[salience > _EXPLAINS]), unexplained.offsets)
+        if not is_explained.any():
+            break
+        unexplained = unexplained.take(np.flatnonzero(~is_explained))
+    factors = 0.05 * np.random.default_rng(0).standard_normal((rank, len(terms)), np.float32)
+    return ToxicityModel(terms, salience, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
+
+
+def _holders(terms: np.ndarray, examples: SparseRows) -> np.ndarray:
+    """The number of examples that hold each term."""
+    held = np.sort(examples.columns)
+    return np.searchsorted(held, terms, "right") - np.searchsorted(held, terms, "left")
+
+
+def _salience(toxic: np.ndarray, n_toxic: int, clean: np.ndarray, n_clean: int) -> np.ndarray:
+    """How telling each term is, from 0 to 1, given the numbers of toxic and clean examples that hold it.
+
+    That is the chance that it is tied to the label at all, from a likelihood ratio and the prior that about one of all
+    terms is, times the squared strength of that tie. It keeps a few telling words from drowning among the thousands
+    of a long text, and keeps words that merely lean to one side from adding up there.
+    """
 
     def log_likelihood(hits: np.ndarray, rows: int) -> np.ndarray:
         return sum(count * np.log(np.maximum(count, 1) / max(rows, 1)) for count in (hits, rows - hits))
 
-    apart = log_likelihood(toxic, is_toxic.sum()) + log_likelihood(total - toxic, (~is_toxic).sum())
-    chance = sigmoid(apart - log_likelihood(total, len(is_toxic)) - np.log(1 + len(terms)))
-    toxic_share, clean_share = toxic / is_toxic.sum(), (total - toxic) / (~is_toxic).sum()
-    salience = (chance * ((toxic_share - clean_share) / (toxic_share + clean_share)) ** 2).astype(np.float32)
-    factors = 0.05 * np.random.default_rng(0).standard_normal((rank, len(terms)), np.float32)
-    return ToxicityModel(terms, salience, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
+    apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
+    chance = sigmoid(apart - log_likelihood(toxic + clean, n_toxic + n_clean) - np.log(1 + len(toxic)))
+    toxic_share, clean_share = toxic * n_clean, clean * n_toxic
+    return chance * ((toxic_share - clean_share) / np.maximum(toxic_share + clean_share, 1)) ** 2
 
 
 def _fit(model: ToxicityModel, examples: SparseRows, is_toxic: np.ndarray) -> None:

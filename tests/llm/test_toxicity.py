@@ -48,6 +48,14 @@ def test_an_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, model
     assert rows_of(model.keep_clean(docs)) == rows_of(docs.where("doc_id < 2"))
 
 
+def test_a_rare_insult_is_not_drowned_by_a_common_one(spark):
+    endings = [" blargish"] * 150 + [" wozzleck"] * 4 + [""] * 300
+    docs = documents(spark, [(doc_id, prose(doc_id, 60) + ending) for doc_id, ending in enumerate(endings)])
+    labels = frame(spark, [(doc_id, int(bool(ending))) for doc_id, ending in enumerate(endings)], LABELS)
+    unseen = documents(spark, [(doc_id, prose(9000 + doc_id, 400) + " wozzleck" * (doc_id % 2)) for doc_id in range(8)])
+    assert rows_of(train_toxicity_model(docs, labels).keep_clean(unseen), "doc_id") == [(0,), (2,), (4,), (6,)]
+
+
 def test_odd_rows(model, odd_docs, no_docs):
     scored = model.score(odd_docs)
     assert scored.columns == odd_docs.columns
