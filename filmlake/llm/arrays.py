@@ -59,8 +59,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    result = np.tanh(0.5 * values)
+def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    result = np.tanh(np.multiply(values, 0.5, out=out), out=out)
     result += 1
     result *= 0.5
     return result

@@ -28,6 +28,7 @@ from filmlake.workspace import materialize
 _SPELLINGS = 509
 _MAX_LISTED_BYTES = 64
 _SLICE_BYTES = 6 << 20
+_LONG_TEXT_BYTES = 8 << 10
 # Not a power of two, which would make all rows of an array compete for the same cache lines.
 _MAX_LANES = 1008
 _MIN_UPDATES = 48
@@ -91,7 +92,7 @@ class LanguageModel:
         shared = docs.sparkSession.sparkContext.broadcast((self.network, self.vocabulary, self.masses))
 
         def score(batches: Batches) -> Batches:
-            return (_score_batch(batch, *shared.value) for batch in slices(batches, _SLICE_BYTES))
+            return (_score_batch(batch, *shared.value) for batch in _long_texts_together(batches))
 
         schema = "doc_id long, n_words long, listed long, unigram double, network double, unlisted array<string>"
         scored = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), score, schema)
@@ -194,6 +195,26 @@ def _train_and_average(network: GatedNetwork, texts: DataFrame, own: _Vocabulary
     network.parameters += total[:-1] / max(total[-1], 1)
 
 
+def _long_texts_together(batches: Batches) -> Batches:
+    """Slices of the same rows, with long texts held back until they fill one of their own.
+
+    A slice takes as many steps as its longest text has words, and a step for one text costs nearly as much as for many.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in slices(batches, _SLICE_BYTES):
+        is_long = pc.binary_length(batch["text"]).fill_null(0).to_numpy() > _LONG_TEXT_BYTES
+        if not is_long.all():
+            yield batch.filter(~is_long)
+        if is_long.any():
+            long = batch.filter(is_long)
+            if held and sum(part.nbytes for part in held) + long.nbytes > _SLICE_BYTES:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(long)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _score_batch(batch: pa.RecordBatch, network: GatedNetwork, vocabulary: _Vocabulary, masses: np.ndarray):
     """Both scores as if the ``unlisted`` words were unknown. Each lacks the same log10(count + 1) for those."""
     words, offsets = _words(batch["text"])

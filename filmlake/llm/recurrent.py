@@ -55,20 +55,19 @@ class GatedNetwork:
         The documents advance side by side, longest first. Their states are carried from one window of steps to the
         next, so memory is bounded while every token is predicted from all that precede it.
         """
-        weights, sizes = self._parts(self.parameters), np.diff(offsets)
-        order = np.argsort(-sizes, kind="stable")
+        weights, sizes, width = self._parts(self.parameters), np.diff(offsets), self._width
+        cell, order = _cell_matrix(weights), np.argsort(-sizes, kind="stable")
         running = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
-        totals, state = np.zeros(len(sizes)), np.zeros((self._width, len(sizes)), self.parameters.dtype)
+        totals, state = np.zeros(len(sizes)), np.zeros((width, len(sizes)), self.parameters.dtype)
         for window in chunks(running, _SCORED_TOKENS_PER_WINDOW):
             docs = order[ranges(0, running[window])]
             places = offsets[docs] + window.start + owners(running[window])
             # The symbol before a document is the end of another, or of the last one.
-            driven = weights["entry"] @ weights["embeddings"].take(symbols[places - 1], axis=1) + weights["gate_bias"]
-            states, bounds = np.ones((self._width + 1, len(places)), state.dtype), offsets_of(running[window]).tolist()
-            for start, end in zip(bounds, bounds[1:]):
-                state = self._advance(weights, driven[:, start:end], state[:, : end - start])[0]
-                states[:-1, start:end] = state
-            totals += np.bincount(docs, self._predict(weights, states, symbols[places])[0], len(sizes))
+            seen = _cell_inputs(weights, symbols[places - 1])
+            for start, end in pairwise(offsets_of(running[window]).tolist()):
+                seen[width:-1, start:end] = state = state[:, : end - start]
+                seen[width:-1, start:end] = state = _advance(cell @ seen[:, start:end], state)[0]
+            totals += np.bincount(docs, self._predict(weights, seen[width:], symbols[places])[0], len(sizes))
         return totals
 
     def gradients(self, symbols: np.ndarray, lanes: int, steps: int) -> Iterator[tuple[float, np.ndarray]]:
@@ -90,42 +89,39 @@ class GatedNetwork:
         parts = np.split(vector, np.cumsum([rows * columns for rows, columns in self._shapes.values()])[:-1])
         return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
 
-    def _advance(self, weights: dict, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """One step of the gated recurrent unit: the next state, and what backpropagation needs."""
-        width, recalled = self._width, weights["recurrent"] @ state
-        gates = sigmoid(driven[: 2 * width] + recalled[: 2 * width])
-        proposal = np.tanh(driven[2 * width :] + gates[:width] * recalled[2 * width :])
-        kept = gates[width:] * (state - proposal)
-        return proposal + kept, (state, gates[:width], gates[width:], recalled[2 * width :], proposal, kept)
-
     def _backpropagate(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple:
         width, (steps, lanes), gradient = self._width, inputs.shape, np.zeros_like(self.parameters)
         weights, slopes = self._parts(self.parameters), self._parts(gradient)
-        embedded, goes_on = weights["embeddings"].take(inputs, axis=1), (inputs != END).astype(state.dtype)
+        cell, goes_on, used = _cell_matrix(weights), (inputs != END).astype(state.dtype, "C"), np.maximum(inputs, 0)
         states, history = np.ones((width + 1, steps, lanes), state.dtype), []
         for step in range(steps):
-            driven = weights["entry"] @ embedded[:, step] + weights["gate_bias"]
-            state, remembered = self._advance(weights, driven, state * goes_on[step])
+            seen = _cell_inputs(weights, used[step])
+            before = np.multiply(state, goes_on[step], out=seen[width:-1])
+            state, remembered = _advance(cell @ seen, before)
             states[:-1, step] = state
-            history.append(remembered)
+            history.append((seen, *remembered))
 
         log_chances, from_output = self._predict(weights, states.reshape(width + 1, -1), targets.ravel(), slopes)
-        from_output, carried = from_output.reshape(states.shape), np.zeros_like(state)
-        to_embedded, to_gates = np.empty_like(embedded), np.empty((3 * width, lanes), state.dtype)
+        from_output, carried, to_cell = from_output.reshape(states.shape), np.zeros_like(state), np.zeros_like(cell)
+        to_embedded, to_sums = np.empty_like(states[:-1]), np.empty((4 * width, lanes), state.dtype)
+        to_reset, to_update, to_proposal, to_recalled = to_sums.reshape(4, width, lanes)
         for step in reversed(range(steps)):
-            before, reset, update, recalled, proposal, kept = history[step]
+            seen, reset, update, proposal, recalled, kept = history[step]
             carried += from_output[:-1, step]
-            renewed = carried * (1 - update)
-            to_proposal = renewed * (1 - proposal * proposal)
-            to_recalled = to_proposal * reset
-            np.concatenate([to_recalled * recalled * (1 - reset), renewed * kept, to_proposal], out=to_gates)
-            slopes["entry"] += to_gates @ embedded[:, step].T
-            slopes["gate_bias"] += to_gates.sum(axis=1, keepdims=True)
-            to_embedded[:, step] = weights["entry"].T @ to_gates
-            to_gates[2 * width :] = to_recalled
-            slopes["recurrent"] += to_gates @ before.T
-            carried = (carried * update + weights["recurrent"].T @ to_gates) * goes_on[step]
-        used = np.maximum(inputs.ravel(), 0)
+            passed = carried * update
+            renewed = np.subtract(carried, passed, out=carried)
+            np.multiply(renewed, kept, out=to_update)
+            np.multiply(renewed, 1 - proposal * proposal, out=to_proposal)
+            np.multiply(to_proposal, reset, out=to_recalled)
+            np.multiply(to_proposal - to_recalled, recalled, out=to_reset)
+            to_cell += to_sums @ seen.T
+            to_embedded[:, step], carried = (cell[:, :-1].T @ to_sums).reshape(2, width, lanes)
+            carried += passed
+            carried *= goes_on[step]
+
+        slopes["entry"][:], slopes["gate_bias"][:] = to_cell[: 3 * width, :width], to_cell[: 3 * width, -1:]
+        slopes["recurrent"][:] = np.delete(to_cell[:, width:-1], slice(2 * width, 3 * width), axis=0)
+        used = used.astype(np.intp, "C").ravel()
         for row, pulls in zip(slopes["embeddings"], to_embedded):
             row += np.bincount(used, pulls.ravel(), len(row))
         return -float(log_chances.sum()), gradient, state
@@ -160,3 +156,36 @@ class GatedNetwork:
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return log_chances[back], to_states.take(back, axis=1, mode="clip") if slopes else None
+
+
+def _cell_matrix(weights: dict) -> np.ndarray:
+    """All weights of the recurrent unit, so that a step takes a single product.
+
+    Its columns are the embedding, the state and a bias. Its rows give the sums for the reset gate, the update gate,
+    and what the embedding and the state each add to the proposal.
+    """
+    width = weights["entry"].shape[1]
+    cell = np.zeros((4 * width, 2 * width + 1), weights["entry"].dtype)
+    cell[: 3 * width, :width], cell[: 3 * width, -1:] = weights["entry"], weights["gate_bias"]
+    cell[: 2 * width, width:-1], cell[3 * width :, width:-1] = np.split(weights["recurrent"], [2 * width])
+    return cell
+
+
+def _cell_inputs(weights: dict, symbols: np.ndarray) -> np.ndarray:
+    """For each symbol its embedding, room for the state, and a 1."""
+    width = len(weights["embeddings"])
+    seen = np.empty((2 * width + 1, len(symbols)), weights["embeddings"].dtype)
+    weights["embeddings"].take(symbols, axis=1, out=seen[:width], mode="clip")
+    seen[-1] = 1
+    return seen
+
+
+def _advance(sums: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """One step of the gated recurrent unit: the next state, and what backpropagation needs. Overwrites ``sums``."""
+    gates, (reset, update, proposal, recalled) = sums[: 2 * len(state)], sums.reshape(4, *state.shape)
+    sigmoid(gates, out=gates)
+    recalled *= reset
+    proposal += recalled
+    kept = state - np.tanh(proposal, out=proposal)
+    kept *= update
+    return proposal + kept, (reset, update, proposal, recalled, kept)

@@ -3,9 +3,10 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from filmlake.llm import recurrent
+from filmlake.llm import language_model, recurrent
 from filmlake.llm.arrays import offsets_of
 from filmlake.llm.language_model import ModelSettings, train_language_model
 from filmlake.llm.queries import document_likelihoods
@@ -61,6 +62,16 @@ def test_the_factored_probabilities_add_up_to_one(network):
     assert sum(chance([4, 2, symbol]) for symbol in range(12)) == pytest.approx(chance([4, 2]))
 
 
+def test_long_texts_are_gathered_in_bounded_slices_and_no_row_is_lost(monkeypatch):
+    monkeypatch.setattr(language_model, "_SLICE_BYTES", 50_000)
+    texts = [None, "", *["short " * 900] * 8, "long " * 2_000] * 12 + ["huge " * 20_000]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    parts = list(language_model._long_texts_together([batch[:30], batch[30:]]))
+    assert pa.Table.from_batches(parts).sort_by("doc_id") == pa.table(batch)
+    assert [len(part) for part in parts if "long " * 2_000 in part["text"].to_pylist()] == [4, 4, 4]
+    assert all(part.nbytes <= 50_000 or len(part) == 1 for part in parts)
+
+
 def test_the_model_learns_what_a_distant_word_predicts(spark):
     texts = ["red and so on then apple", "blue and so on then sky"]
     model = train_language_model(documents(spark, enumerate(texts * 3000)))
