@@ -1,10 +1,13 @@
 """The operators with their usual parameters, applied to the whole tables of a corpus folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm.decontamination import flag_contaminated
 from filmlake.llm.embedding_dedup import embedding_classes
+from filmlake.llm.exact_dedup import mark_duplicates, single_spaced
 from filmlake.llm.language import train_language_identifier
 from filmlake.llm.language_model import train_language_model
 from filmlake.llm.piece_sampling import sample_pieces
@@ -13,7 +16,18 @@ from filmlake.llm.tables import read_corpus_table
 from filmlake.llm.token_counts import count_tokens, outline
 from filmlake.llm.token_shards import write_shards
 from filmlake.llm.toxicity import THRESHOLD, train_toxicity_model
-from filmlake.workspace import fresh_path
+from filmlake.llm.vector_codes import compress_vectors
+from filmlake.llm.vectors import is_finite, on_grid
+from filmlake.llm.whitening import fit_whitening
+from filmlake.operators.joins import join_skewed
+from filmlake.workspace import Scratch, fresh_path
+
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(plain) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS plain FROM documents)
+WINDOW same AS (PARTITION BY plain)
+"""
 
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +86,62 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four leading whitened coordinates, fitted on the distinct vectors in steps of 1/256.
+
+    ``deviation`` is the exact squared distance from their mean, times their number ``n`` squared. It is null where
+    that does not fit 64 bits.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    points = usable.select("vec_id", on_grid("embedding", 256).alias("embedding"))
+    with Scratch(spark) as scratch:
+        distinct = scratch.save(points.select("embedding").distinct())
+        whitening = fit_whitening(distinct, components=4)
+        identity_error, deviation = whitening.identity_error(distinct), _scaled_deviation(distinct, whitening.count)
+    shares = F.lit((whitening.variances / whitening.total_variance).tolist()).cast("array<double>")
+    measured = whitening.transform(points).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for white space, and whether it is the one to keep."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    digested = docs.select("doc_id", "text", F.sha2(single_spaced("text"), 256).alias("text_sha256"))
+    return mark_duplicates(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code of eight entries, what the code loses, and that loss summed over the vector's label."""
+    codes = compress_vectors(read_corpus_table(spark, data_dir, "embeddings"), keep=["vec_id", "label"])
+    # Inside a struct, a null label joins like any other.
+    rows = codes.rows.withColumn("label", F.struct("label"))
+    totals = rows.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = F.lit(hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest())
+    return join_skewed(rows, totals, "label", ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256")
+    )
+
+
+def _scaled_deviation(points: DataFrame, count: int) -> Column:
+    """The squared distance of ``count`` times an integer ``embedding`` from the sum of all the points."""
+    totals = points.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(totals.collect())]).cast("array<long>")
+
+    def gap(component: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(component, F.lit(0)), F.lit(count)), total)
+
+    gaps = F.zip_with("embedding", sums, gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, one: F.try_add(total, F.try_multiply(one, one)))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of the id puts a document into the given fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
