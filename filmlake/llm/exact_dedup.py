@@ -6,7 +6,7 @@
    the least and the greatest seen so far, so a task sends two chunks however many copies it holds.
 3. Where those two differ, fingerprints have collided, and the texts are told apart by the chunks that they have there.
 
-So a verdict never rests on a fingerprint alone.
+So a verdict never rests on a fingerprint alone. The lists of duplicates grow with the corpus and are joined by merging.
 """
 
 from collections.abc import Callable
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from filmlake.llm.arrays import owners, ranges
 from filmlake.llm.features import flat_bytes
 from filmlake.llm.polynomial import Polynomial
-from filmlake.llm.tasks import Batches, map_batches, slices
+from filmlake.llm.tasks import Batches, map_batches, slices, unused_name
 from filmlake.operators.joins import join_skewed
 from filmlake.workspace import Scratch, materialize
 
+# The sieve that spares unique texts the shuffle is broadcast, and so has at most this many words of 64 bits.
+_MAX_SIEVE_WORDS = 1 << 21
+
 
 def single_spaced(text: Column | str) -> Column:
     """The text with every run of ASCII white space as one space. A null text is empty."""
@@ -52,8 +55,8 @@ def mark_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFra
     kept only if its group has no other id. An empty table gives no row, and other columns pass through.
     """
     # Ids may be null or repeated, so a checksum tells apart the different texts under one id.
-    row = F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("row")
-    texts = docs.select(row, "text")
+    row = F.struct("doc_id", F.xxhash64("text").alias("checksum"))
+    texts = docs.select(row.alias("row"), "text")
     with Scratch(docs.sparkSession) as scratch:
         prints = scratch.save(_fingerprints(texts, sameness))
         shared = scratch.save(prints.groupBy("key").agg(F.sum("copies").alias("n")).where("n > 1").select("key"))
@@ -64,10 +67,11 @@ def mark_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFra
         groups = scratch.save(members.groupBy("key").agg(verdict))
         verdicts = materialize(join_skewed(members, groups, "key", ["row"]).select("row", "verdict"))
 
-    keep_id = F.coalesce(verdicts.verdict.keep_id, docs.doc_id)
-    group_size = F.coalesce(verdicts.verdict.group_size, F.lit(1))
-    marks = {"keep_id": keep_id, "group_size": group_size, "kept": keep_id.eqNullSafe(docs.doc_id)}
-    return docs.join(verdicts, row == verdicts.row, "left").withColumns(marks).drop(verdicts.row, verdicts.verdict)
+    own_row, verdict = (unused_name(docs, name) for name in verdicts.columns)
+    joined = docs.withColumn(own_row, row).join(verdicts.toDF(own_row, verdict).hint("merge"), own_row, "left")
+    keep_id, group_size = F.coalesce(f"{verdict}.keep_id", "doc_id"), F.coalesce(f"{verdict}.group_size", F.lit(1))
+    marks = {"keep_id": keep_id, "group_size": group_size, "kept": keep_id.eqNullSafe(F.col("doc_id"))}
+    return joined.withColumns(marks).drop(own_row, verdict)
 
 
 def drop_exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> DataFrame:
@@ -94,7 +98,7 @@ def _confirmed(texts: DataFrame, suspects: DataFrame, sameness: Sameness, scratc
     """The suspects, with keys that are equal exactly if the texts are."""
 
     def chunks_of(rows: DataFrame) -> DataFrame:
-        chunks = _chunks(texts.join(rows.select("row", "key"), "row"), sameness)
+        chunks = _chunks(_sifted(texts, rows).join(rows.select("row", "key").hint("merge"), "row"), sameness)
         return chunks.select("row", F.struct("key", "offset").alias("place"), "text")
 
     extremes = chunks_of(suspects).groupBy("place").agg((F.min("text") != F.max("text")).alias("differ"))
@@ -112,6 +116,15 @@ def _confirmed(texts: DataFrame, suspects: DataFrame, sameness: Sameness, scratc
     return scratch.save(told_apart.select("row", F.struct("key", "variant").alias("key"), "copies"))
 
 
+def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of all wanted rows, and of few others, picked without a shuffle by a bitmap of the rows' hashes."""
+    code = F.xxhash64("row")
+    word = F.pmod(F.shiftright(code, 6), F.lit(min(1 + wanted.count(), _MAX_SIEVE_WORDS))).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    return texts.select("*", word).join(sieve, "word").where(bit.bitwiseAND(F.col("bits")) != 0).drop("word", "bits")
+
+
 def _normalised(texts: DataFrame, sameness: Sameness) -> DataFrame:
     return texts.withColumn("text", sameness.normalise(F.col("text")).cast("binary"))
 

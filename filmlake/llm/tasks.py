@@ -82,6 +82,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a passing column that clashes with none of the rows' own."""
+    return unused_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
+
+
 def column_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to slices of its one argument.
 
