@@ -56,9 +56,9 @@ def _run_folder(spark: SparkSession, shared: str) -> str:
 class OwnFolder(Location):
     """A folder that this run named and made itself."""
 
-    def fill(self, rows: DataFrame) -> DataFrame:
+    def fill(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         try:
-            rows.write.parquet(self.path)
+            rows.write.parquet(self.path, partitionBy=partition_by)
         except Exception:
             self.remove()
             raise
@@ -90,10 +90,10 @@ class Scratch:
         while self._folders:
             self._folders.popitem()[1].remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read from the shared folder."""
+    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` now and return them as read from the shared folder, if wanted from a folder per value."""
         folder = OwnFolder(self._spark, fresh_path(self._spark, "scratch"))
-        saved = folder.fill(rows)
+        saved = folder.fill(rows, partition_by)
         self._folders[saved] = folder
         return saved
 
