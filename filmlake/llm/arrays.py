@@ -66,6 +66,15 @@ def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     return result
 
 
+def principal_coordinates(vectors: np.ndarray, steps: int = 8) -> np.ndarray:
+    """Where each vector lies along the direction in which they differ most, found by power iteration."""
+    centred = vectors - vectors.mean(axis=0)
+    coordinates = centred @ centred[np.vecdot(centred, centred).argmax()]
+    for _ in range(steps):
+        coordinates = centred @ (coordinates / (np.abs(coordinates).max() or 1) @ centred)
+    return coordinates
+
+
 def unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Add links to a forest in place. Before and after, ``leaders`` holds the lowest node of each node's tree."""
     while True:

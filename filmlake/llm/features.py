@@ -12,9 +12,25 @@ from filmlake.llm.arrays import offsets_of, ranges, run_offsets, scramble
 
 SPARSE_ROW = "columns array<int>, values array<float>"
 
-# Kana and ideographs, which are written without spaces. Each counts as a word.
-_UNSPACED = range(0x3040, 0xA000)
+# The first and last code points of the scripts that are written without spaces. Each character counts as a word.
+_UNSPACED = {
+    "Thai and Lao": (0x0E00, 0x0EFF),
+    "Myanmar": (0x1000, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "Tai scripts": (0x1950, 0x1AAF),
+    "Balinese": (0x1B00, 0x1B7F),
+    "Kana, ideographs and Yi": (0x2E80, 0xA4CF),
+    "Javanese to Tai Viet": (0xA980, 0xAADF),
+    "Compatibility ideographs": (0xF900, 0xFAFF),
+    "Half-width kana": (0xFF66, 0xFF9F),
+    "Tangut to Nushu": (0x16FE0, 0x1B2FF),
+    "Ideographic planes": (0x20000, 0x3FFFF),
+}
+# Unicode's first four planes hold all its letters.
+_LETTER_PLANES_END = 0x40000
 _HASH_BASE = 0x100000001B3
+_CACHED_POWERS = 1 << 20
+_SIEVE_SIZE = 1 << 16
 
 
 def byte_strings(texts: pa.Array) -> list[bytes]:
@@ -36,6 +52,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``data``, cut at ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values, mask=is_null)
 
@@ -70,17 +92,6 @@ class SparseRows(NamedTuple):
         distinct = (keys & kind((1 << bits) - 1)).astype(np.int32)
         return cls(distinct, np.diff(runs).astype(np.float32), np.searchsorted(keys, first_keys))
 
-    @classmethod
-    def from_arrow(cls, rows: pa.ChunkedArray) -> "SparseRows":
-        columns, values = rows.combine_chunks().flatten()
-        offsets = offsets_of(columns.value_lengths().to_numpy())
-        return cls(columns.flatten().to_numpy(), values.flatten().to_numpy(), offsets)
-
-    @classmethod
-    def stacked(cls, blocks: list["SparseRows"]) -> "SparseRows":
-        columns, values, sizes = map(np.concatenate, zip(*((*block[:2], block.sizes) for block in blocks)))
-        return cls(columns, values, offsets_of(sizes))
-
     def to_arrow(self) -> pa.Array:
         """The rows as a column of the type ``SPARSE_ROW``."""
         lists = [list_array(entries, self.offsets) for entries in (self.columns, self.values)]
@@ -95,19 +106,45 @@ class SparseRows(NamedTuple):
         entries = ranges(self.offsets[rows], sizes)
         return SparseRows(self.columns[entries], self.values[entries], offsets_of(sizes))
 
+    def among(self, columns: np.ndarray) -> "SparseRows":
+        """Only the entries in the given distinct ``columns``, which are renumbered by their place in that list."""
+        order, sieve = np.argsort(columns), np.zeros(_SIEVE_SIZE, bool)
+        sieve[columns & _SIEVE_SIZE - 1] = True
+        entries = np.flatnonzero(sieve.take(self.columns & _SIEVE_SIZE - 1))
+        places = order.take(np.searchsorted(columns[order], self.columns[entries]), mode="clip")
+        is_wanted = columns[places] == self.columns[entries]
+        entries = entries[is_wanted]
+        return SparseRows(places[is_wanted], self.values[entries], np.searchsorted(entries, self.offsets))
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of an array of unsigned numbers, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse_powers = _hash_powers(max(len(values) + 1, _CACHED_POWERS))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.multiply(values, powers[: len(values)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+
 
 class Letters:
-    """Texts as one array of lower-case code points, with 0 for whatever is no letter, mark or digit."""
+    """Texts as one array of lower-case code points, with 0 for whatever is no letter, mark or digit.
+
+    The characters of scripts without spaces are negated.
+    """
 
     def __init__(self, texts: pa.Array):
         parts = strings(texts)
         points = np.frombuffer(f" {' '.join(parts)} ".encode("utf-32-le"), "<u4")
-        self._codes = _lower_case_table().take(points, mode="clip")
+        self._codes = _letter_table().take(points, mode="clip")
         self._offsets = offsets_of(np.array([len(part) + 1 for part in parts], np.int64))
 
     def trigrams(self, bits: int) -> SparseRows:
         """Counts of hashed trigrams. Each letter gives one, with the edge of its word standing in for a neighbour."""
-        codes = self._codes
+        codes = self._codes.view(np.uint32)
         hashes = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77)
         hashes ^= hashes >> np.uint32(15)
         hashes += codes[2:]
@@ -120,23 +157,21 @@ class Letters:
 
         The first column is for the whole word, the others for its beginnings of the given lengths.
         """
-        codes = self._codes
-        is_letter = codes > 0
-        joins = is_letter & ((codes < _UNSPACED.start) | (codes >= _UNSPACED.stop))
+        is_letter, joins = self._codes != 0, self._codes > 0
         is_edge = ~(joins[1:] & joins[:-1])
-        before, last = np.flatnonzero(is_edge & is_letter[1:]), np.flatnonzero(is_edge & is_letter[:-1])
-        powers, inverse_powers = _hash_powers(max(len(codes), 1 << 20))
-        sums = codes * powers[: len(codes)]
-        np.cumsum(sums, out=sums)
-        ends = [last, *(np.minimum(last, before + length) for length in stem_lengths)]
-        hashes = [scramble((sums[end] - sums[before]) * inverse_powers[before]) for end in ends]
-        return np.stack(hashes, axis=1), np.searchsorted(before, self._offsets)
+        starts, last = np.flatnonzero(is_edge & is_letter[1:]), np.flatnonzero(is_edge & is_letter[:-1])
+        spans = SpanHashes(self._codes[1:].view(np.uint32))
+        ends = [last, *(np.minimum(last, starts + length) for length in stem_lengths)]
+        return np.stack([spans.of(starts, end) for end in ends], axis=1), np.searchsorted(starts, self._offsets)
 
 
 @lru_cache(maxsize=1)
-def _lower_case_table() -> np.ndarray:
-    characters = map(chr, range(0x20000))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], np.uint32)
+def _letter_table() -> np.ndarray:
+    characters = map(chr, range(_LETTER_PLANES_END))
+    table = np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in characters], np.int32)
+    for first, last in _UNSPACED.values():
+        table[first : last + 1] *= -1
+    return table
 
 
 @lru_cache(maxsize=1)
