@@ -1,8 +1,10 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
 1. Corpus and benchmark are cut into passages, which a randomised SVD maps to a latent space.
-2. Every passage of every document is compared by cosine with the benchmark's passages, a block of them at a time.
-3. Each candidate is checked word by word: by the longest common subsequence, and by whether the item's answer follows.
+2. Every passage of every document is looked up by cosine in an index of the benchmark's passages.
+3. Candidates are rejected in bulk if they share too few words, which bounds their common subsequence.
+4. The rest are checked word by word: by the longest common subsequence, and by whether the item's answer follows.
+5. An exact check adds any verbatim copy that retrieval has not seen, as happens with items of a few words.
 
 The corpus is scanned but never shuffled.
 """
@@ -13,56 +15,66 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.features import Letters
+from filmlake.llm.latent_index import LatentIndex
 from filmlake.llm.latent_space import LatentSpace, Passages, fit_latent_space
 from filmlake.llm.tasks import column_function
+from filmlake.llm.word_matching import Phrases, common_subsequence_length, holds_run, overlap_bounds
 from filmlake.operators.frames import union_all
 from filmlake.workspace import materialize
 
 _LEAKS = "array<struct<item_id: long, overlap: double, cosine: double, has_answer: boolean>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "cosine": pa.float64(), "has_answer": pa.bool_()})
-_COSINES_PER_STEP = 1 << 18
+_PAIRS_PER_STEP = 1 << 9
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak. Case and punctuation never matter.
+    """What counts as a leak. Case and punctuation never matter, and a script without spaces has a word per character.
 
-    A document's passage is a candidate if its latent cosine with a benchmark passage is ``min_cosine``, and it has
-    ``min_projection`` of that passage's length in its direction; the cosine of a passage that the space hardly sees
-    is noise. It is a leak if it holds ``min_overlap`` of the benchmark passage's words in their order, or
-    ``min_overlap_with_answer`` of them with the item's answer nearby, or quotes ``quote_words`` of them in a row.
-    Fewer than ``min_words`` never count. An item without an answer is taken to end in it: its last ``answer_words``.
+    A passage leaks if it holds ``min_overlap`` of a benchmark passage's words in their order, or
+    ``min_overlap_with_answer`` of them with the item's answer nearby, or quotes ``quote_words`` in a row. Such a
+    partial match needs ``min_words``. An item without an answer is taken to end in it: its last ``answer_words``.
 
-    The benchmark is broadcast in blocks of about ``block_bytes`` of text, each taking one scan of the corpus.
+    A verbatim copy of a whole item always leaks, however short. But an item of fewer than ``phrase_words`` would occur
+    in clean texts by chance, so it must be the whole document.
+
+    Two passages are compared if their latent cosine is ``min_cosine`` and the document's has ``min_projection`` of the
+    benchmark's length in its direction. The index tests ``cell_size`` benchmark passages with one product; cells of 1
+    make it exact. The benchmark is broadcast in blocks of about ``block_bytes`` of text, each taking one scan.
     """
 
-    passage_words: int = 32
-    rank: int = 128
-    min_cosine: float = 0.3
-    min_projection: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.55
     quote_words: int = 13
     min_words: int = 6
     answer_words: int = 3
-    block_bytes: int = 2 << 20
+    phrase_words: int = 3
+    passage_words: int = 32
+    rank: int = 128
+    min_cosine: float = 0.3
+    min_projection: float = 0.28
+    cell_size: int = 16
+    block_bytes: int = 8 << 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per document and item that it holds: ``doc_id``, ``item_id`` and the evidence of the best passage.
 
-    That is its ``overlap`` (the common subsequence as a share of the benchmark passage), its ``cosine``, and whether
-    the document ``has_answer``. ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``.
+    That is its ``overlap`` (the common subsequence as a share of the benchmark passage), its ``cosine``, which is null
+    if only the exact check found the item, and whether the document ``has_answer``. ``benchmark`` has ``item_id``,
+    ``text`` and optionally ``answer``.
 
-    Null and empty texts, on either side, match nothing. Repeated items count once, and repeated documents each.
-    Other columns are ignored.
+    Texts of any length are searched whole. Those that are null or have no word, on either side, match nothing, and an
+    empty table gives no row. Repeated items count once, and repeated documents each. Other columns are ignored.
     """
-    blocks = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leaks_by_block(docs, benchmark, rules))
-    return union_all([materialize(found.select("doc_id", F.inline("leaks"))) for found in blocks])
+    blocks = _Benchmark(docs, benchmark, rules)
+    return union_all([blocks.scan(block, F.col("doc_id")) for block in range(len(blocks))])
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -81,93 +93,108 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    clean = docs
-    for block, leaks in enumerate(_leaks_by_block(docs, benchmark, rules)):
-        # Writing the survivors between blocks keeps any task from holding more than one block.
-        clean = (materialize(clean) if block else clean).where(F.size(leaks) == 0)
-    return clean
-
-
-def common_subsequence_length(pattern: list, words: list) -> int:
-    """The length of the longest common subsequence, with a row of the usual table kept in the bits of one integer."""
-    places: dict = {}
-    for place, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << place
-    row = full = (1 << len(pattern)) - 1
-    for matches in filter(None, map(places.get, words)):
-        taken = row & matches
-        row = ((row + taken) | (row - taken)) & full
-    return len(pattern) - row.bit_count()
-
-
-def _leaks_by_block(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
-    """For each block of the benchmark, a column with the leaks of ``text``."""
-    spark = docs.sparkSession
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
-    space = fit_latent_space([docs, items], rules.passage_words, rules.rank)
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
-    n_blocks = math.ceil((size or 1) / rules.block_bytes)
-    for block in range(n_blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct()
-        index = spark.sparkContext.broadcast(_BenchmarkBlock(own.toArrow(), space, rules))
-        yield column_function(spark, lambda texts, index=index: index.value.leaks(texts), _LEAKS)("text")
-
-
-class _BenchmarkBlock:
-    """Some benchmark items, with their passages in the latent space."""
+    """The rows, with all their columns, in which :func:`find_leaks` finds nothing.
+
+    The first block of the benchmark is a plain filter. Of further blocks only the leaking ids are written down.
+    """
+    blocks, row = _Benchmark(docs, benchmark, rules), F.struct("doc_id", F.xxhash64("text"))
+    clean = docs.where(F.size(_leaks_of_text(docs, blocks.broadcast(0))) == 0)
+    if len(blocks) == 1:
+        return clean
+    leaks = union_all([blocks.scan(block, row.alias("row")) for block in range(1, len(blocks))])
+    return clean.join(leaks, row == leaks.row, "left_anti")
+
+
+class _Benchmark:
+    """The items in blocks of a bounded size, and the latent space that they share with the corpus."""
+
+    def __init__(self, docs: DataFrame, benchmark: DataFrame, rules: LeakRules):
+        answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+        self._items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
+        self._docs, self._rules = docs, rules
+        self._space = fit_latent_space([docs, self._items], rules.passage_words, rules.rank)
+        self._bytes = self._items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0]
+
+    def __len__(self) -> int:
+        return math.ceil((self._bytes or 1) / self._rules.block_bytes)
+
+    def broadcast(self, block: int) -> Broadcast:
+        items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(len(self))) == block).distinct()
+        return items.sparkSession.sparkContext.broadcast(BenchmarkBlock(items.toArrow(), self._space, self._rules))
+
+    def scan(self, block: int, key: Column) -> DataFrame:
+        """Write down the leaks of one block, each with its document's ``key``, and release the block."""
+        shared = self.broadcast(block)
+        try:
+            return materialize(self._docs.select(key, F.inline(_leaks_of_text(self._docs, shared))))
+        finally:
+            shared.destroy()
+
+
+def _leaks_of_text(docs: DataFrame, block: Broadcast) -> Column:
+    return column_function(docs.sparkSession, lambda texts: block.value.leaks(texts), _LEAKS)("text")
+
+
+class BenchmarkBlock:
+    """Some rows of ``item_id, text, answer``, with an index of their passages in the latent space."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
-        self._space, self._rules, self._item_ids = space, rules, items["item_id"].to_pylist()
-        self._passages = Passages(items["text"].combine_chunks(), rules.passage_words, max(1, rules.passage_words // 4))
-        vectors = space.embed(self._passages)
-        self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
-        # A product with these columns is the share of each benchmark passage that a vector holds.
-        self._probes = np.ascontiguousarray(vectors.T / self._lengths**2) * (self._passages.size >= rules.min_words)
-
-        given, offsets = Letters(items["answer"].combine_chunks()).word_hashes()
-        texts = np.split(self._passages.words, self._passages.text_offsets[1:-1])
-        answers = np.split(given[:, 0], offsets[1:-1])
-        self._answers = [answer if len(answer) else text[-rules.answer_words :] for answer, text in zip(answers, texts)]
+        items = items.sort_by([(name, "ascending") for name in items.column_names])
+        own = Passages(items["text"].combine_chunks(), rules.passage_words, max(1, rules.passage_words // 4))
+        self._passages, self._rules, self._item_ids = own, rules, items["item_id"].to_pylist()
+        self._margin = max(1, rules.passage_words // 2)
+        # A word that no item has cannot add to an overlap, and would only blur a document's vector.
+        self._space = space.restricted_to(own.terms)
+        self._index = LatentIndex(space.embed(own) * (own.size >= rules.min_words)[:, None], rules.cell_size)
+        self._verbatim = Phrases(own.words, own.text_offsets, rules.phrase_words)
+        self._given_answers = Letters(items["answer"].combine_chunks()).word_hashes()
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        rules, own = self._rules, self._passages
-        margin = max(1, rules.passage_words // 2)
-        passages, best = Passages(texts, rules.passage_words, margin), [{} for _ in texts]
-        for passage, source, cosine in self._candidates(passages):
-            text, item = passages.text[passage], own.text[source]
-            words = passages.words[passages.text_offsets[text] : passages.text_offsets[text + 1]]
-            start = passages.first[passage] - passages.text_offsets[text]
-            region = words[max(0, start - margin) : start + rules.passage_words + margin]
-            pattern = own.words[own.first[source] :][: own.size[source]]
-            shared = common_subsequence_length(pattern.tolist(), region.tolist())
-            overlap = shared / len(pattern)
-            is_plain = overlap >= rules.min_overlap or (shared >= rules.quote_words and self._quotes(pattern, region))
-            if shared >= rules.min_words and (is_plain or overlap >= rules.min_overlap_with_answer):
-                has_answer = self._is_answered(item, words, start)
-                if is_plain or has_answer:
-                    best[text][item] = max(best[text].get(item, ()), (overlap, cosine, has_answer))
+        """For each text the list of the items that it holds, with their evidence."""
+        passages, best = Passages(texts, self._rules.passage_words, self._margin), [{} for _ in texts]
+        for passage, source, cosine in self.candidates(passages):
+            text, item = passages.text[passage], self._passages.text[source]
+            if evidence := self.check(passages, passage, source):
+                best[text][item] = max(best[text].get(item, ()), (evidence[0], cosine, evidence[1]))
+        for text, item, start in self._verbatim.find(passages.words, passages.text_offsets):
+            if item not in best[text]:
+                best[text][item] = 1.0, None, self._is_answered(item, passages, text, start)
         found = [[(self._item_ids[item], *evidence) for item, evidence in items.items()] for items in best]
         return pa.array(found, pa.list_(_LEAK))
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs of a document's passage and a benchmark passage that are close, with their cosine."""
-        vectors, n_sources = self._space.embed(passages), max(1, len(self._passages))
-        step = max(64, _COSINES_PER_STEP // n_sources)
-        for start in range(0, len(vectors), step):
-            shares = vectors[start : start + step] @ self._probes
-            rows, sources = np.divmod(np.flatnonzero(shares >= self._rules.min_projection), n_sources)
-            cosines = shares[rows, sources] * self._lengths[sources] / np.linalg.norm(vectors[start + rows], axis=1)
-            close = cosines >= self._rules.min_cosine
-            yield from zip((start + rows[close]).tolist(), sources[close].tolist(), cosines[close].clip(0, 1).tolist())
-
-    def _quotes(self, pattern: np.ndarray, region: np.ndarray) -> bool:
-        runs = np.lib.stride_tricks.sliding_window_view(pattern, self._rules.quote_words)
-        return any(run.tobytes() in region.tobytes() for run in runs)
-
-    def _is_answered(self, item: int, words: np.ndarray, start: int) -> bool:
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+        """The close pairs of a document's and a benchmark's passage that share enough words, with their cosine."""
+        rules, own, length = self._rules, self._passages, self._rules.passage_words
+        patterns = sliding_window_view(np.pad(own.words, (0, length)), length)
+        regions = sliding_window_view(np.pad(passages.words, (self._margin, 2 * length)), length + 2 * self._margin)
+        vectors, lowest = self._space.embed(passages), min(rules.min_overlap, rules.min_overlap_with_answer)
+        for close in self._index.search(vectors, rules.min_cosine, rules.min_projection):
+            for start in range(0, len(close[0]), _PAIRS_PER_STEP):
+                rows, sources, cosines = (values[start : start + _PAIRS_PER_STEP] for values in close)
+                sizes = own.size[sources]
+                shared, run = overlap_bounds(patterns[own.first[sources]], sizes, regions[passages.first[rows]])
+                may_leak = (shared >= rules.min_words) & ((shared / sizes >= lowest) | (run >= rules.quote_words))
+                yield from zip(*(values[may_leak].tolist() for values in (rows, sources, cosines)))
+
+    def check(self, passages: Passages, passage: int, source: int) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is near, if the words around a passage leak a benchmark passage."""
+        rules, own, text, start = self._rules, self._passages, passages.text[passage], passages.first[passage]
+        region = passages.words_of(text, start - self._margin, start + rules.passage_words + self._margin)
+        pattern = own.words[own.first[source] :][: own.size[source]]
+        shared = common_subsequence_length(pattern.tolist(), region.tolist())
+        overlap = shared / len(pattern)
+        is_plain = overlap >= rules.min_overlap or holds_run(region, pattern, rules.quote_words)
+        if shared < rules.min_words or not (is_plain or overlap >= rules.min_overlap_with_answer):
+            return None
+        has_answer = self._is_answered(own.text[source], passages, text, start)
+        return (overlap, has_answer) if is_plain or has_answer else None
+
+    def _is_answered(self, item: int, passages: Passages, text: int, start: int) -> bool:
         """Whether the item's answer stands, word for word, within the item's length of a passage."""
-        answer, offsets = self._answers[item], self._passages.text_offsets
-        reach = offsets[item + 1] - offsets[item] + len(answer) + self._rules.passage_words
-        return answer.tobytes() in words[max(0, start - reach) : start + self._rules.passage_words + reach].tobytes()
+        (given, offsets), (first, last) = self._given_answers, self._passages.text_offsets[item : item + 2]
+        answer = given[offsets[item] : offsets[item + 1], 0]
+        if not len(answer):
+            answer = self._passages.words_of(item, last - self._rules.answer_words, last)
+        reach = last - first + len(answer) + self._rules.passage_words
+        nearby = passages.words_of(text, start - reach, start + self._rules.passage_words + reach)
+        return holds_run(nearby, answer, len(answer))

@@ -5,7 +5,7 @@ are added up, so the cost is a few scans of the texts.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from filmlake.llm.features import Letters
 from filmlake.llm.tasks import Batches, release_memory, slices, sum_over_tasks
 
 _TERM_BITS = 20
+_MIN_IDF = 0.1
 _OVERSAMPLING = 8
 _SLICE_BYTES = 1 << 20
 _ENTRIES_PER_STEP = 1024
@@ -53,23 +54,37 @@ class Passages:
     def __len__(self) -> int:
         return len(self.first)
 
+    def words_of(self, text: int, start: int, end: int) -> np.ndarray:
+        """Those of the ``words`` from ``start`` to before ``end`` that belong to the text."""
+        return self.words[max(start, self.text_offsets[text]) : min(end, self.text_offsets[text + 1])]
+
 
 @dataclass(frozen=True)
 class LatentSpace:
     """Inverse frequencies of 2 ** 20 hashed terms, and the leading right singular vectors as columns of ``basis``.
 
     Several terms share each row of the basis. Their inverse frequencies carry a sign, so that collisions cancel out.
+    Coordinates are divided by the ``singular_values``, or the few directions of the commonest words would make all
+    passages look alike.
     """
 
     passage_words: int
     signed_idf: np.ndarray
     basis: np.ndarray
+    singular_values: np.ndarray | float = 1.0
 
     def weights(self, passages: Passages) -> np.ndarray:
         return np.sqrt(passages.frequencies) * self.signed_idf[passages.terms]
 
     def embed(self, passages: Passages) -> np.ndarray:
-        return _weighted_rows(self.basis, passages.terms % len(self.basis), self.weights(passages))
+        columns = passages.terms % len(self.basis)
+        return _weighted_rows(self.basis, columns, self.weights(passages)) / self.singular_values
+
+    def restricted_to(self, terms: np.ndarray) -> "LatentSpace":
+        """The same space, blind to all other terms."""
+        signed_idf = np.zeros_like(self.signed_idf)
+        signed_idf[terms] = self.signed_idf[terms]
+        return replace(self, signed_idf=signed_idf)
 
 
 def fit_latent_space(
@@ -93,8 +108,8 @@ def fit_latent_space(
         product = sum(_gram_product(texts, trial) / max(size, 1) for texts, size in zip(collections, sizes))
     values, vectors = np.linalg.eigh(trial.basis.T @ product)
     present = values > max(1e-6 * values[-1], 0)
-    basis = np.linalg.svd(product @ (vectors[:, present] / np.sqrt(values[present])), full_matrices=False)[0]
-    return LatentSpace(passage_words, signed_idf, basis[:, :rank].astype(np.float32, "C"))
+    basis, singular, _ = np.linalg.svd(product @ (vectors[:, present] / np.sqrt(values[present])), full_matrices=False)
+    return LatentSpace(passage_words, signed_idf, basis[:, :rank].astype(np.float32, "C"), np.float32(singular[:rank]))
 
 
 def _tiled(batches: Batches, length: int) -> Iterator[Passages]:
@@ -106,7 +121,7 @@ def _inverse_frequencies(collections: Sequence[DataFrame], length: int) -> tuple
     counts = [_passage_counts(texts, length).astype(np.float32) for texts in collections]
     total = sum(counts)
     signs = 2 * np.random.default_rng(1).integers(0, 2, len(total), np.int8) - 1
-    return (1 + np.log((1 + total[0]) / (1 + total))) * signs, [float(count[0]) for count in counts]
+    return (_MIN_IDF + np.log((1 + total[0]) / (1 + total))) * signs, [float(count[0]) for count in counts]
 
 
 def _passage_counts(texts: DataFrame, length: int) -> np.ndarray:

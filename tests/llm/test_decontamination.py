@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -7,15 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filmlake.llm.decontamination import (
-    LeakRules,
-    common_subsequence_length,
-    drop_contaminated,
-    find_leaks,
-    flag_contaminated,
-)
+from filmlake.llm.decontamination import BenchmarkBlock, LeakRules, drop_contaminated, find_leaks, flag_contaminated
+from filmlake.llm.latent_index import LatentIndex
 from filmlake.llm.latent_space import Passages, fit_latent_space
 from filmlake.llm.queries import benchmark_contamination
+from filmlake.llm.word_matching import Phrases, common_subsequence_length, holds_run, overlap_bounds
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, frame, in_any_order, prose
 
@@ -38,6 +35,75 @@ def test_the_bit_parallel_subsequence_matches_the_table(pattern, words):
     assert common_subsequence_length(pattern, words) == row[-1]
 
 
+WORDS = st.lists(st.sampled_from([1, 2, 3, 1025, 2**63 + 2]), min_size=1, max_size=9).map(np.uint64)
+
+
+@settings(database=None, deadline=None)
+@given(WORDS, WORDS)
+def test_the_bounds_never_reject_a_real_overlap(pattern, region):
+    (shared,), (run,) = overlap_bounds(pattern[None], np.array([len(pattern)]), region[None])
+    assert shared >= common_subsequence_length(pattern.tolist(), region.tolist())
+    assert not holds_run(region, pattern, run + 1)
+
+
+@settings(database=None, deadline=None)
+@given(*[st.lists(st.text("ab", max_size=7), max_size=5)] * 2)
+def test_the_exact_check_finds_what_a_substring_search_does(items, texts):
+    own, others = (Passages(pa.array(map(" ".join, side), pa.string()), 32, 32) for side in (items, texts))
+    found = Phrases(own.words, own.text_offsets, min_inside=3).find(others.words, others.text_offsets)
+    pairs = product(enumerate(texts), enumerate(items))
+    expected = [(t, i) for (t, text), (i, item) in pairs if item and (item == text or len(item) >= 3 and item in text)]
+    assert [hit[:2] for hit in found] == expected
+
+
+def test_the_index_finds_nearly_all_close_pairs_and_with_cells_of_one_all():
+    generator = np.random.default_rng(0)
+    stored = generator.normal(size=(2000, 128))
+    queries = np.vstack([0.5 * stored[:500] + 0.6 * generator.normal(size=(500, 128)), np.zeros((1, 128))])
+    products, lengths = queries @ stored.T, np.linalg.norm(stored, axis=1)
+    is_close = (products >= 0.3 * lengths**2) & (products >= 0.5 * lengths * np.linalg.norm(queries, axis=1)[:, None])
+
+    def found(cell_size: int) -> set:
+        return {pair for hits in LatentIndex(stored, cell_size).search(queries, 0.5, 0.3) for pair in zip(*hits[:2])}
+
+    assert found(16) <= found(1) == set(zip(*np.nonzero(is_close)))
+    assert len(found(16)) >= 0.9 * is_close.sum() > 400
+
+
+def test_thousands_of_ordinary_items_give_few_candidates_and_lose_few_leaks(spark, sample_rows):
+    generator = random.Random(0)
+    texts = [text.split() for text in dict.fromkeys(row["text"] for row in sample_rows("documents"))]
+    items = [words[start : start + 30] for words in texts[100:] for start in range(0, len(words) - 30, 60)][:3600]
+    copies = [" ".join(item) for item in generator.sample(items, 100)]
+    planted = [[text, reworded(text, 1), " ".join(text.split()[8:22]), ""][n % 4] for n, text in enumerate(copies)]
+    docs = [" ".join([*words[:40], leak, *words[40:80]]) for words, leak in zip(texts, planted)]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS).select("item_id", "text", "answer")
+    space = fit_latent_space([documents(spark, enumerate([*docs, *map(" ".join, texts[:100])])), benchmark])
+    block, passages = BenchmarkBlock(benchmark.toArrow(), space, LeakRules()), Passages(pa.array(docs), 32, 16)
+
+    # Every pair of passages is checked, unless the whole document lacks the words for it.
+    own, expected = Passages(pa.array(map(" ".join, items)), 32, 8), set()
+    for doc in range(len(docs)):
+        held = np.append(0, np.cumsum(np.isin(own.words, passages.words_of(doc, 0, len(passages.words)))))
+        sources = np.flatnonzero(held[own.first + own.size] - held[own.first] >= np.minimum(13, 0.55 * own.size))
+        pairs = product(np.flatnonzero(passages.text == doc), sources)
+        expected |= {(doc, own.text[source]) for passage, source in pairs if block.check(passages, passage, source)}
+    leaks = enumerate(block.leaks(pa.array(docs)).to_pylist())
+    retrieved = {(doc, leak["item_id"]) for doc, own_leaks in leaks for leak in own_leaks if leak["cosine"]}
+    assert len(items) == 3600 and retrieved <= expected and len(retrieved) >= 0.9 * len(expected) > 60
+    assert len(list(block.candidates(passages))) < 0.001 * len(passages) * len(own)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    thai, rare = "แมวสีดำนอนอยู่บนหลังคาบ้านของใคร", "".join(map(chr, range(0x20000, 0x20028)))
+    items = ["Who wrote Middlemarch? George Eliot", thai, rare, "ｶﾀｶﾅ", "Yes"]
+    inside = [f"{prose(1, 50)} {items[0].upper()} {prose(2, 9)}", f"วันนี้{thai}กันแน่", f"𰀀{rare}𰀁", "ｱｶﾀｶﾅｱ"]
+    clean = ["yes, George Eliot wrote Middlemarch", "Who wrote", "Middlemarch? George Eliot", rare[::-1]]
+    docs = documents(spark, enumerate(items + inside + clean))
+    found = rows_of(find_leaks(docs, frame(spark, enumerate(items), ITEMS)), "doc_id", "item_id", "overlap")
+    assert found == [(doc_id, doc_id % 5, 1) for doc_id in range(9)]
+
+
 def test_the_distributed_svd_finds_the_space_of_a_dense_one(spark):
     texts = [f"{prose(number % 5, 28)} {prose(100 + number, 3)}" for number in range(300)]
     space = fit_latent_space([documents(spark, enumerate(texts))], rank=5, columns=512, passes=2)
@@ -84,7 +150,7 @@ def test_odd_rows_and_odd_items(spark, odd_docs):
     ending = " ".join(ODD_TEXTS[12].split()[-20:])
     items = [(1, ending), (1, ending), (2, None), (3, ""), (4, "One"), (5, ODD_TEXTS[5]), (None, prose(7, 20))]
     flagged = flag_contaminated(odd_docs, frame(spark, items, "item_id long, text string"))
-    leaks = {12: [1], 5: [5], 6: [5]}
+    leaks = {12: [1], 3: [4], 5: [5], 6: [5]}
     expected = [(doc_id, doc_id in leaks, leaks.get(doc_id, []), float(doc_id in leaks)) for doc_id, _ in ODD_ROWS]
     assert in_any_order(flagged.collect()) == in_any_order(expected)
 
