@@ -1,15 +1,20 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end per document. The commonest
-words are symbols of the network. Every other word goes by a symbol for its first letters, whose probability is shared
-among those words by their counts. So no word is left out, and the probabilities of all words add up to 1.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end per document. The network sees and
+predicts every word by all its letters (see :mod:`filmlake.llm.vocabulary`). Each group of rarer words also holds one
+unknown word, so the probabilities of all words add up to 1.
 
-Training sees every token once. The documents are dealt into a few shares. For one share after the other, every
-task trains a copy of the network on its part, and the copies are averaged.
+Training sees every token once. A hash deals the documents into turns, each twice as large as the one before, and
+every turn into shards of a fixed size. All shards of a turn train copies of the same network, which are then averaged.
+So neither the files nor the number of tasks change the model.
 """
 
 import copy
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.arrays import row_sums
-from filmlake.llm.features import flat_bytes, list_array, split_at_spaces
+from filmlake.llm.arrays import row_sums, run_offsets
+from filmlake.llm.features import binary_array, flat_bytes, list_array
 from filmlake.llm.optimizer import Adam
 from filmlake.llm.recurrent import END, GatedNetwork
-from filmlake.llm.tasks import Batches, map_batches, slices, sum_over_tasks
+from filmlake.llm.tasks import Batches, map_batches, shuffle_partitions, slices, sum_over_tasks
+from filmlake.llm.vocabulary import Vocabulary, count_words, words_of
 from filmlake.operators.joins import join_skewed
-from filmlake.workspace import materialize
+from filmlake.workspace import Scratch, materialize
 
-_SPELLINGS = 509
-_MAX_LISTED_BYTES = 64
 _SLICE_BYTES = 6 << 20
 _LONG_TEXT_BYTES = 8 << 10
 # Not a power of two, which would make all rows of an array compete for the same cache lines.
@@ -36,37 +40,23 @@ _MIN_UPDATES = 48
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The network has ``width`` units and a symbol for each of the ``network_words`` commonest words.
+    """The network has ``width`` units, and ``mark_rows`` embeddings for the hashes of whole words.
 
-    Gradients go back ``truncation`` tokens. Each of the ``averagings`` follows twice as many documents as the one
-    before. The counts of up to ``listed_words`` words are broadcast and all others are joined, which changes no score.
+    The ``network_words`` commonest words are reached by two levels of the softmax, and all others by four. Gradients go
+    back ``truncation`` tokens. There are at least ``averagings`` turns, and one more whenever a large corpus doubles.
+    The counts of up to ``listed_words`` words are broadcast and all others are joined, which changes no score.
     """
 
     width: int = 16
     network_words: int = 2048
+    mark_rows: int = 4096
     truncation: int = 16
-    averagings: int = 4
+    averagings: int = 5
+    shard_tokens: int = 1 << 20
     learning_rate: float = 0.05
     listed_words: int = 1 << 18
 
 
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The commonest ``words`` with their ``counts``. The first ``n_own`` of them have a symbol of their own."""
-
-    words: pa.Array
-    counts: np.ndarray
-    n_own: int
-
-    def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its place in the list or -1."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return 1 + np.where((places >= 0) & (places < self.n_own), places, self.n_own + _spellings(words)), places
-
-    def only_symbols(self) -> "_Vocabulary":
-        return _Vocabulary(self.words.take(np.arange(self.n_own)), self.counts[: self.n_own].copy(), self.n_own)
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained ``network`` and the table ``word_counts`` of all training words.
@@ -75,7 +65,7 @@ class LanguageModel:
     """
 
     network: GatedNetwork
-    vocabulary: _Vocabulary
+    vocabulary: Vocabulary
     masses: np.ndarray
     word_counts: DataFrame
     n_docs: int
@@ -87,112 +77,119 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole ``text``, and ``base_score`` that of an add-one unigram
         model. ``n_known`` counts the tokens seen in training. A null or blank text is only its end token. Rows are
-        scored one by one, whatever their id, and other columns are ignored.
+        scored one by one, whatever their id; an empty table gives none, and other columns are ignored.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.network, self.vocabulary, self.masses))
 
         def score(batches: Batches) -> Batches:
             return (_score_batch(batch, *shared.value) for batch in _long_texts_together(batches))
 
-        schema = "doc_id long, n_words long, listed long, unigram double, network double, unlisted array<string>"
+        sums = "doc_id long, n_words long, listed long, unigram double, network double"
+        schema = f"{sums}, unlisted array<struct<word: string, tilt: float>>"
         scored = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), score, schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        unlisted = scored.select("row", F.explode("unlisted").alias("word"))
-        rare = join_skewed(unlisted, self.word_counts.select("word", "count"), "word", ["row"]).groupBy("row")
-        rare = rare.agg(F.count("*").alias("joined"), F.sum(F.log10(F.col("count") + 1)).alias("bonus"))
+        unlisted, counts = scored.select("row", F.inline("unlisted")), self.word_counts.select("word", "count")
+        sums = {"joined": F.count("*"), "bonus": F.sum(F.log10(F.col("count") + 1)), "tilt": F.sum("tilt")}
+        rare = join_skewed(unlisted, counts, "word", ["row"]).groupBy("row").agg(*sums.values()).toDF("row", *sums)
 
-        n_tokens, bonus = F.col("n_words") + 1, F.coalesce("bonus", F.lit(0.0))
-        n_known = F.col("listed") + F.coalesce("joined", F.lit(0)) + int(self.n_docs > 0)
+        n_tokens, total_score = F.col("n_words") + 1, F.col("network") + F.col("bonus") + F.col("tilt")
         end, total = np.log10([self.n_docs + 1, self.n_tokens + self.n_distinct + 1]).tolist()
-        return scored.drop("unlisted").join(rare, "row", "left").select(
+        return scored.drop("unlisted").join(rare, "row", "left").fillna(0, list(sums)).select(
             "doc_id",
             n_tokens.alias("n_tokens"),
-            n_known.alias("n_known"),
-            (F.col("unigram") + bonus + end - n_tokens * total).alias("base_score"),
-            (F.col("network") + bonus).alias("score"),
-            F.pow(10.0, -(F.col("network") + bonus) / n_tokens).alias("perplexity"),
+            (F.col("listed") + F.col("joined") + int(self.n_docs > 0)).alias("n_known"),
+            (F.col("unigram") + F.col("bonus") + end - n_tokens * total).alias("base_score"),
+            total_score.alias("score"),
+            F.pow(10.0, -total_score / n_tokens).alias("perplexity"),
         )
 
 
 def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count all words of every ``text``, and train the network on all of them.
 
-    A null text is empty, repeated rows count each time, and an empty table gives a model that knows no token. The
-    counts are exact; the network's weights depend a little on how the rows are partitioned.
+    A null text is empty, repeated rows count each time, and an empty table gives a model that knows no token. Among
+    equally common words, those that sort first get the shorter way through the softmax.
     """
-    texts = docs.select("text")
-    counted = map_batches(texts, _count_words, "word string, spelling long, count long")
-    word_counts = materialize(counted.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
-    vocabulary, n_docs = _commonest(word_counts, settings), texts.count()
+    word_counts, n_docs = materialize(count_words(docs)), docs.count()
+    n_words, n_distinct = word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    vocabulary = Vocabulary.commonest(word_counts, settings.network_words, settings.listed_words)
     own = vocabulary.only_symbols()
+    leaf_masses = own.leaf_masses(word_counts)
+    masses = np.concatenate([[n_docs + 1], own.counts + 1, 1 + leaf_masses.sum(axis=1)])
 
-    tokens, distinct = np.zeros((2, _SPELLINGS), np.int64)
-    for spelling, *totals in word_counts.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect():
-        tokens[spelling], distinct[spelling] = totals
-    shared = 1 + tokens + distinct - np.bincount(_spellings(own.words), own.counts + 1, _SPELLINGS)
-    masses = np.concatenate([[n_docs + 1], own.counts + 1, shared]).astype(np.float64)
+    network, n_tokens = GatedNetwork(masses, settings.width, leaf_masses, settings.mark_rows), n_words + n_docs
+    turns = max(settings.averagings, (2 * n_tokens // settings.shard_tokens).bit_length())
+    with Scratch(docs.sparkSession) as scratch:
+        encoded = scratch.save(_encoded(docs, own, turns), partition_by="turn")
+        for turn in range(turns if n_tokens else 0):
+            shards = math.ceil(n_tokens * 2**turn / (2**turns - 1) / settings.shard_tokens)
+            rate = settings.learning_rate / (1 + turn)
+            _train_and_average(network, encoded.where(F.col("turn") == turn), shards, settings, rate)
+    return LanguageModel(network, vocabulary, masses, word_counts, n_docs, n_tokens, n_distinct + (n_docs > 0))
 
-    network = GatedNetwork(masses, settings.width)
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(2**settings.averagings - 1)) + 1
-    for turn in range(settings.averagings):
-        part = docs.where(share.between(2**turn, 2 ** (turn + 1) - 1)).select("text")
-        _train_and_average(network, part, own, settings.truncation, settings.learning_rate / (1 + turn))
-    sizes = n_docs, int(tokens.sum()) + n_docs, int(distinct.sum()) + (n_docs > 0)
-    return LanguageModel(network, vocabulary, masses, word_counts, *sizes)
 
+def _encoded(docs: DataFrame, own: Vocabulary, turns: int) -> DataFrame:
+    """Each document's packed ``tokens``, the hash ``draw`` that places it, and its ``turn``."""
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_at_spaces(pc.ascii_lower(texts))
+    def encode(batches: Batches) -> Batches:
+        for batch in slices(batches, _SLICE_BYTES):
+            words, offsets = words_of(batch["text"])
+            tokens = np.insert(own.tokens(words)[0], offsets[1:], END)
+            bounds = tokens.itemsize * (offsets + np.arange(len(offsets)))
+            yield pa.record_batch({"draw": batch["draw"], "tokens": binary_array(tokens, bounds)})
 
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    turn = F.length(F.bin(F.pmod("draw", F.lit(2**turns - 1)) + 1)) - 1
+    return map_batches(drawn, encode, "draw long, tokens binary").withColumn("turn", turn)
 
-def _spellings(words: pa.Array) -> np.ndarray:
-    """A hash of each word's first three bytes."""
-    data, offsets = flat_bytes(words)
-    value = np.zeros(len(words), np.int32)
-    for place in range(3):
-        value = value << 8 | data[np.minimum(offsets[:-1] + place, offsets[1:] - 1)]
-    return value % _SPELLINGS
 
+def _train_and_average(network: GatedNetwork, docs: DataFrame, shards: int, settings: ModelSettings, rate: float):
+    """Move the network by the mean change of the shards' copies, weighted by the tokens that each has seen."""
+    shared, size = docs.sparkSession.sparkContext.broadcast(network), len(network.parameters) + 1
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in slices(batches, _SLICE_BYTES):
-        words, counts = pc.value_counts(_words(batch["text"])[0]).flatten()
-        yield pa.record_batch({"word": words, "spelling": _spellings(words).astype(np.int64), "count": counts})
+    def train(batches: Batches) -> np.ndarray:
+        total = np.zeros(size)
+        for _, parts in groupby(_tokens_by_shard(batches), itemgetter(0)):
+            pieces = _recut(map(itemgetter(1), parts), 2 * settings.shard_tokens)
+            total += _weighted_change(shared.value, pieces, settings.truncation, rate)
+        return total
+
+    dealt = docs.select(F.pmod(F.hash("draw"), F.lit(shards)).alias("shard"), "draw", "tokens")
+    dealt = dealt.repartitionById(min(shards, shuffle_partitions(docs)), "shard").sortWithinPartitions("shard", "draw")
+    total = sum_over_tasks(dealt, train, size)
+    shared.destroy()
+    network.parameters += total[:-1] / max(total[-1], 1)
 
 
-def _commonest(word_counts: DataFrame, settings: ModelSettings) -> _Vocabulary:
-    """At most ``listed_words`` short words. A histogram of the counts finds the cut-off without sorting the words."""
-    short = word_counts.where(F.octet_length("word") <= _MAX_LISTED_BYTES)
-    limit = max(settings.listed_words, settings.network_words)
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit).toArrow()
-    fitting = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) <= limit]
-    listed = short.where(F.col("count") >= int(fitting.min(initial=np.iinfo(np.int64).max))).select("word", "count")
-    listed = listed.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    n_own = int((np.cumsum(histogram["words"].to_numpy()) <= settings.network_words) @ histogram["words"].to_numpy())
-    return _Vocabulary(listed["word"].combine_chunks(), listed["count"].to_numpy(), n_own)
+def _tokens_by_shard(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        shards, (data, bounds) = batch["shard"].to_numpy(), flat_bytes(batch["tokens"])
+        firsts = run_offsets(shards)[:-1]
+        yield from zip(shards[firsts], (part.view(np.int32) for part in np.split(data, bounds[firsts[1:]])))
 
 
-def _train_and_average(network: GatedNetwork, texts: DataFrame, own: _Vocabulary, steps: int, rate: float) -> None:
-    """Move the network by the mean change of the tasks' copies, weighted by the tokens that each has seen."""
-    shared = texts.sparkSession.sparkContext.broadcast((network, own))
+def _recut(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The same tokens in pieces of ``size``, and a last shorter one, however they arrive."""
+    held = np.zeros(0, np.int32)
+    for part in parts:
+        held = np.concatenate([held, part])
+        *full, held = np.split(held, range(size, len(held), size))
+        yield from full
+    yield held
 
-    def train(batches: Batches) -> np.ndarray:
-        start, vocabulary = shared.value
-        local, seen = copy.deepcopy(start), 0
-        optimizer = Adam(local.parameters, floor=0.5)
-        for batch in slices(batches, _SLICE_BYTES):
-            words, offsets = _words(batch["text"])
-            symbols = np.insert(vocabulary.symbols(words)[0], offsets[1:], END)
-            seen += len(symbols)
-            # Little text is read in few lanes, so that it still makes enough updates.
-            lanes = min(_MAX_LANES, 1 + seen // (steps * _MIN_UPDATES), 1 + len(symbols) // (4 * steps))
-            for _, gradient in local.gradients(symbols, lanes, steps):
-                optimizer.step(gradient, rate)
-        return np.append(local.parameters - start.parameters, np.float32(1)) * seen
-
-    total = sum_over_tasks(texts, train, len(network.parameters) + 1)
-    shared.unpersist()
-    network.parameters += total[:-1] / max(total[-1], 1)
+
+def _weighted_change(start: GatedNetwork, pieces: Iterable[np.ndarray], steps: int, rate: float) -> np.ndarray:
+    """How training on one shard changes the parameters, followed by a 1, times the shard's tokens."""
+    local, seen = copy.copy(start), 0
+    local.parameters = start.parameters.copy()
+    optimizer = Adam(local.parameters, floor=0.5)
+    for tokens in pieces:
+        seen += len(tokens)
+        # Little text is read in few lanes, so that it still makes enough updates.
+        lanes = min(_MAX_LANES, 1 + seen // (steps * _MIN_UPDATES), 1 + len(tokens) // (4 * steps))
+        for _, gradient in local.gradients(tokens, lanes, steps):
+            optimizer.step(gradient, rate)
+    return np.append(local.parameters - start.parameters, 1.0) * seen
 
 
 def _long_texts_together(batches: Batches) -> Batches:
@@ -215,21 +212,27 @@ def _long_texts_together(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _score_batch(batch: pa.RecordBatch, network: GatedNetwork, vocabulary: _Vocabulary, masses: np.ndarray):
-    """Both scores as if the ``unlisted`` words were unknown. Each lacks the same log10(count + 1) for those."""
-    words, offsets = _words(batch["text"])
-    symbols, places = vocabulary.symbols(words)
-    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)[places]
-    within_symbol = (log_counts - np.log10(masses)[symbols]) * (symbols > vocabulary.n_own)
-    likelihoods = network.log_likelihoods(np.insert(symbols, offsets[1:], END), offsets + np.arange(len(offsets)))
+def _score_batch(batch: pa.RecordBatch, network: GatedNetwork, vocabulary: Vocabulary, masses: np.ndarray):
+    """Both scores as if the ``unlisted`` words were unknown.
+
+    If such a word turns out to be known, both gain its log10(count + 1), and the network's also its ``tilt``: how much
+    likelier the context makes it among the words of its symbol.
+    """
+    words, offsets = words_of(batch["text"])
+    (tokens, places), with_ends = vocabulary.tokens(words), offsets + np.arange(len(offsets))
+    of_symbols, tilts = network.log_chances(np.insert(tokens, offsets[1:], END), with_ends) / np.float32(np.log(10))
+    tilts, log_counts = np.delete(tilts, with_ends[1:] - 1), np.log10(np.append(vocabulary.counts, 0) + 1)[places]
+    within_symbol = (log_counts - np.log10(masses)[tokens.astype(np.uint16)]) * (tokens > vocabulary.n_own)
+    within_symbol += tilts * (places >= 0)
     unlisted = np.flatnonzero(places < 0)
     unlisted_offsets = np.searchsorted(unlisted, offsets)
+    unlisted = pa.StructArray.from_arrays([words.take(unlisted), tilts[unlisted]], ["word", "tilt"])
     columns = {
         "doc_id": batch["doc_id"],
         "n_words": np.diff(offsets),
         "listed": np.diff(offsets - unlisted_offsets),
         "unigram": row_sums(log_counts, offsets),
-        "network": likelihoods / np.log(10) + row_sums(within_symbol, offsets),
-        "unlisted": list_array(words.take(unlisted), unlisted_offsets),
+        "network": row_sums(of_symbols.astype(np.float64), with_ends) + row_sums(within_symbol, offsets),
+        "unlisted": list_array(unlisted, unlisted_offsets),
     }
     return pa.record_batch(columns)

@@ -1,4 +1,7 @@
-"""A gated recurrent network that predicts the next symbol through a class-factored softmax.
+"""A gated recurrent network that predicts the next token through a class-factored softmax.
+
+A token is a *symbol* in its low bits and a *mark* above them. The mark tells apart the tokens that share a symbol: it
+has an embedding of its own, and its first digits are predicted by further levels of the softmax.
 
 Arrays hold one column per token, so that gates and softmax sums work on whole rows.
 """
@@ -12,7 +15,10 @@ from filmlake.llm.arrays import chunks, offsets_of, owners, ranges, run_offsets,
 
 # Ends a document, and stands before its first word.
 END = 0
+SYMBOL_BITS, MARK_BITS = 16, 15
+DIGITS, RADIX = 2, 32
 
+_SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _PADDING = -1
 _SAFE_SCORE = 60
 _SCORED_TOKENS_PER_WINDOW = 1 << 14
@@ -21,27 +27,38 @@ _SCORED_TOKENS_PER_WINDOW = 1 << 14
 class GatedNetwork:
     """All weights lie in the one vector ``parameters``, so that copies of the network can be averaged.
 
-    A symbol's probability is that of its class times its own within the class. Classes are runs of symbols with
-    about the same sum of root frequencies, so a prediction costs about the square root of the vocabulary.
+    A token's probability is that of its class, times that of its symbol within the class, times that of each digit.
+    Classes are runs of symbols with about the same sum of root frequencies, so a prediction costs about the square
+    root of their number. A digit's scores come from its class, and tilt the digit's frequencies under that very symbol.
     """
 
-    def __init__(self, counts: np.ndarray, width: int, seed: int = 0):
-        """A network that, before any training, predicts each symbol in proportion to its positive ``counts``."""
-        roots = np.sqrt(counts)
-        self._class_offsets = run_offsets(((np.cumsum(roots) - roots) / roots.sum() * len(counts) ** 0.5).astype(int))
+    def __init__(self, counts: np.ndarray, width: int, leaf_counts: np.ndarray = np.zeros(0), mark_rows: int = 1):
+        """A network that, before any training, predicts each symbol in proportion to its positive ``counts``.
+
+        The last symbols are shared, one for each row of ``leaf_counts``, which counts their tokens by digits.
+        """
+        leaves, roots = leaf_counts.reshape(-1, RADIX**DIGITS) + 1e-9, np.sqrt(counts)
+        self._first_shared = len(counts) - len(leaves)
+        levels = (leaves.reshape(-1, RADIX, RADIX**below).sum(axis=2) for below in reversed(range(DIGITS)))
+        self._digit_shares = [(level / level.sum(axis=1, keepdims=True)).astype(np.float32) for level in levels]
+        classes = ((np.cumsum(roots) - roots) / roots.sum() * len(counts) ** 0.5).astype(int)
+        self._class_offsets = run_offsets(classes + (np.arange(len(counts)) >= self._first_shared))
+        self._first_shared_class = int(np.searchsorted(self._class_offsets, self._first_shared))
         sizes, totals = np.diff(self._class_offsets), np.add.reduceat(counts, self._class_offsets[:-1])
         self._class_of = np.append(owners(sizes), len(sizes)).astype(np.uint16)
         self._width = width
         self._shapes = {
             "embeddings": (width, len(counts)),
+            "marks": (width, mark_rows),
             "entry": (3 * width, width),
             "gate_bias": (3 * width, 1),
             "recurrent": (3 * width, width),
             "classes": (len(sizes), width + 1),
             "symbols": (len(counts), width + 1),
+            "digits": ((len(sizes) - self._first_shared_class) * DIGITS * RADIX, width + 1),
         }
         self.parameters = np.zeros(sum(rows * columns for rows, columns in self._shapes.values()), np.float32)
-        weights, random = self._parts(self.parameters), np.random.default_rng(seed)
+        weights, random = self.parts(self.parameters), np.random.default_rng(0)
         for name, scale in (("embeddings", 0.5), ("entry", width**-0.5), ("recurrent", 0.5 * width**-0.5)):
             weights[name][:] = scale * random.standard_normal(self._shapes[name])
         # The units start with memories from one token to a few dozen.
@@ -49,35 +66,36 @@ class GatedNetwork:
         weights["classes"][:, -1] = np.log(totals / totals.sum())
         weights["symbols"][:, -1] = np.log(counts / np.repeat(totals, sizes))
 
-    def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each document, whose symbols end with ``END``.
+    def log_chances(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Two rows of natural logs: each token's chance of its symbol, and that of its digits over their frequency.
 
-        The documents advance side by side, longest first. Their states are carried from one window of steps to the
-        next, so memory is bounded while every token is predicted from all that precede it.
+        The documents, which end with ``END``, advance side by side, longest first. Their states are carried from one
+        window of steps to the next, so memory is bounded while every token is predicted from all that precede it.
         """
-        weights, sizes, width = self._parts(self.parameters), np.diff(offsets), self._width
+        weights, sizes, width = self.parts(self.parameters), np.diff(offsets), self._width
         cell, order = _cell_matrix(weights), np.argsort(-sizes, kind="stable")
         running = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)))
-        totals, state = np.zeros(len(sizes)), np.zeros((width, len(sizes)), self.parameters.dtype)
+        chances, state = (np.zeros(shape, self.parameters.dtype) for shape in ((2, len(tokens)), (width, len(sizes))))
         for window in chunks(running, _SCORED_TOKENS_PER_WINDOW):
             docs = order[ranges(0, running[window])]
             places = offsets[docs] + window.start + owners(running[window])
-            # The symbol before a document is the end of another, or of the last one.
-            seen = _cell_inputs(weights, symbols[places - 1])
+            # The token before a document is the end of another, or of the last one.
+            seen = _cell_inputs(weights, tokens[places - 1])
             for start, end in pairwise(offsets_of(running[window]).tolist()):
                 seen[width:-1, start:end] = state = state[:, : end - start]
                 seen[width:-1, start:end] = state = _advance(cell @ seen[:, start:end], state)[0]
-            totals += np.bincount(docs, self._predict(weights, seen[width:], symbols[places])[0], len(sizes))
-        return totals
+            chances[0, places], chances[1, places] = self._predict(weights, seen[width:], tokens[places])[0]
+        return chances
 
-    def gradients(self, symbols: np.ndarray, lanes: int, steps: int) -> Iterator[tuple[float, np.ndarray]]:
+    def gradients(self, tokens: np.ndarray, lanes: int, steps: int) -> Iterator[tuple[float, np.ndarray]]:
         """Truncated backpropagation: the negative log likelihood and its gradient for one window after the other.
 
-        The documents' symbols are cut into ``lanes`` that advance side by side. The state flows on from window to
-        window, and starts afresh with each document; gradients go back only through the window's ``steps``.
+        The documents' tokens are cut into ``lanes`` that advance side by side. The state flows on from window to
+        window, and starts afresh with each document; gradients go back only through the window's ``steps``. The
+        loss leaves out the frequencies of digits, which no parameter changes.
         """
-        length = -(-len(symbols) // lanes)
-        targets = np.pad(symbols, (0, lanes * length - len(symbols)), constant_values=_PADDING)
+        length = -(-len(tokens) // lanes)
+        targets = np.pad(tokens, (0, lanes * length - len(tokens)), constant_values=_PADDING)
         inputs, targets = (x.reshape(lanes, length).T for x in (np.append(END, targets[:-1]), targets))
         state = np.zeros((self._width, lanes), self.parameters.dtype)
         for start in range(0, length, steps):
@@ -85,13 +103,14 @@ class GatedNetwork:
             loss, gradient, state = self._backpropagate(inputs[window], targets[window], state)
             yield loss, gradient
 
-    def _parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+    def parts(self, vector: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of the matrices that lie in a vector like ``parameters``."""
         parts = np.split(vector, np.cumsum([rows * columns for rows, columns in self._shapes.values()])[:-1])
         return {name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)}
 
     def _backpropagate(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple:
         width, (steps, lanes), gradient = self._width, inputs.shape, np.zeros_like(self.parameters)
-        weights, slopes = self._parts(self.parameters), self._parts(gradient)
+        weights, slopes = self.parts(self.parameters), self.parts(gradient)
         cell, goes_on, used = _cell_matrix(weights), (inputs != END).astype(state.dtype, "C"), np.maximum(inputs, 0)
         states, history = np.ones((width + 1, steps, lanes), state.dtype), []
         for step in range(steps):
@@ -122,40 +141,60 @@ class GatedNetwork:
         slopes["entry"][:], slopes["gate_bias"][:] = to_cell[: 3 * width, :width], to_cell[: 3 * width, -1:]
         slopes["recurrent"][:] = np.delete(to_cell[:, width:-1], slice(2 * width, 3 * width), axis=0)
         used = used.astype(np.intp, "C").ravel()
-        for row, pulls in zip(slopes["embeddings"], to_embedded):
-            row += np.bincount(used, pulls.ravel(), len(row))
+        for name, columns in _embedding_columns(weights, used).items():
+            for row, pulls in zip(slopes[name], to_embedded):
+                row += np.bincount(columns, pulls.ravel(), len(row))
         return -float(log_chances.sum()), gradient, state
 
     def _predict(self, weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple:
-        """The log probability of each target. With ``slopes``, fills in the output gradients and gives the states'."""
-        classes = self._class_of[targets]
+        """Both log chances of each target. With ``slopes``, fills in the output gradients and gives the states'."""
+        classes = self._class_of.take(targets & _SYMBOL_MASK, mode="clip")
         order = np.argsort(classes, kind="stable")
         bounds = offsets_of(np.bincount(classes, minlength=len(self._class_offsets))).tolist()
-        states, targets = states.take(order, axis=1, mode="clip"), targets[order]
+        states, targets = states.take(order, axis=1, mode="clip"), targets[order].astype(np.intp)
         # States lie between -1 and 1, so the weights bound the scores.
-        may_overflow = max(np.abs(weights[name]).sum(axis=1).max() for name in ("classes", "symbols")) > _SAFE_SCORE
-        log_chances, to_states = np.zeros(len(targets), states.dtype), np.zeros_like(states) if slopes else None
-        for group, (first, last) in enumerate(pairwise(self._class_offsets.tolist())):
+        largest = max(np.abs(weights[name]).sum(axis=1).max(initial=0) for name in ("classes", "symbols", "digits"))
+        log_chances, to_states = np.zeros((2, len(targets)), states.dtype), np.zeros_like(states) if slopes else None
+        for group in range(len(self._class_offsets) - 1):
             own = slice(bounds[group], bounds[group + 1])
             if own.start == own.stop:
                 continue
-            inputs, factors = states[:, own].copy(), [("classes", slice(None), group)]
-            if last - first > 1:
-                factors.append(("symbols", slice(first, last), (targets[own] - first, np.arange(inputs.shape[1]))))
-            for name, rows, picked in factors:
-                scores = weights[name][rows] @ inputs
-                if may_overflow:
+            inputs, columns = states[:, own].copy(), np.arange(own.stop - own.start)
+            for name, rows, outcomes, shares in self._levels(group, targets[own]):
+                scores, picked = weights[name][rows] @ inputs, outcomes * len(columns) + columns
+                if largest > _SAFE_SCORE:
                     scores -= scores.max(axis=0)
-                log_chances[own] += scores[picked]
-                totals = np.exp(scores, out=scores).sum(axis=0)
-                log_chances[own] -= np.log(totals)
+                own_scores = scores.take(picked)
+                np.exp(scores, out=scores)
+                if shares is not None:
+                    scores *= shares
+                totals = scores.sum(axis=0)
+                log_chances[int(shares is not None), own] += own_scores - np.log(totals)
                 if slopes:
-                    scores[picked] -= totals
+                    scores.ravel()[picked] -= totals
                     slopes[name][rows] += scores @ (inputs / totals).T
                     to_states[:, own] += weights[name][rows].T @ scores / totals
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return log_chances[back], to_states.take(back, axis=1, mode="clip") if slopes else None
+        return log_chances.take(back, axis=1), to_states.take(back, axis=1, mode="clip") if slopes else None
+
+    def _levels(self, group: int, targets: np.ndarray) -> Iterator[tuple]:
+        """For each softmax on the way to a class's targets: its matrix, rows, right outcomes and any frequencies."""
+        (first, last), symbols = self._class_offsets[group : group + 2].tolist(), targets & _SYMBOL_MASK
+        yield "classes", slice(None), group, None
+        if last - first > 1:
+            yield "symbols", slice(first, last), symbols - first, None
+        if first >= self._first_shared:
+            leaves = leaves_of(targets, self._first_shared)
+            for level, shares in enumerate(self._digit_shares):
+                nodes, digits = np.divmod(leaves // RADIX ** (DIGITS - 1 - level), RADIX)
+                start = ((group - self._first_shared_class) * DIGITS + level) * RADIX
+                yield "digits", slice(start, start + RADIX), digits, shares.take(nodes, axis=0).T
+
+
+def leaves_of(tokens: np.ndarray, first_shared: int) -> np.ndarray:
+    """The place of tokens with shared symbols among all ``leaf_counts``."""
+    return ((tokens & _SYMBOL_MASK) - first_shared) * RADIX**DIGITS + (tokens >> SYMBOL_BITS) % RADIX**DIGITS
 
 
 def _cell_matrix(weights: dict) -> np.ndarray:
@@ -171,11 +210,16 @@ def _cell_matrix(weights: dict) -> np.ndarray:
     return cell
 
 
-def _cell_inputs(weights: dict, symbols: np.ndarray) -> np.ndarray:
-    """For each symbol its embedding, room for the state, and a 1."""
+def _embedding_columns(weights: dict, tokens: np.ndarray) -> dict[str, np.ndarray]:
+    return {"embeddings": tokens & _SYMBOL_MASK, "marks": (tokens >> SYMBOL_BITS) % weights["marks"].shape[1]}
+
+
+def _cell_inputs(weights: dict, tokens: np.ndarray) -> np.ndarray:
+    """For each token the sum of its symbol's and its mark's embedding, room for the state, and a 1."""
     width = len(weights["embeddings"])
-    seen = np.empty((2 * width + 1, len(symbols)), weights["embeddings"].dtype)
-    weights["embeddings"].take(symbols, axis=1, out=seen[:width], mode="clip")
+    seen = np.empty((2 * width + 1, len(tokens)), weights["embeddings"].dtype)
+    columns = _embedding_columns(weights, tokens)
+    np.add(*(weights[name].take(columns[name], axis=1, mode="clip") for name in columns), out=seen[:width])
     seen[-1] = 1
     return seen
 

@@ -7,26 +7,60 @@ import pyarrow as pa
 import pytest
 
 from filmlake.llm import language_model, recurrent
-from filmlake.llm.arrays import offsets_of
+from filmlake.llm.arrays import offsets_of, row_sums, sigmoid
 from filmlake.llm.language_model import ModelSettings, train_language_model
 from filmlake.llm.queries import document_likelihoods
-from filmlake.llm.recurrent import END, GatedNetwork
+from filmlake.llm.recurrent import END, RADIX, SYMBOL_BITS, GatedNetwork
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, ascii_words, documents, fold_of
 
-SEQUENCES = [[3, 1, 4, 1, 5, END], [END], [9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3, END], [2, 7, END]]
+MARKED = [10 + (777 << SYMBOL_BITS), 11 + (5 << SYMBOL_BITS), 2, 10 + (20_000 << SYMBOL_BITS), END]
+SEQUENCES = [[3, 1, 4, 1, 5, END], [END], [9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3, END], [2, 7, END], MARKED]
+LEAF_COUNTS = np.random.default_rng(1).integers(1, 9, (2, RADIX, RADIX))
+CLASSES = [range(0, 2), range(2, 5), range(5, 8), range(8, 10), range(10, 12)]
 
 
 @pytest.fixture
 def network() -> GatedNetwork:
     """A small network with random weights in double precision."""
-    made = GatedNetwork(np.arange(12.0, 0, -1) ** 2, width=3)
+    made = GatedNetwork(np.arange(12.0, 0, -1) ** 2, width=3, leaf_counts=LEAF_COUNTS, mark_rows=7)
     made.parameters = np.random.default_rng(0).normal(0, 0.7, len(made.parameters))
     return made
 
 
+def log_frequencies(tokens: np.ndarray) -> np.ndarray:
+    """The logarithm of the share that each token's digits have under its symbol."""
+    shares = LEAF_COUNTS.reshape(2, -1) / LEAF_COUNTS.sum(axis=(1, 2))[:, None]
+    marks, symbols = np.divmod(tokens, 1 << SYMBOL_BITS)
+    return np.log(np.where(symbols >= 10, shares[symbols % 2, marks % RADIX**2], 1))
+
+
 def likelihoods(network: GatedNetwork, sequences: list[list[int]]) -> np.ndarray:
-    return network.log_likelihoods(np.concatenate(sequences), offsets_of(np.array([len(s) for s in sequences])))
+    offsets, tokens = offsets_of(np.array([len(s) for s in sequences])), np.concatenate(sequences)
+    return row_sums(network.log_chances(tokens, offsets).sum(axis=0) + log_frequencies(tokens), offsets)
+
+
+def plain_likelihood(network: GatedNetwork, tokens: list[int]) -> float:
+    """A textbook gated recurrent unit, token by token."""
+    weights, state, total = network.parts(network.parameters), np.zeros(3), 0.0
+    for before, token in zip([END, *tokens], tokens):
+        mark, symbol = divmod(before, 1 << SYMBOL_BITS)
+        seen = weights["embeddings"][:, symbol] + weights["marks"][:, mark % 7]
+        from_token = np.split(weights["entry"] @ seen + weights["gate_bias"][:, 0], 3)
+        from_state = np.split(weights["recurrent"] @ state, 3)
+        reset, update = (sigmoid(from_token[gate] + from_state[gate]) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(from_token[2] + reset * from_state[2])
+
+        (mark, symbol), output = divmod(token, 1 << SYMBOL_BITS), np.append(state, 1)
+        members = next(members for members in CLASSES if symbol in members)
+        levels = [(weights["classes"] @ output, CLASSES.index(members))]
+        levels.append((weights["symbols"][members] @ output, members.index(symbol)))
+        if symbol >= 10:
+            (high, low), counts = divmod(mark % RADIX**2, RADIX), LEAF_COUNTS[symbol - 10]
+            first, second = np.split(weights["digits"] @ output, 2)
+            levels += [(first + np.log(counts.sum(axis=1)), high), (second + np.log(counts[high]), low)]
+        total += sum(scores[right] - np.logaddexp.reduce(scores) for scores, right in levels)
+    return total
 
 
 def unigram_rows(training: list, scored: list[tuple]) -> list[tuple]:
@@ -38,6 +72,10 @@ def unigram_rows(training: list, scored: list[tuple]) -> list[tuple]:
     return rows
 
 
+def test_likelihoods_equal_those_of_a_plain_recurrent_network(network):
+    assert likelihoods(network, SEQUENCES) == pytest.approx([plain_likelihood(network, s) for s in SEQUENCES])
+
+
 def test_the_gradient_matches_finite_differences(network):
     ((loss, gradient),) = network.gradients(np.concatenate(SEQUENCES), lanes=3, steps=99)
     for place in range(len(gradient)):
@@ -52,14 +90,16 @@ def test_the_state_is_carried_across_windows_but_not_across_documents(network, m
     monkeypatch.setattr(recurrent, "_SCORED_TOKENS_PER_WINDOW", 2)
     assert likelihoods(network, SEQUENCES) == pytest.approx(alone)
     losses = [loss for loss, _ in network.gradients(np.concatenate(SEQUENCES), lanes=1, steps=4)]
-    assert -sum(losses) == pytest.approx(sum(alone))
+    assert log_frequencies(MARKED).sum() - sum(losses) == pytest.approx(sum(alone))
 
 
 def test_the_factored_probabilities_add_up_to_one(network):
     def chance(symbols: list[int]) -> float:
-        return math.exp(-next(network.gradients(np.array(symbols), lanes=1, steps=9))[0])
+        ((loss, _),) = network.gradients(np.array(symbols), lanes=1, steps=9)
+        return math.exp(log_frequencies(symbols).sum() - loss)
 
-    assert sum(chance([4, 2, symbol]) for symbol in range(12)) == pytest.approx(chance([4, 2]))
+    tokens = [*range(10), *(symbol + (mark << SYMBOL_BITS) for symbol in (10, 11) for mark in range(RADIX**2))]
+    assert sum(chance([4, 2, token]) for token in tokens) == pytest.approx(chance([4, 2]))
 
 
 def test_long_texts_are_gathered_in_bounded_slices_and_no_row_is_lost(monkeypatch):
@@ -80,6 +120,23 @@ def test_the_model_learns_what_a_distant_word_predicts(spark):
     assert min(scores[:2]) > -0.6 and max(scores[2:]) < -1.5
 
 
+@pytest.mark.parametrize("network_words, listed_words", [(2048, 2048), (0, 1 << 18)])
+def test_word_order_counts_among_equally_common_words_with_one_prefix(spark, network_words, listed_words):
+    sentences = [[f"word{number:04}" for number in range(start, start + 10)] for start in range(0, 2100, 10)]
+    settings = ModelSettings(network_words=network_words, listed_words=listed_words)
+    model = train_language_model(documents(spark, enumerate(map(" ".join, sentences * 100))), settings)
+    probes = [" ".join(words[::direction]) for words in sentences[-4:] for direction in (1, -1)]
+    scores = np.array(rows_of(model.score(documents(spark, enumerate(probes))), "doc_id", "score"))[:, 1]
+    assert model.vocabulary.n_own == network_words and (scores[::2] > scores[1::2] + 5).all()
+
+
+def test_the_partitioning_does_not_change_the_model(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id < 150")
+    settings = ModelSettings(averagings=2, shard_tokens=20_000)
+    few, many = (train_language_model(docs.repartition(n), settings).network.parameters for n in (1, 16))
+    assert np.abs(few - many).max() < 1e-6
+
+
 def test_odd_rows_get_exact_counts_whether_words_are_broadcast_or_joined(shuffling_spark):
     docs, settings = documents(shuffling_spark, ODD_ROWS), ModelSettings(network_words=20, averagings=1)
     model = train_language_model(documents(shuffling_spark, ODD_ROWS[::2]), settings)
