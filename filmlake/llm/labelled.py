@@ -1,34 +1,37 @@
 """Drawing a bounded training sample for a classifier."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 256
+MAX_SAMPLE_ROWS = 500_000
 
 _ROWS_PER_LOT = 25
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, dict]:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, per_label: int, max_rows: int = MAX_SAMPLE_ROWS
+) -> tuple[DataFrame, dict]:
     """Up to ``per_label`` rows of ``draw, label, text`` for each label, and the number of documents with each label.
 
-    ``labels`` has the two columns ``doc_id`` and ``label``; rows with a null in either are ignored. Documents are
-    drawn by a hash of their id, so the sample does not depend on the partitioning, and ``draw`` orders it. Only
-    ids are shuffled to choose it, and only the chosen ones, at most ``per_label * MAX_LABELS``, are broadcast.
+    With very many labels each gets fewer rows, so that the sample stays within ``max_rows``. ``labels`` has the two
+    columns ``doc_id`` and ``label``; rows with a null in either are ignored. Documents are drawn by a hash of their
+    id, so the sample does not depend on the partitioning, and ``draw`` orders it. Only ids are shuffled to choose it,
+    and only the chosen ones are broadcast.
     """
-    if per_label < 1:
-        raise ValueError("a sample needs at least one row per label")
     labels = labels.toDF("doc_id", "label").dropna()
-    sizes = dict(labels.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
+    counts = labels.groupBy("label").count().limit(max_rows + 1).toArrow()
+    per_label = min(per_label, max_rows // max(1, len(counts)))
+    if per_label < 1:
+        raise ValueError("a sample needs room for at least one row per label")
 
     # Each label is thinned to about twice what is wanted, and then cut to size in many small lots.
-    strides = F.create_map(*(F.lit(x) for label, size in sizes.items() for x in (label, size // (2 * per_label + 32))))
-    drawn = labels.withColumn("draw", F.xxhash64("doc_id"))
-    if sizes:
-        drawn = drawn.where(F.pmod("draw", F.greatest(strides[F.col("label")], F.lit(1))) == 0)
+    strides = pa.array((counts["count"].to_numpy() // (2 * per_label + 32)).clip(1))
+    strides = docs.sparkSession.createDataFrame(counts.append_column("stride", strides))
+    drawn = labels.withColumn("draw", F.xxhash64("doc_id")).join(F.broadcast(strides), "label")
     lots = max(1, per_label // _ROWS_PER_LOT)
     place = F.row_number().over(Window.partitionBy("label", F.pmod(F.hash("draw"), F.lit(lots))).orderBy("draw"))
-    chosen = drawn.withColumn("place", place).where(F.col("place") <= per_label // lots)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    placed = drawn.where(F.pmod("draw", "stride") == 0).withColumn("place", place)
+    texts = docs.select("doc_id", "text").join(F.broadcast(placed.where(F.col("place") <= per_label // lots)), "doc_id")
+    sizes = dict(zip(counts["label"].to_pylist(), counts["count"].to_pylist()))
     return texts.groupBy("draw", "label").agg(F.max("text").alias("text")), sizes

@@ -1,12 +1,14 @@
-"""Language identification in two steps: first the family, then the language within it.
+"""Language identification in steps: first the family, then the language within it.
 
-Both steps are votes among one-versus-one linear support vector machines over hashed letter trigrams. A machine
+Every step is a vote among one-versus-one linear support vector machines over hashed letter trigrams. A machine
 between two related languages sees only those two, so its weights go to the few spellings that tell them apart.
+With many families, earlier steps choose among groups of them, so a text meets few of all machines.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -17,25 +19,18 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.arrays import row_sums, sigmoid
 from filmlake.llm.features import SPARSE_ROW, Letters, SparseRows
-from filmlake.llm.labelled import labelled_sample
+from filmlake.llm.labelled import MAX_SAMPLE_ROWS, labelled_sample
+from filmlake.llm.language_families import FAMILIES, Family, family_tree
 from filmlake.llm.tasks import column_function, map_groups
+from filmlake.workspace import Scratch
 
 UNDETERMINED = "und"
 
-# Related languages by their ISO 639-1 codes. Any other label is a family of its own.
-FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "indo-iranian": ("bn", "fa", "hi", "mr", "ne", "ur"),
-    "turkic": ("az", "kk", "tr", "uz"),
-    "uralic": ("et", "fi", "hu"),
-    "austronesian": ("id", "ms", "tl"),
-}
-
 _TRIGRAM_BITS = 16
-_MAX_MODEL_BYTES = 1 << 28
-_EXAMPLES_PER_TASK = 1000
+_PROFILE_SIZE = 1 << 12
+# Beyond this many weights in all machines, which are broadcast, trigrams are hashed to fewer bits.
+_MAX_WEIGHTS = 1 << 25
+_EXAMPLES_PER_RIVAL_AND_TASK = 500
 _COST = 4.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.1
@@ -45,20 +40,25 @@ _MARGIN_SLOPE = 4.0
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``languages`` by family, and for each step the machines of all pairs, one row of weights each.
+    """A ``tree`` of families, and for each choice in it the machines of all pairs, ``2 ** bits`` weights each."""
 
-    The step ``None`` chooses among the families, and the step of a family among its languages.
-    """
+    tree: Family
+    machines: dict[Family, np.ndarray]
+    bits: int
 
-    languages: dict[str, list[str]]
-    machines: dict[str | None, np.ndarray]
+    @property
+    def languages(self) -> dict[str, list[str]]:
+        """The languages by their closest family."""
+        own = ((name, [one.name for one in members if not one.members]) for name, members in self.tree.choices())
+        return {name: languages for name, languages in own if languages}
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``lang_pred``, its ``family`` and a ``score`` from 0 to 1, all from the whole ``text``.
 
         The score multiplies the confidences of the winner's closest duel in each step; it is not a calibrated
         probability. A tie goes to the name that sorts first. A text that is null or has no letter is ``und`` with
-        the score 0, as is every text if nothing was learned. Rows are judged one by one, without a shuffle.
+        the score 0, as is every text if nothing was learned. Rows, repeated or not, are judged one by one, without
+        a shuffle, and an empty table gives no row.
         """
         judged = docs.withColumn("score", self._verdict(docs))
         return judged.withColumns({name: F.col("score")[name] for name in ("lang_pred", "family", "score")})
@@ -70,7 +70,7 @@ class LanguageIdentifier:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        accepted = sum(self.languages.values(), []) if languages is None else list(languages)
+        accepted = self.tree.languages() if languages is None else list(languages)
         verdicts = F.array(self._verdict(docs))
         return docs.where(F.exists(verdicts, lambda one: one.lang_pred.isin(accepted) & (one.score >= min_score)))
 
@@ -81,78 +81,112 @@ class LanguageIdentifier:
 
     def _classify(self, texts: pa.Array) -> pa.Array:
         languages, families = np.full((2, len(texts)), UNDETERMINED, object)
-        scores = np.zeros(len(texts))
-        rows = np.flatnonzero(np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)))
-        if self.languages:
-            features = _features(texts.take(rows))
-            chosen, confidence = _vote(features, self.machines[None], len(self.languages))
-            for place, (family, members) in enumerate(self.languages.items()):
-                own = np.flatnonzero(chosen == place)
-                winner, within = _vote(features.take(own), self.machines[family], len(members))
-                languages[rows[own]], families[rows[own]] = np.array(members, object)[winner], family
-                scores[rows[own]] = confidence[own] * within
+        is_judged = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)) & bool(self.machines)
+        scores = is_judged.astype(np.float64)
+
+        def descend(family: Family, rows: np.ndarray, features: SparseRows) -> None:
+            winners, confidence = _vote(features, self.machines[family], len(family.members))
+            scores[rows] *= confidence
+            for place in np.unique(winners):
+                member, own = family.members[place], np.flatnonzero(winners == place)
+                if member.members:
+                    descend(member, rows[own], features.take(own))
+                else:
+                    languages[rows[own]], families[rows[own]] = member.name, family.name
+
+        if is_judged.any():
+            descend(self.tree, np.flatnonzero(is_judged), _features(texts.filter(is_judged), self.bits))
         columns = [pa.array(languages, pa.string()), pa.array(families, pa.string()), scores]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "family", "score"])
 
 
 def train_language_identifier(
-    docs: DataFrame, per_language: int = 2000, families: Mapping[str, Sequence[str]] = FAMILIES
+    docs: DataFrame,
+    per_language: int = 2000,
+    families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_examples: int = MAX_SAMPLE_ROWS,
 ) -> LanguageIdentifier:
-    """Learn from the ``text`` and ``lang`` of at most ``per_language`` documents of each language.
+    """Learn from the ``text`` and ``lang`` of at most ``per_language`` documents each, and ``max_examples`` in all.
+
+    Rows with a null ``lang`` or ``doc_id`` teach nothing, and repeated rows count once. The examples of each choice
+    are dealt to tasks, a few hundred per rival, and the tasks' machines are averaged.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.save(labelled_sample(docs, docs.select("doc_id", "lang"), per_language, max_examples)[0])
+        sizes, profiles = dict(sample.groupBy("label").count().collect()), cache(partial(_profiles, sample))
+        tree = family_tree(sizes, families, lambda language: profiles()[language])
+        choices = list(tree.choices())
+        duels = [math.comb(len(choice.members), 2) for choice in choices]
+        bits = min(_TRIGRAM_BITS, int(math.log2(_MAX_WEIGHTS / max(1, sum(duels)))))
+        machines = [np.zeros((count, 1 << bits), np.float16) for count in duels]
+        if any(duels):
+            for choice, duel, weights in _train_machines(sample, _roles(choices, sizes), bits).collect():
+                machines[choice][duel] = np.frombuffer(weights, np.float16)
+    return LanguageIdentifier(tree, dict(zip(choices, machines)), bits)
+
+
+def _with_features(sample: DataFrame, bits: int) -> DataFrame:
+    features = column_function(sample.sparkSession, lambda texts: _features(texts, bits).to_arrow(), SPARSE_ROW)
+    return sample.withColumn("text", features("text")).select("draw", "label", "text.*")
+
+
+def _sum_of_rows(rows: pa.Table, size: int) -> np.ndarray:
+    columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("columns", "values"))
+    return np.bincount(columns % size, values, size).astype(np.float32)
+
+
+def _profiles(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The sum of each language's examples, folded to a few thousand numbers."""
+
+    def add_up(examples: pa.Table) -> pa.Table:
+        return pa.table({"label": examples["label"][:1], "sums": [_sum_of_rows(examples, _PROFILE_SIZE).tobytes()]})
+
+    profiles = map_groups(_with_features(sample, _TRIGRAM_BITS), ["label"], add_up, "label string, sums binary")
+    return {label: np.frombuffer(sums, np.float32) for label, sums in profiles.collect()}
+
+
+def _roles(choices: list[Family], sizes: dict[str, int]) -> pa.Table:
+    """The ``rival`` that a language is part of in each choice, and how the examples are dealt out.
 
-    Rows with a null ``lang`` or ``doc_id`` teach nothing. A machine's examples are dealt to tasks by the
-    thousand, and the tasks' machines are averaged.
+    A choice has as many ``parts`` as its largest rival needs. Smaller rivals have fewer ``lots``, which are reused.
     """
-    sample, sizes = labelled_sample(docs, docs.select("doc_id", "lang"), per_language)
-    family_of = {code: family for family, codes in families.items() for code in codes}
-    languages: dict[str, list[str]] = {}
-    for family, label in sorted((family_of.get(label, label), label) for label in sizes):
-        languages.setdefault(family, []).append(label)
-    sides = {None: list(languages.values())} | {name: [[code] for code in codes] for name, codes in languages.items()}
-    duels = [(step, *pair) for step, rivals in sides.items() for pair in combinations(rivals, 2)]
-    if len(duels) * 4 << _TRIGRAM_BITS > _MAX_MODEL_BYTES:
-        raise ValueError(f"{len(duels)} machines are too many to broadcast; group the languages into families")
-
-    weights = np.zeros((len(duels), 1 << _TRIGRAM_BITS), np.float32)
-    if duels:
-        sampled = {label: min(size, per_language) for label, size in sizes.items()}
-        for machine, trained in _train_machines(sample, sampled, duels).collect():
-            weights[machine] = np.frombuffer(trained, np.float32)
-    steps = np.array([step for step, *_ in duels], object)
-    return LanguageIdentifier(languages, {step: weights[np.equal(steps, step)] for step in sides})
-
-
-def _train_machines(sample: DataFrame, sizes: dict[str, int], duels: list[tuple]) -> DataFrame:
-    roles = [
-        (label, machine, sign, math.ceil(sum(map(sizes.get, ones + others)) / _EXAMPLES_PER_TASK))
-        for machine, (_, ones, others) in enumerate(duels)
-        for sign, labels in ((1.0, ones), (-1.0, others))
-        for label in labels
-    ]
-    spark = sample.sparkSession
-    roles = spark.createDataFrame(pa.table(list(zip(*roles)), names=["label", "machine", "sign", "parts"]))
-    features = column_function(spark, lambda texts: _features(texts).to_arrow(), SPARSE_ROW)("text")
-    examples = sample.withColumn("text", features).join(F.broadcast(roles), "label")
-    dealt = examples.select("machine", F.pmod(F.hash("draw"), "parts").alias("part"), "sign", "draw", "text.*")
-    schema = "machine long, weights binary"
-    trained = map_groups(dealt, ["machine", "part"], _train_machine, schema)
-    return trained.groupBy("machine").applyInArrow(_average_machines, schema)
-
-
-def _average_machines(machines: pa.Table) -> pa.Table:
-    weights = np.mean([np.frombuffer(part, np.float32) for part in sorted(machines["weights"].to_pylist())], axis=0)
-    return pa.table({"machine": machines["machine"][:1], "weights": [weights.tobytes()]})
-
-
-def _train_machine(examples: pa.Table) -> pa.Table:
-    """A hinge-loss support vector machine, by coordinate descent on its dual problem."""
-    examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
-    signs = examples["sign"].to_pylist()
-    columns, values = ([row.values.to_numpy() for row in examples[name]] for name in ("columns", "values"))
-    weights, duals, order = np.zeros(1 << _TRIGRAM_BITS, np.float32), [0.0] * len(signs), np.random.default_rng(0)
+    roles = []
+    for place, choice in enumerate(choices):
+        rivals = [member.languages() or [member.name] for member in choice.members]
+        lots = [math.ceil(sum(map(sizes.get, labels)) / _EXAMPLES_PER_RIVAL_AND_TASK) for labels in rivals]
+        for rival, labels in enumerate(rivals if len(rivals) > 1 else []):
+            roles += [(label, place, rival, len(rivals), lots[rival], max(lots)) for label in labels]
+    return pa.table(list(zip(*roles)), names=["label", "choice", "rival", "rivals", "lots", "parts"])
+
+
+def _train_machines(sample: DataFrame, roles: pa.Table, bits: int) -> DataFrame:
+    def train(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
+        columns, values = ([row.values.to_numpy() for row in examples[name]] for name in ("columns", "values"))
+        rivals, machines = examples["rival"].to_numpy(), []
+        for one, other in combinations(range(examples["rivals"][0].as_py()), 2):
+            weights = _support_vector_machine(columns, values, 1.0 * (rivals == one) - (rivals == other), bits)
+            machines.append((np.flatnonzero(weights).astype(np.int32), weights[weights != 0]))
+        keys = pa.repeat(examples["choice"][0], len(machines)), np.arange(len(machines))
+        return pa.table([*keys, *zip(*machines)], names=["choice", "duel", "columns", "values"])
+
+    def average(machines: pa.Table) -> pa.Table:
+        weights = (_sum_of_rows(machines, 1 << bits) / len(machines)).astype(np.float16)
+        return machines.select(["choice", "duel"])[:1].append_column("weights", [[weights.tobytes()]])
+
+    examples = _with_features(sample, bits).join(F.broadcast(sample.sparkSession.createDataFrame(roles)), "label")
+    dealt = examples.withColumn("part", F.expr("explode(sequence(pmod(hash(draw), lots), parts - 1, lots))"))
+    trained = map_groups(dealt, ["choice", "part"], train, f"choice long, duel long, {SPARSE_ROW}")
+    return trained.groupBy("choice", "duel").applyInArrow(average, "choice long, duel long, weights binary")
+
+
+def _support_vector_machine(columns: list, values: list, signs: np.ndarray, bits: int) -> np.ndarray:
+    """The weights for the hinge loss, by coordinate descent on the dual problem. Examples of sign 0 take no part."""
+    rows, signs, order = np.flatnonzero(signs), signs.tolist(), np.random.default_rng(0)
+    weights, duals = np.zeros(1 << bits, np.float32), [0.0] * len(signs)
     for _ in range(_MAX_EPOCHS):
         largest = 0.0
-        for row in order.permutation(len(signs)).tolist():
+        for row in order.permutation(rows).tolist():
             # The examples have length 1, so the best step for a coordinate is the margin that it lacks.
             lacking = 1 - signs[row] * float(weights.take(columns[row]) @ values[row])
             step = min(max(lacking, -duals[row]), _COST - duals[row])
@@ -162,22 +196,22 @@ def _train_machine(examples: pa.Table) -> pa.Table:
                 largest = max(largest, abs(step))
         if largest < _TOLERANCE:
             break
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
+    return weights
 
 
-def _features(texts: pa.Array) -> SparseRows:
+def _features(texts: pa.Array, bits: int) -> SparseRows:
     """The square roots of each text's trigram shares, which make a vector of length 1."""
-    counts = Letters(texts).trigrams(_TRIGRAM_BITS)
+    counts = Letters(texts).trigrams(bits)
     totals = np.repeat(row_sums(counts.values, counts.offsets), counts.sizes)
     return counts._replace(values=np.sqrt(counts.values / totals))
 
 
 def _vote(features: SparseRows, machines: np.ndarray, n_rivals: int) -> tuple[np.ndarray, np.ndarray]:
     """The rival with the most duels won, then with the best worst margin, and the confidence of that margin."""
-    wins = np.zeros((n_rivals, len(features.sizes)))
+    wins, columns = np.zeros((n_rivals, len(features.sizes))), features.columns.astype(np.intp)
     worst = np.full_like(wins, np.inf)
     for weights, (one, other) in zip(machines, combinations(range(n_rivals), 2)):
-        margins = row_sums(weights[features.columns] * features.values, features.offsets)
+        margins = row_sums(weights.astype(np.float32)[columns] * features.values, features.offsets)
         for rival, lead in ((one, margins), (other, -margins)):
             wins[rival] += lead > 0
             worst[rival] = np.minimum(worst[rival], lead)

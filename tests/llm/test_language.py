@@ -1,6 +1,15 @@
+import math
+import random
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations, product
+
+import numpy as np
 import pytest
 
 from filmlake.llm.language import train_language_identifier
+from filmlake.llm.language_families import MAX_RIVALS, family_tree
 from filmlake.llm.queries import document_languages
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, fold_of, prose
@@ -34,6 +43,55 @@ def test_related_languages_are_told_apart_within_their_family(spark, identifier)
         assert row.lang_pred == row.lang and row.lang in identifier.languages[row.family] and 0.5 < row.score <= 1
 
 
+def plain_verdict(identifier, text: str) -> tuple[str, float]:
+    counts = Counter()
+    for word in re.findall(r"\w+", text.lower()):
+        points = [0, *map(ord, word), 0]
+        for before, letter, after in zip(points, points[1:], points[2:]):
+            mixed = (before * 0x9E3779B1 + letter * 0x85EBCA77) % 2**32
+            counts[((mixed ^ mixed >> 15) + after) * 0xC2B2AE3D % 2**32 >> 32 - identifier.bits] += 1
+    node, score = identifier.tree, 1.0
+    while node.members:
+        leads = {member: [math.inf] for member in node.members}
+        for weights, (one, other) in zip(identifier.machines[node], combinations(node.members, 2)):
+            margin = sum(float(weights[column]) * math.sqrt(n / counts.total()) for column, n in counts.items())
+            leads[one].append(margin)
+            leads[other].append(-margin)
+        node = max(leads, key=lambda member: (sum(lead > 0 for lead in leads[member]), min(leads[member])))
+        score /= 1 + math.exp(-4 * min(leads[node]))
+    return node.name, score
+
+
+def test_verdicts_equal_a_plain_trigram_count_and_vote(spark, identifier):
+    mixed = [prose(seed, 1 + seed, " ".join(SYLLABLES.values())).title() for seed in range(60)]
+    for row in identifier.identify(documents(spark, enumerate(mixed))).collect():
+        assert (row.lang_pred, pytest.approx(row.score, abs=1e-5)) == plain_verdict(identifier, row.text)
+
+
+def test_a_tie_goes_to_the_name_that_sorts_first(spark, identifier):
+    undecided = replace(identifier, machines={choice: 0 * weights for choice, weights in identifier.machines.items()})
+    assert rows_of(undecided.identify(documents(spark, [(1, "ши")])), "lang_pred", "score") == [("da", 0.25)]
+
+
+def test_two_hundred_unknown_languages_are_grouped_by_spelling(spark):
+    generator, syllables, codes = random.Random(0), list(map("".join, product("bdfgklmnprstvz", "aeiouy", "lmnrs"))), {}
+    for family in range(40):
+        shared = generator.sample(syllables, 6)
+        codes |= {f"q{member}-{family}": " ".join(shared + generator.sample(syllables, 3)) for member in range(5)}
+    rows = [(doc_id, prose(doc_id, 40, codes[code]), code) for doc_id, code in enumerate(list(codes) * 8)]
+    trained = train_language_identifier(documents(spark, rows[200:]), max_examples=1200)
+    assert sum(map(len, trained.machines.values())) < 6 * len(codes)
+    judged = rows_of(trained.identify(documents(spark, rows[:200])), "lang", "lang_pred", "family")
+    assert sum(lang == predicted for lang, predicted, _ in judged) >= 196
+    assert len({(lang.split("-")[1], family) for lang, _, family in judged}) < 60
+
+
+def test_languages_that_all_look_alike_still_give_a_shallow_tree():
+    tree = family_tree(map(str, range(3000)), {}, lambda language: np.zeros(4))
+    assert sorted(tree.languages()) == sorted(map(str, range(3000)))
+    assert max(len(choice.members) for choice in tree.choices()) <= MAX_RIVALS
+
+
 def test_odd_rows(identifier, odd_docs, no_docs):
     judged = identifier.identify(odd_docs).collect()
     assert len(judged) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in judged)
