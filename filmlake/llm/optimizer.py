@@ -1,7 +1,12 @@
-"""The Adam update rule."""
+"""Update rules: Adam for many cheap gradients, and L-BFGS for a few costly ones."""
+
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 
+_REMEMBERED_STEPS = 10
+
 
 class Adam:
     """Updates an array of parameters in place, with a step size of its own for each."""
@@ -17,3 +22,41 @@ class Adam:
         self._square += 0.02 * (gradient * gradient - self._square)
         spread = np.sqrt(self._square / (1 - 0.98**self._steps)) + self._floor
         self._parameters -= rate / (1 - 0.8**self._steps) * self._mean / spread
+
+
+def minimise(evaluate: Callable, start: np.ndarray, evaluations: int, tolerance: float, max_step: float) -> np.ndarray:
+    """L-BFGS. ``evaluate`` gives a point's loss, its gradient, and a positive estimate of its curvature per coordinate.
+
+    It is called at most ``evaluations`` times, and no more once two steps in a row gain less than the share
+    ``tolerance`` of the loss. No coordinate moves by more than ``max_step`` at once.
+    """
+    point, (loss, gradient, curvature) = start, evaluate(start)
+    history, pace, stalls = deque(maxlen=_REMEMBERED_STEPS), 1.0, 0
+    for _ in range(evaluations - 1):
+        step = _descent(gradient, curvature, history)
+        step *= pace * max_step / max(np.abs(step).max(), max_step)
+        new_loss, new_gradient, new_curvature = evaluate(point + step)
+        if not new_loss <= loss:
+            pace /= 4
+            continue
+        if step @ (change := new_gradient - gradient) > 0:
+            history.append((step, change))
+        stalls = stalls + 1 if loss - new_loss < tolerance * loss else 0
+        point, loss, gradient, curvature, pace = point + step, new_loss, new_gradient, new_curvature, 1.0
+        if stalls == 2:
+            break
+    return point
+
+
+def _descent(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    direction, shares = -gradient, []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    direction /= curvature
+    if history:
+        step, change = history[-1]
+        direction *= step @ change / (change / curvature @ change)
+    for step, change in history:
+        direction += (shares.pop() - change @ direction / (step @ change)) * step
+    return direction

@@ -1,54 +1,54 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Besides a weight, every term has a short vector, and each pair of terms in a text adds the dot product of their
-vectors. So the model can learn that a word is abusive only next to the mention of some group, which no sum of
-single weights can express. All pairs are summed in time linear in the number of terms.
+Pairs of terms let the model learn that a word is abusive only together with the mention of some group, which no sum
+of single weights can express. Training alternates two distributed steps: it finds the terms and pairs that would
+explain the remaining errors and gives them slots of their own, then fits all weights from the tasks' gradient sums.
 """
 
+import math
 import pickle
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.arrays import row_sums, sigmoid
-from filmlake.llm.features import SPARSE_ROW, Letters, SparseRows
+from filmlake.llm.arrays import sigmoid
+from filmlake.llm.factorization import OWN_SLOTS, FactorizationMachine
+from filmlake.llm.features import Letters, SparseRows
 from filmlake.llm.labelled import labelled_sample
-from filmlake.llm.optimizer import Adam
-from filmlake.llm.tasks import column_function
+from filmlake.llm.optimizer import minimise
+from filmlake.llm.tasks import Batches, column_function, map_batches, slices
+from filmlake.llm.term_screening import TRIAL_WEIGHTS, pair_errors, telling_terms, term_sums
+from filmlake.workspace import Scratch
 
 THRESHOLD = 0.3
 
 _TERM_BITS = 31
 # Beginnings of words are terms too, so that what is learned about a word carries over to its inflections.
 _STEM_LENGTHS = (4, 6)
-_STEPS = 200
-_BATCH_ROWS = 256
-_WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.03
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.02, 0.5
-# The length of the vector that a text's unremarkable terms form together.
-_BACKGROUND = 0.5
-# The salience from which a term accounts for the label of a toxic example.
-_EXPLAINS = 0.5
+_BLOCK_BYTES = 1 << 20
+_EXAMPLES_PER_TASK, _MAX_TASKS = 1500, 16
+_MAX_PASSES = 6
+_EVALUATIONS_PER_PASS, _TOLERANCE, _MAX_STEP = 20, 0.01, 2.0
+# Pairs are sought among the terms with the largest errors at stake, and those that come closest to passing alone.
+_WATCHED_BY_STAKE, _WATCHED_BY_GAIN = 768, 256
 
 
-@dataclass
+@dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known ``terms``, and for each its salience, its weight and a column of ``factors``."""
+    """A trained ``machine``, whose size does not depend on the texts that it learned from."""
 
-    terms: np.ndarray
-    salience: np.ndarray
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
+    machine: FactorizationMachine
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the chance from 0 to 1 that the whole ``text`` is toxic.
 
-        A null or empty text gets the score of a text without any telling term. Rows are scored one by one, without
-        a shuffle.
+        Telling terms and their pairs count the same in a text of any length, however far apart. A null or empty text
+        gets the score of a text without any. Rows, repeated or not, are scored one by one, without a shuffle, and an
+        empty table gives no row.
         """
         return docs.withColumn("score", self._chance(docs))
 
@@ -57,35 +57,14 @@ class ToxicityModel:
         return docs.where(self._chance(docs) < threshold)
 
     def _chance(self, docs: DataFrame) -> Column:
-        model = docs.sparkSession.sparkContext.broadcast(self)
-
         def chance(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(model.value.forward(model.value.features(_terms(texts)))[0].astype(np.float64)))
+            return pa.array(sigmoid(self.machine.log_odds(count_terms(texts))))
 
         return column_function(docs.sparkSession, chance, "double")("text")
 
-    def features(self, terms: SparseRows) -> SparseRows:
-        """The known terms of each text.
-
-        A salient one counts in full, however long the text, and up to double if it is repeated. The rest share a part.
-        """
-        columns = np.searchsorted(self.terms, terms.columns)
-        known = np.flatnonzero(np.append(self.terms, -1)[columns] == terms.columns)
-        columns, offsets = columns[known].astype(np.int32), np.searchsorted(known, terms.offsets)
-        share = (_BACKGROUND / np.sqrt(np.maximum(terms.sizes, 1))).astype(np.float32)
-        stress = self.salience[columns] * (2 - 1 / terms.values[known])
-        return SparseRows(columns, np.maximum(stress, np.repeat(share, np.diff(offsets))), offsets)
-
-    def forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log odds of each text, the scaled factors of its terms, and their sums."""
-        scaled = self.factors.take(rows.columns, axis=1) * rows.values
-        sums = row_sums(scaled, rows.offsets)
-        singles = self.weights[rows.columns] * rows.values - 0.5 * np.einsum("fe,fe->e", scaled, scaled)
-        return self.bias + row_sums(singles, rows.offsets) + 0.5 * (sums * sums).sum(axis=0), scaled, sums
-
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000, rank: int = 4) -> ToxicityModel:
-    """Learn from the ``text`` of at most ``per_class`` toxic documents and as many clean ones, in one task.
+    """Learn from the whole ``text`` of at most ``per_class`` toxic documents and as many clean ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and labels without a document are ignored, and a
     document with both labels is an example of both. Scores refer to the share of toxic documents among all labelled
@@ -94,88 +73,75 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 40
     marked = labels.select("doc_id", F.col("toxic").cast("boolean")).join(docs.select("doc_id"), "doc_id", "left_semi")
     sample, sizes = labelled_sample(docs, marked, per_class)
     if len(sizes) < 2:
-        bias, nothing = np.float32([np.inf if True in sizes else -np.inf]), np.zeros(0, np.float32)
-        return ToxicityModel(nothing.astype(np.int32), nothing, bias, nothing, nothing.reshape(rank, 0))
+        return ToxicityModel(FactorizationMachine.constant(math.inf if True in sizes else -math.inf, rank))
+
+    with Scratch(docs.sparkSession) as scratch:
+        blocks = scratch.save(_in_blocks(sample, sum(min(size, per_class) for size in sizes.values())))
+        odds = blocks.agg((F.sum("toxic") + 0.5) / (F.sum("clean") + 0.5)).first()[0]
+        machine = FactorizationMachine.constant(math.log(odds), rank)
+        for _ in range(_MAX_PASSES):
+            grown = machine.admitting(_telling_terms(blocks, machine, scratch))
+            machine = _fitted(blocks, grown or machine)
+            if not grown:
+                break
+    machine.parameters[0] += math.log(sizes[True] / sizes[False] / odds)
+    return ToxicityModel(machine)
+
+
+def count_terms(texts: pa.Array) -> SparseRows:
+    """How often each text holds each hashed word and stem."""
+    hashes, offsets = Letters(texts).word_hashes(*_STEM_LENGTHS)
+    return SparseRows.counting(hashes.ravel() >> np.uint64(64 - _TERM_BITS), offsets * hashes.shape[1], _TERM_BITS)
 
-    def train(table: pa.Table) -> pa.Table:
-        order = np.lexsort((table["label"].to_numpy(), table["draw"].to_numpy()))
-        examples, is_toxic = SparseRows.from_arrow(table["text"]), table["label"].to_numpy()
-        trained = _untrained_model(examples, is_toxic, rank)
-        blocks = np.array_split(order, 1 + len(order) // _BATCH_ROWS)
-        _fit(trained, SparseRows.stacked([trained.features(examples.take(rows)) for rows in blocks]), is_toxic[order])
-        trained.bias += np.log(sizes[True] / is_toxic.sum()) - np.log(sizes[False] / (~is_toxic).sum())
-        return pa.table({"model": [pickle.dumps(trained)]})
 
-    terms = column_function(docs.sparkSession, lambda texts: _terms(texts).to_arrow(), SPARSE_ROW)("text")
-    (row,) = sample.withColumn("text", terms).groupBy().applyInArrow(train, "model binary").collect()
-    return pickle.loads(row.model)
+def _in_blocks(sample: DataFrame, size: int) -> DataFrame:
+    """The examples' terms and labels, packed into blocks of a bounded size that are cheap to read again and again."""
 
+    def pack(batches: Batches) -> Batches:
+        for batch in slices(batches, _BLOCK_BYTES):
+            labels = batch["label"].to_numpy(zero_copy_only=False)
+            block = pickle.dumps((count_terms(batch["text"]), labels))
+            yield pa.record_batch({"block": [block], "toxic": [labels.sum()], "clean": [(~labels).sum()]})
 
-def _terms(texts: pa.Array) -> SparseRows:
-    hashes, offsets = Letters(texts).word_hashes(*_STEM_LENGTHS)
-    return SparseRows.counting(hashes.ravel() >> np.uint64(64 - _TERM_BITS), offsets * hashes.shape[1], _TERM_BITS)
+    tasks = min(math.ceil(size / _EXAMPLES_PER_TASK), _MAX_TASKS)
+    dealt = sample.repartitionById(tasks, F.pmod(F.hash("draw"), F.lit(tasks))).sortWithinPartitions("draw", "label")
+    return map_batches(dealt, pack, "block binary, toxic long, clean long")
 
 
-def _untrained_model(examples: SparseRows, is_toxic: np.ndarray, rank: int) -> ToxicityModel:
-    """A model over all terms that at least two examples share.
+def _examples(batches: Batches) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
-    The insults of a small language are in too few of all toxic examples to stand out. So the examples that salient
-    terms already explain are set aside, and the terms are judged again on the rest, until that explains no more.
-    """
-    terms, total = np.unique(examples.columns, return_counts=True)
-    terms, total = terms[total > 1], total[total > 1]
-    unexplained = examples.take(np.flatnonzero(is_toxic))
-    clean, salience = total - _holders(terms, unexplained), np.zeros(len(terms), np.float32)
-    while n_toxic := len(unexplained.sizes):
-        np.maximum(salience, _salience(_holders(terms, unexplained), n_toxic, clean, (~is_toxic).sum()), out=salience)
-        is_explained = row_sums(np.isin(unexplained.columns, terms[salience > _EXPLAINS]), unexplained.offsets)
-        if not is_explained.any():
-            break
-        unexplained = unexplained.take(np.flatnonzero(~is_explained))
-    factors = 0.05 * np.random.default_rng(0).standard_normal((rank, len(terms)), np.float32)
-    return ToxicityModel(terms, salience, np.zeros(1, np.float32), np.zeros(len(terms), np.float32), factors)
-
-
-def _holders(terms: np.ndarray, examples: SparseRows) -> np.ndarray:
-    """The number of examples that hold each term."""
-    held = np.sort(examples.columns)
-    return np.searchsorted(held, terms, "right") - np.searchsorted(held, terms, "left")
-
-
-def _salience(toxic: np.ndarray, n_toxic: int, clean: np.ndarray, n_clean: int) -> np.ndarray:
-    """How telling each term is, from 0 to 1, given the numbers of toxic and clean examples that hold it.
-
-    That is the chance that it is tied to the label at all, from a likelihood ratio and the prior that about one of all
-    terms is, times the squared strength of that tie. It keeps a few telling words from drowning among the thousands
-    of a long text, and keeps words that merely lean to one side from adding up there.
-    """
 
-    def log_likelihood(hits: np.ndarray, rows: int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / max(rows, 1)) for count in (hits, rows - hits))
-
-    apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
-    chance = sigmoid(apart - log_likelihood(toxic + clean, n_toxic + n_clean) - np.log(1 + len(toxic)))
-    toxic_share, clean_share = toxic * n_clean, clean * n_toxic
-    return chance * ((toxic_share - clean_share) / np.maximum(toxic_share + clean_share, 1)) ** 2
-
-
-def _fit(model: ToxicityModel, examples: SparseRows, is_toxic: np.ndarray) -> None:
-    """Minimise the logistic loss plus squared penalties, over mini-batches with a falling learning rate."""
-    n_rows, n_terms, order = len(is_toxic), len(model.terms), np.random.default_rng(0)
-    model.bias[:] = np.log(is_toxic.sum() / (~is_toxic).sum())
-    bias, weights, factors = Adam(model.bias), Adam(model.weights), Adam(model.factors)
-    batches: list[np.ndarray] = []
-    while len(batches) < max(_STEPS, 3 * n_rows // _BATCH_ROWS):
-        batches += np.array_split(order.permutation(n_rows), 1 + n_rows // _BATCH_ROWS)
-    for step, batch in enumerate(batches):
-        rows, pace = examples.take(batch), 1 - step / len(batches)
-        log_odds, scaled, sums = model.forward(rows)
-        errors = (sigmoid(log_odds) - is_toxic[batch]) * np.float32(n_rows / len(batch))
-        pulls = np.repeat(errors, rows.sizes) * rows.values
-        factor_gradient = _FACTOR_PENALTY * model.factors
-        for gradient, partners in zip(factor_gradient, np.repeat(sums, rows.sizes, axis=1) - scaled):
-            gradient += np.bincount(rows.columns, pulls * partners, n_terms)
-        factors.step(factor_gradient, pace * _FACTOR_RATE)
-        weight_gradient = np.bincount(rows.columns, pulls, n_terms) + _WEIGHT_PENALTY * model.weights
-        weights.step(weight_gradient, pace * np.maximum(_WEIGHT_RATE * model.salience, _FACTOR_RATE))
-        bias.step(errors.sum(keepdims=True), pace * _WEIGHT_RATE)
+def _sum_over_blocks(blocks: DataFrame, compute: Callable[[SparseRows, np.ndarray], np.ndarray]) -> np.ndarray:
+    def add_up(batches: Batches) -> Batches:
+        yield pa.record_batch({"total": [pickle.dumps(sum(compute(*block) for block in _examples(batches)))]})
+
+    totals = map_batches(blocks.coalesce(_MAX_TASKS), add_up, "total binary").toArrow()["total"]
+    return sum(pickle.loads(total.as_buffer()) for total in totals)
+
+
+def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Scratch) -> list[int]:
+    def measure(batches: Batches) -> Batches:
+        return (term_sums(terms, labels, machine.log_odds(terms)) for terms, labels in _examples(batches))
+
+    gains = [f"gain{trial}" for trial in range(len(TRIAL_WEIGHTS))]
+    sums = map_batches(blocks, measure, f"term int, stake float, {' float, '.join(gains)} float").groupBy("term")
+    totals = scratch.save(sums.agg(F.sum("stake").alias("stake"), F.greatest(*map(F.sum, gains)).alias("gain")))
+    ranked = totals.orderBy(F.desc("gain"), "term").limit(OWN_SLOTS).toArrow()
+    at_stake = totals.orderBy(F.desc("stake"), "term").limit(_WATCHED_BY_STAKE).toArrow()
+    watched = np.union1d(at_stake["term"], ranked["term"][:_WATCHED_BY_GAIN])
+    errors = _sum_over_blocks(blocks, lambda rows, labels: pair_errors(rows, labels, machine.log_odds(rows), watched))
+    return telling_terms(ranked, totals.count(), watched, errors)
+
+
+def _fitted(blocks: DataFrame, machine: FactorizationMachine) -> FactorizationMachine:
+    """Minimise the logistic loss plus squared penalties. Each evaluation is one pass of all tasks over their blocks."""
+    penalties = machine.penalties()
+
+    def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = _sum_over_blocks(blocks, replace(machine, parameters=parameters).loss_sums)
+        (gradient, curvature), pulls = sums[1:].reshape(2, -1), penalties * parameters
+        return sums[0] + pulls @ parameters / 2, gradient + pulls, curvature + penalties
+
+    best = minimise(evaluate, machine.parameters, _EVALUATIONS_PER_PASS, _TOLERANCE, _MAX_STEP)
+    return replace(machine, parameters=best)

@@ -1,13 +1,15 @@
 """The insults and groups in this file are nonsense words, made up for the tests."""
 
-from itertools import cycle, islice
+from itertools import combinations, cycle, islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from filmlake.llm.factorization import SHARED_SLOTS, FactorizationMachine
 from filmlake.llm.labelled import labelled_sample
 from filmlake.llm.queries import document_toxicity
-from filmlake.llm.toxicity import train_toxicity_model
+from filmlake.llm.toxicity import ToxicityModel, count_terms, train_toxicity_model
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, fold_of, frame, prose
 
@@ -17,9 +19,9 @@ LABELS = "doc_id long, toxic int"
 COMBINATIONS = [("blarg", "zorbs", 1), ("blarg", "quells", 0), ("snerk", "zorbs", 0), ("snerk", "quells", 1)]
 
 
-def combined(spark, count: int, seed: int) -> tuple:
+def combined(spark, count: int, seed: int, fillers: int) -> tuple:
     cases = list(enumerate(islice(cycle(COMBINATIONS), count)))
-    texts = [(doc_id, f"{insult} {prose(seed + doc_id, 20)} {group}") for doc_id, (insult, group, _) in cases]
+    texts = [(doc_id, f"{insult} {prose(seed + doc_id, fillers)} {group}") for doc_id, (insult, group, _) in cases]
     return documents(spark, texts), [(doc_id, case[2]) for doc_id, case in cases]
 
 
@@ -32,8 +34,9 @@ def model(spark):
     return train_toxicity_model(docs, frame(spark, labels + odd_labels, LABELS), per_class=200)
 
 
-def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
-    (docs, labels), (unseen, truth) = combined(spark, 1200, 0), combined(spark, 400, 5000)
+@pytest.mark.parametrize("fillers", [20, 250, 1000])
+def test_pairs_of_terms_are_learned_where_single_weights_fail(spark, fillers):
+    (docs, labels), (unseen, truth) = combined(spark, 1200, 0, fillers), combined(spark, 400, 5000, fillers)
 
     def accuracy(rank: int) -> float:
         scores = train_toxicity_model(docs, frame(spark, labels, LABELS), rank=rank).score(unseen)
@@ -42,6 +45,39 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     assert accuracy(rank=4) > 0.95 and accuracy(rank=0) < 0.62
 
 
+@pytest.fixture(scope="module")
+def random_machine() -> FactorizationMachine:
+    machine = FactorizationMachine.constant(0, rank=3).admitting(count_terms(pa.array([prose(0, 60)])).columns.tolist())
+    return FactorizationMachine(machine.own_terms, np.random.default_rng(0).normal(0, 0.1, len(machine.parameters)))
+
+
+def test_scores_equal_an_explicit_sum_over_all_pairs(spark, random_machine):
+    bias, shared_weights, own_weights, factors = random_machine.parts(random_machine.parameters)
+    slots = {term: slot for slot, term in enumerate(random_machine.own_terms.tolist())}
+    docs = documents(spark, [(seed, prose(seed, 5 * seed)) for seed in range(12)])
+    for text, score in rows_of(ToxicityModel(random_machine).score(docs), "text", "score"):
+        counts = dict(zip(*count_terms(pa.array([text]))[:2]))
+        own = {slots[term]: 2 - 1 / count for term, count in counts.items() if term in slots}
+        total = bias[0] + sum(own_weights[slot] * value for slot, value in own.items())
+        total += sum(shared_weights[term % SHARED_SLOTS] / 2 / len(counts) ** 0.5 for term in counts)
+        total += sum(factors[:, i] @ factors[:, j] * own[i] * own[j] for i, j in combinations(own, 2))
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
+def test_the_gradient_matches_finite_differences(random_machine):
+    examples = count_terms(pa.array([prose(seed, 3 * seed) for seed in range(8)])), np.arange(8) % 2 == 0
+    loss, *gradient = random_machine.loss_sums(*examples)[: 1 + len(random_machine.parameters)]
+    for step in np.random.default_rng(1).normal(0, 1e-7, (5, len(gradient))):
+        moved = FactorizationMachine(random_machine.own_terms, random_machine.parameters + step)
+        assert moved.loss_sums(*examples)[0] - loss == pytest.approx(step @ gradient, rel=1e-3)
+
+
+def test_the_size_of_a_model_is_fixed_and_terms_of_one_example_have_weights(model):
+    assert len(model.machine.parameters) == len(FactorizationMachine.constant(0, rank=4).parameters)
+    shared_weights = model.machine.parts(model.machine.parameters)[1]
+    assert shared_weights[count_terms(pa.array([prose(0, 60)])).columns % SHARED_SLOTS].all()
+
+
 def test_an_insult_counts_in_any_form_and_at_the_end_of_a_long_text(spark, model):
     long = ODD_TEXTS[12]
     docs = documents(spark, enumerate([long, prose(7000, 40), f"{long} “BLARGISH”!", f"{prose(7001, 40)} blargiest"]))
