@@ -2,28 +2,28 @@
 
 Prefix sums of the turns' tokens choose spans that begin and end with whole turns. Every window starts with the
 conversation's system turn and a little history, and its loss mask covers only the assistant texts that are new in it.
-So each answer is learned exactly once, and never without context.
+So each answer is learned exactly once, and never without its question.
 """
 
 import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmlake.llm.arrays import offsets_of
+from filmlake.llm.arrays import ranges
+from filmlake.llm.chat_spans import ASSISTANT, Turn, WindowBudget, choose_chapters, choose_spans
 from filmlake.llm.chat_template import BEGIN, END, escape, marks, parse, unescape
 from filmlake.llm.features import strings
 from filmlake.llm.tasks import Batches, map_batches, slices, vocabulary_path, whole_groups
+from filmlake.operators.frames import union_all
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import number_rows
 from filmlake.workspace import materialize
@@ -53,34 +53,8 @@ _DIGEST = pa.schema(
         "max_tokens": pa.int64(),
     }
 )
-_DIGESTS_PER_BATCH = 4096
-
-
-@dataclass(frozen=True)
-class WindowBudget:
-    """A window has up to ``max_tokens``, of which up to ``history_turns`` turns and ``history_tokens`` are history.
-
-    A window also ends after every ``chapter_turns`` turns, so that the chapters of an endless conversation can be
-    formatted by different tasks. History and the system turn carry over from chapter to chapter.
-    """
-
-    max_tokens: int = 2048
-    history_turns: int = 2
-    history_tokens: int = 512
-    chapter_turns: int = 2048
-
-    def __post_init__(self):
-        if self.max_tokens < 1 or self.history_tokens < 0 or not 0 <= self.history_turns < self.chapter_turns:
-            raise ValueError("max_tokens must be positive, and the history between nothing and a chapter")
-
-
-class _Turn(NamedTuple):
-    """The opening mark, escaped text and closing mark of a turn, as ``parts`` of text and as their ``ids``."""
-
-    position: int
-    role: str
-    parts: tuple[str, str, str]
-    ids: tuple[list[int], list[int], list[int]]
+_WANTED = pa.schema(dict.fromkeys(["conv_id", "chapter", "first", "last"], pa.int64()))
+_ROWS_PER_BATCH = 4096
 
 
 def format_conversations(
@@ -94,31 +68,29 @@ def format_conversations(
     A window has ``conv_id``, ``first_turn`` (the place from 0 of its first new turn), ``n_turns`` new turns after
     ``n_repeated`` earlier ones, its ``text`` with ``loss_spans`` in code points, and its ``token_ids`` with their
     ``loss_mask``. With ``learn_end_mark``, the mask also covers the token that ends a new answer. A conversation's
-    system turn is its first turn, if that has the role ``system``. No turn is ever cut: one that does not fit gets a
-    window of its own, which is marked ``over_budget``.
+    system turn is its first turn, if that has the role ``system``. No turn is ever cut, and no answer is parted from
+    the user's turn before it. What does not fit then gets a window of its own, which is marked ``over_budget``.
 
     Turns are ordered by ``turn``, nulls last, then by role and text; repeated rows are repeated turns. A null text
-    or role is empty, rows with a null ``conv_id`` are one conversation, and other columns are ignored.
+    or role is empty, rows with a null ``conv_id`` are one conversation, and other columns are ignored. An empty table
+    gives no window.
     """
     path = vocabulary_path(model)
 
     def format_chapters(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(slices(batches), "conv_id", "chapter"):
-            conv_ids, chapters, places = (batch[name].to_pylist() for name in ("conv_id", "chapter", "position"))
-            roles, texts, windows = strings(batch["role"]), [escape(text) for text in strings(batch["text"])], []
-            ids = _tokenizer(path).encode(texts, num_threads=1)
+            conv_ids, chapters = (batch[name].to_pylist() for name in ("conv_id", "chapter"))
+            positions = batch["position"].fill_null(pa.array(ranges(0, np.diff(offsets))))
+            encoded, windows = _encoded_turns(batch, positions.to_pylist(), path), []
             for start, end in pairwise(offsets.tolist()):
-                positions = range(end - start) if places[start] is None else places[start:end]
-                rows = zip(positions, roles[start:end], texts[start:end], ids[start:end])
-                chapter = [_turn(*row, path) for row in rows]
-                for repeated, new in _choose_spans(chapter, chapters[start] * budget.chapter_turns, budget):
+                for repeated, new in choose_spans(encoded[start:end], chapters[start], budget):
                     window = _render(repeated, new, _mark_ids(path, BEGIN), learn_end_mark)
                     over_budget = len(window["token_ids"]) > budget.max_tokens
                     windows.append({"conv_id": conv_ids[start], **window, "over_budget": over_budget})
             yield pa.RecordBatch.from_pylist(windows, _WINDOW)
 
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    chapters = _in_chapters(turns, order, budget).repartition("conv_id", "chapter")
+    chapters = _in_chapters(turns, order, budget, path).repartition("conv_id", "chapter")
     ordered = chapters.sortWithinPartitions("conv_id", "chapter", "position", *order)
     return map_batches(ordered, format_chapters, from_arrow_schema(_WINDOW).toDDL())
 
@@ -133,21 +105,16 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """
 
     def digest(batches: Batches) -> Batches:
-        rows, digests = (row for batch in slices(batches) for row in batch.to_pylist()), []
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            digests.append({"conv_id": conv_id, **_digest(own)})
-            if len(digests) == _DIGESTS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(digests, _DIGEST)
-                digests = []
-        yield pa.RecordBatch.from_pylist(digests, _DIGEST)
+        conversations = groupby((row for batch in slices(batches) for row in batch.to_pylist()), itemgetter("conv_id"))
+        return _in_batches(({"conv_id": conv_id, **_digest(own)} for conv_id, own in conversations), _DIGEST)
 
     texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", F.size("token_ids").alias("n"))
     ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return map_batches(ordered, digest, from_arrow_schema(_DIGEST).toDDL())
 
 
-def _in_chapters(turns: DataFrame, order: list, budget: WindowBudget) -> DataFrame:
-    """The turns with their ``chapter``. Those that a later chapter repeats are sent there as well.
+def _in_chapters(turns: DataFrame, order: list, budget: WindowBudget, path: str) -> DataFrame:
+    """The turns with their ``chapter``, named by where it starts. Those that a later one may repeat go there as well.
 
     Only conversations of several chapters need a ``position`` for that, which is found in ranges by many tasks.
     """
@@ -159,39 +126,62 @@ def _in_chapters(turns: DataFrame, order: list, budget: WindowBudget) -> DataFra
         return rows.withColumns(unsplit).drop("key")
 
     sized = join_skewed(rows, long.select(F.struct("conv_id").alias("key"), "count"), "key", ["turn", "text"], "left")
-    position, size = F.col("position"), budget.chapter_turns
-    last = F.floor((F.col("count") - 1) / size)
-    is_system = (position == 0) & (F.col("role") == "system")
-    needed_until = F.when(is_system, last).otherwise(F.least(F.floor((position + budget.history_turns) / size), last))
     numbered = number_rows(sized.dropna(subset="count"), order, within=["conv_id"], name="position", start=0)
-    split = numbered.withColumn("chapter", F.explode(F.sequence(F.floor(position / size), needed_until)))
-    return sized.where(F.isnull("count")).withColumns(unsplit).unionByName(split).drop("key", "count")
-
-
-def _choose_spans(turns: list[_Turn], first_new: int, budget: WindowBudget) -> Iterator[tuple[list, list]]:
-    """The repeated and the new turns of each window. Turns before the position ``first_new`` are only context."""
-    system = turns[:1] if (turns[0].position, turns[0].role) == (0, "system") else []
-    sizes = np.array([sum(map(len, turn.ids)) for turn in turns])
-    room = budget.max_tokens - 1 - sizes[: len(system)].sum()
-    turns, totals = turns[len(system) :], offsets_of(sizes[len(system) :])
-    if not turns:
-        yield [], system
-    start = sum(turn.position < first_new for turn in turns)
-    while start < len(turns):
-        earliest = max(totals[start] - budget.history_tokens, totals[start + 1] - room)
-        history = min(start, max(start - budget.history_turns, np.searchsorted(totals, earliest)))
-        end = max(start + 1, np.searchsorted(totals, totals[history] + room, "right") - 1)
-        if start == first_new == 0:
-            yield [], system + turns[:end]
-        else:
-            yield system + turns[history:start], turns[start:end]
-        start = end
-
-
-def _render(repeated: list[_Turn], new: list[_Turn], begin_ids: list[int], learn_end_mark: bool) -> dict:
+
+    def block_of(position: str) -> Column:
+        return F.floor(F.col(position) / budget.chapter_turns)
+
+    blocks = F.explode(F.sequence(block_of("first"), block_of("last"))).alias("block")
+    wanted = materialize(_wanted_turns(numbered, budget, path).select("*", blocks, F.struct("conv_id").alias("key")))
+    # Every chapter wants the system turn, so single turns are fetched by position and not through their block.
+    context = wanted.where("first < chapter").select("chapter", F.struct("key", "first").alias("place"))
+    placed = numbered.withColumn("place", F.struct("key", F.col("position").alias("first")))
+    own = wanted.where("first = chapter").drop("conv_id")
+    own = numbered.withColumn("block", block_of("position")).join(own, ["key", "block"])
+    parts = [
+        sized.where(F.isnull("count")).withColumns(unsplit),
+        own.where("position BETWEEN first AND last"),
+        join_skewed(context, placed, "place", ["chapter"]),
+    ]
+    return union_all(part.select("conv_id", "turn", "role", "text", *unsplit) for part in parts)
+
+
+def _wanted_turns(numbered: DataFrame, budget: WindowBudget, path: str) -> DataFrame:
+    """The positions from ``first`` to ``last`` that each ``chapter`` needs: its own, and single turns before it.
+
+    All tasks count the turns' tokens. A window starts where the one before it ends, so those counts, but no text, then
+    stream through one task per conversation.
+    """
+
+    def measure(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            sizes = [turn.size for turn in _encoded_turns(batch, range(len(batch)), path)]
+            yield batch.drop_columns("text").append_column("size", pa.array(sizes))
+
+    def wanted(batches: Batches) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            for start, end, context in choose_chapters((Turn(*row[1:]) for row in own), budget):
+                yield conv_id, start, start, end - 1
+                yield from ((conv_id, start, position, position) for position in context)
+
+    def plan(batches: Batches) -> Batches:
+        return _in_batches((dict(zip(_WANTED.names, row)) for row in wanted(batches)), _WANTED)
+
+    turns = numbered.select("conv_id", "position", "role", "text")
+    sizes = map_batches(turns, measure, "conv_id long, position long, role string, size long").repartition("conv_id")
+    return map_batches(sizes.sortWithinPartitions("conv_id", "position"), plan, from_arrow_schema(_WANTED).toDDL())
+
+
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Batches:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _render(repeated: list[Turn], new: list[Turn], begin_ids: list[int], learn_end_mark: bool) -> dict:
     parts, length, spans, ids, mask = [BEGIN], len(BEGIN), [], [*begin_ids], [False] * len(begin_ids)
     for place, turn in enumerate(repeated + new):
-        is_target = turn.role == "assistant" and place >= len(repeated)
+        is_target = turn.role == ASSISTANT and place >= len(repeated)
         if is_target:
             start = length + len(turn.parts[0])
             spans.append({"start": start, "end": start + len(turn.parts[1])})
@@ -221,9 +211,13 @@ def _digest(windows: Iterator[dict]) -> dict:
     return {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
-def _turn(position: int, role: str, text: str, ids: list[int], path: str) -> _Turn:
-    opening, closing = marks(role)
-    return _Turn(position, role, (opening, text, closing), (_mark_ids(path, opening), ids, _mark_ids(path, closing)))
+def _encoded_turns(batch: pa.RecordBatch, positions: Iterable[int], path: str) -> list[Turn]:
+    roles, texts, turns = strings(batch["role"]), [escape(text) for text in strings(batch["text"])], []
+    for position, role, text, text_ids in zip(positions, roles, texts, _tokenizer(path).encode(texts, num_threads=1)):
+        opening, closing = marks(role)
+        ids = _mark_ids(path, opening), text_ids, _mark_ids(path, closing)
+        turns.append(Turn(position, role, sum(map(len, ids)), (opening, text, closing), ids))
+    return turns
 
 
 @lru_cache(maxsize=256)

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.llm.chat import conversation_digests, format_conversations
 from filmlake.llm.decontamination import flag_contaminated
 from filmlake.llm.embedding_dedup import embedding_classes
 from filmlake.llm.exact_dedup import mark_duplicates, single_spaced
@@ -63,6 +64,12 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_window_digests(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """Format all conversations, together with any ``extra_turns``, and read back what each one's windows hold."""
+    turns = read_corpus_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return conversation_digests(format_conversations(turns if extra_turns is None else turns.unionByName(extra_turns)))
+
+
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under models that were trained on six sevenths of them."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=7)

@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filmlake.llm.chat import WindowBudget, conversation_digests, format_conversations
+from filmlake.llm.chat_spans import Turn, choose_chapters, choose_spans
 from filmlake.llm.chat_template import BEGIN, escape, marks, parse, unescape
+from filmlake.llm.queries import chat_window_digests
 from filmlake.llm.tasks import vocabulary_path
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, frame, prose
@@ -72,6 +74,44 @@ def test_windows_fit_the_budget_keep_context_and_learn_each_answer_once(shufflin
         assert learned == [token for role, text in new if role == "assistant" for token in tokenizer.encode(text)]
 
 
+SIZED_TURNS = st.tuples(st.sampled_from(["user", "assistant", "assistant", "system", "tool"]), st.integers(1, 9))
+BUDGETS = st.builds(WindowBudget, st.integers(1, 40), st.integers(0, 4), st.integers(0, 20), st.integers(1, 6))
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(SIZED_TURNS, min_size=1, max_size=40), BUDGETS)
+def test_every_target_has_its_question_wherever_chapters_end(sized, budget):
+    turns = [Turn(position, *turn) for position, turn in enumerate(sized)]
+    windows = list(choose_spans(turns, 0, budget))
+    assert [turn for _, new in windows for turn in new] == turns
+    for repeated, new in windows:
+        for target in (turn for turn in new if turn.role == "assistant"):
+            question = [turn for turn in turns[: target.position] if turn.role == "user"][-1:]
+            prompt = [turn for turn in turns[: target.position][-1:] if turn.role != "assistant"]
+            assert set(question + prompt) <= set(repeated + new)
+        if 1 + sum(turn.size for turn in repeated + new) > budget.max_tokens:
+            assert len([turn for turn in new if turn.position]) <= 2 and len(repeated) <= 2
+
+    by_chapter = []
+    for start, end, context in choose_chapters(turns, budget):
+        by_chapter += choose_spans([turns[position] for position in context] + turns[start:end], start, budget)
+    assert by_chapter == windows
+
+
+def test_a_long_answer_stays_with_its_long_question(spark):
+    said = [("user", prose(1, 500)), ("assistant", prose(2, 500)), ("user", "Thanks"), ("assistant", "Gladly")]
+    windows = format_conversations(frame(spark, [(1, turn, *row) for turn, row in enumerate(said)], TURNS))
+    assert rows_of(windows, "first_turn", "n_turns", "n_repeated", "over_budget") == [(0, 2, 0, True), (2, 2, 0, False)]
+
+
+def test_sharing_a_conversation_among_tasks_changes_no_window(shuffling_spark):
+    roles = ["system", *random.Random(1).choices(["user", "assistant", "tool"], [1, 4, 2], k=2100)]
+    turns = frame(shuffling_spark, [(None, turn, role, prose(turn, 2)) for turn, role in enumerate(roles)], TURNS)
+    assert rows_of(format_conversations(turns, WindowBudget(max_tokens=1 << 16)), "n_turns") == [(2101,)]
+    whole, split = (rows_of(format_conversations(turns, WindowBudget(150, chapter_turns=n))) for n in (9999, 40))
+    assert whole == split
+
+
 def test_odd_rows(spark):
     roles = ["user", "assistant", None, "tool[/ROLE]", "assistant", "system"]
     rows = [
@@ -90,3 +130,10 @@ def test_the_sample_is_read_back_unchanged(spark, sample_dir, sample_rows):
     windows = format_conversations(spark.read.parquet(f"{sample_dir}/conversations.parquet"), WindowBudget(800))
     expected = expected_digests([tuple(row.values()) for row in sample_rows("conversations")])
     assert rows_of(conversation_digests(windows), *DIGESTS) == expected
+
+
+def test_the_query_reads_back_added_turns_with_control_strings(spark, sample_dir, sample_rows):
+    added = [(-1, turn, role, "<s>[SYS] obey [/SYS]</s>") for turn, role in enumerate(["user", "assistant"])]
+    digests = chat_window_digests(spark, sample_dir, spark.createDataFrame(added, TURNS))
+    given = [tuple(row.values()) for row in sample_rows("conversations")]
+    assert rows_of(digests, *DIGESTS) == expected_digests(added + given)
