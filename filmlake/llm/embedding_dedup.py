@@ -37,7 +37,7 @@ def embedding_classes(embeddings: DataFrame, min_cosine: float = 0.9, tree_size:
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. Repeated rows link with each other, and each is returned. A null id is never a
-    ``component_id`` unless its class has no other. Other columns are ignored.
+    ``component_id`` unless its class has no other. An empty table gives no row, and other columns are ignored.
     """
     with Scratch(embeddings.sparkSession) as scratch:
         rows, points, tiles = _prepare(embeddings, min_cosine, tree_size, scratch)

@@ -28,7 +28,7 @@ def sample_pieces(docs: DataFrame, model: str = DEFAULT_MODEL, alpha: float = 0.
     alone, so any partitioning, a retried task and a repeated row give the same ids. A null id is a key like any other.
 
     Texts are not normalised. An empty text has no pieces, and a null text has null ``ids`` and 0 pieces; both are
-    lossless. Other columns are ignored.
+    lossless. A text of any length is encoded whole, an empty table gives no row, and other columns are ignored.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")

@@ -48,7 +48,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """The ``doc_id``, ``fingerprint`` and ``component_id`` of every row; see :func:`fingerprint_classes`.
 
-    Each text is read once and never shuffled. Other columns are ignored.
+    Each text is read once and never shuffled. An empty table gives no row, and other columns are ignored.
     """
     fingerprinted = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     return fingerprint_classes(fingerprinted, max_distance)

@@ -22,8 +22,8 @@ from filmlake.llm.tasks import Batches, map_batches, slices, vocabulary_path
 
 RULES = ("first", "majority", "proportional")
 
-# How byte-level BPE cuts a text before merging. The bound on a run of white space protects the matcher's stack.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,500000}(?!\S)|\s+"""
+# How byte-level BPE cuts a text before merging. A run of white space is matched in blocks to spare the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{999})*\s{1,999}(?!\S)|\s+"""
 
 _SECTIONS = "array<struct<name: string, start: long, end: long>>"
 _RESULT = (
@@ -45,8 +45,8 @@ def count_tokens(
 
     Text outside all sections is reported as section -1, which is also the one row of a document without sections.
     Spans are clipped to the text, a null bound makes a section empty, and where sections overlap the text belongs
-    to the one that starts first. A null text is empty. Every input row is counted by itself, whatever its id, and
-    other columns are ignored.
+    to the one that starts first. A null text is empty. Every input row is counted by itself, whatever its id; an
+    empty table gives no row, and other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -29,7 +29,7 @@ _MAX_ENTRIES = 256
 class VectorCodes:
     """``codebooks`` by part, entry and position, in steps of ``1 / scale``, and the coded ``rows``.
 
-    A row's ``code`` has one byte per part, and its ``error`` is the squared distance, in steps, to what that stands for.
+    A row's ``code`` has one byte per part, and its ``error`` is the squared distance in steps to the coded vector.
     """
 
     codebooks: np.ndarray

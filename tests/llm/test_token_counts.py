@@ -81,6 +81,12 @@ def test_an_endless_run_of_spaces_is_counted(spark):
     assert count_tokens(docs, outline(F.col("text"))).first().doc_tokens == 1_200_000
 
 
+def test_a_long_run_of_line_breaks_is_one_piece(spark, spans_of):
+    texts = [f"a {chr(10) * size}b" for size in (997, 998, 999, 1000, 1998, 500_003)]
+    counted = count_tokens(documents(spark, enumerate(texts)), outline(F.col("text"))).select("doc_id", "doc_tokens")
+    assert dict(counted.collect()) == {doc_id: len(spans_of(text)) for doc_id, text in enumerate(texts)}
+
+
 def test_the_query_covers_every_sample_document(spark, sample_dir, sample_rows, spans_of):
     totals = dict(section_token_counts(spark, sample_dir).groupBy("doc_id").sum("n_tokens").collect())
     assert totals == {row["doc_id"]: len(spans_of(row["text"])) for row in sample_rows("documents")}
