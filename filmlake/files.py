@@ -37,6 +37,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.constraints import accepted
 from filmlake.operators.frames import literal_rows
-from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import last_per_key
 from filmlake.plans.crawl import fallen_movies
 from filmlake.plans.loading import movie_candidates
 from filmlake.rules import DEFAULT_RULES, LoadRules
-from filmlake.schema import CREDITS, DESCRIPTIONS, MOVIES, RESPONSE_ORDER, Table
+from filmlake.schema import CREDITS, DESCRIPTIONS, MOVIES, RESPONSE_ORDER
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.payloads import movie_details
 from filmlake.sources.tables import append_new
@@ -20,9 +19,9 @@ from filmlake.workspace import Scratch, materialize
 def upsert_movies(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Give each movie the values of its latest acceptable response, inserting the movies that are new.
 
-    Nothing is deleted. The table switches to its new revision in one step, so a stop loses no row, and it is
-    not rewritten at all if nothing differs. Returns the table with a ``change_type`` of ``inserted``,
-    ``updated`` or ``unchanged``.
+    Nothing is deleted. Only the files that hold an updated movie are written anew, and the table switches to them in
+    one step, so a stop loses no row. Returns the table with a ``change_type`` of ``inserted``, ``updated`` or
+    ``unchanged``.
     """
     catalog.create(MOVIES)
     stored = catalog.movies
@@ -35,8 +34,7 @@ def upsert_movies(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEF
     changes = materialize(compared.where(~values.eqNullSafe(F.col("stored"))).select(*MOVIES.columns, change_type))
 
     if not changes.isEmpty():
-        untouched = stored.join(changes, "movie_id", "left_anti")
-        catalog.replace(MOVIES, untouched.unionByName(changes.drop("change_type")))
+        catalog.delete(MOVIES, changes.select("movie_id"), adding=changes.drop("change_type"))
     labelled = catalog.movies.join(changes.select("movie_id", "change_type"), "movie_id", "left")
     return labelled.fillna({"change_type": "unchanged"})
 
@@ -45,30 +43,26 @@ def retire_movies(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEF
     """Delete the movies that their latest response rates too low, with their descriptions, credits and postings.
 
     People and award links stay. The ids and both ratings are added to ``retired_movies`` in the catalogue's folder.
-    Each table switches to its new revision in one step and the movies go last, so after a stop the job can simply be
-    run again. Returns ``table_name``, ``stored_rows``, ``removed_rows`` and ``total_rows``.
+    Only the files that hold such a movie are written anew, and the word index just notes the ids. Each table switches
+    in one step and the movies go last, so after a stop the job can simply be run again.
+
+    Returns ``table_name``, ``stored_rows``, ``removed_rows`` and ``total_rows``.
     """
     before = _sizes(catalog)
     with Scratch(catalog.spark) as scratch:
         retired = scratch.save(fallen_movies(responses, catalog.movies, rules))
         append_new(retired, f"{catalog.path}/retired_movies", retired.columns)
         for child in (CREDITS, DESCRIPTIONS):
-            _delete(catalog, child, retired)
+            catalog.delete(child, retired.select("movie_id"))
         if catalog.word_index.exists():
             catalog.word_index.remove(retired)
             catalog.index_descriptions()
-        _delete(catalog, MOVIES, retired)
+        catalog.delete(MOVIES, retired.select("movie_id"))
     counts = [(name, before[name], before[name] - total, total) for name, total in _sizes(catalog).items()]
     ddl = "table_name string, stored_rows long, removed_rows long, total_rows long"
     return literal_rows(catalog.spark, counts, ddl)
 
 
-def _delete(catalog: Catalog, table: Table, movies: DataFrame) -> None:
-    rows, ids = catalog.read(table), movies.select("movie_id")
-    if not join_skewed(rows, ids, "movie_id", table.key, "left_semi").isEmpty():
-        catalog.replace(table, join_skewed(rows, ids, "movie_id", table.key, "left_anti"))
-
-
 def _sizes(catalog: Catalog) -> dict[str, int]:
     tables = dict(catalog.row_counts([MOVIES, DESCRIPTIONS, CREDITS]).collect())
     return tables | {"postings": catalog.word_index.postings().count()}

@@ -1,5 +1,6 @@
 """The stored catalogue: eight keyed Parquet tables, their rejects and the word index, in one folder."""
 
+import copy
 import hashlib
 from collections.abc import Iterable
 from functools import partial
@@ -12,10 +13,11 @@ from filmlake.files import Location
 from filmlake.functions.text import DEFAULT_TOKENIZER, Tokenizer, alphabetical
 from filmlake.operators.constraints import check_table, split_by_reason
 from filmlake.operators.frames import union_labelled
+from filmlake.operators.joins import join_skewed
 from filmlake.operators.sizing import estimated_bytes
 from filmlake.schema import CATALOG_TABLES, Table
+from filmlake.sources.revisions import RevisedTable, Step
 from filmlake.sources.tables import append_new, appender, table_path, unstored
-from filmlake.sources.versions import Versions
 from filmlake.sources.word_index import WordIndex, postings_of
 from filmlake.workspace import Scratch, run_together
 
@@ -47,18 +49,25 @@ class Catalog:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._tokenizer = tokenizer
+        self._index_home = self.path
 
     @property
     def word_index(self) -> WordIndex:
-        return WordIndex(self.spark, f"{self.path}/word_index", self._tokenizer)
+        return WordIndex(self.spark, f"{self._index_home}/word_index", self._tokenizer)
+
+    def indexed_under(self, path: str) -> "Catalog":
+        """The same tables with their word index in another folder, for a reader who may not write to the catalogue."""
+        view = copy.copy(self)
+        view._index_home = path
+        return view
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Read it again after a write."""
-        return self.spark.read.schema(table.ddl).parquet(self.current_path(table))
+        return self.storage(table).read()
 
-    def current_path(self, table: Table) -> str:
-        """Where the table's files are: in its latest revision, if :meth:`replace` has made one."""
-        return self._revisions(table).latest() or table_path(self.path, table)
+    def storage(self, table: Table) -> RevisedTable:
+        """The table's files. After a revision, readers outside this library need its list of them."""
+        return RevisedTable(self.spark, table_path(self.path, table), f"{self.path}/revisions/{table.name}", table.ddl)
 
     def has(self, table: Table) -> bool:
         return Location(self.spark, table_path(self.path, table)).exists()
@@ -79,7 +88,7 @@ class Catalog:
         """
         self.create(table)
         new_rows = unstored(rows.select(*table.columns), self.read(table), table.key)
-        appender(_laid_out(new_rows, table)).parquet(self.current_path(table))
+        appender(_laid_out(new_rows, table)).parquet(self.storage(table).folder_for_appends())
         if table is schema.DESCRIPTIONS and self.word_index.exists():
             self.index_descriptions()
 
@@ -97,21 +106,41 @@ class Catalog:
         self.word_index.update(descriptions)
         self._indexed_mark(descriptions).touch()
 
+    def is_indexed(self) -> bool:
+        """Whether the word index is known to cover the very files of the descriptions."""
+        is_current = not self.has(schema.DESCRIPTIONS) or self._indexed_mark(self.descriptions).exists()
+        return is_current and self.word_index.exists()
+
     def postings_covering(self, terms: DataFrame) -> DataFrame:
         """Postings that include all those of the given ``term`` values, whatever the state of the word index.
 
-        Unless the index is known to cover the very files of the descriptions, the texts that it lacks are scanned.
+        Unless the catalogue :meth:`is_indexed`, the texts that the index lacks are scanned.
         """
         index = self.word_index
         if not index.exists():
             return postings_of(self.descriptions, self._tokenizer)
-        if not self.has(schema.DESCRIPTIONS) or self._indexed_mark(self.descriptions).exists():
+        if self.is_indexed():
             return index.covering(terms)
         return index.covering(terms).unionByName(postings_of(index.lacking(self.descriptions), self._tokenizer))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Switch the table to a new revision. Until that is complete, readers get the old one."""
-        self._revisions(table).add(_laid_out(rows.select(*table.columns), table).write.format("parquet"))
+    def revise(self, table: Table, affected: Step, change: Step, always: bool = False) -> tuple[DataFrame, DataFrame]:
+        """:meth:`RevisedTable.revise`, with the new files laid out for the table's filters. Nothing is checked."""
+
+        def laid_out(rows: DataFrame) -> DataFrame:
+            return _laid_out(change(rows).select(*table.columns), table)
+
+        return self.storage(table).revise(affected, laid_out, always)
+
+    def delete(self, table: Table, ids: DataFrame, adding: DataFrame | None = None) -> None:
+        """Delete the rows that have one of the values in the one column of ``ids``, and in the same step add others."""
+
+        def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return join_skewed(rows, ids, *ids.columns, spread_by=table.key, how=how)
+
+        if adding is None:
+            self.revise(table, matching, partial(matching, how="left_anti"))
+        else:
+            self.revise(table, matching, lambda rows: matching(rows, "left_anti").unionByName(adding), always=True)
 
     def quarantine(self, table: Table, refused: DataFrame) -> None:
         """Add a table's refused records to the rejects, with their key, reason and any place in a crawl."""
@@ -128,9 +157,9 @@ class Catalog:
 
     def copy_to(self, path: str, tables: Iterable[Table] = CATALOG_TABLES) -> "Catalog":
         """Copy tables into another catalogue, laying them out on the way, and return that catalogue."""
-        copy = Catalog(self.spark, path, self._tokenizer)
-        run_together(self.spark, (partial(copy.append_new, table, self.read(table)) for table in tables))
-        return copy
+        other = Catalog(self.spark, path, self._tokenizer)
+        run_together(self.spark, (partial(other.append_new, table, self.read(table)) for table in tables))
+        return other
 
     def clone_to(self, path: str, tables: Iterable[Table] = CATALOG_TABLES) -> "Catalog":
         """Copy tables into a new catalogue as they lie, without any shuffle, and return that catalogue."""
@@ -145,10 +174,7 @@ class Catalog:
     def _indexed_mark(self, descriptions: DataFrame) -> Location:
         names = sorted(path.rpartition("/")[2] for path in descriptions.inputFiles())
         fingerprint = hashlib.sha256(f"{names} {estimated_bytes(descriptions)}".encode()).hexdigest()
-        return Location(self.spark, f"{self.path}/progress/indexed-{fingerprint[:16]}")
-
-    def _revisions(self, table: Table) -> Versions:
-        return Versions(self.spark, f"{self.path}/revisions/{table.name}")
+        return Location(self.spark, f"{self._index_home}/progress/indexed-{fingerprint[:16]}")
 
 
 class CaseInsensitiveCatalog(Catalog):

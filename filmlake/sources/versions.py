@@ -8,6 +8,7 @@ policy, because a reader may still be using them.
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -30,13 +31,19 @@ class Versions:
 
         It takes the place of the versions in ``replacing``, which are the last few of :meth:`current`.
         """
+        with self.adding(replacing) as folder:
+            writer.save(folder.path)
+        return folder.path
+
+    @contextmanager
+    def adding(self, replacing: Sequence[str] = ()) -> Iterator[Location]:
+        """The folder of the next version, which counts once the block has ended without an error."""
         names = self._names()
         number = _numbers_of(names[-1]).stop if names else 0
         folder = self._root / (f"v{number:08d}" + (f"-from{_numbers_of(replacing[0]).start}" if replacing else ""))
-        writer.save(folder.path)
+        yield folder
         (folder / _COMPLETE).touch()
         self._own[folder.path] = OwnFolder(folder.spark, folder.path)
-        return folder.path
 
     def remove_own(self, paths: Iterable[str]) -> None:
         """Remove those of the versions that this very object has written. Any other path is left alone."""
@@ -51,6 +58,11 @@ class Versions:
         """The path of the newest complete version."""
         return next(self._newest_first(), None)
 
+    def generation(self) -> int:
+        """A number that is 0 without a complete version, and rises with each."""
+        latest = self.latest()
+        return _numbers_of(latest).stop if latest else 0
+
     def _newest_first(self) -> Iterator[str]:
         replaced_from = math.inf
         for name in reversed(self._names()):

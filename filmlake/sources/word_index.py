@@ -11,7 +11,8 @@ from filmlake.operators.sizing import use_all_cores
 from filmlake.sources.versions import Versions
 from filmlake.workspace import Scratch
 
-_POSTINGS = "term string, movie_id string"
+_POSTINGS = "term string, movie_id string, generation int"
+_TOMBSTONES = "removed_id string, last_generation int"
 _MAX_PUSHED_TERMS = 1_000
 
 
@@ -27,12 +28,19 @@ class WordIndex:
     Each file of a segment holds one range of terms, so Parquet's statistics let a lookup skip all the others.
     The ranges extend to the movie id, which spreads a word that occurs everywhere over several files. A row
     with a null term records that a movie is indexed, even if its description has no terms.
+
+    A movie's postings lie in as many files as it has terms, so removing it only writes a tombstone, which hides its
+    postings in all earlier segments. These are rewritten once tombstones hide over ``max_hidden`` of their movies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER):
+    def __init__(
+        self, spark: SparkSession, path: str, tokenizer: Tokenizer = DEFAULT_TOKENIZER, max_hidden: float = 0.25
+    ):
         self.tokenizer = tokenizer
         self._spark = spark
         self._segments = Versions(spark, path)
+        self._tombstones = Versions(spark, f"{path}/tombstones")
+        self._max_hidden = max_hidden
 
     def exists(self) -> bool:
         return self._segments.latest() is not None
@@ -52,9 +60,21 @@ class WordIndex:
         return descriptions.join(indexed, "movie_id", "left_anti") if self.exists() else descriptions
 
     def remove(self, movies: DataFrame) -> None:
-        """Replace all segments by one without the postings of these ``movie_id`` values, unless there are none."""
-        if not self._rows().where(F.isnull("term")).join(movies, "movie_id", "left_semi").isEmpty():
-            self._add_segment(self._rows().join(movies, "movie_id", "left_anti"), self._segments.current())
+        """Take the postings of these ``movie_id`` values out of all results. The movies can be indexed again later."""
+        indexed = self._rows().where(F.isnull("term")).join(movies, "movie_id", "left_semi")
+        if indexed.isEmpty():
+            return
+        tombstones = indexed.select("movie_id", F.lit(self._tombstones.generation()))
+        self._tombstones.add(tombstones.toDF("removed_id", "last_generation").write.format("parquet"))
+        written = self._read(self._segments, _POSTINGS).where(F.isnull("term"))
+        if self._read(self._tombstones, _TOMBSTONES).count() > self._max_hidden * written.count():
+            self.compact()
+
+    def compact(self) -> None:
+        """Replace all segments by one without the hidden postings, and drop the tombstones."""
+        self._add_segment(self._rows(), self._segments.current())
+        nothing = literal_rows(self._spark, [], _TOMBSTONES)
+        self._tombstones.add(nothing.write.format("parquet"), self._tombstones.current())
 
     def postings(self) -> DataFrame:
         """All ``(term, movie_id)`` rows."""
@@ -71,8 +91,16 @@ class WordIndex:
 
     def _add_segment(self, postings: DataFrame, replacing: Sequence[str] = ()) -> None:
         in_ranges = postings.repartitionByRange("term", "movie_id").sortWithinPartitions("term", "movie_id")
-        self._segments.add(in_ranges.write.format("parquet"), replacing)
+        stamped = in_ranges.withColumn("generation", F.lit(self._tombstones.generation()))
+        self._segments.add(stamped.write.format("parquet"), replacing)
 
     def _rows(self) -> DataFrame:
-        paths = self._segments.current()
-        return self._spark.read.schema(_POSTINGS).parquet(*paths) if paths else literal_rows(self._spark, [], _POSTINGS)
+        rows = self._read(self._segments, _POSTINGS)
+        if self._tombstones.latest():
+            is_hidden = F.expr("movie_id = removed_id AND coalesce(generation, 0) <= last_generation")
+            rows = rows.join(self._read(self._tombstones, _TOMBSTONES), is_hidden, "left_anti")
+        return rows.drop("generation")
+
+    def _read(self, versions: Versions, ddl: str) -> DataFrame:
+        paths = versions.current()
+        return self._spark.read.schema(ddl).parquet(*paths) if paths else literal_rows(self._spark, [], ddl)
