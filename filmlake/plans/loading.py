@@ -110,13 +110,16 @@ def names_director(rules: LoadRules = DEFAULT_RULES) -> Column:
     return (F.col("role_name") == DIRECTOR) & (F.col("pos") < rules.director_places)
 
 
+def admitted_person(rules: LoadRules = DEFAULT_RULES) -> Column:
+    """The person whom a billed role puts into the catalogue, if any."""
+    director = F.col("lead_person_id" if rules.director_pick == "first" else "person_id")
+    return F.when(is_acting(), F.col("person_id")).when(names_director(rules), director)
+
+
 def appearances(roles: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The billed roles that put someone into the catalogue: that ``person_id``, and ``as_actor`` or not."""
-    director = F.col("lead_person_id" if rules.director_pick == "first" else "person_id")
-    acting = is_acting()
-    person = F.when(acting, F.col("person_id")).otherwise(director)
-    relevant = roles.where(acting | names_director(rules))
-    return relevant.select(*ENTRY_ORDER, person.alias("person_id"), acting.alias("as_actor"))
+    relevant = roles.where(is_acting() | names_director(rules))
+    return relevant.select(*ENTRY_ORDER, admitted_person(rules).alias("person_id"), is_acting().alias("as_actor"))
 
 
 def people_rows(roles: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmlake.operators.constraints import REASON, accepted, check_foreign_keys, split_by_reason
-from filmlake.operators.frames import union_all
-from filmlake.operators.joins import join_skewed
+from filmlake.operators.constraints import accepted, check_columns
 from filmlake.operators.ranking import first_per_key
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
-from filmlake.schema import CREDITS, ENTRY_ORDER, MOVIES
+from filmlake.schema import CREDITS, ENTRY_ORDER, MOVIES, PEOPLE
 from filmlake.sources import payloads
 from filmlake.streaming.base import StreamingJob
+from filmlake.streaming.foreign_keys import offered_rows, once_parent_lands
 from filmlake.streaming.merged_table import MergedTable
-from filmlake.workspace import Scratch, run_together
 
-_MISSING_PARENT = {"movie_id": "no_movie", "person_id": "no_person"}
+_PLACED_CREDIT = f"{CREDITS.ddl}, seq bigint, page int, pos int"
 
 _first_credit = partial(first_per_key, key=CREDITS.key, order=ENTRY_ORDER)
 
@@ -43,67 +41,32 @@ class MovieLoad(StreamingJob):
 class CreditLoad(StreamingJob):
     """Keeps the credits table current, holding a credit back until both its movie and its person are known.
 
-    A join of streams would keep every credit in its state for ever, and all those of a busy person in one
-    task. Here only the credits that lack a parent wait, in a table for each kind of parent. Those tables and the
-    known ids are laid out by id, so a batch reads just the parts with the ids that it brings or names.
+    Known ids and held credits are keyed state, so a batch touches only the keys that it brings. A role that itself
+    admits its person, as every acting role does, waits for the movie alone, and so the credits of a busy actor never
+    meet in one task. Whatever else one key gathers is split into ``key_parts``, which a restart must not change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES, key_parts: int = 4):
         super().__init__(spark, path)
         self._rules = rules
-        placed = f"{CREDITS.ddl}, seq bigint, page int, pos int"
-        self._credits = MergedTable(spark, f"{path}/credits", placed, _first_credit)
-        self._waiting = {
-            key: MergedTable(spark, f"{path}/lacking_{key}", placed, partial(self._still_waiting, key), lookup_by=key)
-            for key in _MISSING_PARENT
-        }
-        self._parents = {
-            key: MergedTable(spark, f"{path}/known_{key}s", f"{key} string", lambda ids: ids.distinct(), lookup_by=key)
-            for key in _MISSING_PARENT
-        }
+        self._once_known = partial(once_parent_lands, spread_by=ENTRY_ORDER, parts=key_parts)
+        self._credits = MergedTable(spark, f"{path}/credits", _PLACED_CREDIT, _first_credit)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        relevant = stream.where(F.col("kind").isin("movie", "cast"))
-        return relevant.writeStream.foreachBatch(lambda batch, _: self._absorb(batch))
+        roles = loading.billed_roles(payloads.casts(stream), self._rules)
+        movies = accepted(loading.movie_candidates(payloads.movie_details(stream), self._rules))
+        people = accepted(check_columns(loading.appearances(roles, self._rules), PEOPLE))
+
+        admits = loading.admitted_person(self._rules).eqNullSafe(F.col("person_id"))
+        admitting, others = (accepted(loading.credit_candidates(roles.where(which))) for which in (admits, ~admits))
+        with_person = admitting.unionByName(self._once_known(others, people, "person_id"))
+        ready = self._once_known(with_person, movies, "movie_id")
+        return ready.writeStream.foreachBatch(lambda batch, _: self._credits.merge(_first_credit(batch)))
 
     def result(self) -> DataFrame:
         return self._credits.read().select(*CREDITS.columns)
 
     def waiting(self) -> DataFrame:
         """The credits that are being held back."""
-        return _first_credit(union_all(table.read() for table in self._waiting.values())).select(*CREDITS.columns)
-
-    def _still_waiting(self, key: str, held: DataFrame) -> DataFrame:
-        return _first_credit(join_skewed(held, self._parents[key].lookup(held), key, ENTRY_ORDER, "left_anti"))
-
-    def _absorb(self, batch: DataFrame) -> None:
-        with Scratch(self.spark) as scratch:
-            movies = accepted(loading.movie_candidates(payloads.movie_details(batch), self._rules))
-            decoded = [movies.select("movie_id").distinct(), loading.billed_roles(payloads.casts(batch), self._rules)]
-            movies, roles = run_together(self.spark, (partial(scratch.save, rows) for rows in decoded))
-            arrived = {"movie_id": movies, "person_id": loading.people_rows(roles, self._rules).kept}
-
-            fresh = accepted(loading.credit_candidates(roles))
-            woken = (self._woken_by(key, ids) for key, ids in arrived.items())
-            candidates = scratch.save(_first_credit(union_all([fresh, *woken])))
-            ready, blocked = split_by_reason(scratch.save(self._check_parents(candidates, arrived)))
-
-            merges = [partial(self._credits.merge, ready)]
-            for key, reason in _MISSING_PARENT.items():
-                merges.append(partial(self._waiting[key].merge, blocked.where(F.col(REASON) == reason).drop(REASON)))
-            run_together(self.spark, merges)
-            # Credits stop waiting for a parent that is known, so it becomes known only after they have moved on.
-            run_together(self.spark, (partial(self._parents[key].merge, ids) for key, ids in arrived.items()))
-
-    def _woken_by(self, key: str, ids: DataFrame) -> DataFrame:
-        return join_skewed(self._waiting[key].lookup(ids), ids, key, ENTRY_ORDER, "left_semi")
-
-    def _check_parents(self, candidates: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
-        # The known ids are first cut down to those of the batch, which is the side that stays small.
-        known = [
-            union_all([self._parents[key].lookup(candidates), ids])
-            .join(candidates.select(key).distinct(), key, "left_semi")
-            .distinct()
-            for key, ids in arrived.items()
-        ]
-        return check_foreign_keys(candidates, loading.credit_parents(*known), spread_by=ENTRY_ORDER)
+        offered = _first_credit(offered_rows(self.spark, f"{self.path}/checkpoint", _PLACED_CREDIT))
+        return offered.join(self._credits.unresolved(), list(CREDITS.key), "left_anti").select(*CREDITS.columns)

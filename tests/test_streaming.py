@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from filmlake import Catalog, Landing
 from filmlake.operators.ranking import last_per_key
@@ -13,6 +14,7 @@ from filmlake.queries.inputs import keywords_in
 from filmlake.queries.statements import with_definitions
 from filmlake.schema import KEYWORDS, RESPONSES, USER_REQUESTS, Table
 from filmlake.sources.tables import stream_table
+from filmlake.sources.word_index import WordIndex
 from filmlake.streaming.base import StreamingJob
 from filmlake.streaming.counters import AwardCounts, CrawlHealth
 from filmlake.streaming.loading import CreditLoad, MovieLoad
@@ -24,10 +26,10 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.small_crawl import BAFTA_FILM, BAFTA_NOMINATION, MOCK_PRIZE
 
 
-def deliver(job: StreamingJob, *rows: tuple, table: Table = RESPONSES) -> None:
+def deliver(job: StreamingJob, *rows: tuple, table: Table = RESPONSES) -> StreamingQuery:
     inbox = Path(job.path) / "inbox"
     write_file(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
-    job.catch_up(stream_table(job.spark, str(inbox), table))
+    return job.catch_up(stream_table(job.spark, str(inbox), table))
 
 
 def forget_last_commit(job: StreamingJob) -> None:
@@ -67,6 +69,7 @@ def test_a_running_job_follows_a_landing_folder_that_starts_empty(spark, tmp_pat
 
 def test_credits_wait_for_their_movie_and_their_person(spark, tmp_path):
     job = CreditLoad(spark, tmp_path)
+    assert job.waiting().isEmpty()
     deliver(
         job,
         response(5, "cast", "m1", cast_body(("d1", "Director"), ("d2", "Director"), ("a1", "Second role"))),
@@ -84,6 +87,18 @@ def test_credits_wait_for_their_movie_and_their_person(spark, tmp_path):
     assert rows_of(job.result()) == [("a1", "m1", "First role"), ("d1", "m1", "Director"), ("d2", "m1", "Director")]
 
 
+def test_a_batch_of_credits_reads_no_more_after_ten_times_the_history(spark, tmp_path):
+    def state_reads(movies: range) -> int:
+        casts = [response(2 * n, "cast", f"m{n}", cast_body((f"a{n}", "Hero"), (f"d{n}", "Director"))) for n in movies]
+        ended = deliver(job, *casts, *(response(2 * n + 1, "movie", f"m{n}", movie_body()) for n in movies))
+        return sum(operator.customMetrics["rocksdbGetCount"] for operator in ended.lastProgress.stateOperators)
+
+    job = CreditLoad(spark, tmp_path)
+    _, early, _, late = map(state_reads, (range(500), range(500, 1000), range(1000, 5000), range(5000, 5500)))
+    assert 0 < late <= 1.05 * early
+    assert (job.result().count(), job.waiting().count()) == (5500, 5500)
+
+
 def test_award_counts_ignore_repeats_across_batches(spark, tmp_path):
     job, unnamed_event = AwardCounts(spark, tmp_path), (None, "Film", None)
     deliver(job, response(1, "awards", "m1", awards_body(BAFTA_FILM, unnamed_event, MOCK_PRIZE), page=1))
@@ -177,6 +192,20 @@ def test_a_search_is_answered_once_and_counts_all_its_requests(spark, small_cata
     assert rows_of(job.invalid_requests()) == [requests[1]]
 
 
+def test_searches_index_the_descriptions_once_and_outside_the_catalogue(spark, small_catalog, tmp_path, monkeypatch):
+    catalog = small_catalog.clone_to(str(tmp_path / "catalog"))
+    stored_files = set(Path(catalog.path).rglob("*"))
+    deliver(SearchAnswers(spark, tmp_path / "job", catalog), (0, START, "keyword", "Robot", None), table=USER_REQUESTS)
+
+    monkeypatch.delattr(WordIndex, "update")
+    monkeypatch.delattr("filmlake.sources.catalog.postings_of")
+    restarted = SearchAnswers(spark, tmp_path / "job", catalog)
+    deliver(restarted, (1, START, "keyword", "ROBOT", None), table=USER_REQUESTS)
+    expected = [(asked, movie) for asked in ("ROBOT", "Robot") for movie in ("m1", "m4")]
+    assert rows_of(restarted.result(), "asked", "result_id") == expected
+    assert set(Path(catalog.path).rglob("*")) == stored_files
+
+
 # For each job, its input, and its result as the batch queries give it.
 BATCH_RESULTS = {
     MovieLoad: (RESPONSES, "load_movies", "SELECT * FROM load_movies"),
