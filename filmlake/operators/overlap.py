@@ -8,6 +8,8 @@ guests, and only the ``k + 1`` lowest ids of a kind can win a place.
 * A group's busiest members are its *core*, a list of bounded length. Groups meet in *teams*, and the kinds of a team
   are compared in tiles that keep only each kind's best rivals. Every two of the very busiest members are a team,
   since one of them alone would bring together too many groups. Each further member is a team alone.
+* In *crowded* teams, a group looks first where it could share the most. What it has found so far sets a rising
+  threshold, and teams and rivals with too few members left to reach it are skipped.
 * Only huge groups have an *overflow* beyond their core. Through each such member they meet the leaders of every kind,
   and those pairs are counted in full.
 """
@@ -18,8 +20,14 @@ from pyspark.sql import functions as F
 from filmlake.operators.frames import union_all
 from filmlake.operators.joins import join_skewed
 from filmlake.operators.ranking import top_k_per_group
+from filmlake.operators.set_tiles import best_in_tiles
 from filmlake.workspace import Scratch, materialize
 
+# A wave takes the crowded teams in which a group has passed over at least the first, and fewer than the second,
+# number of its rarer members.
+_WAVES = ((0, 2), (2, 4), (4, 1 << 30))
+_KINDS_PER_TILE = 512
+
 
 def top_overlaps(
     memberships: DataFrame, k: int, core_size: int = 128, paired: int = 12, small_team: int = 64
@@ -40,22 +48,25 @@ def top_overlaps(
         if not cores.where("overflows").isEmpty():
             candidates.append(_overflow_overlaps(scratch.save(shareable), cores, k, small_team, scratch))
 
-        pairs = union_all(candidates).where("group != other AND shared >= 2").groupBy("group", "other")
-        pairs = pairs.agg(F.max("shared").cast("bigint").alias("shared"))
-        best = top_k_per_group(pairs, ["group"], [F.desc("shared"), "other"], k)
-        return materialize(best.select("group", "place", "other", "shared"))
+        return materialize(_best(union_all(candidates), k))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    pairs = candidates.where("group != other AND shared >= 2").groupBy("group", "other")
+    pairs = pairs.agg(F.max("shared").cast("bigint").alias("shared"))
+    return top_k_per_group(pairs, ["group"], [F.desc("shared"), "other"], k).select("group", "place", "other", "shared")
 
 
 def _teams(cores: DataFrame, paired: int) -> DataFrame:
-    """Each ``group`` and ``team`` of it, with the team's ``size`` and the group's ``busier`` members."""
+    """Each ``group`` and ``team`` of it, the team's ``size``, and the group's ``busier`` members and ``length``."""
     rarest = cores.select("group", "core", F.posexplode("core").alias("i", "rarest"))
     pairs = rarest.where(F.col("i") < paired).select("*", F.posexplode(_busiest("i")).alias("j", "second"))
-    teams = [pairs.select("group", _signature("rarest", "second"), F.lit(2), _busiest("j"))]
+    teams = [pairs.select("group", _signature("rarest", "second"), F.lit(2), _busiest("j"), F.array_size("core"))]
     unpaired = rarest.where(F.col("i") >= paired).select("rarest")
     if not unpaired.isEmpty():
         alone = join_skewed(rarest, unpaired.distinct(), "rarest", ["group"], "left_semi")
-        teams.append(alone.select("group", _signature("rarest"), F.lit(1), _busiest("i")))
-    return union_all(rows.toDF("group", "team", "size", "busier") for rows in teams)
+        teams.append(alone.select("group", _signature("rarest"), F.lit(1), _busiest("i"), F.array_size("core")))
+    return union_all(rows.toDF("group", "team", "size", "busier", "length") for rows in teams)
 
 
 def _busiest(count: str) -> Column:
@@ -64,10 +75,16 @@ def _busiest(count: str) -> Column:
 
 def _core_overlaps(entries: DataFrame, k: int, tile_size: int, scratch: Scratch) -> DataFrame:
     """Each group's best rivals in each of its teams. ``shared`` is exact in the team of the rarest that they share."""
-    sizes = entries.groupBy("team").count().where("count > 1")
+    is_crowded = F.count_if(F.array_size("busier") > 1) > tile_size
+    sizes = entries.groupBy("team").agg(F.count("*").alias("count"), is_crowded.alias("crowded")).where("count > 1")
     entries = join_skewed(entries, sizes, "team", ["group"]).withColumn("kind", _signature("team", "busier"))
-    entries = scratch.save(entries)
+    entries = scratch.save(entries).withColumn("reach", F.col("size") + F.array_size("busier"))
+
+    found, crowded = _quiet_overlaps(entries.where("NOT crowded"), k, tile_size), entries.where("crowded")
+    return found if crowded.isEmpty() else _crowded_overlaps(crowded, found, k, scratch)
 
+
+def _quiet_overlaps(entries: DataFrame, k: int, tile_size: int) -> DataFrame:
     leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1).groupBy("kind", "team", "count", "size", "busier")
     kinds = leaders.agg(F.collect_list("group").alias("leaders"))
     tile = F.pmod(F.hash("kind"), F.ceil(F.col("count") / tile_size))
@@ -84,6 +101,36 @@ def _core_overlaps(entries: DataFrame, k: int, tile_size: int, scratch: Scratch)
     return join_skewed(entries, best, "kind", ["group"]).selectExpr("group", "other", "-negated AS shared")
 
 
+def _crowded_overlaps(entries: DataFrame, found: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+    """Improve on the overlaps ``found`` so far. No two groups share more in a team than either has ``reach`` there."""
+    leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1)
+    rivals = scratch.save(_in_tiles(leaders, ["team", "reach"], "group").withColumnRenamed("sets", "rivals"))
+    for least, beyond in _WAVES:
+        best = scratch.save(_best(found, k))
+        thresholds = best.where(F.col("place") == k).selectExpr("group", "shared AS threshold")
+        due = entries.where((F.col("length") - F.col("reach")).between(least, beyond - 1))
+        hopeful = due.join(thresholds, "group", "left").fillna({"threshold": 2}).where("reach >= threshold")
+        hopeful = scratch.save(hopeful)
+
+        kinds = hopeful.groupBy("kind", "team", "size", "busier").agg(F.min("threshold").alias("threshold"))
+        tiles = _in_tiles(kinds, ["team", "size", "threshold"], "kind")
+        pairs = join_skewed(tiles, rivals, "team", ["sets"], probe=hopeful).where("reach >= threshold")
+        compared = best_in_tiles(pairs, k + 1).toDF("kind", "other", "shared")
+        winners = top_k_per_group(compared, ["kind"], [F.desc("shared"), "other"], k + 1)
+        met = join_skewed(hopeful, winners, "kind", ["group"])
+        found = union_all(rows.select("group", "other", "shared") for rows in (best, met))
+    return found
+
+
+def _in_tiles(rows: DataFrame, within: list[str], name: str) -> DataFrame:
+    """The rows' ``busier`` members as sorted lists of ``sets`` of a bounded size."""
+    rows = rows.withColumn("shelf", F.struct(*within))
+    sized = join_skewed(rows, rows.groupBy("shelf").agg(F.count("*").alias("sets")), "shelf", [name])
+    tile = F.pmod(F.hash(name), F.ceil(F.col("sets") / _KINDS_PER_TILE)).alias("tile")
+    sets = F.sort_array(F.collect_list(F.struct(F.col(name).alias("name"), F.col("busier").alias("members"))))
+    return sized.groupBy(*within, tile).agg(sets.alias("sets")).drop("tile")
+
+
 def _overflow_overlaps(shareable: DataFrame, cores: DataFrame, k: int, rare_up_to: int, scratch: Scratch) -> DataFrame:
     """The overlaps of the pairs that may win a place, and whose rarest common member is outside one of their cores."""
     is_busy = F.col("degree") > rare_up_to

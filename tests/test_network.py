@@ -10,6 +10,7 @@ import pytest
 from filmlake import Catalog
 from filmlake.operators import graph
 from filmlake.operators.overlap import top_overlaps
+from filmlake.operators.set_tiles import best_in_tiles
 from filmlake.plans import network
 from filmlake.queries.statements import statement
 from filmlake.workspace import Scratch
@@ -150,6 +151,18 @@ def test_casts_drawn_from_one_ensemble_take_few_rows(saved_rows, cast_size, peop
     assert saved_rows({f"m{number}": set(generator.sample(ensemble, cast_size)) for number in range(400)}) < 30_000
 
 
+def test_a_rising_threshold_skips_most_comparisons_in_a_large_ensemble(saved_rows, monkeypatch):
+    def counting(tiles, k: int):
+        compared.append(tiles.selectExpr("coalesce(sum(size(sets) * size(rivals)), 0)").first()[0])
+        return best_in_tiles(tiles, k)
+
+    monkeypatch.setattr("filmlake.operators.overlap.best_in_tiles", counting)
+    generator, ensemble, compared = random.Random(5), [f"p{number}" for number in range(40)], []
+    saved_rows({f"m{number}": set(generator.sample(ensemble, 12)) for number in range(1500)})
+    # Without a threshold, each of a movie's 66 pairs of people meets all movies with that one of the 780 pairs.
+    assert 0 < sum(compared) < 1500 * 66 * (1500 * 66 / 780) / 3
+
+
 @pytest.mark.parametrize("crowded_above", [0, 3])
 def test_director_actor_pairs_are_exact_with_crowded_movies(spark, tmp_path, crowded_above):
     pairs = network.director_actor_pairs(as_catalog(spark, tmp_path, crowded_casts()), crowded_above)
