@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from filmlake import Catalog, Landing, schema
 from filmlake.jobs.audit import audit_catalog, validate_requests
 from filmlake.queries.inputs import requests_in, responses_in
-from filmlake.sources.database import Database
+from filmlake.sources.connection import Dialect
+from filmlake.sources.database import Database, table_definition
+from filmlake.sources.tables import table_path
 from filmlake.sources.text_form import from_text_form, to_text_form
 from filmlake.sources.versions import publish, read_published
 from filmlake.sources.word_index import WordIndex
@@ -48,7 +50,7 @@ def test_tables_are_laid_out_by_their_filter_column(shuffling_spark, sample_dir,
     stored, tables = Catalog(shuffling_spark, sample_dir), [schema.MOVIES, schema.CREDITS, schema.ACTORS]
     copy = stored.copy_to(str(tmp_path), tables)
     for table in tables:
-        assert_files_hold_separate_ranges(Path(copy.current_path(table)), table.layout[0])
+        assert_files_hold_separate_ranges(Path(table_path(copy.path, table)), table.layout[0])
         assert rows_of(copy.read(table)) == rows_of(stored.read(table))
 
 
@@ -122,6 +124,12 @@ def test_a_keyed_export_builds_the_relational_schema_and_extends_it(spark, odd_d
         assert_same_rows(rows_of(spark.read.jdbc(database.url, table.name)), list(passing))
 
 
+@pytest.mark.parametrize("url, column", [("jdbc:mysql:", "`{}` VARCHAR(255)"), ("jdbc:derby:", '"{}" VARCHAR(510)')])
+def test_keys_are_only_as_wide_as_the_database_needs(spark, small_catalog, url, column):
+    definition = table_definition(Dialect(spark, url), schema.CREDITS, small_catalog.credits, with_keys=True)
+    assert all(f"{column.format(name)} NOT NULL" in definition for name in schema.CREDITS.key)
+
+
 def test_a_foreign_all_text_table_is_imported_with_types(spark):
     database, columns = Database.embedded(spark), ["id", "name", "years"]
     as_text = frame(spark, "years string, id string, name string", [("30", "a1", "Ada"), ("Null", "a2", None)])
