@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import rules
-from filmlake.jobs import audit, crawl, load, refresh, repair, report
+from filmlake.jobs import audit, crawl, load, refresh, repair, report, unify
 from filmlake.plans import search, summaries
 from filmlake.queries.lookup import queries_by_name
 from filmlake.rules import DEFAULT_RULES, LoadRules
@@ -20,6 +20,7 @@ from filmlake.sources.catalog import CaseInsensitiveCatalog, Catalog
 from filmlake.sources.database import Database
 from filmlake.sources.landing import FILE_FORMATS, Landing
 from filmlake.sources.service import HttpTransport, LiveSource, ReplaySource, Source
+from filmlake.sources.sql_dump import describe_dump, write_dump
 from filmlake.sources.tables import stream_table
 from filmlake.sources.versions import publish, read_published
 from filmlake.streaming.base import StreamingJob
@@ -129,6 +130,17 @@ def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return audit.audit_catalog(Catalog(spark, options.catalog), options.output)
 
 
+def _unify(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give each of a catalogue's labels one spelling, and each award one id."""
+    return unify.unify_labels(Catalog(spark, options.catalog))
+
+
+def _export_sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write MySQL scripts that create and fill all tables, with a full-text index on the descriptions."""
+    catalog = Catalog(spark, options.catalog)
+    return describe_dump(spark, write_dump(catalog, options.output, quarantine=catalog)).drop("ddl")
+
+
 def _export_profiles(spark: SparkSession, options: Namespace) -> None:
     """Write one JSON document per movie."""
     publish(summaries.movie_profiles(Catalog(spark, options.catalog)), options.output, "json")
@@ -205,6 +217,8 @@ def build_parser() -> ArgumentParser:
     add(_report, _catalog_option, _output_option, _question_options, _keyword_option)
     add(_search, _catalog_option, _keyword_option)
     add(_audit, _catalog_option, _output_option)
+    add(_unify, _catalog_option)
+    add(_export_sql, _catalog_option, _output_option)
     add(_export_profiles, _catalog_option, _output_option)
     export = add(_export_jdbc, _catalog_option, _database_options)
     export.add_argument("--keys", action="store_true", help="enforce primary and foreign keys, and reject what fails")

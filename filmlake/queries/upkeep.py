@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake import schema
-from filmlake.jobs import audit
+from filmlake.jobs import audit, unify
 from filmlake.operators.frames import union_labelled
 from filmlake.plans import quality, summaries
 from filmlake.plans.awards import is_win
 from filmlake.plans.questions import GOOD_RATING
-from filmlake.queries.inputs import empty_catalog
+from filmlake.queries.inputs import empty_catalog, writable_copy
 from filmlake.schema import CATALOG_TABLES, DIRECTOR, Table
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.database import Database
+from filmlake.sources.sql_dump import describe_dump, write_dump
 from filmlake.sources.text_form import from_text_form, to_text_form
 from filmlake.sources.versions import publish
 from filmlake.workspace import fresh_path, run_together
@@ -32,6 +33,11 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_spellings(Catalog(spark, data_dir))
 
 
+def unify_catalog_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In a copy of the catalogue, give each label one spelling and each award one id, and count what changed."""
+    return unify.unify_labels(writable_copy(spark, data_dir, *unify.UNIFIED_TABLES))
+
+
 def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one nested document per movie as JSON lines, and return them as read back."""
     return publish(summaries.movie_profiles(Catalog(spark, data_dir)), fresh_path(spark, "profiles"), "json")
@@ -76,6 +82,11 @@ def export_keyed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.describe()
 
 
+def dump_catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write MySQL scripts that create and fill all tables, and describe each table as read back from them."""
+    return describe_dump(spark, write_dump(Catalog(spark, data_dir), fresh_path(spark, "dump"), empty_catalog(spark)))
+
+
 def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write movies and actors as text only, and list every number as stored and as read back."""
     catalog = Catalog(spark, data_dir)
