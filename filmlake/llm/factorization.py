@@ -6,6 +6,7 @@ length, with a weight and a short vector: each pair of such terms in a text adds
 pairs are summed in time linear in the number of terms.
 """
 
+import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,19 +21,27 @@ _FREE = np.iinfo(np.int64).max
 # The length of the vector that a text's terms form in the shared table.
 _SHARED_LENGTH = 0.5
 _FIRST_FACTOR_SIZE = 0.1
-_SHARED_PENALTY, _OWN_PENALTY, _FACTOR_PENALTY = 1.0, 0.02, 0.5
+# A word and its stems divide one weight among them.
+_PRIOR_SHARE = 0.25
+_SHARED_PENALTY, _OWN_PENALTY, _FACTOR_PENALTY = 1.0, 0.3, 1.0
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """``own_terms`` names the term in each own slot. All numbers lie in the one vector ``parameters``."""
+    """All trained numbers lie in the one vector ``parameters``.
+
+    ``own_terms`` names the term in each own slot, and ``priors`` the weight that training pulls it towards. Pulled to
+    zero, an insult that was only ever seen next to others would get too little weight to count alone.
+    """
 
     own_terms: np.ndarray
+    priors: np.ndarray
     parameters: np.ndarray
 
     @classmethod
     def constant(cls, log_odds: float, rank: int) -> "FactorizationMachine":
-        return cls(np.full(OWN_SLOTS, _FREE), np.append(log_odds, np.zeros(SHARED_SLOTS + (1 + rank) * OWN_SLOTS)))
+        parameters = np.append(log_odds, np.zeros(SHARED_SLOTS + (1 + rank) * OWN_SLOTS))
+        return cls(np.full(OWN_SLOTS, _FREE), np.zeros(OWN_SLOTS), parameters)
 
     @staticmethod
     def parts(vector: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -40,20 +49,27 @@ class FactorizationMachine:
         *weights, factors = np.split(vector, np.cumsum([1, SHARED_SLOTS, OWN_SLOTS]))
         return *weights, factors.reshape(-1, OWN_SLOTS)
 
-    def penalties(self) -> np.ndarray:
-        """How strongly training pulls each parameter towards zero."""
-        sizes = [part.size for part in self.parts(self.parameters)]
-        return np.repeat([1e-6, _SHARED_PENALTY, _OWN_PENALTY, _FACTOR_PENALTY], sizes)
+    def penalty(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """The parameters' weighted squared distance from where they are pulled, its gradient and its curvature."""
+        distances, sizes = self.parameters.copy(), [part.size for part in self.parts(self.parameters)]
+        self.parts(distances)[2][:] -= self.priors
+        strengths = np.repeat([1e-6, _SHARED_PENALTY, _OWN_PENALTY, _FACTOR_PENALTY], sizes)
+        return strengths @ distances**2 / 2, strengths * distances, strengths
+
+    def admitting(self, lone_weights: dict[int, float]) -> "FactorizationMachine | None":
+        """Give free slots to the first terms that lack one, knowing the weight that each would get alone.
 
-    def admitting(self, terms: list[int]) -> "FactorizationMachine | None":
-        """Give free slots to the first of the terms that lack one. ``None`` if that changes nothing."""
+        The result is ``None`` if that changes nothing.
+        """
         free, own = np.flatnonzero(self.own_terms == _FREE), set(self.own_terms.tolist())
-        new = [term for term in dict.fromkeys(terms) if term not in own][: len(free)]
-        grown = FactorizationMachine(self.own_terms.copy(), self.parameters.copy())
-        grown.own_terms[free[: len(new)]] = new
+        new, grown = [term for term in lone_weights if term not in own][: len(free)], copy.deepcopy(self)
+        *_, weights, factors = self.parts(grown.parameters)
+        for slot, term in zip(free, new):
+            grown.own_terms[slot] = term
+            grown.priors[slot] = weights[slot] = _PRIOR_SHARE * lone_weights[term]
         # Vectors of zeros have no gradient, and a term that was useless in pairs may have found its partner now.
-        factors, taken = self.parts(grown.parameters)[-1], grown.own_terms != _FREE
-        factors += taken * np.random.default_rng(len(own)).normal(0, _FIRST_FACTOR_SIZE, factors.shape)
+        nudges = np.random.default_rng(len(own)).normal(0, _FIRST_FACTOR_SIZE, factors.shape)
+        factors += nudges * (grown.own_terms != _FREE)
         return grown if new else None
 
     def features(self, terms: SparseRows) -> tuple[SparseRows, SparseRows]:

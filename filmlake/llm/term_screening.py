@@ -37,11 +37,11 @@ def pair_errors(terms: SparseRows, labels: np.ndarray, log_odds: np.ndarray, wat
     return np.array([side.T @ side for side in (weighted[labels], weighted[~labels])])
 
 
-def telling_terms(ranked: pa.Table, n_terms: int, watched: np.ndarray, errors: np.ndarray) -> list[int]:
-    """The terms that beat chance, alone or in a pair, best first.
+def telling_terms(ranked: pa.Table, n_terms: int, watched: np.ndarray, errors: np.ndarray) -> dict[int, float]:
+    """The terms that beat chance, best first, with their best weight alone, or with 0 if only a pair does.
 
-    ``ranked`` has the best of all ``n_terms`` with their ``gain``, and ``errors`` is the sum of :func:`pair_errors`.
-    A pair counts for what it gains beyond either of its terms.
+    ``ranked`` has the best of all ``n_terms`` with their ``gain`` and ``weight``, and ``errors`` is the sum of
+    :func:`pair_errors`. A pair counts for what it gains beyond either of its terms.
     """
     together = (errors[0] - errors[1]) ** 2 / np.maximum(errors[0] + errors[1], 1)
     in_pairs = (together - np.maximum.outer(together.diagonal(), together.diagonal())).max(axis=1, initial=0)
@@ -49,4 +49,5 @@ def telling_terms(ranked: pa.Table, n_terms: int, watched: np.ndarray, errors: n
     by_chance = math.log1p(n_terms / _CHANCE_TERMS), math.log1p(math.comb(len(watched), 2) / _CHANCE_PAIRS)
     needed = np.maximum(np.repeat(by_chance, [len(ranked), len(watched)]), _SHARE_OF_BEST_GAIN * gains.max(initial=0))
     order = np.argsort(-gains, kind="stable")
-    return terms[order[(gains > needed)[order]]].tolist()
+    alone = {row["term"]: row["weight"] for row in ranked.filter((gains > needed)[: len(ranked)]).to_pylist()}
+    return {term: alone.get(term, 0.0) for term in terms[order[(gains > needed)[order]]].tolist()}

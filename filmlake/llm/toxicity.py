@@ -120,13 +120,15 @@ def _sum_over_blocks(blocks: DataFrame, compute: Callable[[SparseRows, np.ndarra
     return sum(pickle.loads(total.as_buffer()) for total in totals)
 
 
-def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Scratch) -> list[int]:
+def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Scratch) -> dict[int, float]:
     def measure(batches: Batches) -> Batches:
         return (term_sums(terms, labels, machine.log_odds(terms)) for terms, labels in _examples(batches))
 
     gains = [f"gain{trial}" for trial in range(len(TRIAL_WEIGHTS))]
     sums = map_batches(blocks, measure, f"term int, stake float, {' float, '.join(gains)} float").groupBy("term")
-    totals = scratch.save(sums.agg(F.sum("stake").alias("stake"), F.greatest(*map(F.sum, gains)).alias("gain")))
+    trials = (F.struct(F.sum(gain).alias("gain"), F.lit(w).alias("weight")) for gain, w in zip(gains, TRIAL_WEIGHTS))
+    totals = sums.agg(F.sum("stake").alias("stake"), F.greatest(*trials).alias("best"))
+    totals = scratch.save(totals.select("term", "stake", "best.*"))
     ranked = totals.orderBy(F.desc("gain"), "term").limit(OWN_SLOTS).toArrow()
     at_stake = totals.orderBy(F.desc("stake"), "term").limit(_WATCHED_BY_STAKE).toArrow()
     watched = np.union1d(at_stake["term"], ranked["term"][:_WATCHED_BY_GAIN])
@@ -136,12 +138,11 @@ def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Sc
 
 def _fitted(blocks: DataFrame, machine: FactorizationMachine) -> FactorizationMachine:
     """Minimise the logistic loss plus squared penalties. Each evaluation is one pass of all tasks over their blocks."""
-    penalties = machine.penalties()
 
-    def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        sums = _sum_over_blocks(blocks, replace(machine, parameters=parameters).loss_sums)
-        (gradient, curvature), pulls = sums[1:].reshape(2, -1), penalties * parameters
-        return sums[0] + pulls @ parameters / 2, gradient + pulls, curvature + penalties
+    def evaluate(parameters: np.ndarray) -> list:
+        trial = replace(machine, parameters=parameters)
+        sums = _sum_over_blocks(blocks, trial.loss_sums)
+        return [fit + penalty for fit, penalty in zip([sums[0], *sums[1:].reshape(2, -1)], trial.penalty())]
 
     best = minimise(evaluate, machine.parameters, _EVALUATIONS_PER_PASS, _TOLERANCE, _MAX_STEP)
     return replace(machine, parameters=best)

@@ -1,5 +1,6 @@
 """The insults and groups in this file are nonsense words, made up for the tests."""
 
+from dataclasses import replace
 from itertools import combinations, cycle, islice
 
 import numpy as np
@@ -47,8 +48,9 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark, fillers):
 
 @pytest.fixture(scope="module")
 def random_machine() -> FactorizationMachine:
-    machine = FactorizationMachine.constant(0, rank=3).admitting(count_terms(pa.array([prose(0, 60)])).columns.tolist())
-    return FactorizationMachine(machine.own_terms, np.random.default_rng(0).normal(0, 0.1, len(machine.parameters)))
+    terms = count_terms(pa.array([prose(0, 60)])).columns.tolist()
+    machine = FactorizationMachine.constant(0, rank=3).admitting(dict.fromkeys(terms, 0))
+    return replace(machine, parameters=np.random.default_rng(0).normal(0, 0.1, len(machine.parameters)))
 
 
 def test_scores_equal_an_explicit_sum_over_all_pairs(spark, random_machine):
@@ -68,7 +70,7 @@ def test_the_gradient_matches_finite_differences(random_machine):
     examples = count_terms(pa.array([prose(seed, 3 * seed) for seed in range(8)])), np.arange(8) % 2 == 0
     loss, *gradient = random_machine.loss_sums(*examples)[: 1 + len(random_machine.parameters)]
     for step in np.random.default_rng(1).normal(0, 1e-7, (5, len(gradient))):
-        moved = FactorizationMachine(random_machine.own_terms, random_machine.parameters + step)
+        moved = replace(random_machine, parameters=random_machine.parameters + step)
         assert moved.loss_sums(*examples)[0] - loss == pytest.approx(step @ gradient, rel=1e-3)
 
 
