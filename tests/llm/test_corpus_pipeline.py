@@ -16,7 +16,7 @@ def text(seed: int, lang: str = "en") -> str:
 
 
 CLEAN = [(doc_id, text(doc_id, lang), lang) for doc_id, lang in enumerate(["en", "fr"] * 60)]
-LONG = prose(5000, 4000, SYLLABLES["en"])
+LONG = prose(5000, 110_000, SYLLABLES["en"])
 DROPPED = {
     "language_id": [(200, None, "en"), (201, "", None), (202, "12 34 !?", "fr")],
     "toxicity": [(doc_id, f"{text(doc_id)} blarg", "en") for doc_id in range(300, 330)],
