@@ -22,31 +22,44 @@ from filmlake.workspace import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in one of the labelled languages."""
+    """Drop the texts that are null, have no letter, or are not clearly in one of the labelled languages.
+
+    Texts of any length are judged whole. Repeated rows share their verdict, and extra columns pass through unchanged.
+    """
     return train_language_identifier(docs).keep(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, labelled or not. Null and empty texts are scored like any other.
 
-    The model learns from the folder's labels and the texts that those labels describe.
+    The model learns from the folder's labels and the texts that those labels describe. Texts of any length are scored
+    whole. Repeated rows share their verdict, and extra columns pass through unchanged.
     """
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return train_toxicity_model(*labelled).keep_clean(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies. Null and blank texts are one such group."""
+    """Keep the document with the lowest id of each group of near copies. Null and blank texts are one such group.
+
+    Texts of any length are fingerprinted whole. Of repeated rows one stays, and extra columns pass through unchanged.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, copied or reworded. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, copied or reworded. Null and empty texts hold none.
+
+    Texts of any length are searched whole. Repeated rows share their verdict, and extra columns pass through unchanged.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of SentencePiece ids per row, with proof that they decode to its text. A null text has null ids."""
+    """One row of SentencePiece ids per row, with proof that they decode to its text. A null text has null ids.
+
+    Texts of any length are encoded whole. Repeated rows get the same ids, and extra columns are left out.
+    """
     return sample_pieces(docs)
 
 
