@@ -54,6 +54,12 @@ class Spectra(NamedTuple):
         updated = rank_one_update(self.values, self.vectors, gaps * np.sqrt(self.counts * share))
         return Spectra(counts, self.means + gaps * share, *updated)
 
+    def with_block(self, rows: np.ndarray) -> "Spectra":
+        """Add many rows to the only lane. They are centred, and rotated into at most one row per dimension first."""
+        mean = rows.mean(axis=0, keepdims=True)
+        rotated = np.linalg.qr(rows - mean, mode="r")
+        return self.merged(Spectra(np.full((1, 1), len(rows)), mean, np.ones((1, len(rotated))), rotated[None]))
+
     def merged(self, other: "Spectra") -> "Spectra":
         """Both sets of rows together: one update per eigenpair of ``other``, and one for the gap between the means."""
         counts, gaps = self.counts + other.counts, other.means - self.means

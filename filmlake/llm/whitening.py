@@ -10,6 +10,7 @@ A task holds a few matrices of the vectors' length squared, and the vectors them
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,21 +73,24 @@ class Whitening:
         return column_function(rows.sparkSession, project, "array<double>")(column)
 
 
-def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -> Whitening:
+def fit_whitening(rows: DataFrame, components: int, column: str = "embedding", block_rows: int = 1) -> Whitening:
     """Find the leading ``components`` axes of all vectors in ``column``.
 
     Vectors that are null or have a null or non-finite component are left out. Shorter ones are filled up with zeros,
     repeated rows count each time, and other columns are ignored. A direction without variance cannot be whitened and
     gives no axis, so an empty table or a single vector gives none. Equal variances get any orthogonal axes.
+
+    An update costs the cube of the vectors' length. For long vectors, set ``block_rows`` well above that length: up to
+    so many rows then take only one update per dimension, and the result is the same.
     """
-    if components < 1:
-        raise ValueError("components must be at least 1")
+    if min(components, block_rows) < 1:
+        raise ValueError("components and block_rows must be at least 1")
     vectors = _usable(rows, column)
     count, width = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     if not width:
         return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
 
-    spectrum = _incremental_spectrum(vectors, width)
+    spectrum = _incremental_spectrum(vectors, width, block_rows)
     leading = spectrum.vectors[0, ::-1][: components + _SPARE_DIRECTIONS]
     basis = np.linalg.qr(leading.T)[0].T
     mean, covariance, total_variance = _projected_moments(vectors, spectrum.means[0], basis)
@@ -105,17 +109,27 @@ def _matrices(batches: Batches, width: int) -> Iterator[np.ndarray]:
     return (as_matrix(batch["vector"], width) for batch in slices(batches, column="vector"))
 
 
-def _incremental_spectrum(vectors: DataFrame, width: int) -> Spectra:
+def _row_by_row(batches: Batches, width: int) -> Spectra:
+    spectra = Spectra.empty(1, width)
+    for matrix in _matrices(batches, width):
+        if not spectra.counts.any():
+            worthwhile = len(matrix) // (_ROWS_PER_LANE_AND_DIMENSION * width)
+            spectra = Spectra.empty(max(1, min(worthwhile, _ENTRIES_PER_TASK // width**2)), width)
+        lanes = len(spectra.counts)
+        for start in range(0, len(matrix), lanes):
+            spectra = spectra.with_rows(matrix[start : start + lanes])
+    return spectra
+
+
+def _block_by_block(batches: Batches, width: int, size: int) -> Spectra:
+    blocks = (batch["vector"][start : start + size] for batch in batches for start in range(0, len(batch), size))
+    return reduce(Spectra.with_block, (as_matrix(block, width) for block in blocks), Spectra.empty(1, width))
+
+
+def _incremental_spectrum(vectors: DataFrame, width: int, block_rows: int) -> Spectra:
     def absorb(batches: Batches) -> Batches:
-        spectra = None
-        for matrix in _matrices(batches, width):
-            if spectra is None:
-                worthwhile = len(matrix) // (_ROWS_PER_LANE_AND_DIMENSION * width)
-                spectra = Spectra.empty(max(1, min(worthwhile, _ENTRIES_PER_TASK // width**2)), width)
-            lanes = len(spectra.counts)
-            for start in range(0, len(matrix), lanes):
-                spectra = spectra.with_rows(matrix[start : start + lanes])
-        if spectra is not None:
+        spectra = _block_by_block(batches, width, block_rows) if block_rows > width else _row_by_row(batches, width)
+        if spectra.counts.any():
             yield pa.record_batch({"spectrum": [spectra.to_bytes()]})
 
     def combine(children: pa.Table) -> pa.Table:

@@ -58,12 +58,12 @@ def test_updates_and_merges_decompose_the_scatter_matrix(cloud, lanes):
     assert_decomposes(values, vectors, scatter_of(rows))
 
 
-@pytest.mark.parametrize("partitions", [1, 11])
-def test_the_axes_are_those_of_the_dense_covariance(spark, monkeypatch, partitions):
+@pytest.mark.parametrize("partitions, block_rows", [(1, 1), (11, 1), (2, 200)])
+def test_the_axes_are_those_of_the_dense_covariance(spark, monkeypatch, partitions, block_rows):
     monkeypatch.setattr(whitening, "_SPECTRA_PER_MERGE", 3)
     rows = RANDOM.normal(size=(900, 24)) @ RANDOM.normal(size=(24, 24)) + 1e6
     vectors = frame(spark, enumerate(rows.tolist()), VECTORS).repartition(partitions)
-    fitted, (values, axes) = fit_whitening(vectors, components=3), np.linalg.eigh(scatter_of(rows) / 900)
+    fitted, (values, axes) = fit_whitening(vectors, 3, block_rows=block_rows), np.linalg.eigh(scatter_of(rows) / 900)
     assert fitted.variances == pytest.approx(values[:-4:-1], rel=1e-12)
     assert fitted.total_variance == pytest.approx(values.sum(), rel=1e-12)
     assert np.abs(fitted.axes) == pytest.approx(np.abs(axes.T[:-4:-1]), abs=1e-9)
