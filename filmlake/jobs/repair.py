@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmlake.jobs.crawl import refetch
 from filmlake.jobs.load import merge_responses
 from filmlake.operators.frames import union_all
-from filmlake.plans.crawl import unsettled_requests
+from filmlake.plans.crawl import request_ledger, unsettled_in
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
@@ -33,25 +33,30 @@ def refetch_and_merge(
     """Ask once for everything that lacks a usable response, and merge crawl and answers as one crawl.
 
     A recovered cast may name new people, who are asked for in turn. The answers land under ``output_path`` in
-    ``answers``, and what stays unsettled is published in ``unsettled``. Running again asks only for that.
+    ``answers``, and what stays unsettled is published in ``unsettled``. Running again asks only for that. The crawl is
+    judged once, and after that only the answers are.
     """
     answers = Landing(catalog.spark, f"{output_path}/answers")
     answers.create()
+    last_seq = crawl.agg(F.max("seq")).first()[0]
     with Scratch(catalog.spark) as scratch:
-        responses, asked = _continued(crawl, answers.read()), []
-        due = unsettled = scratch.save(unsettled_requests(responses, rules))
+        judged_crawl, asked = scratch.save(request_ledger(crawl, rules)), []
+
+        def still_unsettled() -> DataFrame:
+            return scratch.save(unsettled_in(judged_crawl, request_ledger(_after(last_seq, answers.read()), rules)))
+
+        due = unsettled = still_unsettled()
         while not due.isEmpty():
             refetch(source, answers, due)
             asked.append(due)
-            responses = _continued(crawl, answers.read())
-            unsettled = scratch.save(unsettled_requests(responses, rules))
+            unsettled = still_unsettled()
             due = scratch.save(unsettled.join(union_all(asked), _REQUEST, "left_anti"))
         totals = sum(requests.count() for requests in asked), publish(unsettled, f"{output_path}/unsettled").count()
-    return Repair(merge_responses(responses, catalog, rules), *totals)
+    return Repair(merge_responses(crawl.unionByName(_after(last_seq, answers.read())), catalog, rules), *totals)
 
 
-def _continued(crawl: DataFrame, answers: DataFrame) -> DataFrame:
-    """The crawl followed by the answers, whose ``seq`` is raised as far as that takes."""
-    last, first = crawl.agg(F.max("seq")).first()[0], answers.agg(F.min("seq")).first()[0]
-    shift = 0 if None in (last, first) else max(0, last + 1 - first)
-    return crawl.unionByName(answers.withColumn("seq", F.col("seq") + shift))
+def _after(last_seq: int | None, answers: DataFrame) -> DataFrame:
+    """The answers with their ``seq`` raised as far as it takes to follow the crawl's last."""
+    first = answers.agg(F.min("seq")).first()[0]
+    shift = 0 if None in (last_seq, first) else max(0, last_seq + 1 - first)
+    return answers.withColumn("seq", F.col("seq") + shift)

@@ -63,6 +63,11 @@ def unsettled_requests(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -
     An empty cast or list of awards is a real answer; an empty movie or person is not. ``attempts`` counts
     the answers that did land, and ``last_seq`` is the latest of them.
     """
+    return unsettled_in(request_ledger(responses, rules))
+
+
+def request_ledger(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Per request that the responses call for or answer: if it is ``wanted`` and ``settled``, and its tries."""
     people = named_people(responses, rules).selectExpr("'person' AS kind", "person_id AS request_key")
     wanted = union_all([movie_requests(listed_movies(responses)), people])
 
@@ -71,13 +76,20 @@ def unsettled_requests(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -
     tries = payloads.with_status(first_pages).select(
         "kind", "request_key", "seq", (payloads.is_ok() | may_be_empty).alias("settles")
     )
-    history = tries.groupBy("kind", "request_key").agg(
+    return union_all([tries, wanted]).groupBy("kind", "request_key").agg(
+        F.bool_or(F.isnull("seq")).alias("wanted"),
         F.count_distinct("seq").alias("attempts"),
         F.max("seq").alias("last_seq"),
         F.bool_or("settles").alias("settled"),
     )
-    unsettled = wanted.join(history, ["kind", "request_key"], "left").where("settled IS NOT TRUE")
-    return unsettled.drop("settled").fillna({"attempts": 0})
+
+
+def unsettled_in(*ledgers: DataFrame) -> DataFrame:
+    """:func:`unsettled_requests` from the ledgers of a crawl's parts, which must not share a ``seq``."""
+    totals = {"wanted": F.bool_or, "attempts": F.sum, "last_seq": F.max, "settled": F.bool_or}
+    requests = union_all(ledgers).groupBy("kind", "request_key")
+    added = requests.agg(*(add(name).alias(name) for name, add in totals.items()))
+    return added.where("wanted AND settled IS NOT TRUE").drop("wanted", "settled")
 
 
 def person_versions(responses: DataFrame) -> DataFrame:
