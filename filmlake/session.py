@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a join between streams, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Recording a Python call site for every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
