@@ -22,7 +22,7 @@ _FREE = np.iinfo(np.int64).max
 _SHARED_LENGTH = 0.5
 _FIRST_FACTOR_SIZE = 0.1
 # A word and its stems divide one weight among them.
-_PRIOR_SHARE = 0.25
+_PRIOR_SHARE = 0.28
 _SHARED_PENALTY, _OWN_PENALTY, _FACTOR_PENALTY = 1.0, 0.3, 1.0
 
 

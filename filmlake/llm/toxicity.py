@@ -91,7 +91,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 40
 def count_terms(texts: pa.Array) -> SparseRows:
     """How often each text holds each hashed word and stem."""
     hashes, offsets = Letters(texts).word_hashes(*_STEM_LENGTHS)
-    return SparseRows.counting(hashes.ravel() >> np.uint64(64 - _TERM_BITS), offsets * hashes.shape[1], _TERM_BITS)
+    # A short word differs from its own stems, so that every word has equally many terms.
+    terms = (hashes >> np.uint64(64 - _TERM_BITS)) ^ np.arange(hashes.shape[1], dtype=np.uint64)
+    return SparseRows.counting(terms.ravel(), offsets * hashes.shape[1], _TERM_BITS)
 
 
 def _in_blocks(sample: DataFrame, size: int) -> DataFrame:
