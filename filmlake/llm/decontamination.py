@@ -59,7 +59,7 @@ class LeakRules:
     rank: int = 128
     min_cosine: float = 0.3
     min_projection: float = 0.28
-    cell_size: int = 16
+    cell_size: int = 12
     block_bytes: int = 8 << 20
 
 
@@ -183,7 +183,8 @@ class BenchmarkBlock:
         pattern = own.words[own.first[source] :][: own.size[source]]
         shared = common_subsequence_length(pattern.tolist(), region.tolist())
         overlap = shared / len(pattern)
-        is_plain = overlap >= rules.min_overlap or holds_run(region, pattern, rules.quote_words)
+        may_quote = shared >= rules.quote_words
+        is_plain = overlap >= rules.min_overlap or (may_quote and holds_run(region, pattern, rules.quote_words))
         if shared < rules.min_words or not (is_plain or overlap >= rules.min_overlap_with_answer):
             return None
         has_answer = self._is_answered(own.text[source], passages, text, start)

@@ -3,7 +3,7 @@
 Similar vectors form cells. Each cell has one *probe*, the shortest vector whose product with all its members is 1
 (a memory vector; Iscen and others, 2018). A query that contains part of a member shows that part in its product with
 the probe, plus noise from its other content. So one product tests a whole cell, and only the cells that respond are
-opened. A query that equals a member always opens its cell.
+opened.
 """
 
 from collections.abc import Iterator
@@ -24,19 +24,19 @@ class LatentIndex:
         self._lengths = np.linalg.norm(vectors, axis=1)
         self._units = vectors / np.maximum(self._lengths, 1e-12)[:, None]
         self._cells = list(_cells(self._units, np.flatnonzero(self._lengths), cell_size))
-        self._shortest = np.array([self._lengths[cell].min() for cell in self._cells], vectors.dtype)
-        self._probes = np.array([_probe(self._units[cell]) for cell in self._cells], vectors.dtype)
+        probes = [_probe(self._units[cell], self._lengths[cell]) for cell in self._cells]
+        self._probes = np.array(probes, vectors.dtype)
 
     def search(self, queries: np.ndarray, min_cosine: float, min_share: float) -> Iterator[tuple]:
         """Batches of query rows, stored rows and cosines, for the pairs that reach both bounds.
 
         A query's share of a vector is its length in that vector's direction, over the vector's own length. A cell is
-        opened if its probe shows ``min_share`` of its shortest member.
+        opened if its probe shows ``min_share``.
         """
         lengths, step = np.linalg.norm(queries, axis=1), max(1, _PRODUCTS_PER_STEP // max(1, len(queries)))
         for start in range(0, len(self._cells), step):
             part, found = slice(start, start + step), []
-            responses = self._probes[part] @ queries.T >= min_share * self._shortest[part, None]
+            responses = self._probes[part] @ queries.T >= min_share
             for members, responds in zip(self._cells[part], responses):
                 rows = np.flatnonzero(responds)
                 products = queries.take(rows, axis=0) @ self._units[members].T
@@ -58,6 +58,5 @@ def _cells(units: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarra
         yield rows
 
 
-def _probe(members: np.ndarray) -> np.ndarray:
-    gram = members @ members.T + _RIDGE * np.eye(len(members))
-    return np.linalg.solve(gram, np.full(len(members), 1 + _RIDGE)) @ members
+def _probe(units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(units @ units.T + _RIDGE * np.eye(len(units)), (1 + _RIDGE) / lengths) @ units

@@ -7,7 +7,7 @@ import numpy as np
 from filmlake.llm.arrays import owners, ranges
 from filmlake.llm.features import SpanHashes
 
-_MARKS_PER_REGION = 1 << 10
+_MARKS_PER_ROW = 1 << 10
 _OPENING_BITS = 22
 
 
@@ -32,15 +32,25 @@ def holds_run(words: np.ndarray, pattern: np.ndarray, length: int) -> bool:
 def overlap_bounds(patterns: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For pairs of rows, upper bounds on their common subsequence and on their longest common run.
 
-    A pattern is the first ``sizes`` words of its row. Both bounds come from marking those of its words that may occur
-    in the region, so a collision of marks can raise a bound but never lower it.
+    A pattern is the first ``sizes`` words of its row. Each side marks those of its words that may occur on the other,
+    so a collision of marks can raise a bound but never lower it.
     """
-    firsts, mask = np.arange(len(regions))[:, None] * _MARKS_PER_REGION, _MARKS_PER_REGION - 1
-    marks, places = np.zeros(len(regions) * _MARKS_PER_REGION, bool), np.arange(patterns.shape[1], dtype=np.int32)
-    marks[firsts + (regions.view(np.int64) & mask)] = True
-    is_held = marks[firsts + (patterns.view(np.int64) & mask)] & (places < sizes[:, None])
+    places = np.arange(patterns.shape[1], dtype=np.int32)
+    own, other = (_mark_places(words) for words in (patterns, regions))
+    is_held = _is_marked(own, other) & (places < sizes[:, None])
     last_gaps = np.maximum.accumulate(np.where(is_held, -1, places), axis=1)
-    return is_held.sum(axis=1), (places - last_gaps).max(axis=1, initial=0)
+    shared = np.minimum(is_held.sum(axis=1), _is_marked(other, own).sum(axis=1))
+    return shared, np.minimum(shared, (places - last_gaps).max(axis=1, initial=0))
+
+
+def _mark_places(words: np.ndarray) -> np.ndarray:
+    return np.arange(len(words))[:, None] * _MARKS_PER_ROW + (words.view(np.int64) & _MARKS_PER_ROW - 1)
+
+
+def _is_marked(places: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    marks = np.zeros(len(places) * _MARKS_PER_ROW, bool)
+    marks[marked] = True
+    return marks.take(places)
 
 
 class Phrases:

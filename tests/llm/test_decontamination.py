@@ -66,8 +66,8 @@ def test_the_index_finds_nearly_all_close_pairs_and_with_cells_of_one_all():
     def found(cell_size: int) -> set:
         return {pair for hits in LatentIndex(stored, cell_size).search(queries, 0.5, 0.3) for pair in zip(*hits[:2])}
 
-    assert found(16) <= found(1) == set(zip(*np.nonzero(is_close)))
-    assert len(found(16)) >= 0.9 * is_close.sum() > 400
+    assert found(12) <= found(1) == set(zip(*np.nonzero(is_close)))
+    assert len(found(12)) >= 0.9 * is_close.sum() > 400
 
 
 def test_thousands_of_ordinary_items_give_few_candidates_and_lose_few_leaks(spark, sample_rows):
