@@ -14,8 +14,8 @@ from filmlake.llm.features import SparseRows
 
 TRIAL_WEIGHTS = (-6.0, -2.0, -0.5, 0.5, 2.0, 4.0, 7.0)
 
-# How many single terms may pass by chance. Pairs get less leeway, since their gain is only estimated.
-_CHANCE_TERMS, _CHANCE_PAIRS = 100, 0.1
+# A pair's gain is only estimated, so it has to beat this many times its rivals.
+_PAIR_CAUTION = 10
 # Far weaker candidates wait for the next pass, as they may merely accompany the strong ones.
 _SHARE_OF_BEST_GAIN = 1 / 32
 
@@ -46,7 +46,7 @@ def telling_terms(ranked: pa.Table, n_terms: int, watched: np.ndarray, errors: n
     together = (errors[0] - errors[1]) ** 2 / np.maximum(errors[0] + errors[1], 1)
     in_pairs = (together - np.maximum.outer(together.diagonal(), together.diagonal())).max(axis=1, initial=0)
     terms, gains = np.append(ranked["term"], watched), np.append(ranked["gain"], in_pairs)
-    by_chance = math.log1p(n_terms / _CHANCE_TERMS), math.log1p(math.comb(len(watched), 2) / _CHANCE_PAIRS)
+    by_chance = math.log1p(n_terms), math.log1p(_PAIR_CAUTION * math.comb(len(watched), 2))
     needed = np.maximum(np.repeat(by_chance, [len(ranked), len(watched)]), _SHARE_OF_BEST_GAIN * gains.max(initial=0))
     order = np.argsort(-gains, kind="stable")
     alone = {row["term"]: row["weight"] for row in ranked.filter((gains > needed)[: len(ranked)]).to_pylist()}
