@@ -103,22 +103,27 @@ def _quiet_overlaps(entries: DataFrame, k: int, tile_size: int) -> DataFrame:
 
 def _crowded_overlaps(entries: DataFrame, found: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     """Improve on the overlaps ``found`` so far. No two groups share more in a team than either has ``reach`` there."""
-    leaders = top_k_per_group(entries, ["kind"], ["group"], k + 1)
-    rivals = scratch.save(_in_tiles(leaders, ["team", "reach"], "group").withColumnRenamed("sets", "rivals"))
     for least, beyond in _WAVES:
-        best = scratch.save(_best(found, k))
-        thresholds = best.where(F.col("place") == k).selectExpr("group", "shared AS threshold")
-        due = entries.where((F.col("length") - F.col("reach")).between(least, beyond - 1))
-        hopeful = due.join(thresholds, "group", "left").fillna({"threshold": 2}).where("reach >= threshold")
-        hopeful = scratch.save(hopeful)
-
+        best = F.collect_list(F.struct("other", "shared")).alias("best")
+        threshold = F.max(F.when(F.col("place") == k, F.col("shared"))).alias("threshold")
+        standings = scratch.save(_best(found, k).groupBy("group").agg(best, threshold))
+        found, passed_over = standings.select("group", F.inline("best")), F.col("length") - F.col("reach")
+        pending = entries.where(passed_over >= least).join(standings.drop("best"), "group", "left")
+        pending = pending.fillna({"threshold": 2}).where("reach >= threshold")
+        lowest = pending.agg(F.min("threshold")).first()[0]
+        if lowest is None:
+            break
+
+        hopeful = pending.where(passed_over < beyond)
+        leaders = top_k_per_group(entries.where(F.col("reach") >= lowest), ["kind"], ["group"], k + 1)
+        rivals = _in_tiles(leaders, ["team", "reach"], "group").withColumnRenamed("sets", "rivals")
         kinds = hopeful.groupBy("kind", "team", "size", "busier").agg(F.min("threshold").alias("threshold"))
         tiles = _in_tiles(kinds, ["team", "size", "threshold"], "kind")
-        pairs = join_skewed(tiles, rivals, "team", ["sets"], probe=hopeful).where("reach >= threshold")
+        pairs = join_skewed(tiles, rivals, "team", ["sets"], probe=entries).where("reach >= threshold")
         compared = best_in_tiles(pairs, k + 1).toDF("kind", "other", "shared")
         winners = top_k_per_group(compared, ["kind"], [F.desc("shared"), "other"], k + 1)
-        met = join_skewed(hopeful, winners, "kind", ["group"])
-        found = union_all(rows.select("group", "other", "shared") for rows in (best, met))
+        met = join_skewed(hopeful, winners, "kind", ["group"], probe=entries)
+        found = found.unionByName(met.select(*found.columns))
     return found
 
 
