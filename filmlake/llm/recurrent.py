@@ -6,8 +6,9 @@ has an embedding of its own, and its first digits are predicted by further level
 Arrays hold one column per token, so that gates and softmax sums work on whole rows.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,10 +19,25 @@ END = 0
 SYMBOL_BITS, MARK_BITS = 16, 15
 DIGITS, RADIX = 2, 32
 
+_DIGIT_BITS = RADIX.bit_length() - 1
 _SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _PADDING = -1
 _SAFE_SCORE = 60
-_SCORED_TOKENS_PER_WINDOW = 1 << 14
+_SCORED_TOKENS_PER_WINDOW = 30_000
+_TARGETS_PER_STEP = 1000
+
+
+class _Level(NamedTuple):
+    """A level of the softmax: the ``name`` of its matrix, each target's right outcome, and pairs of rows and targets.
+
+    If the outcomes have frequencies, ``nodes`` is each target's row in the table ``shares``.
+    """
+
+    name: str
+    outcomes: np.ndarray
+    groups: Iterator[tuple[slice, slice]]
+    shares: np.ndarray | None = None
+    nodes: np.ndarray | None = None
 
 
 class GatedNetwork:
@@ -155,46 +171,52 @@ class GatedNetwork:
         # States lie between -1 and 1, so the weights bound the scores.
         largest = max(np.abs(weights[name]).sum(axis=1).max(initial=0) for name in ("classes", "symbols", "digits"))
         log_chances, to_states = np.zeros((2, len(targets)), states.dtype), np.zeros_like(states) if slopes else None
-        for group in range(len(self._class_offsets) - 1):
-            own = slice(bounds[group], bounds[group + 1])
-            if own.start == own.stop:
-                continue
-            inputs, columns = states[:, own].copy(), np.arange(own.stop - own.start)
-            for name, rows, outcomes, shares in self._levels(group, targets[own]):
-                scores, picked = weights[name][rows] @ inputs, outcomes * len(columns) + columns
+        for name, outcomes, groups, shares, nodes in self._levels(targets[: bounds[-2]], classes[order], bounds):
+            own_scores, totals = np.zeros_like(log_chances[0]), np.ones_like(log_chances[0])
+            for rows, own in groups:
+                matrix, inputs = weights[name][rows], states[:, own]
+                scores = matrix @ inputs
                 if largest > _SAFE_SCORE:
                     scores -= scores.max(axis=0)
-                own_scores = scores.take(picked)
+                picked = outcomes[own] * scores.shape[1] + np.arange(scores.shape[1])
+                own_scores[own] = scores.take(picked)
                 np.exp(scores, out=scores)
                 if shares is not None:
-                    scores *= shares
-                totals = scores.sum(axis=0)
-                log_chances[int(shares is not None), own] += own_scores - np.log(totals)
+                    scores *= shares.take(nodes[own], axis=0).T
+                total = np.matmul(np.ones(len(scores), scores.dtype), scores, out=totals[own])
                 if slopes:
-                    scores.ravel()[picked] -= totals
-                    slopes[name][rows] += scores @ (inputs / totals).T
-                    to_states[:, own] += weights[name][rows].T @ scores / totals
+                    scores.ravel()[picked] -= total
+                    scores *= 1 / total
+                    slopes[name][rows] += scores @ inputs.T
+                    to_states[:, own] += matrix.T @ scores
+            log_chances[0 if shares is None else 1] += own_scores - np.log(totals)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         return log_chances.take(back, axis=1), to_states.take(back, axis=1, mode="clip") if slopes else None
 
-    def _levels(self, group: int, targets: np.ndarray) -> Iterator[tuple]:
-        """For each softmax on the way to a class's targets: its matrix, rows, right outcomes and any frequencies."""
-        (first, last), symbols = self._class_offsets[group : group + 2].tolist(), targets & _SYMBOL_MASK
-        yield "classes", slice(None), group, None
-        if last - first > 1:
-            yield "symbols", slice(first, last), symbols - first, None
-        if first >= self._first_shared:
-            leaves = leaves_of(targets, self._first_shared)
-            for level, shares in enumerate(self._digit_shares):
-                nodes, digits = np.divmod(leaves // RADIX ** (DIGITS - 1 - level), RADIX)
-                start = ((group - self._first_shared_class) * DIGITS + level) * RADIX
-                yield "digits", slice(start, start + RADIX), digits, shares.take(nodes, axis=0).T
+    def _levels(self, targets: np.ndarray, classes: np.ndarray, bounds: list[int]) -> Iterator[_Level]:
+        """The levels for targets that are sorted by class, with the classes cut at ``bounds``."""
+        offsets, classes, spans = self._class_offsets, classes[: len(targets)].astype(np.intp), list(pairwise(bounds))
+        yield _Level("classes", classes, _groups([(0, len(offsets) - 1)], [(0, len(targets))]))
+        yield _Level("symbols", (targets & _SYMBOL_MASK) - offsets[classes], _groups(pairwise(offsets.tolist()), spans))
+        leaves = leaves_of(targets, self._first_shared)
+        for level, shares in enumerate(self._digit_shares):
+            paths = leaves >> _DIGIT_BITS * (DIGITS - 1 - level)
+            rows = ((first, first + RADIX) for first in count(level * RADIX, DIGITS * RADIX))
+            groups = _groups(rows, spans[self._first_shared_class : -1])
+            yield _Level("digits", paths & RADIX - 1, groups, shares, paths >> _DIGIT_BITS)
 
 
 def leaves_of(tokens: np.ndarray, first_shared: int) -> np.ndarray:
     """The place of tokens with shared symbols among all ``leaf_counts``."""
-    return ((tokens & _SYMBOL_MASK) - first_shared) * RADIX**DIGITS + (tokens >> SYMBOL_BITS) % RADIX**DIGITS
+    return ((tokens & _SYMBOL_MASK) - first_shared) * RADIX**DIGITS + (tokens >> SYMBOL_BITS & RADIX**DIGITS - 1)
+
+
+def _groups(rows: Iterable[tuple[int, int]], spans: Iterable[tuple[int, int]]) -> Iterator[tuple[slice, slice]]:
+    """Pair rows with their targets, in steps that stay in the CPU's cache. A single outcome needs no softmax."""
+    for (first, last), (start, end) in zip(rows, spans):
+        for step in range(start, end if last - first > 1 else start, _TARGETS_PER_STEP):
+            yield slice(first, last), slice(step, min(step + _TARGETS_PER_STEP, end))
 
 
 def _cell_matrix(weights: dict) -> np.ndarray:
@@ -211,7 +233,8 @@ def _cell_matrix(weights: dict) -> np.ndarray:
 
 
 def _embedding_columns(weights: dict, tokens: np.ndarray) -> dict[str, np.ndarray]:
-    return {"embeddings": tokens & _SYMBOL_MASK, "marks": (tokens >> SYMBOL_BITS) % weights["marks"].shape[1]}
+    marks, rows = tokens >> SYMBOL_BITS, weights["marks"].shape[1]
+    return {"embeddings": tokens & _SYMBOL_MASK, "marks": marks - marks // rows * rows}
 
 
 def _cell_inputs(weights: dict, tokens: np.ndarray) -> np.ndarray:
