@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,13 @@ from filmlake.llm.arrays import offsets_of, row_sums, sigmoid
 from filmlake.llm.language_model import ModelSettings, train_language_model
 from filmlake.llm.queries import document_likelihoods
 from filmlake.llm.recurrent import END, RADIX, SYMBOL_BITS, GatedNetwork
+from filmlake.llm.vocabulary import SHARED_SYMBOLS
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, ascii_words, documents, fold_of
+from tests.llm.corpus import ODD_ROWS, ascii_words, documents, fold_of, prose
 
 MARKED = [10 + (777 << SYMBOL_BITS), 11 + (5 << SYMBOL_BITS), 2, 10 + (20_000 << SYMBOL_BITS), END]
 SEQUENCES = [[3, 1, 4, 1, 5, END], [END], [9, 2, 6, 5, 3, 5, 8, 9, 7, 9, 3, END], [2, 7, END], MARKED]
 LEAF_COUNTS = np.random.default_rng(1).integers(1, 9, (2, RADIX, RADIX))
-CLASSES = [range(0, 2), range(2, 5), range(5, 8), range(8, 10), range(10, 12)]
 
 
 @pytest.fixture
@@ -40,24 +41,26 @@ def likelihoods(network: GatedNetwork, sequences: list[list[int]]) -> np.ndarray
     return row_sums(network.log_chances(tokens, offsets).sum(axis=0) + log_frequencies(tokens), offsets)
 
 
-def plain_likelihood(network: GatedNetwork, tokens: list[int]) -> float:
-    """A textbook gated recurrent unit, token by token."""
-    weights, state, total = network.parts(network.parameters), np.zeros(3), 0.0
-    for before, token in zip([END, *tokens], tokens):
+def plain_likelihood(network: GatedNetwork, tokens: list[int], leaves: np.ndarray = LEAF_COUNTS, unknown=()) -> float:
+    """A textbook gated recurrent unit, token by token. At the ``unknown`` places, no digits are predicted."""
+    weights, total = network.parts(network.parameters), 0.0
+    state, first_shared = np.zeros(len(weights["embeddings"])), len(weights["symbols"]) - len(leaves)
+    classes = [range(*bounds) for bounds in pairwise(network._class_offsets)]
+    for place, (before, token) in enumerate(pairwise([END, *tokens])):
         mark, symbol = divmod(before, 1 << SYMBOL_BITS)
-        seen = weights["embeddings"][:, symbol] + weights["marks"][:, mark % 7]
+        seen = weights["embeddings"][:, symbol] + weights["marks"].take(mark, axis=1, mode="wrap")
         from_token = np.split(weights["entry"] @ seen + weights["gate_bias"][:, 0], 3)
         from_state = np.split(weights["recurrent"] @ state, 3)
         reset, update = (sigmoid(from_token[gate] + from_state[gate]) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(from_token[2] + reset * from_state[2])
 
         (mark, symbol), output = divmod(token, 1 << SYMBOL_BITS), np.append(state, 1)
-        members = next(members for members in CLASSES if symbol in members)
-        levels = [(weights["classes"] @ output, CLASSES.index(members))]
+        members = next(members for members in classes if symbol in members)
+        levels = [(weights["classes"] @ output, classes.index(members))]
         levels.append((weights["symbols"][members] @ output, members.index(symbol)))
-        if symbol >= 10:
-            (high, low), counts = divmod(mark % RADIX**2, RADIX), LEAF_COUNTS[symbol - 10]
-            first, second = np.split(weights["digits"] @ output, 2)
+        if symbol >= first_shared and place not in unknown:
+            (high, low), counts = divmod(mark % RADIX**2, RADIX), leaves[symbol - first_shared] + 1e-30
+            first, second = (weights["digits"] @ output).reshape(-1, 2, RADIX)[classes.index(members) - len(classes)]
             levels += [(first + np.log(counts.sum(axis=1)), high), (second + np.log(counts[high]), low)]
         total += sum(scores[right] - np.logaddexp.reduce(scores) for scores, right in levels)
     return total
@@ -76,6 +79,32 @@ def test_likelihoods_equal_those_of_a_plain_recurrent_network(network):
     assert likelihoods(network, SEQUENCES) == pytest.approx([plain_likelihood(network, s) for s in SEQUENCES])
 
 
+def test_scores_equal_a_plain_recurrent_model_over_whole_words(spark):
+    training, probes = [prose(seed, 60) for seed in range(200)], [None, *(prose(seed, 90) for seed in range(198, 203))]
+    settings = ModelSettings(network_words=30, averagings=1, listed_words=500)
+    model = train_language_model(documents(spark, enumerate(training)), settings)
+
+    def tokens_of(words: list[str]) -> list[int]:
+        return model.vocabulary.tokens(pa.array(words, pa.string()))[0].tolist()
+
+    def leaf_of(token: int) -> tuple[int, int, int]:
+        mark, symbol = divmod(token, 1 << SYMBOL_BITS)
+        return symbol - 31, *divmod(mark % RADIX**2, RADIX)
+
+    counts, leaves = Counter(" ".join(training).split()), np.zeros((SHARED_SYMBOLS, RADIX, RADIX))
+    for token, count in zip(tokens_of(list(counts)), counts.values()):
+        if token > 30:
+            leaves[leaf_of(token)] += count + 1
+    for text, (_, score) in zip(probes, rows_of(model.score(documents(spark, enumerate(probes))), "doc_id", "score")):
+        words = ascii_words(text)
+        unknown = {place for place, word in enumerate(words) if word not in counts}
+        total = plain_likelihood(model.network, [*tokens_of(words), END], leaves, unknown)
+        for word, leaf in ((word, leaf_of(token)) for word, token in zip(words, tokens_of(words)) if token > 30):
+            is_unknown = 1 / (1 + leaves[leaf[0]].sum())
+            total += math.log((1 - is_unknown) * (counts[word] + 1) / leaves[leaf] if word in counts else is_unknown)
+        assert score == pytest.approx(total / math.log(10), rel=1e-5)
+
+
 def test_the_gradient_matches_finite_differences(network):
     ((loss, gradient),) = network.gradients(np.concatenate(SEQUENCES), lanes=3, steps=99)
     for place in range(len(gradient)):
