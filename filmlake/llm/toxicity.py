@@ -7,7 +7,7 @@ explain the remaining errors and gives them slots of their own, then fits all we
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +20,7 @@ from filmlake.llm.factorization import OWN_SLOTS, FactorizationMachine
 from filmlake.llm.features import Letters, SparseRows
 from filmlake.llm.labelled import labelled_sample
 from filmlake.llm.optimizer import minimise
-from filmlake.llm.tasks import Batches, column_function, map_batches, slices
+from filmlake.llm.tasks import Batches, column_function, map_batches, slices, sum_over_tasks
 from filmlake.llm.term_screening import TRIAL_WEIGHTS, pair_errors, telling_terms, term_sums
 from filmlake.workspace import Scratch
 
@@ -114,14 +114,6 @@ def _examples(batches: Batches) -> Iterator[tuple[SparseRows, np.ndarray]]:
     return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
 
 
-def _sum_over_blocks(blocks: DataFrame, compute: Callable[[SparseRows, np.ndarray], np.ndarray]) -> np.ndarray:
-    def add_up(batches: Batches) -> Batches:
-        yield pa.record_batch({"total": [pickle.dumps(sum(compute(*block) for block in _examples(batches)))]})
-
-    totals = map_batches(blocks.coalesce(_MAX_TASKS), add_up, "total binary").toArrow()["total"]
-    return sum(pickle.loads(total.as_buffer()) for total in totals)
-
-
 def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Scratch) -> dict[int, float]:
     def measure(batches: Batches) -> Batches:
         return (term_sums(terms, labels, machine.log_odds(terms)) for terms, labels in _examples(batches))
@@ -134,8 +126,28 @@ def _telling_terms(blocks: DataFrame, machine: FactorizationMachine, scratch: Sc
     ranked = totals.orderBy(F.desc("gain"), "term").limit(OWN_SLOTS).toArrow()
     at_stake = totals.orderBy(F.desc("stake"), "term").limit(_WATCHED_BY_STAKE).toArrow()
     watched = np.union1d(at_stake["term"], ranked["term"][:_WATCHED_BY_GAIN])
-    errors = _sum_over_blocks(blocks, lambda rows, labels: pair_errors(rows, labels, machine.log_odds(rows), watched))
-    return telling_terms(ranked, totals.count(), watched, errors)
+    return telling_terms(ranked, totals.count(), watched, _pair_errors(blocks, machine, watched))
+
+
+def _pair_errors(blocks: DataFrame, machine: FactorizationMachine, watched: np.ndarray) -> np.ndarray:
+    shape = 2, len(watched), len(watched)
+
+    def add_up(batches: Batches) -> np.ndarray:
+        errors = (pair_errors(terms, labels, machine.log_odds(terms), watched) for terms, labels in _examples(batches))
+        return sum(errors, np.zeros(shape, np.float32)).ravel()
+
+    return sum_over_tasks(blocks, add_up, math.prod(shape)).reshape(shape)
+
+
+def _loss_sums(blocks: DataFrame, machine: FactorizationMachine) -> np.ndarray:
+    """These are needed often and are small, so a bounded number of tasks hands them over without a shuffle."""
+
+    def add_up(batches: Batches) -> Batches:
+        total = sum((machine.loss_sums(*block) for block in _examples(batches)), np.zeros(1))
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = map_batches(blocks.coalesce(_MAX_TASKS), add_up, "total binary").toArrow()["total"]
+    return sum(np.frombuffer(total.as_buffer()) for total in totals)
 
 
 def _fitted(blocks: DataFrame, machine: FactorizationMachine) -> FactorizationMachine:
@@ -143,7 +155,7 @@ def _fitted(blocks: DataFrame, machine: FactorizationMachine) -> FactorizationMa
 
     def evaluate(parameters: np.ndarray) -> list:
         trial = replace(machine, parameters=parameters)
-        sums = _sum_over_blocks(blocks, trial.loss_sums)
+        sums = _loss_sums(blocks, trial)
         return [fit + penalty for fit, penalty in zip([sums[0], *sums[1:].reshape(2, -1)], trial.penalty())]
 
     best = minimise(evaluate, machine.parameters, _EVALUATIONS_PER_PASS, _TOLERANCE, _MAX_STEP)

@@ -107,6 +107,12 @@ def test_labels_of_one_kind_give_one_score(spark, odd_docs, labels, score):
     assert rows_of(scored.select("score").distinct()) == [(score,)]
 
 
+def test_labelled_texts_without_any_word_teach_only_the_share_of_toxic_ones(spark):
+    docs = documents(spark, enumerate([None, "", "?", "!"]))
+    scored = train_toxicity_model(docs, frame(spark, enumerate([1, 0, 0, 0]), LABELS)).score(docs)
+    assert [score for score, in rows_of(scored, "score")] == pytest.approx([0.25] * 4, abs=0.06)
+
+
 def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "id % 1000 = 0 AS rare")
     sample, sizes = labelled_sample(docs, docs.select("doc_id", "rare"), per_label=40)
