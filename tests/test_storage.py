@@ -1,4 +1,5 @@
-from itertools import pairwise
+import threading
+from itertools import groupby, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from filmlake import Catalog, Landing, schema
 from filmlake.jobs.audit import audit_catalog, validate_requests
 from filmlake.queries.inputs import requests_in, responses_in
-from filmlake.sources.connection import Dialect
+from filmlake.sources.connection import Connection, Dialect
 from filmlake.sources.database import Database, table_definition
 from filmlake.sources.tables import table_path
 from filmlake.sources.text_form import from_text_form, to_text_form
@@ -124,6 +125,19 @@ def test_a_keyed_export_builds_the_relational_schema_and_extends_it(spark, odd_d
         assert_same_rows(rows_of(spark.read.jdbc(database.url, table.name)), list(passing))
 
 
+def test_definitions_run_one_at_a_time_and_never_during_inserts(spark, small_catalog, tmp_path, monkeypatch):
+    def noting(connection: Connection, sql: str) -> None:
+        steps.append((sql.split()[1], threading.current_thread()))
+        execute(connection, sql)
+
+    steps, execute, caller = [], Connection.execute, threading.current_thread()
+    monkeypatch.setattr(Connection, "execute", noting)
+    monkeypatch.setattr(Database, "_insert_missing", lambda *_: steps.append("insert"))
+    siblings = [schema.PEOPLE, schema.ACTORS, schema.DIRECTORS]
+    Database.embedded(spark).export_with_keys(small_catalog, Catalog(spark, tmp_path), siblings)
+    assert [step for step, _ in groupby(steps)] == [*[("TABLE", caller), "insert"] * 2, ("INDEX", caller)]
+
+
 @pytest.mark.parametrize("url, column", [("jdbc:mysql:", "`{}` VARCHAR(255)"), ("jdbc:derby:", '"{}" VARCHAR(510)')])
 def test_keys_are_only_as_wide_as_the_database_needs(spark, small_catalog, url, column):
     definition = table_definition(Dialect(spark, url), schema.CREDITS, small_catalog.credits, with_keys=True)
