@@ -66,6 +66,18 @@ def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     return result
 
 
+def rough_exp(values: np.ndarray) -> np.ndarray:
+    """Exponentials of values between -87 and 88, which are overwritten. In single precision they are off by up to 3%.
+
+    The bits of a float, read as an integer, are nearly linear in its logarithm (Schraudolph, 1999).
+    """
+    if values.dtype != np.float32:
+        return np.exp(values, out=values)
+    values *= np.float32(2**23 / np.log(2))
+    values += np.float32(2**23 * (127 - 0.0437))
+    return values.astype(np.int32).view(np.float32)
+
+
 def principal_coordinates(vectors: np.ndarray, steps: int = 8) -> np.ndarray:
     """Where each vector lies along the direction in which they differ most, found by power iteration."""
     centred = vectors - vectors.mean(axis=0)

@@ -31,7 +31,7 @@ from filmlake.llm.vocabulary import Vocabulary, count_words, words_of
 from filmlake.operators.joins import join_skewed
 from filmlake.workspace import Scratch, materialize
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 12 << 20
 _LONG_TEXT_BYTES = 8 << 10
 # Not a power of two, which would make all rows of an array compete for the same cache lines.
 _MAX_LANES = 1008

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from filmlake.llm.arrays import chunks, offsets_of, owners, ranges, run_offsets, sigmoid
+from filmlake.llm.arrays import chunks, offsets_of, owners, ranges, rough_exp, run_offsets, sigmoid
 
 # Ends a document, and stands before its first word.
 END = 0
@@ -22,9 +22,9 @@ DIGITS, RADIX = 2, 32
 _DIGIT_BITS = RADIX.bit_length() - 1
 _SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _PADDING = -1
-_SAFE_SCORE = 60
-_SCORED_TOKENS_PER_WINDOW = 30_000
-_TARGETS_PER_STEP = 1000
+_SAFE_SCORE, _LOWEST_SCORE = 60, -85
+_SCORED_TOKENS_PER_WINDOW = 60_000
+_TARGETS_PER_STEP = 2000
 
 
 class _Level(NamedTuple):
@@ -108,11 +108,12 @@ class GatedNetwork:
 
         The documents' tokens are cut into ``lanes`` that advance side by side. The state flows on from window to
         window, and starts afresh with each document; gradients go back only through the window's ``steps``. The
-        loss leaves out the frequencies of digits, which no parameter changes.
+        loss leaves out the frequencies of digits, which no parameter changes. Unlike in scoring, the softmax uses
+        :func:`rough_exp`, whose error is far below the noise between one window's gradient and the next.
         """
         length = -(-len(tokens) // lanes)
         targets = np.pad(tokens, (0, lanes * length - len(tokens)), constant_values=_PADDING)
-        inputs, targets = (x.reshape(lanes, length).T for x in (np.append(END, targets[:-1]), targets))
+        inputs, targets = (x.reshape(lanes, length).T.copy() for x in (np.append(END, targets[:-1]), targets))
         state = np.zeros((self._width, lanes), self.parameters.dtype)
         for start in range(0, length, steps):
             window = slice(start, start + steps)
@@ -137,12 +138,13 @@ class GatedNetwork:
             history.append((seen, *remembered))
 
         log_chances, from_output = self._predict(weights, states.reshape(width + 1, -1), targets.ravel(), slopes)
-        from_output, carried, to_cell = from_output.reshape(states.shape), np.zeros_like(state), np.zeros_like(cell)
-        to_embedded, to_sums = np.empty_like(states[:-1]), np.empty((4 * width, lanes), state.dtype)
+        carried, to_cell, to_sums = np.zeros_like(state), np.zeros_like(cell), np.empty((4 * width, lanes), state.dtype)
+        # Once a step's slope from the output is used, its place takes the slope of that step's embedding.
+        from_output = to_embedded = from_output.reshape(width, steps, lanes)
         to_reset, to_update, to_proposal, to_recalled = to_sums.reshape(4, width, lanes)
         for step in reversed(range(steps)):
             seen, reset, update, proposal, recalled, kept = history[step]
-            carried += from_output[:-1, step]
+            carried += from_output[:, step]
             passed = carried * update
             renewed = np.subtract(carried, passed, out=carried)
             np.multiply(renewed, kept, out=to_update)
@@ -156,8 +158,7 @@ class GatedNetwork:
 
         slopes["entry"][:], slopes["gate_bias"][:] = to_cell[: 3 * width, :width], to_cell[: 3 * width, -1:]
         slopes["recurrent"][:] = np.delete(to_cell[:, width:-1], slice(2 * width, 3 * width), axis=0)
-        used = used.astype(np.intp, "C").ravel()
-        for name, columns in _embedding_columns(weights, used).items():
+        for name, columns in _embedding_columns(weights, used.ravel()).items():
             for row, pulls in zip(slopes[name], to_embedded):
                 row += np.bincount(columns, pulls.ravel(), len(row))
         return -float(log_chances.sum()), gradient, state
@@ -170,17 +171,20 @@ class GatedNetwork:
         states, targets = states.take(order, axis=1, mode="clip"), targets[order].astype(np.intp)
         # States lie between -1 and 1, so the weights bound the scores.
         largest = max(np.abs(weights[name]).sum(axis=1).max(initial=0) for name in ("classes", "symbols", "digits"))
-        log_chances, to_states = np.zeros((2, len(targets)), states.dtype), np.zeros_like(states) if slopes else None
+        log_chances, places = np.zeros((2, len(targets)), states.dtype), np.arange(_TARGETS_PER_STEP)
+        to_states = np.zeros_like(states[:-1]) if slopes else None
         for name, outcomes, groups, shares, nodes in self._levels(targets[: bounds[-2]], classes[order], bounds):
             own_scores, totals = np.zeros_like(log_chances[0]), np.ones_like(log_chances[0])
             for rows, own in groups:
                 matrix, inputs = weights[name][rows], states[:, own]
                 scores = matrix @ inputs
+                picked = outcomes[own] * scores.shape[1] + places[: scores.shape[1]]
+                scores.take(picked, out=own_scores[own], mode="clip")
                 if largest > _SAFE_SCORE:
-                    scores -= scores.max(axis=0)
-                picked = outcomes[own] * scores.shape[1] + np.arange(scores.shape[1])
-                own_scores[own] = scores.take(picked)
-                np.exp(scores, out=scores)
+                    highest = scores.max(axis=0)
+                    own_scores[own] -= highest
+                    scores = np.maximum(scores - highest, _LOWEST_SCORE)
+                scores = rough_exp(scores) if slopes else np.exp(scores, out=scores)
                 if shares is not None:
                     scores *= shares.take(nodes[own], axis=0).T
                 total = np.matmul(np.ones(len(scores), scores.dtype), scores, out=totals[own])
@@ -188,7 +192,7 @@ class GatedNetwork:
                     scores.ravel()[picked] -= total
                     scores *= 1 / total
                     slopes[name][rows] += scores @ inputs.T
-                    to_states[:, own] += matrix.T @ scores
+                    to_states[:, own] += matrix[:, :-1].T @ scores
             log_chances[0 if shares is None else 1] += own_scores - np.log(totals)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -234,7 +238,8 @@ def _cell_matrix(weights: dict) -> np.ndarray:
 
 def _embedding_columns(weights: dict, tokens: np.ndarray) -> dict[str, np.ndarray]:
     marks, rows = tokens >> SYMBOL_BITS, weights["marks"].shape[1]
-    return {"embeddings": tokens & _SYMBOL_MASK, "marks": marks - marks // rows * rows}
+    columns = {"embeddings": tokens & _SYMBOL_MASK, "marks": marks - marks // rows * rows}
+    return {name: indexes.astype(np.intp) for name, indexes in columns.items()}
 
 
 def _cell_inputs(weights: dict, tokens: np.ndarray) -> np.ndarray:

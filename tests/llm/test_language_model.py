@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from filmlake.llm import language_model, recurrent
-from filmlake.llm.arrays import offsets_of, row_sums, sigmoid
+from filmlake.llm.arrays import offsets_of, rough_exp, row_sums, sigmoid
 from filmlake.llm.language_model import ModelSettings, train_language_model
 from filmlake.llm.queries import document_likelihoods
 from filmlake.llm.recurrent import END, RADIX, SYMBOL_BITS, GatedNetwork
@@ -79,6 +79,22 @@ def test_likelihoods_equal_those_of_a_plain_recurrent_network(network):
     assert likelihoods(network, SEQUENCES) == pytest.approx([plain_likelihood(network, s) for s in SEQUENCES])
 
 
+def test_rough_exponentials_are_off_by_at_most_three_percent():
+    values = np.linspace(-87, 88, 100_001, dtype=np.float32)
+    assert np.abs(rough_exp(values.copy()) / np.exp(values) - 1).max() < 0.03
+
+
+@pytest.mark.parametrize("output_scale", [1, 40])
+def test_gradients_in_single_precision_stay_close_to_the_exact_ones(network, output_scale):
+    network.parts(network.parameters)["symbols"] *= output_scale
+    ((loss, exact),) = network.gradients(np.concatenate(SEQUENCES), lanes=2, steps=100)
+    network.parameters = network.parameters.astype(np.float32)
+    ((rough_loss, rough),) = network.gradients(np.concatenate(SEQUENCES), lanes=2, steps=100)
+    # Every token passes at least two softmaxes, whose sums may each be off by 3%.
+    assert rough_loss == pytest.approx(loss, abs=2 * 0.03 * sum(map(len, SEQUENCES)))
+    assert np.linalg.norm(rough - exact) < 0.02 * np.linalg.norm(exact)
+
+
 def test_scores_equal_a_plain_recurrent_model_over_whole_words(spark):
     training, probes = [prose(seed, 60) for seed in range(200)], [None, *(prose(seed, 90) for seed in range(198, 203))]
     settings = ModelSettings(network_words=30, averagings=1, listed_words=500)
