@@ -149,10 +149,15 @@ def _export_profiles(spark: SparkSession, options: Namespace) -> None:
 def _export_jdbc(spark: SparkSession, options: Namespace) -> None:
     """Add a catalogue's rows to a relational database."""
     database, catalog = _database(spark, options), Catalog(spark, options.catalog)
+    if options.full_text:
+        # Fails before the long export if the database has no such index.
+        database.word_index_definition()
     if options.keys:
         database.export_with_keys(catalog, quarantine=catalog)
     else:
         database.export_catalog(catalog)
+    if options.full_text:
+        database.index_descriptions()
 
 
 def _import_jdbc(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -222,6 +227,7 @@ def build_parser() -> ArgumentParser:
     add(_export_profiles, _catalog_option, _output_option)
     export = add(_export_jdbc, _catalog_option, _database_options)
     export.add_argument("--keys", action="store_true", help="enforce primary and foreign keys, and reject what fails")
+    export.add_argument("--full-text", action="store_true", help="index the descriptions' words in MySQL or MariaDB")
     add(_import_jdbc, _catalog_option, _database_options)
 
     watch = add(_watch_crawl, _landing_options, _output_option, _interval_option, _keyword_option, _rule_options)

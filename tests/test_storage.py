@@ -144,6 +144,25 @@ def test_keys_are_only_as_wide_as_the_database_needs(spark, small_catalog, url,
     assert all(f"{column.format(name)} NOT NULL" in definition for name in schema.CREDITS.key)
 
 
+def test_only_databases_with_full_text_search_get_a_word_index(spark):
+    definition = Database(spark, "jdbc:mysql:").word_index_definition()
+    assert definition == "CREATE FULLTEXT INDEX descriptions_words ON descriptions (`description`)"
+    with pytest.raises(ValueError, match="MySQL or MariaDB"):
+        Database(spark, "jdbc:derby:").index_descriptions()
+
+
+def test_the_word_index_is_created_once(spark, monkeypatch):
+    # The embedded database has no full-text search, so a plain index of the same name stands in.
+    stand_in = 'CREATE INDEX descriptions_words ON descriptions ("length")'
+    monkeypatch.setattr(Database, "word_index_definition", lambda _: stand_in)
+    database = Database.embedded(spark)
+    frame(spark, "length int", [(1,)]).write.jdbc(database.url, "descriptions")
+    database.index_descriptions()
+    monkeypatch.delattr(Connection, "execute")
+    database.index_descriptions()
+    assert database.describe([schema.DESCRIPTIONS]).first().indexed_columns == ["length"]
+
+
 def test_a_foreign_all_text_table_is_imported_with_types(spark):
     database, columns = Database.embedded(spark), ["id", "name", "years"]
     as_text = frame(spark, "years string, id string, name string", [("30", "a1", "Ada"), ("Null", "a2", None)])
