@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from filmlake import schema
 from filmlake.files import Location
 from filmlake.functions.text import any_too_long
+from filmlake.jobs.decoding import DecodedCrawl, as_decoded
 from filmlake.operators.constraints import Checked, accepted, refused, split_by_reason
 from filmlake.operators.frames import literal_rows, union_all
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import CATALOG_TABLES, RESPONSE_ORDER, Table
-from filmlake.sources import payloads
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
 from filmlake.workspace import Scratch, background_jobs, run_together
@@ -78,7 +78,9 @@ def merge_catalog(landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT
     return merge_responses(landing.read(), catalog, rules)
 
 
-def merge_responses(responses: DataFrame, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def merge_responses(
+    responses: DataFrame | DecodedCrawl, catalog: Catalog, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
     """:func:`merge_catalog` for responses from anywhere."""
     for table in CATALOG_TABLES:
         catalog.create(table)
@@ -100,7 +102,7 @@ def load_tables(
 
 
 def merge_tables(
-    responses: DataFrame, catalog: Catalog, tables: Iterable[Table], rules: LoadRules = DEFAULT_RULES
+    responses: DataFrame | DecodedCrawl, catalog: Catalog, tables: Iterable[Table], rules: LoadRules = DEFAULT_RULES
 ) -> None:
     """Add a crawl's new keys to some tables of a catalogue, and to the parents they need."""
     _Merge(responses, catalog, rules).run(_with_parents(tables))
@@ -130,7 +132,7 @@ class _Merge:
 
     starts_word_index = False
 
-    def __init__(self, responses: DataFrame, catalog: Catalog, rules: LoadRules):
+    def __init__(self, responses: DataFrame | DecodedCrawl, catalog: Catalog, rules: LoadRules):
         self.responses = responses
         self.catalog = catalog
         self.rules = rules
@@ -153,9 +155,10 @@ class _Merge:
             if on_finished:
                 on_finished(table)
 
-        with self._scratch, background_jobs(self.catalog.spark) as start:
+        decoding = as_decoded(self.responses, self.rules, with_descriptions=schema.DESCRIPTIONS in tables)
+        with decoding as crawl, self._scratch, background_jobs(self.catalog.spark) as start:
             kinds = dict.fromkeys(kind for table in tables for kind in _KINDS_READ[table])
-            self._decoding = {kind: start(self._decode, kind, tables) for kind in kinds}
+            self._decoding = {kind: start(crawl.of, kind) for kind in kinds}
             loads: dict[Table, Future] = {}
             for table in tables:
                 parents = [loads[parent] for parent in table.parents if parent in loads]
@@ -177,22 +180,8 @@ class _Merge:
     def award_candidates(self) -> DataFrame:
         return loading.award_candidates(self._decoded("awards"), self.rules)
 
-    def _decode(self, kind: str, tables: list[Table]) -> DataFrame:
-        """Parse one kind of response, and save what the tables need of it."""
-        match kind:
-            case "movie":
-                decoded = payloads.movie_details(self.responses)
-                decoded = decoded if schema.DESCRIPTIONS in tables else decoded.drop("description")
-            case "cast":
-                decoded = loading.billed_casts(payloads.casts(self.responses), self.rules)
-            case "awards":
-                decoded = payloads.award_pages(self.responses).drop("next_link", "count_is_zero")
-            case _:
-                decoded = loading.best_person_responses(payloads.persons(self.responses))
-        return self._scratch.save(decoded)
-
     def _decoded(self, kind: str) -> DataFrame:
-        return self._decoding[kind].result()
+        return self._decoding[kind].result().drop("settles")
 
     def _write(self, table: Table) -> None:
         catalog = self.catalog

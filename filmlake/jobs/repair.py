@@ -1,20 +1,22 @@
 """Repairing an incomplete crawl by asking the service again."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.jobs.crawl import refetch
+from filmlake.jobs.decoding import DecodedCrawl, as_decoded
 from filmlake.jobs.load import merge_responses
 from filmlake.operators.frames import union_all
-from filmlake.plans.crawl import request_ledger, unsettled_in
+from filmlake.plans.crawl import ledger_of, request_ledger, settled_requests, unsettled_in, wanted_requests
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.sources.catalog import Catalog
 from filmlake.sources.landing import Landing
-from filmlake.sources.service import Source
+from filmlake.sources.service import MOVIE_KINDS, Source
 from filmlake.sources.versions import publish
-from filmlake.workspace import Scratch
+from filmlake.workspace import Scratch, run_together
 
 _REQUEST = ["kind", "request_key"]
 
@@ -28,22 +30,32 @@ class Repair(NamedTuple):
 
 
 def refetch_and_merge(
-    crawl: DataFrame, source: Source, catalog: Catalog, output_path: str, rules: LoadRules = DEFAULT_RULES
+    crawl: DataFrame | DecodedCrawl,
+    source: Source,
+    catalog: Catalog,
+    output_path: str,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> Repair:
     """Ask once for everything that lacks a usable response, and merge crawl and answers as one crawl.
 
     A recovered cast may name new people, who are asked for in turn. The answers land under ``output_path`` in
     ``answers``, and what stays unsettled is published in ``unsettled``. Running again asks only for that. The crawl is
-    judged once, and after that only the answers are.
+    parsed once, for both the work list and the merge.
     """
     answers = Landing(catalog.spark, f"{output_path}/answers")
     answers.create()
-    last_seq = crawl.agg(F.max("seq")).first()[0]
-    with Scratch(catalog.spark) as scratch:
-        judged_crawl, asked = scratch.save(request_ledger(crawl, rules)), []
+    with as_decoded(crawl, rules) as decoded, Scratch(catalog.spark) as scratch:
+        responses, kinds = decoded.responses, (*MOVIE_KINDS, "person")
+        last_seq = responses.agg(F.max("seq")).first()[0]
+        by_kind = dict(zip(kinds, run_together(catalog.spark, (partial(decoded.of, kind) for kind in kinds))))
+        wanted, settled = wanted_requests(responses, by_kind["cast"], rules), settled_requests(by_kind)
+        lacking, asked = scratch.save(wanted.join(settled, _REQUEST, "left_anti")), []
 
         def still_unsettled() -> DataFrame:
-            return scratch.save(unsettled_in(judged_crawl, request_ledger(_after(last_seq, answers.read()), rules)))
+            """Only what the crawl lacks and what the answers call for can be."""
+            answered = scratch.save(request_ledger(_after(last_seq, answers.read()), rules))
+            in_doubt = lacking.union(answered.where("wanted").select(*_REQUEST))
+            return scratch.save(unsettled_in(ledger_of(in_doubt, responses, settled), answered))
 
         due = unsettled = still_unsettled()
         while not due.isEmpty():
@@ -52,7 +64,8 @@ def refetch_and_merge(
             unsettled = still_unsettled()
             due = scratch.save(unsettled.join(union_all(asked), _REQUEST, "left_anti"))
         totals = sum(requests.count() for requests in asked), publish(unsettled, f"{output_path}/unsettled").count()
-    return Repair(merge_responses(crawl.unionByName(_after(last_seq, answers.read())), catalog, rules), *totals)
+        with decoded.joined_by(_after(last_seq, answers.read())) as repaired:
+            return Repair(merge_responses(repaired, catalog, rules), *totals)
 
 
 def _after(last_seq: int | None, answers: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Views of a crawl: what is listed, what is still missing, and how it differs from the catalogue."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.operators.frames import union_all
@@ -68,14 +70,39 @@ def unsettled_requests(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -
 
 def request_ledger(responses: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Per request that the responses call for or answer: if it is ``wanted`` and ``settled``, and its tries."""
-    people = named_people(responses, rules).selectExpr("'person' AS kind", "person_id AS request_key")
-    wanted = union_all([movie_requests(listed_movies(responses)), people])
-
     first_pages = responses.where((F.col("page") == 0) & F.col("kind").isin(*MOVIE_KINDS, "person"))
-    may_be_empty = F.col("kind").isin("cast", "awards") & (F.col("status") == payloads.EMPTY)
-    tries = payloads.with_status(first_pages).select(
-        "kind", "request_key", "seq", (payloads.is_ok() | may_be_empty).alias("settles")
+    tries = payloads.with_status(first_pages).select("kind", "request_key", "seq", _settles().alias("settles"))
+    return _ledger(tries, wanted_requests(responses, payloads.casts(responses), rules))
+
+
+def wanted_requests(responses: DataFrame, casts: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The requests for the movies that the responses list, and for the people that their decoded ``casts`` name."""
+    people = loading.people_rows(loading.billed_roles(casts, rules), rules).kept
+    for_people = people.selectExpr("'person' AS kind", "person_id AS request_key")
+    return union_all([movie_requests(listed_movies(responses)), for_people])
+
+
+def settled_requests(decoded: Mapping[str, DataFrame]) -> DataFrame:
+    """The requests that have a usable first page, possibly repeated, from a crawl's decoded responses by kind."""
+    pages = union_all(
+        decoded[kind].where("page = 0").select(F.lit(kind).alias("kind"), "movie_id", "status") for kind in MOVIE_KINDS
     )
+    people = decoded["person"].where("settles").selectExpr("'person' AS kind", "person_id AS request_key")
+    return pages.where(_settles()).selectExpr("kind", "movie_id AS request_key").union(people)
+
+
+def ledger_of(wanted: DataFrame, responses: DataFrame, settled: DataFrame) -> DataFrame:
+    """:func:`request_ledger` for some ``wanted`` requests, given the :func:`settled_requests`. No body is read."""
+    tries = responses.where("page = 0").select("kind", "request_key", "seq")
+    evidence = union_all([tries, settled.withColumn("settles", F.lit(True))])
+    return _ledger(evidence.join(wanted, ["kind", "request_key"], "left_semi"), wanted)
+
+
+def _settles() -> Column:
+    return payloads.is_ok() | (F.col("kind").isin("cast", "awards") & (F.col("status") == payloads.EMPTY))
+
+
+def _ledger(tries: DataFrame, wanted: DataFrame) -> DataFrame:
     return union_all([tries, wanted]).groupBy("kind", "request_key").agg(
         F.bool_or(F.isnull("seq")).alias("wanted"),
         F.count_distinct("seq").alias("attempts"),

@@ -128,10 +128,14 @@ def people_rows(roles: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Checked:
     return Checked(accepted(candidates).select("person_id").distinct(), refused(candidates))
 
 
-def best_person_responses(persons: DataFrame) -> DataFrame:
+def best_person_responses(persons: DataFrame, *totals: Column) -> DataFrame:
     """Per person, the first usable response whose name fits, or else the first usable one."""
-    usable = persons.where(is_ok()).drop("status")
-    return first_per_key(usable, ["person_id"], [any_too_long("full_name"), *RESPONSE_ORDER])
+    return best_of_usable(persons.where(is_ok()).drop("status"), *totals)
+
+
+def best_of_usable(usable: DataFrame, *totals: Column) -> DataFrame:
+    """:func:`best_person_responses` among usable ones, with any ``totals`` over each person's."""
+    return first_per_key(usable, ["person_id"], [any_too_long("full_name"), *RESPONSE_ORDER], totals)
 
 
 def actor_verdicts(roles: DataFrame, best_persons: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake import schema
 from filmlake.jobs import load, refresh, repair
+from filmlake.jobs.decoding import DecodedCrawl
 from filmlake.operators.frames import union_labelled
 from filmlake.queries.inputs import landing_in, responses_in, writable_copy
 from filmlake.schema import CATALOG_TABLES, Table
@@ -25,10 +26,11 @@ def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask again for what the crawl lacks, merge crawl and answers, and count the rows that the answers recovered."""
-    crawl, source = responses_in(spark, data_dir), ReplaySource(read_table(spark, data_dir, schema.REFETCHED_RESPONSES))
+    source = ReplaySource(read_table(spark, data_dir, schema.REFETCHED_RESPONSES))
     catalog, baseline = (writable_copy(spark, data_dir, *CATALOG_TABLES) for _ in range(2))
-    with_answers = partial(repair.refetch_and_merge, crawl, source, catalog, fresh_path(spark, "repair"))
-    repaired, unrepaired = run_together(spark, [with_answers, partial(load.merge_responses, crawl, baseline)])
+    with DecodedCrawl(responses_in(spark, data_dir)) as crawl:
+        with_answers = partial(repair.refetch_and_merge, crawl, source, catalog, fresh_path(spark, "repair"))
+        repaired, unrepaired = run_together(spark, [with_answers, partial(load.merge_responses, crawl, baseline)])
     return repaired.row_counts.join(unrepaired.selectExpr("table_name", "added_rows AS anyway"), "table_name").select(
         *repaired.row_counts.columns,
         (F.col("added_rows") - F.col("anyway")).alias("recovered_rows"),
