@@ -1,26 +1,26 @@
 """Foreign keys between streams: a row is held back in keyed state until its parent has landed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from filmlake.files import Location
 from filmlake.operators.frames import literal_rows, union_all
 from filmlake.streaming.base import first_sightings
 
-_PART = "_part"
 
-
-def once_parent_lands(rows: DataFrame, parents: DataFrame, key: str, spread_by: Sequence[str], parts: int) -> DataFrame:
+def once_parent_lands(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Each of the rows once, in the first batch by which ``parents`` has brought its ``key``, however late that is.
 
     A row looks up its own key in the state, and a new parent the rows that wait for it, so a batch does the same work
-    after any history. The rows of one key are split into ``parts`` by ``spread_by``, and a parent is noted in each.
+    after any history. Each task first bundles its rows by key. The state takes a bundle as one entry, so even a very
+    frequent key costs its task only a few.
     """
-    split = rows.withColumn(_PART, F.pmod(F.hash(*spread_by), F.lit(parts)))
-    new_parents = first_sightings(parents.select(key)).withColumn(_PART, F.explode(F.lit(list(range(parts)))))
-    return split.join(new_parents, [key, _PART]).select(*rows.columns)
+    released = _bundled(rows, key).join(first_sightings(parents.select(key)), key)
+    return _unbundled(released).select(*rows.columns)
 
 
 def offered_rows(spark: SparkSession, checkpoint: str, ddl: str) -> DataFrame:
@@ -33,4 +33,23 @@ def offered_rows(spark: SparkSession, checkpoint: str, ddl: str) -> DataFrame:
         spark.read.format("statestore").options(operatorId=operator, joinSide="left").load(checkpoint).select("value.*")
         for operator, in joins.select("operatorId").distinct().collect()
     ]
-    return union_all([nothing, *states]).select(*nothing.columns)
+    return union_all([nothing, *map(_unbundled, states)]).select(*nothing.columns)
+
+
+def _bundled(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key and Arrow batch, with a list for each other column. Nothing is shuffled."""
+    others = [field for field in rows.schema if field.name != key]
+    names = [field.name for field in others]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pa.table(batch).group_by(key, use_threads=False).aggregate([(name, "list") for name in names])
+            yield from pa.table({key: lists[key], **{name: lists[f"{name}_list"] for name in names}}).to_batches()
+
+    as_lists = (StructField(field.name, ArrayType(field.dataType)) for field in others)
+    return rows.mapInArrow(bundle, StructType([rows.schema[key], *as_lists]))
+
+
+def _unbundled(bundles: DataFrame) -> DataFrame:
+    lists = [field.name for field in bundles.schema if isinstance(field.dataType, ArrayType)]
+    return bundles.select(*bundles.drop(*lists).columns, F.inline(F.arrays_zip(*lists)))

@@ -11,6 +11,7 @@ from filmlake.operators.ranking import first_per_key
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import CREDITS, ENTRY_ORDER, MOVIES, PEOPLE
+from filmlake.session import DISK_STATE_SETTINGS
 from filmlake.sources import payloads
 from filmlake.streaming.base import StreamingJob
 from filmlake.streaming.foreign_keys import offered_rows, once_parent_lands
@@ -43,13 +44,14 @@ class CreditLoad(StreamingJob):
 
     Known ids and held credits are keyed state, so a batch touches only the keys that it brings. A role that itself
     admits its person, as every acting role does, waits for the movie alone, and so the credits of a busy actor never
-    meet in one task. Whatever else one key gathers is split into ``key_parts``, which a restart must not change.
+    meet in one task. The state grows with the crawl, so it is kept on disk unless the session names a state store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES, key_parts: int = 4):
+    state_settings = DISK_STATE_SETTINGS
+
+    def __init__(self, spark: SparkSession, path: str, rules: LoadRules = DEFAULT_RULES):
         super().__init__(spark, path)
         self._rules = rules
-        self._once_known = partial(once_parent_lands, spread_by=ENTRY_ORDER, parts=key_parts)
         self._credits = MergedTable(spark, f"{path}/credits", _PLACED_CREDIT, _first_credit)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -59,8 +61,8 @@ class CreditLoad(StreamingJob):
 
         admits = loading.admitted_person(self._rules).eqNullSafe(F.col("person_id"))
         admitting, others = (accepted(loading.credit_candidates(roles.where(which))) for which in (admits, ~admits))
-        with_person = admitting.unionByName(self._once_known(others, people, "person_id"))
-        ready = self._once_known(with_person, movies, "movie_id")
+        with_person = admitting.unionByName(once_parent_lands(others, people, "person_id"))
+        ready = once_parent_lands(with_person, movies, "movie_id")
         return ready.writeStream.foreachBatch(lambda batch, _: self._credits.merge(_first_credit(batch)))
 
     def result(self) -> DataFrame:
