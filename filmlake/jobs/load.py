@@ -7,7 +7,7 @@ Stored rows are never changed, and bad input never stops a load: it goes to the
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
 from functools import cached_property, partial
 
@@ -19,7 +19,7 @@ from filmlake.files import Location
 from filmlake.functions.text import any_too_long
 from filmlake.jobs.decoding import DecodedCrawl, as_decoded
 from filmlake.operators.constraints import Checked, accepted, refused, split_by_reason
-from filmlake.operators.frames import literal_rows, union_all
+from filmlake.operators.frames import literal_rows, union_all, union_labelled
 from filmlake.plans import loading
 from filmlake.rules import DEFAULT_RULES, LoadRules
 from filmlake.schema import CATALOG_TABLES, RESPONSE_ORDER, Table
@@ -84,10 +84,9 @@ def merge_responses(
     """:func:`merge_catalog` for responses from anywhere."""
     for table in CATALOG_TABLES:
         catalog.create(table)
-    before = dict(catalog.row_counts().collect())
+    stored_files = {table: catalog.storage(table).files() for table in CATALOG_TABLES}
     merge_tables(responses, catalog, CATALOG_TABLES, rules)
-    counts = [(name, before[name], total - before[name], total) for name, total in catalog.row_counts().collect()]
-    return literal_rows(catalog.spark, counts, "table_name string, stored_rows long, added_rows long, total_rows long")
+    return _merge_counts(catalog, stored_files)
 
 
 def load_tables(
@@ -112,6 +111,19 @@ def _with_parents(tables: Iterable[Table]) -> list[Table]:
     return list(dict.fromkeys(each for table in tables for each in (*table.parents, table)))
 
 
+def _merge_counts(catalog: Catalog, stored_files: Mapping[Table, list[str]]) -> DataFrame:
+    """A merge only adds files, so its rows are those of the new files, and all others were stored before."""
+    new_rows = {table.name: catalog.storage(table).read_except(files).select() for table, files in stored_files.items()}
+    counts = dict(union_labelled(new_rows, "table_name").groupBy("table_name").count().collect())
+    ddl = "table_name string, added_rows long"
+    added = literal_rows(catalog.spark, [(name, counts.get(name, 0)) for name in new_rows], ddl)
+    # Spark drops a left join to grouped rows whose columns go unused, so asking only for added_rows reads no table.
+    totals = catalog.row_counts().groupBy("table_name").agg(F.sum("row_count").alias("total_rows"))
+    return added.join(totals, "table_name", "left").selectExpr(
+        "table_name", "total_rows - added_rows AS stored_rows", "added_rows", "total_rows"
+    )
+
+
 def _progress_folder(responses: DataFrame, catalog: Catalog, settings: str) -> Location:
     """The folder of markers for the tables that are finished.
 

@@ -49,21 +49,34 @@ def refetch_and_merge(
         last_seq = responses.agg(F.max("seq")).first()[0]
         by_kind = dict(zip(kinds, run_together(catalog.spark, (partial(decoded.of, kind) for kind in kinds))))
         wanted, settled = wanted_requests(responses, by_kind["cast"], rules), settled_requests(by_kind)
-        lacking, asked = scratch.save(wanted.join(settled, _REQUEST, "left_anti")), []
+        lacking = scratch.save(wanted.join(settled, _REQUEST, "left_anti"))
+        looked_up, asked = [lacking], []
 
-        def still_unsettled() -> DataFrame:
-            """Only what the crawl lacks and what the answers call for can be."""
-            answered = scratch.save(request_ledger(_after(last_seq, answers.read()), rules))
-            in_doubt = lacking.union(answered.where("wanted").select(*_REQUEST))
-            return scratch.save(unsettled_in(ledger_of(in_doubt, responses, settled), answered))
+        def answers_ledger() -> DataFrame:
+            return scratch.save(request_ledger(_after(last_seq, answers.read()), rules))
 
-        due = unsettled = still_unsettled()
+        def newly_lacking(answered: DataFrame) -> DataFrame:
+            """What the answers call for and nothing settles. No request is looked up in the crawl twice."""
+            called_for = answered.where("wanted AND settled IS NOT TRUE").select(*_REQUEST)
+            new = scratch.save(called_for.join(union_all(looked_up), _REQUEST, "left_anti"))
+            if new.isEmpty():
+                return new
+            looked_up.append(new)
+            # The semi join lets Spark broadcast a few requests instead of shuffling all settled ones.
+            return scratch.save(new.join(settled.join(new, _REQUEST, "left_semi"), _REQUEST, "left_anti"))
+
+        answered = answers_ledger()
+        unanswered = lacking.join(answered.where("settled"), _REQUEST, "left_anti")
+        due = scratch.save(unanswered.union(newly_lacking(answered)))
         while not due.isEmpty():
             refetch(source, answers, due)
             asked.append(due)
-            unsettled = still_unsettled()
-            due = scratch.save(unsettled.join(union_all(asked), _REQUEST, "left_anti"))
-        totals = sum(requests.count() for requests in asked), publish(unsettled, f"{output_path}/unsettled").count()
+            answered = answers_ledger()
+            due = newly_lacking(answered)
+        # Whatever is unsettled now has been asked for, so only those requests need their tries counted.
+        requests = scratch.save(union_all(asked)) if asked else due
+        unsettled = unsettled_in(ledger_of(requests, responses), answered.drop("wanted"))
+        totals = requests.count(), publish(unsettled, f"{output_path}/unsettled").count()
         with decoded.joined_by(_after(last_seq, answers.read())) as repaired:
             return Repair(merge_responses(repaired, catalog, rules), *totals)
 

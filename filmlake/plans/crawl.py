@@ -91,11 +91,10 @@ def settled_requests(decoded: Mapping[str, DataFrame]) -> DataFrame:
     return pages.where(_settles()).selectExpr("kind", "movie_id AS request_key").union(people)
 
 
-def ledger_of(wanted: DataFrame, responses: DataFrame, settled: DataFrame) -> DataFrame:
-    """:func:`request_ledger` for some ``wanted`` requests, given the :func:`settled_requests`. No body is read."""
-    tries = responses.where("page = 0").select("kind", "request_key", "seq")
-    evidence = union_all([tries, settled.withColumn("settles", F.lit(True))])
-    return _ledger(evidence.join(wanted, ["kind", "request_key"], "left_semi"), wanted)
+def ledger_of(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """:func:`request_ledger` for ``wanted`` requests that the responses are known not to settle. No body is read."""
+    tries = responses.where("page = 0").select("kind", "request_key", "seq", F.lit(False).alias("settles"))
+    return _ledger(tries.join(wanted, ["kind", "request_key"], "left_semi"), wanted)
 
 
 def _settles() -> Column:

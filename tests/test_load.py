@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from filmlake import Catalog, Landing, LoadRules, schema
-from filmlake.jobs.load import CatalogInUse, load_catalog, merge_tables
+from filmlake.jobs.load import CatalogInUse, load_catalog, merge_responses, merge_tables
 from filmlake.jobs.refresh import retire_movies, upsert_movies
 from filmlake.plans import loading
 from filmlake.plans.search import search_descriptions
@@ -127,6 +127,21 @@ def test_merge_keeps_stored_rows_and_ids_and_extends_the_index_once(spark, catal
     assert catalog_copy.rejects.count() == rejects_before + 1
 
 
+def test_a_merge_counts_whole_tables_only_for_the_totals(spark, catalog_copy, monkeypatch):
+    def add_a_movie(*_):
+        catalog_copy.append_new(schema.MOVIES, frame(spark, schema.MOVIES.ddl, [("m8", None, None, None, None, 7.0)]))
+
+    catalog_copy.delete(schema.MOVIES, frame(spark, "movie_id string", [("m7",)]))
+    write_file(Path(catalog_copy.path) / "people.parquet/odd rows.parquet", schema.PEOPLE, [("a1",), (None,)])
+    monkeypatch.setattr("filmlake.jobs.load.merge_tables", add_a_movie)
+    counts = merge_responses(frame(spark, RESPONSES.ddl, []), catalog_copy)
+    catalog_copy.append_new(schema.PEOPLE, frame(spark, schema.PEOPLE.ddl, [("after the merge",)]))
+
+    summary = {name: numbers for name, *numbers in counts.collect()}
+    assert len(summary) == 8 and summary["movies"] == [5, 1, 6] and summary["people"] == [8, 0, 8]
+    assert counts.inputFiles() and not counts.select("table_name", "added_rows").inputFiles()
+
+
 def test_upsert_survives_a_stop_and_a_rerun_changes_nothing(spark, catalog_copy):
     requests = [("movie", "m1", movie_body("Old")), ("movie", "m1", movie_body(None)), ("movie", "m8", movie_body())]
     responses, stored = frame(spark, RESPONSES.ddl, in_sequence(requests)), rows_of(catalog_copy.movies)

@@ -1,5 +1,9 @@
+import pytest
+
 from filmlake import Catalog, Landing
+from filmlake.jobs import repair
 from filmlake.jobs.repair import refetch_and_merge
+from filmlake.plans.crawl import unsettled_requests
 from filmlake.schema import RESPONSES
 from filmlake.sources import payloads
 from filmlake.sources.service import ReplaySource
@@ -34,3 +38,56 @@ def test_a_repair_parses_each_kind_of_the_crawl_once(spark, tmp_path, monkeypatc
     assert rows_of(read_published(spark, f"{tmp_path}/unsettled")) == [("awards", "m1", 1, 2)]
     assert rows_of(catalog.actors, "full_name") == [("Answered",), ("On a later page",), ("Settled",)]
     assert len(passes) == len(payloads.RESULT_SCHEMAS)
+
+
+# A made-up crawl with broken bodies, copies, and roles and listings without an id.
+GAPPY_CRAWL = 2 * in_sequence(
+    [
+        ("year", "2017", listing_body("m1", None, "m1")),
+        ("movie", "m1", None),
+        ("movie", "m1", "{"),
+        ("person", "settled", person_body(None)),
+        ("person", "broken", "{"),
+    ]
+)
+LATE_ANSWERS = 2 * in_sequence(
+    [
+        ("cast", "m1", cast_body(("settled", "Hero"), ("broken", None), (None, "Extra"), ("new", "Cameo"))),
+        ("movie", "m1", {"results": {}}),
+        ("person", "new", person_body("New")),
+        ("person", "settled", person_body("Never asked for")),
+    ],
+    first_seq=10,
+)
+
+
+@pytest.fixture
+def repair_gaps(shuffling_spark, tmp_path, monkeypatch):
+    """Runs a repair up to its merge, and gives the number of requests and the list of unsettled ones."""
+    monkeypatch.setattr(repair, "merge_responses", lambda *_: None)
+
+    def run(crawl: list[tuple]) -> tuple[int, list[tuple]]:
+        responses, recorded = (frame(shuffling_spark, RESPONSES.ddl, rows) for rows in (crawl, LATE_ANSWERS))
+        catalog = Catalog(shuffling_spark, tmp_path / "catalog")
+        outcome = refetch_and_merge(responses, ReplaySource(recorded), catalog, str(tmp_path))
+        return outcome.requests, rows_of(read_published(shuffling_spark, f"{tmp_path}/unsettled"))
+
+    return run
+
+
+def test_tries_in_the_crawl_are_counted_once_for_all_requests(repair_gaps, monkeypatch):
+    ledger_of, lookups = repair.ledger_of, []
+    monkeypatch.setattr(repair, "ledger_of", lambda *arguments: lookups.append(1) or ledger_of(*arguments))
+    repair_gaps(GAPPY_CRAWL)
+    assert len(lookups) == 1
+
+
+def test_a_second_repair_asks_only_for_what_stays_unsettled(spark, repair_gaps):
+    unsettled = [("awards", "m1", 0, None), ("movie", "m1", 3, 11), ("person", "broken", 1, 4)]
+    assert rows_of(unsettled_requests(frame(spark, RESPONSES.ddl, GAPPY_CRAWL + LATE_ANSWERS))) == unsettled
+    assert repair_gaps(GAPPY_CRAWL) == (5, unsettled)
+    assert repair_gaps(GAPPY_CRAWL) == (3, unsettled)
+
+
+def test_an_empty_crawl_needs_no_repair(repair_gaps):
+    assert repair_gaps([]) == (0, [])
