@@ -70,12 +70,14 @@ def load_catalog(
     return catalog.row_counts().join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
 
 
-def merge_catalog(landing: Landing, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+def merge_catalog(landing: Landing | DecodedCrawl, catalog: Catalog, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Add a crawl's new keys to all tables of a catalogue. Stored rows and award ids stay as they are.
 
+    To merge one crawl several times or into several catalogues, pass it as a :class:`DecodedCrawl`.
+
     Returns ``table_name``, ``stored_rows``, ``added_rows`` and ``total_rows`` of the eight tables.
     """
-    return merge_responses(landing.read(), catalog, rules)
+    return merge_responses(landing if isinstance(landing, DecodedCrawl) else landing.read(), catalog, rules)
 
 
 def merge_responses(
@@ -162,7 +164,7 @@ class _Merge:
         def load_after(parents: list[Future], table: Table) -> None:
             for parent in parents:
                 parent.result()
-            self._write(table)
+            self._write(table, crawl)
             log.info("Table %s is written", table.name)
             if on_finished:
                 on_finished(table)
@@ -195,16 +197,16 @@ class _Merge:
     def _decoded(self, kind: str) -> DataFrame:
         return self._decoding[kind].result().drop("settles")
 
-    def _write(self, table: Table) -> None:
+    def _write(self, table: Table, crawl: DecodedCrawl) -> None:
         catalog = self.catalog
         catalog.create(table)
-        kept, rejected = self._rows(table)
+        kept, rejected = self._rows(table, crawl)
         writes = [partial(catalog.append_new, table, kept), partial(catalog.quarantine, table, rejected)]
         run_together(catalog.spark, writes)
         if table is schema.DESCRIPTIONS and self.starts_word_index and not catalog.word_index.exists():
             catalog.index_descriptions()
 
-    def _rows(self, table: Table) -> Checked:
+    def _rows(self, table: Table, crawl: DecodedCrawl) -> Checked:
         match table:
             case schema.MOVIES:
                 return loading.movie_rows(self._decoded("movie"), self.rules)
@@ -214,10 +216,8 @@ class _Merge:
                 return Checked(self.new_awards(), refused(self.award_candidates()))
             case schema.DESCRIPTIONS:
                 return loading.description_rows(self._decoded("movie"), self.catalog.movies, self.rules)
-            case schema.ACTORS:
-                return self._split(loading.actor_verdicts(self._roles(), self._decoded("person"), self.rules))
-            case schema.DIRECTORS:
-                return self._split(loading.director_verdicts(self._roles(), self._decoded("person"), self.rules))
+            case schema.ACTORS | schema.DIRECTORS:
+                return split_by_reason(crawl.person_verdicts(table))
             case schema.CREDITS:
                 verdicts = loading.credit_verdicts(self._roles(), self.catalog.movies, self.catalog.people)
                 return self._with_broken(self._split(verdicts), "cast")

@@ -19,8 +19,9 @@ from filmlake.workspace import fresh_path, run_together
 def merge_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the crawl into all eight tables, and once more to confirm that this adds nothing."""
     landing, catalog = landing_in(spark, data_dir), writable_copy(spark, data_dir, *CATALOG_TABLES)
-    first = load.merge_catalog(landing, catalog)
-    second = load.merge_catalog(landing, catalog)
+    with DecodedCrawl(landing.read()) as crawl:
+        first = load.merge_catalog(crawl, catalog)
+        second = load.merge_catalog(crawl, catalog)
     return first.join(second.selectExpr("table_name", "added_rows AS added_again"), "table_name")
 
 

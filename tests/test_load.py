@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,7 @@ from filmlake.jobs.refresh import retire_movies, upsert_movies
 from filmlake.plans import loading
 from filmlake.plans.search import search_descriptions
 from filmlake.queries.inputs import landing_in
+from filmlake.queries.merging import merge_catalog
 from filmlake.queries.statements import statement
 from filmlake.schema import CATALOG_TABLES, RESPONSES
 from filmlake.sources import payloads
@@ -142,6 +144,21 @@ def test_a_merge_counts_whole_tables_only_for_the_totals(spark, catalog_copy, mo
     assert counts.inputFiles() and not counts.select("table_name", "added_rows").inputFiles()
 
 
+def spy_on(monkeypatch, owner, name: str) -> Mock:
+    monkeypatch.setattr(owner, name, spy := Mock(wraps=getattr(owner, name)))
+    return spy
+
+
+def test_two_merges_of_an_odd_crawl_parse_it_and_judge_its_people_once(spark, odd_dir, monkeypatch):
+    parsing = spy_on(monkeypatch, payloads, "parse_documents")
+    judging = [spy_on(monkeypatch, loading, name) for name in ("actor_verdicts", "director_verdicts")]
+    appending = spy_on(monkeypatch, Catalog, "append_new")
+    monkeypatch.setattr(Catalog, "append_new", lambda *arguments: appending(*arguments))
+    assert_matches_sql(merge_catalog(spark, odd_dir), statement("merge_catalog"), odd_dir)
+    assert [spy.call_count for spy in (parsing, *judging)] == [4, 1, 1]
+    assert appending.call_count == 2 * len(CATALOG_TABLES)
+
+
 def test_upsert_survives_a_stop_and_a_rerun_changes_nothing(spark, catalog_copy):
     requests = [("movie", "m1", movie_body("Old")), ("movie", "m1", movie_body(None)), ("movie", "m8", movie_body())]
     responses, stored = frame(spark, RESPONSES.ddl, in_sequence(requests)), rows_of(catalog_copy.movies)
