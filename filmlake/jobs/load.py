resume_catalog_load: keep finished rejects on a restart

Symptom: A restarted load worked out the rejects of every unfinished table again and joined them to the stored ones, even when all of them had been written.
Evidence: At ten times sf0.1, five such writes read 2.0M of the 26.4M rows and took 19 stages.
Fix: A load marks a table's rejects once they are fully written, and a restart skips those. Partly written rejects are completed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1883 -> 1846 s, shuffle 4.01 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 9.30 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 9438 -> 6817 s, shuffle 23.40 -> 21.40 GB, spill 0.00 -> 0.00 GB, read 60.22 -> 57.32 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2090 -> 1709 s, shuffle 4.52 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 9.69 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -63,7 +63,7 @@ def load_catalog(
         progress = start(_progress_folder, responses, catalog, f"{rules} {turns is None}")
         finished = [] if is_first_attempt else progress.result().names()
         unfinished = [table for table in CATALOG_TABLES if table.name not in finished]
-        load = _FirstLoad(responses, catalog, rules, turns)
+        load = _RestartableLoad(responses, catalog, rules, turns, progress)
         load.run(unfinished, lambda table: (progress.result() / table.name).touch(), write_after=[progress])
 
     rejected = catalog.rejects.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
@@ -127,7 +127,7 @@ def _merge_counts(catalog: Catalog, stored_files: Mapping[Table, list[str]]) ->
 
 
 def _progress_folder(responses: DataFrame, catalog: Catalog, settings: str) -> Location:
-    """The folder of markers for the tables that are finished.
+    """The folder of markers for the tables and the rejects that are finished.
 
     It is named after the settings and the distinct responses, so a late copy does not matter, but another body does.
     """
@@ -201,11 +201,14 @@ class _Merge:
         catalog = self.catalog
         catalog.create(table)
         kept, rejected = self._rows(table, crawl)
-        writes = [partial(catalog.append_new, table, kept), partial(catalog.quarantine, table, rejected)]
+        writes = [partial(catalog.append_new, table, kept), partial(self._quarantine, table, rejected)]
         run_together(catalog.spark, writes)
         if table is schema.DESCRIPTIONS and self.starts_word_index and not catalog.word_index.exists():
             catalog.index_descriptions()
 
+    def _quarantine(self, table: Table, rejected: DataFrame) -> None:
+        self.catalog.quarantine(table, rejected)
+
     def _rows(self, table: Table, crawl: DecodedCrawl) -> Checked:
         match table:
             case schema.MOVIES:
@@ -260,3 +263,19 @@ class _FirstLoad(_Merge):
         if self._turns is None:
             return loading.number_awards(self._award_records())
         return loading.number_awards_by_turn(self._award_records(), self._turns)
+
+
+class _RestartableLoad(_FirstLoad):
+    """A first load that marks finished rejects. They are written beside their table, and may be complete without it."""
+
+    def __init__(
+        self, responses: DataFrame, catalog: Catalog, rules: LoadRules, turns: DataFrame | None, progress: Future
+    ):
+        super().__init__(responses, catalog, rules, turns)
+        self._progress = progress
+
+    def _quarantine(self, table: Table, rejected: DataFrame) -> None:
+        marker = self._progress.result() / f"{table.name}-rejects"
+        if not marker.exists():
+            super()._quarantine(table, rejected)
+            marker.touch()

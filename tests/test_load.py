@@ -109,6 +109,31 @@ def test_restarted_load_ends_like_an_unbroken_one(spark, odd_dir, tmp_path):
     assert ("robot", "m1") in rows_of(catalog.word_index.postings())
 
 
+class CatalogFailingInRejects(FailingCatalog):
+    """Also stops after one of the refused credits."""
+
+    def quarantine(self, table, refused):
+        if table is not schema.CREDITS:
+            return super().quarantine(table, refused)
+        super().quarantine(table, refused.limit(1))
+        raise ConnectionError("stopped")
+
+
+def test_restart_of_an_odd_crawl_writes_only_the_unfinished_rejects(spark, odd_dir, tmp_path, monkeypatch):
+    landing = landing_in(spark, odd_dir)
+    unbroken, restarted = Catalog(spark, tmp_path / "unbroken"), Catalog(spark, tmp_path / "restarted")
+    load_catalog(landing, unbroken)
+    with pytest.raises(ConnectionError):
+        load_catalog(landing, CatalogFailingInRejects(spark, restarted.path))
+
+    quarantining = spy_on(monkeypatch, restarted, "quarantine")
+    load_catalog(landing, restarted)
+    assert sorted(call.args[0].name for call in quarantining.call_args_list) == ["credits", "movie_awards"]
+    for table in CATALOG_TABLES:
+        assert rows_of(restarted.read(table)) == rows_of(unbroken.read(table))
+        assert rows_of(restarted.rejects_of(table)) == rows_of(unbroken.rejects_of(table))
+
+
 def test_merge_keeps_stored_rows_and_ids_and_extends_the_index_once(spark, catalog_copy):
     new_award = ("Fair", "Film", "Winner")
     requests = [
